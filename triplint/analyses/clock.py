@@ -14,7 +14,7 @@ from triplint.functions.wall_clock import (
     seconds_between,
     trip_seconds,
 )
-from triplint.operators.summaries import count_rows
+from triplint.operators.counting import count_rows
 from triplint.sources.delivery import read_trips
 
 

@@ -9,8 +9,8 @@ from triplint.columns import PICKUP
 from triplint.functions.codes import CODES, Code, parse_number
 from triplint.functions.logic import any_of, stack_rows
 from triplint.functions.wall_clock import day_of
+from triplint.operators.counting import count_rows, file_to_year, roll_up_to_years, sums
 from triplint.operators.flagging import add_flags
-from triplint.operators.summaries import count_rows, sums
 from triplint.sources.delivery import read_trips
 from triplint.sources.tables import TEXT_TABLE, read_table
 
@@ -39,7 +39,8 @@ def invalid_codes(trips: DataFrame, *keep: str) -> DataFrame:
 
 def tally_invalid_codes(trips: DataFrame) -> DataFrame:
     """Trips per year, column and invalid value, with the value that is stored for it and the ``effect`` of that."""
-    counts = count_rows(invalid_codes(trips, "year"), "year", "column_name", "raw_value")
+    value = ("column_name", "raw_value")
+    counts = roll_up_to_years(count_rows(invalid_codes(trips, "file"), "file", *value), *value)
     effect = F.expr(
         """CASE WHEN raw_value IS NULL THEN 'was_null'
                 WHEN stored IS NULL THEN 'lost'
@@ -71,15 +72,14 @@ def check_against_code_book(trips: DataFrame, code_book: DataFrame) -> DataFrame
         whole = F.col(name).try_cast("bigint")
         return F.when(whole == F.col(name), whole)
 
-    combinations = count_rows(trips, "year", day_of(PICKUP).alias("day"), *CODE_BOOK_COLUMNS)
+    combinations = file_to_year(count_rows(trips, "file", day_of(PICKUP).alias("day"), *CODE_BOOK_COLUMNS))
     values = stack_rows(
-        {"column_name": F.lit(name), "value": as_code(name), "missing": F.isnull(name)} for name in CODE_BOOK_COLUMNS
+        {"checked": F.lit(name), "value": as_code(name), "missing": F.isnull(name)} for name in CODE_BOOK_COLUMNS
     )
     uses = combinations.select("year", "day", "rows", values)
 
-    book = code_book.selectExpr("column_name AS described", "code", "valid_from", "valid_to")
-    entries = book.where(
-        (F.col("described") == F.col("column_name").outer()) & (F.col("code") == F.col("value").outer())
+    entries = code_book.where(
+        (F.col("column_name") == F.col("checked").outer()) & (F.col("code") == F.col("value").outer())
     )
     day = F.col("day").outer()
     in_force = entries.where(
@@ -92,7 +92,8 @@ def check_against_code_book(trips: DataFrame, code_book: DataFrame) -> DataFrame
         .when(in_force.exists(), "valid")
         .otherwise("out_of_period")
     )
-    return uses.withColumn("status", status).groupBy("year", "column_name", "status").agg(*sums("rows"))
+    judged = uses.select("year", F.col("checked").alias("column_name"), status.alias("status"), "rows")
+    return judged.groupBy("year", "column_name", "status").agg(*sums("rows"))
 
 
 def invalid_value_evidence(spark: SparkSession, location: str) -> DataFrame:

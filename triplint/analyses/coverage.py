@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.columns import PICKUP
-from triplint.functions.file_names import file_month, month_label, standard_month
+from triplint.functions.file_names import month_label, standard_month
 from triplint.functions.numbers import total
 from triplint.functions.wall_clock import day_of, in_file_month, month_of
+from triplint.operators.counting import count_rows, with_real_month
 from triplint.operators.flagging import add_flags
-from triplint.operators.summaries import count_rows
 from triplint.sources.delivery import open_delivery, read_trips
 
 FIRST_YEAR = 2021
@@ -44,16 +44,20 @@ def find_strays(trips: DataFrame) -> DataFrame:
     """Trips per file and ``month_offset``, the calendar months from the file's month to that of the pickup.
 
     Offset 0 is left out, and a missing pickup has a null offset. ``unflagged`` counts those that no rule catches.
+    Files that are not named for a real month are left out too.
     """
-    dated = add_flags(trips).withColumn("file_month", file_month("file"))
-    offsets = dated.withColumn("month_offset", month_of(PICKUP) - F.col("file_month"))
-    counts = offsets.groupBy("file", "month_offset").agg(
-        F.expr("count_if(file_month IS NOT NULL AND month_offset IS DISTINCT FROM 0) AS rows"),
-        F.expr("count_if(NOT flag_any) AS unflagged"),
-        F.min(PICKUP).alias("earliest"),
-        F.max(PICKUP).alias("latest"),
+    months = (
+        add_flags(trips)
+        .groupBy("file", month_of(PICKUP).alias("pickup_month"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr("count_if(NOT flag_any) AS unflagged"),
+            F.min(PICKUP).alias("earliest"),
+            F.max(PICKUP).alias("latest"),
+        )
     )
-    return counts.where("rows > 0")
+    strays = with_real_month(months).where("pickup_month IS DISTINCT FROM month")
+    return strays.selectExpr("file", "pickup_month - month AS month_offset", "rows", "unflagged", "earliest", "latest")
 
 
 def month_completeness(spark: SparkSession, location: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from triplint.columns import DROPOFF, ITEM_COLUMNS, PICKUP
 from triplint.functions.numbers import cents, is_finite, percent, total
 from triplint.functions.rules import holds
+from triplint.operators.counting import count_rows, roll_up_to_years, sums
 from triplint.operators.flagging import clean_trips
-from triplint.operators.summaries import count_rows, sums
+from triplint.operators.joins import lookup_join
+from triplint.runtime.shared_folder import checkpointed
 from triplint.sources.delivery import read_trips
 
 # An amount of this size is a corrupt value, not money.
@@ -28,11 +30,12 @@ def profile_negative_money(trips: DataFrame) -> DataFrame:
         return total(F.when((F.col(name) < 0) & is_finite(name), F.col(name)))
 
     # The other trips stay in, with no kind, until they have been counted in the vendor's total.
-    groups = trips.groupBy("year", "VendorID", "payment_type", kind.alias("kind")).agg(
+    per_file = trips.groupBy("file", "VendorID", "payment_type", kind.alias("kind")).agg(
         F.count("*").alias("rows"),
         negative_sum("fare_amount").alias("negative_fares"),
         negative_sum("total_amount").alias("negative_totals"),
     )
+    groups = roll_up_to_years(per_file, "VendorID", "payment_type", "kind")
     vendor_rows = F.sum("rows").over(Window.partitionBy("year", "VendorID"))
     return groups.withColumn("pct_of_vendor", percent("rows", vendor_rows)).where("kind IS NOT NULL")
 
@@ -45,7 +48,11 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     count of pairs. A ride's window therefore has one row per file, however often the ride was repeated.
     """
     booked = trips.where(is_finite("total_amount") & (F.col("total_amount") != 0))
-    per_file = booked.groupBy(*_RIDE, F.abs("total_amount").alias("amount"), "file").agg(
+    booked = booked.withColumn("amount", F.abs("total_amount")).withColumn("ride_hash", F.xxhash64(*_RIDE, "amount"))
+    # Few rides are ever reversed. Hashes only preselect them; the grouping below compares the values themselves.
+    reversed_rides = checkpointed(booked.where("total_amount < 0").select("ride_hash").distinct())
+    involved = lookup_join(booked, reversed_rides, "ride_hash", "left_semi")
+    per_file = involved.groupBy(*_RIDE, "amount", "file").agg(
         F.expr("count_if(total_amount < 0) AS reversals"), F.expr("count_if(total_amount > 0) AS charges")
     )
     ride = Window.partitionBy(*_RIDE, "amount").orderBy("file")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from triplint.columns import DROPOFF, NUMERIC_COLUMNS, PICKUP, REQUIRED_COLUMNS
 from triplint.functions.file_names import file_year
 from triplint.functions.logic import fingerprint, true_labels
-from triplint.functions.numbers import finite, percent
+from triplint.functions.numbers import finite, is_finite, percent, total
 from triplint.functions.wall_clock import trip_seconds
+from triplint.operators.counting import count_rows, roll_up_to_years, sums
 from triplint.operators.flagging import add_flags
-from triplint.operators.summaries import count_rows, sums
 from triplint.runtime.shared_folder import new_workspace
 from triplint.sinks.parquet_tables import write_table
 from triplint.sources.delivery import read_trips
@@ -22,29 +22,38 @@ QUANTILE_ACCURACY = 4_000
 # Distinct-count sketches have 2 ** 14 buckets: at most 16 KB each, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
-_COLUMN_STATISTICS = """struct(
-    count(*) - count({raw}) AS nulls,
-    count({raw}) - count({finite}) AS non_finite,
-    count_if({finite} = 0) AS zeros,
-    count_if({finite} < 0) AS negatives,
-    min({finite}) AS min_value,
-    max({finite}) AS max_value,
-    try_divide(sum({finite}), count({finite})) AS mean_value
-) AS {raw}"""
+# The kind of a value is its sign if it is finite, null if it is null, and otherwise this.
+_NON_FINITE = 2
 
 
 def profile_columns(trips: DataFrame) -> DataFrame:
-    """Per file and numeric column: nulls and non-finite values, and zeros, negatives, range and mean of the rest."""
-    values = trips.withColumns({f"finite_{name}": finite(F.col(name).cast("double")) for name in NUMERIC_COLUMNS})
-    statistics = (F.expr(_COLUMN_STATISTICS.format(raw=name, finite=f"finite_{name}")) for name in NUMERIC_COLUMNS)
-    files = values.groupBy("file").agg(F.count("*").alias("rows"), *statistics)
-    columns = files.unpivot(["file", "rows"], list(NUMERIC_COLUMNS), "column_name", "statistics")
-    return columns.select("file", "column_name", "rows", "statistics.*")
+    """Per file and numeric column: nulls and non-finite values, and zeros, negatives, range and mean of the rest.
+
+    Grouping the values by kind leaves four aggregates to update for each. A hundred of them side by side, seven for
+    every column, run several times slower.
+    """
+    values = trips.select("file", F.posexplode(F.array(*NUMERIC_COLUMNS)).alias("place", "value"))
+    kind = F.when(is_finite("value"), F.signum("value").cast("int")).when(F.isnotnull("value"), _NON_FINITE)
+    kinds = values.groupBy("file", "place", kind.alias("kind")).agg(
+        *map(F.expr, ("count(*) AS rows", "min(value) AS low", "max(value) AS high", "sum(value) AS amount"))
+    )
+    of_finite = f"FILTER (WHERE kind != {_NON_FINITE})"
+    return kinds.groupBy("file", F.get(F.lit(list(NUMERIC_COLUMNS)), "place").alias("column_name")).agg(
+        *sums("rows"),
+        F.expr("sum(IF(kind IS NULL, rows, 0)) AS nulls"),
+        F.expr(f"sum(IF(kind = {_NON_FINITE}, rows, 0)) AS non_finite"),
+        F.expr("sum(IF(kind = 0, rows, 0)) AS zeros"),
+        F.expr("sum(IF(kind = -1, rows, 0)) AS negatives"),
+        F.expr(f"min(low) {of_finite} AS min_value"),
+        F.expr(f"max(high) {of_finite} AS max_value"),
+        F.expr(f"sum(amount) {of_finite} / sum(rows) {of_finite} AS mean_value"),
+    )
 
 
 def count_null_combinations(trips: DataFrame) -> DataFrame:
     """Trips per year and exact set of required columns that are null, or 'complete'."""
-    sets = count_rows(trips, "year", *(F.isnull(name).alias(name) for name in REQUIRED_COLUMNS))
+    per_file = count_rows(trips, "file", *(F.isnull(name).alias(name) for name in REQUIRED_COLUMNS))
+    sets = roll_up_to_years(per_file, *REQUIRED_COLUMNS)
     null_columns = F.array_join(true_labels({name: F.col(name) for name in REQUIRED_COLUMNS}), "+")
     return sets.select(
         "year",
@@ -88,11 +97,13 @@ def sketch_files(trips: DataFrame) -> DataFrame:
 
 def merge_sketches(sketches: DataFrame) -> DataFrame:
     """Distinct counts per file, per year and overall, from the output of ``sketch_files`` alone."""
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}") for name in ("routes", "trips"))
+    merged = [total("rows").alias("rows"), *estimates]
     scopes = sketches.withColumn("year", file_year("file")).selectExpr(
-        "*", "stack(3, 'file', file, 'year', lpad(string(year), 4, '0'), 'all', 'all') AS (scope, label)"
+        "*", "stack(2, 'file', file, 'year', lpad(string(year), 4, '0')) AS (scope, label)"
     )
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}") for name in ("routes", "trips"))
-    return scopes.where("label IS NOT NULL").groupBy("scope", "label").agg(*sums("rows"), *estimates)
+    overall = sketches.agg(*merged).selectExpr("'all' AS scope", "'all' AS label", "*")
+    return scopes.where("label IS NOT NULL").groupBy("scope", "label").agg(*merged).union(overall)
 
 
 def column_profile(spark: SparkSession, location: str) -> DataFrame:

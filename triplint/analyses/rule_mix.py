@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from triplint.functions.numbers import percent
 from triplint.functions.rules import MAIN_FLAGS, MAIN_RULES, broken_rules
+from triplint.operators.counting import count_rows, file_to_year, sums
 from triplint.operators.flagging import add_flags
-from triplint.operators.summaries import count_rows, sums
 from triplint.sources.delivery import read_trips
 
 
@@ -56,7 +56,7 @@ def measure_overlap(trips: DataFrame) -> DataFrame:
 
 def measure_marginal_impact(trips: DataFrame) -> DataFrame:
     """Per year and rule: the trips that break it, those that break it alone, and those flagged without it."""
-    sets = count_rows(add_flags(trips), "year", *MAIN_FLAGS).withColumn("rules", broken_rules())
+    sets = file_to_year(count_rows(add_flags(trips), "file", *MAIN_FLAGS)).withColumn("rules", broken_rules())
     impact = (
         sets.withColumn("rule", F.explode(F.lit(list(MAIN_RULES))))
         .groupBy("year", "rule")

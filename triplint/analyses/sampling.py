@@ -4,11 +4,12 @@ Both draw by the ``row_key`` that ``read_trips`` can add. It depends on where a
 so the copies of a repeated trip are drawn independently, and a rerun on any cluster draws the same rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplint.columns import REQUIRED_COLUMNS
-from triplint.functions.rules import broken_rules
+from triplint.functions.rules import MAIN_FLAGS, MAIN_RULES
+from triplint.operators.counting import flag_counts, roll_up_to_years
 from triplint.operators.flagging import add_flags
 from triplint.sources.delivery import read_trips
 from triplint.sources.layouts import ROW_KEY
@@ -16,30 +17,48 @@ from triplint.sources.layouts import ROW_KEY
 # The half-width of a 95% confidence interval, in standard errors.
 _Z_95 = 1.96
 
+# With twice the sample size and this many more contenders expected, the chance of too few is below 1e-40.
+_SPARE_CONTENDERS = 200
+
+
+def _uniform(seed: int, *salt: str) -> Column:
+    """A number from 0 to 1 for each row."""
+    return F.xxhash64(F.lit(seed), ROW_KEY, *salt) / 2.0**64 + 0.5
+
 
 def draw_per_rule(keyed_trips: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
-    """``size`` trips, or all there are, drawn without replacement from those of each year that break each rule."""
-    members = add_flags(keyed_trips).where("flag_any").withColumn("rule", F.explode(broken_rules()))
-    members = members.withColumn("stratum", F.struct("year", "rule"))
-    sizes = members.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
+    """``size`` trips, or all there are, drawn without replacement from those of each year that break each rule.
 
-    # Spark applies the limit on the draw within each task, so only a few rows per stratum are shuffled.
-    shuffled = Window.partitionBy("stratum").orderBy(F.xxhash64(F.lit(seed), ROW_KEY, "rule"), "file", *REQUIRED_COLUMNS)
-    draws = members.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= size)
-    return draws.join(sizes, "stratum").select("stratum.*", "draw", "stratum_rows", "file", *REQUIRED_COLUMNS)
+    Every trip of a stratum gets a ticket, and the lowest tickets win. The stratum's size tells how low a winning
+    ticket must be, so only a few hundred trips per stratum are shuffled and sorted (Meng, "Scalable Simple Random
+    Sampling and Stratified Sampling", 2013).
+    """
+    flagged = add_flags(keyed_trips).where("flag_any").withColumnsRenamed(dict(zip(MAIN_FLAGS, MAIN_RULES)))
+    counts = roll_up_to_years(flagged.groupBy("file").agg(*flag_counts(MAIN_RULES)))
+    strata = counts.unpivot(F.col("year").alias("stratum_year"), list(MAIN_RULES), "stratum_rule", "stratum_rows")
+
+    shown = ("file", *REQUIRED_COLUMNS)
+    members = flagged.unpivot(["year", ROW_KEY, *shown], list(MAIN_RULES), "rule", "broken").where("broken")
+    # There are eight rules and a year has four digits, which bounds the broadcast.
+    members = members.join(F.broadcast(strata), F.expr("year <=> stratum_year AND rule = stratum_rule"))
+    contenders = members.withColumn("ticket", _uniform(seed, "rule")).where(
+        F.col("ticket") * F.col("stratum_rows") <= 2 * size + _SPARE_CONTENDERS
+    )
+    draw = F.row_number().over(Window.partitionBy("year", "rule").orderBy("ticket", *shown))
+    return contenders.select("year", "rule", draw.alias("draw"), "stratum_rows", *shown).where(F.col("draw") <= size)
 
 
 def estimate_flagged_share(keyed_trips: DataFrame, fraction: float = 0.05, seed: int = 0) -> DataFrame:
     """Each year's flagged percentage in a Bernoulli sample, with its 95% margin of error."""
-    uniform = F.xxhash64(F.lit(seed), ROW_KEY) / 2.0**64 + 0.5
-    trips = add_flags(keyed_trips).withColumn("drawn", uniform < fraction)
-    years = trips.groupBy("year").agg(
+    trips = add_flags(keyed_trips).withColumn("drawn", _uniform(seed) < fraction)
+    files = trips.groupBy("file").agg(
         F.count("*").alias("rows"),
         F.count_if("drawn").alias("sample_rows"),
-        F.expr("try_divide(count_if(drawn AND flag_any), count_if(drawn)) AS share"),
+        F.expr("count_if(drawn AND flag_any) AS hits"),
     )
+    years = roll_up_to_years(files).withColumn("share", F.try_divide("hits", "sample_rows"))
     margin = F.expr("100 * sqrt(try_divide(share * (1 - share), sample_rows))") * _Z_95
-    return years.withColumns({"estimated_pct": F.col("share") * 100, "margin_pct": margin}).drop("share")
+    return years.withColumns({"estimated_pct": F.col("share") * 100, "margin_pct": margin}).drop("hits", "share")
 
 
 def review_sample(spark: SparkSession, location: str) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplint.columns import PICKUP
-from triplint.functions.file_names import file_month, month_label
+from triplint.functions.file_names import month_label
 from triplint.functions.numbers import percent
 from triplint.functions.rules import MAIN_RULES
 from triplint.functions.wall_clock import day_of
+from triplint.operators.counting import count_flagged, count_rows, sums, with_real_month
 from triplint.operators.flagging import add_flags
-from triplint.operators.summaries import count_flagged, count_rows, sums
 from triplint.sources.delivery import read_trips
 
 # The standard score that chance alone exceeds on one day in two thousand.
@@ -28,14 +28,13 @@ def track_months(trips: DataFrame) -> DataFrame:
 
     Every month is handed on to the twelve after it, so comparisons go by the calendar and never bridge a gap.
     """
-    files = count_flagged(trips, "file").withColumn("source", file_month("file"))
-    lagged = files.withColumn("lag", F.expr("explode(sequence(0, 12))"))
+    lagged = with_real_month(count_flagged(trips, "file")).withColumn("lag", F.expr("explode(sequence(0, 12))"))
 
     def share(lags: str) -> Column:
         return percent(F.expr(f"sum(flagged) FILTER (WHERE {lags})"), F.expr(f"sum(rows) FILTER (WHERE {lags})"))
 
-    months = lagged.groupBy(F.expr("source + lag AS month")).agg(
-        F.expr("sum(rows) FILTER (WHERE lag = 0 AND source IS NOT NULL) AS rows"),
+    months = lagged.groupBy(F.expr("month + lag AS month")).agg(
+        F.expr("sum(rows) FILTER (WHERE lag = 0) AS rows"),
         F.expr("sum(flagged) FILTER (WHERE lag = 0) AS flagged"),
         share("lag = 0").alias("flagged_pct"),
         (share("lag = 0") - share("lag = 1")).alias("month_change"),
@@ -81,17 +80,13 @@ def measure_fare_drift(trips: DataFrame) -> DataFrame:
     )
     bins = range(_UNKNOWN_BIN, _LAST_BIN + 1)
     histogram = F.array(*(F.expr(f"sum(IF(bin = {number}, rows, 0))") for number in bins))
-    months = (
-        count_rows(trips, "file", fare_bin.alias("bin"))
-        .groupBy(file_month("file").alias("month"))
-        .agg(*sums("rows"), histogram.alias("histogram"))
-    )
+    counts = with_real_month(count_rows(trips, "file", fare_bin.alias("bin")))
+    months = counts.groupBy("month").agg(*sums("rows"), histogram.alias("histogram"))
     smoothed = (F.col("trips") + 0.5) / (F.col("rows") + 0.5 * len(bins))
     shares = months.select("month", "rows", F.posexplode("histogram").alias("bin", "trips")).withColumn("p", smoothed)
     month_before = Window.partitionBy("bin").orderBy("month").rangeBetween(-1, -1)
     return (
         shares.withColumn("q", F.max("p").over(month_before))
-        .where("month IS NOT NULL")
         .groupBy(month_label("month").alias("month"), "rows")
         .agg(F.expr("sum((p - q) * ln(p / q)) AS psi"))
     )

@@ -8,8 +8,8 @@ from triplint.functions.codes import VENDOR
 from triplint.functions.numbers import percent
 from triplint.functions.rules import MAIN_FLAGS, has_null_pattern
 from triplint.functions.wall_clock import day_of, in_file_month, seconds_between
+from triplint.operators.counting import count_flagged, flag_counts, roll_up_to_years, sums
 from triplint.operators.flagging import add_flags
-from triplint.operators.summaries import count_flagged, flag_counts, sums
 from triplint.sources.delivery import read_trips
 
 
@@ -37,7 +37,7 @@ def attribute_yearly_change(trips: DataFrame) -> DataFrame:
     volume share at its mean flagged share. Together, the effects of a year add up to its change. A vendor absent from
     one of the two years has a mix effect only.
     """
-    counts = count_flagged(trips, "year", "VendorID").where("year IS NOT NULL")
+    counts = roll_up_to_years(count_flagged(trips, "file", "VendorID"), "VendorID")
     counts = counts.withColumn("first_year", F.min("year").over(Window.partitionBy("VendorID")))
     # Each year plays the later part in its own comparison and the earlier part in that of the next year.
     roles = counts.selectExpr(
@@ -48,7 +48,7 @@ def attribute_yearly_change(trips: DataFrame) -> DataFrame:
     year = Window.partitionBy("year")
     pairs = roles.groupBy("year", "VendorID", "first_year").agg(*sums("n0", "f0", "n1", "f1"))
     pairs = pairs.withColumns({"all0": F.sum("n0").over(year), "all1": F.sum("n1").over(year)})
-    shares = pairs.where("all0 > 0 AND all1 > 0").selectExpr(
+    shares = pairs.where("year IS NOT NULL AND all0 > 0 AND all1 > 0").selectExpr(
         "*",
         "n0 / all0 AS s0",
         "n1 / all1 AS s1",
@@ -89,21 +89,23 @@ def find_silences(trips: DataFrame, top: int = 10) -> DataFrame:
     from a second window, over just the first and last pickup of each hour.
     """
     plausible = trips.where(VENDOR.is_valid(F.col("VendorID")) & in_file_month(PICKUP))
-    times = plausible.select("VendorID", F.col(PICKUP).alias("time")).distinct()
-    times = times.withColumn("hour", F.unix_date(day_of("time")) * 24 + F.hour("time")).repartition("VendorID", "hour")
-
-    same_hour = Window.partitionBy("VendorID", "hour").orderBy("time")
-    within_hours = times.select("VendorID", F.lag("time").over(same_hour).alias("gap_start"), F.col("time").alias("gap_end"))
-    hours = times.groupBy("VendorID", "hour").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    times = plausible.select("VendorID", F.col(PICKUP).alias("gap_end")).distinct()
+    times = times.withColumn("hour", F.unix_date(day_of("gap_end")) * 24 + F.hour("gap_end"))
+    # Both uses below share this one shuffle, and with it one scan.
+    times = times.repartition("hour", "VendorID")
+
+    same_hour = Window.partitionBy("hour", "VendorID").orderBy("gap_end")
+    within_hours = times.select("VendorID", F.lag("gap_end").over(same_hour).alias("gap_start"), "gap_end")
+    hours = times.groupBy("hour", "VendorID").agg(F.min("gap_end").alias("first"), F.max("gap_end").alias("last"))
     same_vendor = Window.partitionBy("VendorID")
     across_hours = hours.select("VendorID", F.lag("last").over(same_vendor.orderBy("hour")), "first")
 
-    gaps = within_hours.union(across_hours).where("gap_start IS NOT NULL")
-    gaps = gaps.withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     # Spark applies the limit on the position within each task, before the shuffle by vendor.
-    position = F.row_number().over(same_vendor.orderBy(F.desc("gap_seconds"), "gap_start"))
-    ranked = gaps.select("VendorID", position.alias("position"), "gap_start", "gap_end", "gap_seconds")
-    return ranked.where(F.col("position") <= top)
+    position = F.row_number().over(same_vendor.orderBy(F.expr("gap_start - gap_end"), "gap_start"))
+    gaps = within_hours.union(across_hours).where("gap_start IS NOT NULL").withColumn("position", position)
+    return gaps.where(F.col("position") <= top).select(
+        "VendorID", "position", "gap_start", "gap_end", seconds_between("gap_start", "gap_end").alias("gap_seconds")
+    )
 
 
 def vendor_scorecard(spark: SparkSession, location: str) -> DataFrame:

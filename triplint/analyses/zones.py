@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from triplint.functions.codes import PICKUP_ZONE
 from triplint.functions.numbers import finite, percent, wide
+from triplint.operators.counting import count_flagged, count_rows, file_to_year, sums
 from triplint.operators.flagging import add_flags
-from triplint.operators.summaries import count_flagged, count_rows, sums
 from triplint.sources.delivery import read_trips
 from triplint.sources.tables import read_zones
 
@@ -45,7 +45,7 @@ def cube_flagged_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     ``level`` tells a subtotal from a real null: it adds 4 where years are summed, 2 for vendors and 1 for boroughs.
     """
-    counts = with_borough(count_flagged(trips, "year", "VendorID", "PULocationID"), zones)
+    counts = with_borough(file_to_year(count_flagged(trips, "file", "VendorID", "PULocationID")), zones)
     cube = counts.cube("year", "VendorID", "borough").agg(
         F.grouping_id().cast("int").alias("level"), *sums("rows", "flagged")
     )
@@ -56,7 +56,8 @@ def cube_flagged_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def rank_pickup_zones(trips: DataFrame, zones: DataFrame, top: int = 10) -> DataFrame:
     """Each year's zones with the most flagged trips in ``excess`` of what the year's flagged share would give."""
-    counts = count_flagged(trips, "year", "PULocationID").join(zones, F.expr("PULocationID = LocationID"), "left")
+    counts = file_to_year(count_flagged(trips, "file", "PULocationID"))
+    counts = counts.join(zones, F.expr("PULocationID = LocationID"), "left")
     # Unknown IDs count towards the year but fold into one row, so a window never exceeds the zone table.
     per_zone = counts.groupBy("year", "LocationID", "Borough", "Zone").agg(*sums("rows", "flagged"))
 
@@ -73,12 +74,12 @@ def rank_pickup_zones(trips: DataFrame, zones: DataFrame, top: int = 10) -> Data
 def weigh_deletion(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, takings and mean fare per year and borough, over all trips and over clean ones. Only finite amounts count."""
     amounts = add_flags(trips).withColumns({"fare": finite("fare_amount"), "total": finite("total_amount")})
-    per_zone = amounts.groupBy("year", "PULocationID", "flag_any").agg(
+    per_zone = amounts.groupBy("file", "PULocationID", "flag_any").agg(
         F.count("*").alias("rows"), F.count("fare").alias("fares"), *sums("fare", "total")
     )
     clean = "FILTER (WHERE NOT flag_any)"
     return (
-        with_borough(per_zone, zones)
+        with_borough(file_to_year(per_zone), zones)
         .groupBy("year", "borough")
         .agg(
             F.expr("sum(rows) AS rows"),

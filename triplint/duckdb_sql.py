@@ -5,36 +5,58 @@ registered as views under their names, and may build on the shared statements be
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 
-# Shared statements by alias. Each may use the ones above it.
-_SHARED = {
-    "trips": "sources/sql/aligned_trips.sql",
-    "flagged_trips": "operators/sql/shared/flagged_trips.sql",
-    "rule_checks": "operators/sql/shared/rule_checks.sql",
-    "stored_trips": "operators/sql/flagged_dataset.sql",
-    "per_file": "operators/sql/per_file_summary.sql",
-    "invalid_codes": "analyses/sql/shared/invalid_codes.sql",
-    "used_files": "schemas/sql/shared/used_files.sql",
-    "file_columns": "schemas/sql/shared/file_columns.sql",
-    "baseline_columns": "schemas/sql/baseline_schema.sql",
-    "all_columns": "schemas/sql/column_union.sql",
-}
+
+def _statement(path: str, **inputs: str) -> str:
+    """The text of a file, optionally made to read other inputs in place of those that it names."""
+    text = (_PACKAGE / path).read_text()
+    return "".join(f"WITH {name} AS (SELECT * FROM {other})\n" for name, other in inputs.items()) + text
+
+
+@cache
+def _shared_statements() -> dict[str, str]:
+    """By alias. Each may use the ones above it."""
+    flags = "operators/sql/shared/flagged_trips.sql"
+    stored = "operators/sql/flagged_dataset.sql"
+    per_file = "operators/sql/per_file_summary.sql"
+    invalid_codes = "analyses/sql/shared/invalid_codes.sql"
+    return {
+        "trips": _statement("operators/sql/aligned_trips.sql"),
+        "flagged_trips": _statement(flags),
+        "stored_trips": _statement(stored),
+        "per_file": _statement(per_file),
+        "invalid_codes": _statement(invalid_codes),
+        "rule_checks": _statement("operators/sql/shared/rule_checks.sql"),
+        "monthly_trips": _statement("analyses/sql/shared/monthly_trips.sql"),
+        "trip_versions": _statement("sources/sql/shared/trip_versions.sql"),
+        "flagged_versions": _statement(flags, trips="trip_versions"),
+        "live_trips": _statement("streaming/sql/shared/live_trips.sql"),
+        "live_flagged_trips": _statement(flags, trips="live_trips"),
+        "live_stored_trips": _statement(stored, flagged_trips="live_flagged_trips"),
+        "live_per_file": _statement(per_file, flagged_trips="live_flagged_trips"),
+        "live_invalid_codes": _statement(invalid_codes, flagged_trips="live_flagged_trips"),
+        "used_files": _statement("schemas/sql/shared/used_files.sql"),
+        "file_columns": _statement("schemas/sql/shared/file_columns.sql"),
+        "baseline_columns": _statement("schemas/sql/baseline_schema.sql"),
+        "all_columns": _statement("schemas/sql/column_union.sql"),
+    }
 
 
 def statements(folder: Path = _PACKAGE) -> dict[str, str]:
     """The complete statement of every query under a folder, by the query's name."""
-    return {path.stem: _with_shared(path.read_text()) for path in sorted(folder.rglob("sql/*.sql"))}
+    return {path.stem: complete_statement(path.read_text()) for path in sorted(folder.rglob("sql/*.sql"))}
 
 
-def _with_shared(statement: str) -> str:
+def complete_statement(statement: str) -> str:
     """Put the shared statements that a statement uses, directly or through others, in front of it."""
     definitions: list[str] = []
-    for alias, path in reversed(_SHARED.items()):
+    for alias, text in reversed(_shared_statements().items()):
         if re.search(rf"\b(FROM|JOIN) {alias}\b", "\n".join([statement, *definitions])):
-            definitions.insert(0, f"{alias} AS (\n{(_PACKAGE / path).read_text()})")
+            definitions.insert(0, f"{alias} AS MATERIALIZED (\n{text})")
     if not definitions:
         return statement
     return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})"

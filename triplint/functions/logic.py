@@ -20,7 +20,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def true_labels(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+    return F.array_remove(F.array(*(F.when(holds, label).otherwise("") for label, holds in conditions.items())), "")
 
 
 def stack_rows(rows: Iterable[Mapping[str, Column]]) -> Column:

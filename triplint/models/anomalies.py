@@ -42,27 +42,28 @@ def _binned_fields() -> dict[str, Column]:
 
 
 def score_anomalies(trips: DataFrame) -> DataFrame:
-    """Every clean trip with its ``score``, the check that adds most to it (``reason``) and that check's part.
+    """Every clean trip with its ``score``, the check that adds most to it (``reason``) and its surprise.
 
     A check's surprise is the base-2 logarithm of how much rarer the field's bin is than the commonest bin in the same
-    context: 0 for the usual, 10 for one in a thousand. The score is the sum over ``CHECKS``. Null and NaN are bins
-    like any other, and a trip that is usual in every way has no reason.
+    context: 0 for the usual, 10 for one in a thousand. The score is the same logarithm of the mean rarity over
+    ``CHECKS``; a sum of surprises would count one odd field again in every check that it is part of. An unknown value
+    is a bin like any other, and a trip that is usual in every way has no reason.
     """
     checks = {f"{field}_for_{context}": pair_of(F.col(context), F.col(field)) for field, context in CHECKS}
     rows = with_cells(clean_trips(trips).select("file", "year", *TRIP_COLUMNS).withColumns(_binned_fields()), checks)
 
     commonest = F.max("rows").over(Window.partitionBy(F.floor(F.col("cell") / BINS)))
-    surprises = count_cells(rows, list(checks)).select("cell", F.log2(commonest / F.col("rows")).alias("value"))
-    scored = look_up_cells(rows, list(checks), checkpointed(surprises)).withColumn("reason_score", F.greatest(*checks))
+    rarities = count_cells(rows, list(checks)).select("cell", (commonest / F.col("rows")).alias("value"))
+    scored = look_up_cells(rows, list(checks), checkpointed(rarities)).withColumn("rarest", F.greatest(*checks))
 
     reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in checks)
     return scored.selectExpr(
         "file",
         "year",
         *TRIP_COLUMNS,
-        f"{' + '.join(checks)} AS score",
-        f"CASE reason_score WHEN 0 THEN NULL {reasons} END AS reason",
-        "reason_score",
+        f"log2(({' + '.join(checks)}) / {len(checks)}) AS score",
+        f"CASE rarest WHEN 1 THEN NULL {reasons} END AS reason",
+        "log2(rarest) AS reason_score",
     )
 
 

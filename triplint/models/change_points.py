@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triplint.columns import PICKUP
 from triplint.functions.numbers import percent
 from triplint.functions.wall_clock import day_of, in_file_month
-from triplint.operators.summaries import count_flagged
+from triplint.operators.counting import count_flagged
 from triplint.runtime.frames import local_frame
 from triplint.sources.delivery import read_trips
 

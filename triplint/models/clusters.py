@@ -50,13 +50,15 @@ def _count_and_mean() -> list[Column]:
 
 def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
     cell = (F.floor(clamp(F.col(axis) * _CELLS_PER_UNIT, -_OUTERMOST_CELL, _OUTERMOST_CELL)) for axis in AXES)
-    grid = np.array(sorted(points.groupBy(*cell).agg(*_count_and_mean()).select(*AXES, "rows").collect()))
+    cells = points.groupBy(*cell)
+    grid = np.array(sorted(cells.agg(*_count_and_mean()).select(*AXES, "rows").collect()))
     if len({tuple(row[:-1]) for row in grid}) > clusters:
         return _weighted_kmeans(grid[:, :-1], grid[:, -1], clusters)
 
-    # The points lie in so few cells that single points have to make up the number.
-    spare = np.array(points.distinct().orderBy(F.xxhash64(*AXES), *AXES).take(clusters + 1))
-    return spare if len(spare) <= clusters else np.vstack([grid[:, :-1], spare])[:clusters]
+    # With so few cells, each gives one of its points, and any other distinct points make up the number.
+    corners = sorted(cells.agg(F.min(F.struct(*AXES)).alias("point")).select("point.*").collect())
+    others = points.distinct().orderBy(F.xxhash64(*AXES), *AXES).take(clusters)
+    return np.array(list(dict.fromkeys(corners + others))[:clusters])
 
 
 def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:

@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplint.columns import PICKUP
-from triplint.functions.numbers import as_column, clamp
 from triplint.functions.rules import holds
-from triplint.operators.summaries import count_rows
+from triplint.operators.counting import count_rows
 
 # Every bin is a whole number below this.
 BINS = 270
 
-_NULL_BIN, _ODD_BIN = BINS - 1, BINS - 2
-_STEPS_FROM_ZERO = _ODD_BIN // 2 - 1
+_UNKNOWN_BIN = BINS - 1
+_SCALE_STEPS = BINS // 2 - 2
 
 
 def is_held_out() -> Column:
@@ -27,17 +26,17 @@ def is_held_out() -> Column:
 
 
 def scale_bin(value: Column | str, resolution: float) -> Column:
-    """The bin of a measurement on a logarithmic scale of either sign. Zero, NaN and null each have their own."""
-    value = as_column(value)
-    steps = F.signum(value) * F.ceil(F.log1p(F.abs(value)) * resolution)
-    ordinary = (clamp(steps, -_STEPS_FROM_ZERO, _STEPS_FROM_ZERO) + _STEPS_FROM_ZERO).cast("int")
-    return F.when(value.isNull(), _NULL_BIN).when(F.isnan(value), _ODD_BIN).otherwise(ordinary)
+    """The bin of a measurement on a logarithmic scale of either sign, with ``resolution`` bins per factor of e.
 
+    Zero has a bin of its own, and null and NaN share another.
+    """
+    steps = F.width_bucket(F.log1p(F.abs(value)), F.lit(0), F.lit(_SCALE_STEPS / resolution), _SCALE_STEPS)
+    return F.coalesce((F.signum(value) * steps + (_SCALE_STEPS + 1)).cast("int"), F.lit(_UNKNOWN_BIN))
 
-def code_bin(value: Column | str) -> Column:
-    """The bin of a small code such as a zone, which is the code itself. All out-of-range values share one."""
-    value = as_column(value)
-    return F.when(value.isNull(), _NULL_BIN).when(value.between(0, _ODD_BIN - 1), value.try_cast("int")).otherwise(_ODD_BIN)
+
+def code_bin(name: str) -> Column:
+    """The bin of a small code such as a zone, which is the code itself. Null and out-of-range values share one."""
+    return F.when(F.col(name).between(0, _UNKNOWN_BIN), F.col(name).cast("int")).otherwise(_UNKNOWN_BIN)
 
 
 def pair_of(first: Column, second: Column) -> Column:

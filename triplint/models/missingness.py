@@ -13,7 +13,7 @@ from triplint.columns import PICKUP
 from triplint.functions.numbers import clamp
 from triplint.functions.rules import has_null_pattern
 from triplint.models.features import is_held_out
-from triplint.operators.summaries import count_rows
+from triplint.operators.counting import count_rows, file_to_year
 from triplint.runtime.shared_folder import checkpointed
 from triplint.sources.delivery import read_trips
 from triplint.sources.tables import read_zones
@@ -33,7 +33,7 @@ _MAX_LOG_ODDS = 25
 def count_combinations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per combination of the features, its training trips and its held-out trips, and those of each with the pattern."""
     keys = (F.hour(PICKUP).alias("hour"), is_held_out().alias("held_out"), has_null_pattern().alias("label"))
-    counts = with_borough(count_rows(trips, "year", "VendorID", "PULocationID", *keys), zones)
+    counts = with_borough(file_to_year(count_rows(trips, "file", "VendorID", "PULocationID", *keys)), zones)
     return counts.groupBy(*FEATURES).agg(
         F.expr("sum(IF(NOT held_out, rows, 0)) AS training_rows"),
         F.expr("sum(IF(NOT held_out AND label, rows, 0)) AS training_hits"),

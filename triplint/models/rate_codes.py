@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from triplint.columns import DROPOFF, PICKUP
 from triplint.functions.numbers import cents, clamp
 from triplint.functions.rules import holds
+from triplint.functions.wall_clock import trip_seconds
 from triplint.models.features import code_bin, count_cells, is_held_out, look_up_cells, pair_of, scale_bin, with_cells
 from triplint.runtime.shared_folder import checkpointed
 from triplint.sources.delivery import read_trips
@@ -22,14 +23,17 @@ _SHOWN = ("file", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distanc
 
 
 def _features() -> dict[str, Column]:
-    """What gives a tariff away: special zones, flat prices, and even sums that do not match the distance."""
+    """What gives a tariff away: special zones, flat prices, and even sums that are not that year's meter price."""
     fare_cents = cents("fare_amount")
     is_even_sum = holds(fare_cents % 500 == 0).cast("int")
+    year = F.zeroifnull(F.pmod(F.year(PICKUP), 100))
+    # A meter charges about as much for setting off as for each mile or each ten minutes.
+    unit_price = F.try_divide("fare_amount", 1 + F.col("trip_distance") + trip_seconds() / 600)
     return {
         "pickup_zone": code_bin("PULocationID"),
         "dropoff_zone": code_bin("DOLocationID"),
         "price": clamp(fare_cents, 0, _HIGHEST_FLAT_FARE_CENTS).cast("int"),
-        "price_for_distance": pair_of(pair_of(is_even_sum, scale_bin("fare_amount", 8)), scale_bin("trip_distance", 5)),
+        "meter_fit": pair_of(pair_of(is_even_sum, year), scale_bin(unit_price, 20)),
     }
 
 

@@ -8,46 +8,63 @@ from pyspark.sql import functions as F
 from triplint.columns import PICKUP
 from triplint.functions.logic import all_of
 from triplint.functions.numbers import total
-from triplint.operators.summaries import count_flagged, sums
+from triplint.operators.counting import count_flagged, roll_up_to_years, sums
 from triplint.runtime.frames import local_frame
 from triplint.runtime.shared_folder import checkpointed
 from triplint.sources.delivery import read_trips
 
 MAX_STEPS = 8
 
-# The dimensions of a slice, in label order, with the SQL for each.
-DIMENSIONS = {"year": "year", "vendor": "VendorID", "hour": f"hour({PICKUP})", "zone": "PULocationID"}
+# The dimensions of a slice, in label order.
+DIMENSIONS = ("year", "vendor", "hour", "zone")
 
 _RESULT_TYPES = {"step": "int", "label": "string", "rows": "bigint", "flagged": "bigint", "score": "double"}
 
 
-def count_slices(cells: DataFrame) -> DataFrame:
-    """Add cells up to every slice that fixes one or two dimensions to values that are not null."""
-    choices = [list(chosen) for size in (1, 2) for chosen in combinations(DIMENSIONS, size)]
-    slices = cells.groupingSets(choices, *DIMENSIONS).agg(F.grouping_id().alias("free"), *sums("rows", "flagged"))
-    terms = F.array_compact(F.array(*(F.expr(f"concat('{name}=', {name})") for name in DIMENSIONS)))
-    fixes_no_null = F.size(terms) + F.bit_count("free") == len(DIMENSIONS)
-    return slices.where(fixes_no_null).withColumn("label", F.array_join(terms, "&"))
+def count_cells(trips: DataFrame) -> DataFrame:
+    """``rows`` and ``flagged`` for each combination of all dimensions."""
+    keys = (F.expr("VendorID AS vendor"), F.hour(PICKUP).alias("hour"), F.expr("PULocationID AS zone"))
+    return roll_up_to_years(count_flagged(trips, "file", *keys), "vendor", "hour", "zone")
+
+
+def _memberships(cells: DataFrame) -> DataFrame:
+    """Each cell once for every slice that holds it. A slice fixes one or two dimensions; the others are null."""
+    choices = [chosen for size in (1, 2) for chosen in combinations(DIMENSIONS, size)]
+    slices = (
+        " AND ".join(f"{name} IS NOT NULL" for name in chosen)
+        + "".join(f", {name if name in chosen else 'NULL'}" for name in DIMENSIONS)
+        for chosen in choices
+    )
+    generator = f"stack({len(choices)}, {', '.join(slices)}) AS (is_member, {', '.join(DIMENSIONS)})"
+    return cells.selectExpr(generator, "rows", "flagged").where("is_member").drop("is_member")
+
+
+def _add_up(memberships: DataFrame) -> DataFrame:
+    return memberships.groupBy(*DIMENSIONS).agg(*sums("rows", "flagged")).where("rows > 0")
 
 
 def peel_slices(trips: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Pick the slice whose flagged share stands out most, take its trips away, and repeat.
 
     A slice scores its excess over the flagged share of all remaining trips, times the square root of its size. Trips
-    are scanned once, into a count per combination of all dimensions. Each step aggregates what is left of those cells
-    and fetches only its winner.
+    are scanned once, into cells. Each step subtracts the cells taken so far from the totals of all slices, and fetches
+    only its winner.
     """
-    cells = checkpointed(count_flagged(trips, *(F.expr(f"{sql} AS {name}") for name, sql in DIMENSIONS.items())))
+    cells = checkpointed(count_cells(trips))
+    slices = checkpointed(_add_up(_memberships(cells)))
     rows_left, flagged_left = cells.agg(total("rows"), total("flagged")).first()
+    negated = cells.selectExpr(*DIMENSIONS, "-rows AS rows", "-flagged AS flagged")
+    label = F.concat_ws("&", *(F.expr(f"concat('{name}=', {name})") for name in DIMENSIONS))
 
-    chosen = []
+    chosen, taken = [], F.lit(False)
     while len(chosen) < max_steps and flagged_left:
+        remaining = _add_up(slices.union(_memberships(negated.where(taken))))
         score = (F.expr("flagged / rows") - flagged_left / rows_left) * F.sqrt("rows")
-        best = count_slices(cells).withColumn("score", score).orderBy(F.desc("score"), "label").first()
+        best = remaining.withColumns({"label": label, "score": score}).orderBy(F.desc("score"), "label").first()
         if best is None or best.score <= 0:
             break
         chosen.append((len(chosen) + 1, best.label, best.rows, best.flagged, best.score))
-        cells = cells.where(~all_of(F.col(name).eqNullSafe(best[name]) for name in DIMENSIONS if best[name] is not None))
+        taken |= all_of(F.col(name) == best[name] for name in DIMENSIONS if best[name] is not None)
         rows_left, flagged_left = rows_left - best.rows, flagged_left - best.flagged
     return local_frame(trips.sparkSession, chosen, _RESULT_TYPES)
 

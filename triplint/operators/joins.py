@@ -4,18 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from triplint.operators.counting import count_rows
+from triplint.runtime.shared_folder import checkpointed
+
+# The largest lookup that is sent to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
+
+# The rows of one key that one task of a shuffle join is expected to handle.
 ROWS_PER_SHARD = 1_000_000
+
+# The longest list of file names that is written into a filter.
 MAX_PUSHED_NAMES = 1_000
 
 # Only the heaviest keys are salted, which bounds their broadcast. Any other key holds under 0.01% of the rows.
 _SALTED_KEYS = 10_000
 
 
-def fits_broadcast(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is small enough to broadcast. This runs a job, so pass a stored or checkpointed frame."""
     row_bytes = sum(map(_variable_bytes, frame.schema), F.lit(8 * (len(frame.columns) + 1)))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def _variable_bytes(field: StructField) -> Column | int:
@@ -27,25 +35,26 @@ def _variable_bytes(field: StructField) -> Column | int:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_bytes: int = BROADCAST_BYTES
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", key_sizes: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup``: by broadcast if its measured size allows, else by a salted shuffle."""
-    if fits_broadcast(lookup, max_bytes):
+    """Join ``rows`` to ``lookup``: by broadcast if its measured size allows, else by ``salted_join``."""
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return salted_join(rows, lookup, key, how, key_sizes)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", key_sizes: DataFrame | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     A hot key's lookup row is copied once per shard. Rows pick their shard by input partition, which, unlike a random
-    number, comes out the same when a lost task runs again.
+    number, comes out the same when a lost task runs again. ``key_sizes`` has ``rows`` per key, at least for the hot
+    ones; they are counted here unless the caller already knows them.
     """
-    counts = rows.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") > rows_per_shard)
-    heaviest = counts.orderBy(F.desc("count"), "_hot_key").limit(_SALTED_KEYS)
-    shards = heaviest.select("_hot_key", F.ceil(F.col("count") / rows_per_shard).alias("_shards"))
+    sizes = count_rows(rows, key) if key_sizes is None else key_sizes
+    hot = sizes.where(F.col("rows") > ROWS_PER_SHARD).orderBy(F.desc("rows"), key).limit(_SALTED_KEYS)
+    shards = checkpointed(hot.selectExpr(f"{key} AS _hot_key", f"ceil(rows / {ROWS_PER_SHARD}) AS _shards"))
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
         sized = frame.join(F.broadcast(shards), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
@@ -57,12 +66,12 @@ def salted_join(
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def only_files(trips: DataFrame, files: DataFrame, max_pushed: int = MAX_PUSHED_NAMES) -> DataFrame:
+def only_files(trips: DataFrame, files: DataFrame) -> DataFrame:
     """The trips of the files in a stored or checkpointed frame that has one row per ``file``.
 
     A short list becomes a filter, which reaches the scan and skips the other files. A long one is joined.
     """
-    names = [row.file for row in files.select("file").take(max_pushed + 1)]
-    if len(names) <= max_pushed:
+    names = [row.file for row in files.select("file").take(MAX_PUSHED_NAMES + 1)]
+    if len(names) <= MAX_PUSHED_NAMES:
         return trips.where(F.col("file").isin(names))
     return lookup_join(trips, files.select("file"), "file", "left_semi")

@@ -10,7 +10,7 @@ from triplint.columns import NULL_PATTERN_COLUMNS
 from triplint.functions.file_names import file_year
 from triplint.functions.numbers import rounded_percent
 from triplint.functions.rules import has_null_pattern
-from triplint.operators.summaries import sums
+from triplint.operators.counting import sums
 from triplint.sources.delivery import read_trips
 
 NEEDED_COLUMNS = ("VendorID", *NULL_PATTERN_COLUMNS)
@@ -30,10 +30,10 @@ def rate_by_year_and_vendor(counts: DataFrame) -> DataFrame:
     return pairs.withColumn("null_pct_within_vendor", rounded_percent("null_pattern_rows", "rows", 2))
 
 
-def vendors_by_year(rows: DataFrame) -> DataFrame:
+def vendors_by_year(counts: DataFrame) -> DataFrame:
     """The sorted vendor IDs of each year, null first. They are collected inside structs, which keeps the null."""
     vendors = F.sort_array(F.collect_set(F.struct("VendorID")))
-    return rows.groupBy("year").agg(vendors["VendorID"].alias("vendors"))
+    return counts.groupBy("year").agg(vendors["VendorID"].alias("vendors"))
 
 
 def share_by_vendor(counts: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def null_pattern_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def vendor_presence(spark: SparkSession, location: str) -> DataFrame:
     """The vendor IDs seen in each year, which shows when a provider joined or left."""
-    return vendors_by_year(read_trips(spark, location, NEEDED_COLUMNS).select("year", "VendorID").distinct())
+    return vendors_by_year(null_pattern_counts(spark, location))
 
 
 def null_pattern_vendor_share(spark: SparkSession, location: str) -> DataFrame:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from triplint.runtime.shared_folder import checkpointed
 
-MAX_WINDOW_ROWS = 200_000
+# The largest group that is left to a single task.
+MAX_WINDOW_ROWS = 50_000
 
 
-def number_runs(
-    rows: DataFrame, group: list[str], order: str, value: str, name: str, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
+def number_runs(rows: DataFrame, group: list[str], order: str, value: str, name: str) -> DataFrame:
     """Add ``name``: the number, from 1 within its group, of the run of equal ``value`` that each row is part of.
 
     ``order`` must be unique within a group, and no group column, ``order`` or ``value`` may be null. With ``order``
@@ -19,7 +18,7 @@ def number_runs(
     If every group is small, one window does it. Otherwise the ordered rows are cut into slices of even size, each
     slice is numbered on its own, and the runs of the slices before it are added on.
     """
-    if rows.groupBy(*group).count().where(F.col("count") > max_window_rows).isEmpty():
+    if rows.groupBy(*group).count().where(F.col("count") > MAX_WINDOW_ROWS).isEmpty():
         return rows.withColumn(name, _run_number(group, order, value))
 
     # Range boundaries are sampled anew for each use of a plan, so the slices are fixed before they are used twice.

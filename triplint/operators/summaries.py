@@ -1,7 +1,5 @@
 """The audit's reports. All derive from the per-file counts, so trips are scanned once and only counts move."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from triplint.functions.file_names import file_year
 from triplint.functions.logic import stack_rows
 from triplint.functions.numbers import rounded_percent, total
 from triplint.functions.rules import ALL_FLAGS, DETAIL_FLAGS, MAIN_FLAGS
+from triplint.operators.counting import flag_counts, sums
 from triplint.operators.flagging import add_flags
 from triplint.sources.delivery import open_delivery, read_trips
 
@@ -28,26 +27,6 @@ CATEGORIES = (
 )
 
 
-def flag_counts(flags: Iterable[str] = ALL_FLAGS) -> list[Column]:
-    """Aggregates: the number of rows on which each flag is true, under the flag's own name."""
-    return [F.expr(f"count_if({flag}) AS {flag}") for flag in flags]
-
-
-def sums(*names: str) -> list[Column]:
-    """Aggregates: the sum of each column under its own name, for rolling counts up to a coarser key."""
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
-
-
-def count_rows(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """``rows`` for each combination of the keys."""
-    return frame.groupBy(*keys).agg(F.expr("count(*) AS rows"))
-
-
-def count_flagged(trips: DataFrame, *keys: Column | str) -> DataFrame:
-    """``rows`` and ``flagged`` for each combination of the keys."""
-    return add_flags(trips).groupBy(*keys).agg(F.expr("count(*) AS rows"), F.expr("count_if(flag_any) AS flagged"))
-
-
 def count_per_file(flagged: DataFrame, *other_keys: str) -> DataFrame:
     """The columns of the per-file report, then any other keys, from rows that already have their flags."""
     counts = flagged.groupBy("file", *other_keys).agg(F.count("flag_any").alias("rows"), *flag_counts())

@@ -6,59 +6,76 @@ from pyspark.sql import functions as F
 from triplint.columns import TRIP_COLUMNS
 from triplint.errors import VerificationError
 from triplint.functions.codes import CODES, Code
-from triplint.functions.logic import any_of
+from triplint.functions.logic import all_of, any_of, fingerprint
 from triplint.functions.rules import ALL_FLAGS, holds
+from triplint.operators.counting import flag_counts
 from triplint.operators.flagging import to_flagged_dataset
-from triplint.operators.summaries import sums
+from triplint.operators.joins import only_files
 from triplint.runtime.shared_folder import checkpointed, new_workspace
-from triplint.sinks import flagged_rows
+from triplint.sinks.flagged_rows import read_flagged, replace_files
 from triplint.sources.delivery import read_trips
 
 _FAULTS = ("unmatched_rows", "null_flags", "stray_evidence")
 
 
 def _restored(code: Code) -> Column:
+    """A code as it was delivered: its evidence if it was invalid, else its stored value."""
     return F.when(F.col(code.flag), F.col(code.evidence)).otherwise(F.col(code.name).cast("double"))
 
 
-def reconcile(trips: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per file, the rows on each side, the rows that narrowing altered, and the count of each fault.
-
-    Trips have no key, so both sides are counted per distinct trip and the counts compared. That pairs equal rows one
-    to one in a single shuffle, before which the copies of a trip have already been added up.
-    """
-    tallies = {
-        "input_rows": F.lit(False),
-        "output_rows": F.lit(True),
+def _both_sides(trips: DataFrame, stored: DataFrame) -> DataFrame:
+    """The input trips with ``side`` +1 and the restored ones with ``side`` -1, so that equal trips cancel out."""
+    checks = {
         "altered_rows": any_of(~F.col(code.name).eqNullSafe(_restored(code)) for code in CODES),
         "null_flags": any_of(F.isnull(flag) for flag in ALL_FLAGS),
         "stray_evidence": any_of(F.isnotnull(code.evidence) & ~holds(F.col(code.flag)) for code in CODES),
     }
-    output_side = stored.withColumns(
-        {**{name: test.cast("int") for name, test in tallies.items()}, **{code.name: _restored(code) for code in CODES}}
+    restored = stored.withColumns({**checks, **{code.name: _restored(code) for code in CODES}})
+    delivered = trips.withColumns({code.name: F.col(code.name).cast("double") for code in CODES})
+    return delivered.selectExpr("file", *TRIP_COLUMNS, "1 AS side").unionByName(
+        restored.selectExpr("file", *TRIP_COLUMNS, "-1 AS side", *checks), allowMissingColumns=True
     )
-    input_side = trips.withColumns(
-        {
-            **{name: F.lit(int(name == "input_rows")) for name in tallies},
-            **{code.name: F.col(code.name).cast("double") for code in CODES},
-        }
+
+
+def _summarise(rows: DataFrame) -> DataFrame:
+    """The counts of each file, and whether the hashes of its trips are ``balanced`` between the sides.
+
+    The hashes are added up in four 16-bit parts, whose sums cannot overflow.
+    """
+    parts = (F.expr(f"sum(side * (shiftright(trip_hash, {shift}) & 65535))") for shift in range(0, 64, 16))
+    return (
+        rows.withColumn("trip_hash", fingerprint(*TRIP_COLUMNS))
+        .groupBy("file")
+        .agg(
+            F.expr("count_if(side > 0) AS input_rows"),
+            F.expr("count_if(side < 0) AS output_rows"),
+            *flag_counts(["altered_rows", "null_flags", "stray_evidence"]),
+            all_of(part == 0 for part in (F.sum("side"), *parts)).alias("balanced"),
+        )
     )
-    trip = ("file", *TRIP_COLUMNS)
-    per_trip = input_side.select(*trip, *tallies).union(output_side.select(*trip, *tallies)).groupBy(*trip)
-    unmatched = F.expr("sum(abs(input_rows - output_rows)) AS unmatched_rows")
-    return per_trip.agg(*sums(*tallies)).groupBy("file").agg(*sums(*tallies), unmatched)
 
 
-def verify_flagged(trips: DataFrame, stored: DataFrame) -> DataFrame:
-    """Reconcile a stored flagged dataset with its input and return the row counts per file.
+def _count_unmatched(rows: DataFrame) -> DataFrame:
+    """Per file, the rows left on either side after pairing equal trips one to one."""
+    surplus = rows.groupBy("file", *TRIP_COLUMNS).agg(F.sum("side").alias("surplus"))
+    return surplus.groupBy("file").agg(F.sum(F.abs("surplus")).alias("unmatched_rows"))
+
 
-    Fails, naming the first such file, on a row without a partner, a null flag, or evidence without its flag.
+def verify_flagged(trips: DataFrame, stored: DataFrame, pair_all: bool = False) -> DataFrame:
+    """Reconcile a stored flagged dataset with its input, and return per file the rows that narrowing altered.
+
+    Pairing rows shuffles both datasets, so it is done only for files whose checksums differ, unless ``pair_all`` is
+    set. Fails, naming the first such file, on a row without a partner, a null flag, or evidence without its flag.
     """
-    files = checkpointed(reconcile(trips, stored))
+    rows = _both_sides(trips, stored)
+    files = checkpointed(_summarise(rows))
+    unmatched = _count_unmatched(rows if pair_all else only_files(rows, files.where("NOT balanced")))
+    files = checkpointed(files.join(unmatched, "file", "left").fillna({"unmatched_rows": 0}))
+
     if faulty := files.where(F.greatest(*_FAULTS) > 0).orderBy("file").first():
         found = ", ".join(f"{fault} = {faulty[fault]}" for fault in _FAULTS if faulty[fault])
         raise VerificationError(f"The flagged rows of {faulty.file} are not sound: {found}")
-    return files.drop("null_flags", "stray_evidence")
+    return files.select("file", "input_rows", "output_rows", "altered_rows", "unmatched_rows")
 
 
 def flagged_output_verification(spark: SparkSession, location: str) -> DataFrame:
@@ -66,5 +83,5 @@ def flagged_output_verification(spark: SparkSession, location: str) -> DataFrame
     trips = read_trips(spark, location)
     flagged = to_flagged_dataset(trips)
     output_dir = new_workspace(spark, "flagged")
-    flagged_rows.replace_files(flagged, output_dir)
-    return verify_flagged(trips, flagged_rows.read_flagged(spark, output_dir, flagged.schema))
+    replace_files(flagged, output_dir)
+    return verify_flagged(trips, read_flagged(spark, output_dir, flagged.schema))

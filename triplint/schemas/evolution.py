@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplint.operators.numbering import MAX_WINDOW_ROWS, number_runs
+from triplint.operators.numbering import number_runs
 from triplint.schemas.drift import describe_columns, distinct_layouts, readable_files, with_columns
 from triplint.sources.delivery import read_archive
 
@@ -47,10 +47,10 @@ def reconcile_types(archive: DataFrame) -> DataFrame:
     )
 
 
-def find_eras(archive: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def find_eras(archive: DataFrame) -> DataFrame:
     """The runs of consecutive files, by name, that have the same set of columns and types."""
     files = with_columns(readable_files(archive)).withColumn("columns", F.sort_array("columns"))
-    numbered = number_runs(files, ["folder"], "file", "columns", "era", max_window_rows)
+    numbered = number_runs(files, ["folder"], "file", "columns", "era")
     return numbered.groupBy("folder", "era").agg(
         F.min("file").alias("first_file"),
         F.max("file").alias("last_file"),

@@ -7,16 +7,16 @@ from triplint.columns import REQUIRED_COLUMNS
 from triplint.functions.file_names import file_year, is_trip_file
 from triplint.functions.logic import any_of
 from triplint.functions.rules import holds
-from triplint.operators.numbering import MAX_WINDOW_ROWS, number_runs
-from triplint.operators.summaries import flag_counts
+from triplint.operators.counting import flag_counts
+from triplint.operators.numbering import number_runs
 from triplint.sources.delivery import read_archive
 
 
-def classify_files(archive: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def classify_files(archive: DataFrame) -> DataFrame:
     """Each file's ``status`` by its name alone. Accepted files get their ``year`` and ``position`` in the folder."""
     status = F.when(~is_trip_file("file"), "ignored").when(F.isnull("year"), "bad_name").otherwise("accepted")
     files = archive.select("folder", "file", file_year("file").alias("year")).withColumn("status", status)
-    return number_runs(files, ["folder", "status"], "file", "file", "position", max_window_rows).selectExpr(
+    return number_runs(files, ["folder", "status"], "file", "file", "position").selectExpr(
         "folder",
         "file",
         "status",

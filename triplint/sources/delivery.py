@@ -76,8 +76,3 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
     files = with_footers(monthly_folder.file_frame(spark, monthly_folder.list_trip_files(spark, location)))
     unknown_size = F.lit(None).cast("bigint").alias("size_bytes")
     return checkpointed(files.select(F.lit(str(location)).alias("folder"), "file", unknown_size, "footer"))
-
-
-def aligned_trips(spark: SparkSession, location: str) -> DataFrame:
-    """All layouts as one table, with the file and reporting year of each row and every value as delivered."""
-    return read_trips(spark, location)

@@ -7,7 +7,8 @@ from triplint.operators.flagging import to_flagged_dataset
 from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
 from triplint.sinks.flagged_rows import read_flagged
-from triplint.streaming.job import StreamJob, stream_live_table
+from triplint.sources.stream import stream_live_table
+from triplint.streaming.job import StreamJob
 
 
 class FlaggedTripStream(StreamJob):

@@ -1,4 +1,4 @@
-"""What the streaming jobs have in common: the source, the checkpoint and the way they are run.
+"""What the streaming jobs have in common: the checkpoint and the way they are run.
 
 None of them sets a watermark. Files arrive months late and pickups can be off by decades, so any watermark would
 drop trips that the audit has to count.
@@ -6,47 +6,15 @@ drop trips that the audit has to count.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from triplint.columns import TRIP_TYPES, to_ddl
 from triplint.runtime import storage
 from triplint.runtime.session import session_setting
-from triplint.sources.layouts import Layout, align
-from triplint.sources.tables import table_path
-
-LIVE_TABLE = "trips_v3"
-
-# The layout in which trips arrive today.
-LIVE_TYPES = {
-    "file_name": "string",
-    **{name: data_type for name, data_type in TRIP_TYPES.items() if name != "airport_fee"},
-    "RatecodeID": "bigint",
-    "Airport_fee": "double",
-}
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def stream_trips(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Aligned trips from the Parquet files that appear in a folder, or from a single file."""
-    pattern = storage.escape_glob(path)
-    if storage.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a file is given as a pattern that matches only itself.
-        folder, slash, name = pattern.rpartition("/")
-        pattern = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(to_ddl(LIVE_TYPES))
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # By default, Spark ignores a file that is copied in with a modification time a week older than the newest.
-    return align([Layout(str(path), reader.option("maxFileAge", "36500d").parquet(pattern))])
-
-
-def stream_live_table(spark: SparkSession, location: str) -> DataFrame:
-    """The table of a location that holds the current layout, as a stream."""
-    return stream_trips(spark, table_path(location, LIVE_TABLE))
-
-
 class StreamJob(ABC):
     """A streaming job that keeps its output and its checkpoint in ``store_dir``.
 

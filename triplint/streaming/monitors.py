@@ -15,14 +15,16 @@ from triplint.analyses.zones import pickup_boroughs
 from triplint.columns import PICKUP
 from triplint.functions.numbers import percent
 from triplint.functions.wall_clock import day_of
+from triplint.operators.counting import count_flagged, sums
 from triplint.operators.joins import fits_broadcast
-from triplint.operators.summaries import count_flagged, summarise_files, sums
+from triplint.operators.summaries import summarise_files
 from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
 from triplint.sinks.parquet_tables import read_if_written
 from triplint.sinks.snapshots import SnapshotTable, without_keys
+from triplint.sources.stream import stream_live_table
 from triplint.sources.tables import read_zones
-from triplint.streaming.job import StreamJob, stream_live_table
+from triplint.streaming.job import StreamJob
 
 ALERT_MIN_TRIPS = 3
 WINDOW_DAYS = 7

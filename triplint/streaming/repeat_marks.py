@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from triplint.columns import PICKUP, TRIP_COLUMNS
+from triplint.columns import PICKUP, TRIP_IDENTITY
 from triplint.functions.wall_clock import day_of
 from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
 from triplint.sinks.parquet_tables import read_if_written
-from triplint.streaming.job import StreamJob, stream_live_table
-
-# Sorting is far quicker when the first column already tells most rows apart.
-_IDENTITY = (PICKUP, *(name for name in TRIP_COLUMNS if name != PICKUP))
+from triplint.sources.stream import stream_live_table
+from triplint.streaming.job import StreamJob
 
 
 def mark_repeats(trips: DataFrame, seen: DataFrame) -> DataFrame:
@@ -25,12 +23,12 @@ def mark_repeats(trips: DataFrame, seen: DataFrame) -> DataFrame:
     Equal trips first compete with those from the same input partition, and only the winners go on to meet each other
     and ``seen``. So no task gets more copies of a trip than one input partition held.
     """
-    heat = Window.partitionBy(*_IDENTITY, "_heat").orderBy("file")
+    heat = Window.partitionBy(*TRIP_IDENTITY, "_heat").orderBy("file")
     entrants = trips.withColumns({"_heat": F.spark_partition_id(), "_new": F.lit(True)})
     advanced = entrants.withColumn("_heat", F.when(F.row_number().over(heat) > 1, F.col("_heat")))
-    field = advanced.unionByName(seen.select(*_IDENTITY, F.lit(False).alias("_new")), allowMissingColumns=True)
+    field = advanced.unionByName(seen.select(*TRIP_IDENTITY, F.lit(False).alias("_new")), allowMissingColumns=True)
 
-    final = Window.partitionBy(*_IDENTITY, "_heat").orderBy("_new", "file")
+    final = Window.partitionBy(*TRIP_IDENTITY, "_heat").orderBy("_new", "file")
     marked = field.withColumn("is_repeat", F.isnotnull("_heat") | (F.row_number().over(final) > 1))
     return marked.where("_new").drop("_heat", "_new")
 
