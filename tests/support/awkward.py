@@ -40,6 +40,17 @@ _ODD_VALUES = {
 }
 _CODE_TEXTS = [None, "", " ", "1", "1.0", "01", " 1 ", "\t1", "1\n", "+1", "-0.5", "1e0", "10E-1", "1e999", "1.", ".5"]
 _CODE_TEXTS += ["1,0", "1d", "0x1", "n/a", "NaN", "Infinity", "２", "2.7", "99", "255.9", "256", "265", "65536"]
+_CODE_BOOK = [
+    ("VendorID", 1, None, None),
+    ("VendorID", 2, None, date(2023, 1, 3)),
+    ("VendorID", 2, date(2022, 1, 1), None),
+    ("VendorID", 6, date(2021, 11, 2), date(2021, 11, 4)),
+    ("RatecodeID", 1, date(2023, 1, 5), None),
+    ("RatecodeID", None, None, None),
+    ("payment_type", 1, None, None),
+    ("payment_type", 1, None, None),
+    ("Payment_Type", 9, None, None),
+]
 _FALLBACK_DAY = {"2021": 7, "2022": 6, "2023": 5, "2024": 3, "2025": 2, "2026": 1}
 
 
@@ -49,6 +60,8 @@ def _times(random: Random, month: str) -> tuple[datetime, datetime]:
         year = random.choice([year, year, year, "2024"])
         night = datetime(int(year), 11, _FALLBACK_DAY[year], 0, 50)
         return tuple(night + timedelta(seconds=random.uniform(0, 4800)) for _ in range(2))
+    if (year, number) == ("2024", "03") and random.random() < 0.3:
+        return tuple(datetime(2024, 3, 10, 1) + timedelta(seconds=random.uniform(0, 10_800)) for _ in range(2))
     start = datetime(int(year), min(max(int(number), 1), 12), 1)
     pickup = start + timedelta(days=random.randint(-1, 9), seconds=random.uniform(0, 86_400))
     odd_seconds = [0, -0.5, -60, -60.5, -3600, -86_400, -86_401]
@@ -120,7 +133,7 @@ def _archive(random: Random) -> list[dict]:
     for number, files in enumerate([len(names), 20, 9, 5, 5, 4, 3, 3, 2, 2, 2, 1, 1, 1]):
         for name in random.sample(names, files):
             size = random.choice([0] + 15 * [1000])
-            rows.append({"folder": f"fleet é/{number}", "file_name": name, "size_bytes": size, "footer": _footer(random)})
+            rows.append({"folder": f"é /{number}", "file_name": name, "size_bytes": size, "footer": _footer(random)})
     return rows
 
 
@@ -141,19 +154,18 @@ def write_awkward_tables(folder: Path, yearless_names: bool, seed: int = 1) -> s
 
     listed = {file_name(month) for months in MONTHS.values() for month in months[1:]}
     listed |= {file_name("2023-09"), file_name("2030-01"), "old/" + file_name("2022-08"), file_name("x/y_2022-07")}
-    entries = [("VendorID", 1, None, None), ("VendorID", 2, None, date(2023, 1, 3)), ("VendorID", 2, date(2022, 1, 1), None)]
-    entries += [("VendorID", 6, date(2021, 11, 2), date(2021, 11, 4)), ("RatecodeID", 1, date(2023, 1, 5), None)]
-    entries += 2 * [("payment_type", 1, None, None), ("Payment_Type", 9, None, None), ("RatecodeID", None, None, None)]
+    arrivals = {name: datetime(random.randint(2023, 2025), 1, 1) for name in sorted(listed)}
+    boroughs = ["North", "South", " South", None]
     return write_tables(
         folder,
         parts=3,
         **tables,
         trips_text=[trip(**{code.name: text for code in CODES}) for text in _CODE_TEXTS + _CODE_TEXTS[:5]],
-        input_files=[{"file_name": name, "arrived_at": datetime(random.randint(2023, 2025), 1, 1)} for name in sorted(listed)],
+        input_files=[{"file_name": name, "arrived_at": time} for name, time in arrivals.items()],
         file_footers=_archive(random),
         zone_lookup=[
-            {"LocationID": zone, "Borough": random.choice(["North", "South", " South", None]), "Zone": f"Zone {zone % 9}"}
+            {"LocationID": zone, "Borough": random.choice(boroughs), "Zone": f"Zone {zone % 9}"}
             for zone in [*range(1, 13), 264, 265, 266]
         ],
-        code_book=[dict(zip(("column_name", "code", "valid_from", "valid_to"), entry)) for entry in entries],
+        code_book=[dict(zip(("column_name", "code", "valid_from", "valid_to"), entry)) for entry in _CODE_BOOK],
     )

@@ -64,10 +64,11 @@ def test_cents_of_an_unusable_amount_are_null(spark):
 @given(st.lists(st.lists(st.integers(1, 10**15), min_size=2, max_size=2).map(sorted), min_size=50, max_size=100))
 @example([[part, 2_000_000] for part in range(0, 400)] + [[10**15 - 1, 2 * 10**15], [0, 0]])
 def test_percentages_are_exact_at_ties_and_for_huge_counts(spark, pairs):
-    expected = [
-        (math.floor(Fraction(10**6 * part, whole) + Fraction(1, 2)) / 10**4 if whole else None,) for part, whole in pairs
-    ]
-    assert evaluate(spark, pairs, {"part": "bigint", "whole": "bigint"}, rounded_percent("part", "whole", 4)) == expected
+    def expected(part, whole):
+        return math.floor(Fraction(10**6 * part, whole) + Fraction(1, 2)) / 10**4 if whole else None
+
+    found = evaluate(spark, pairs, {"part": "bigint", "whole": "bigint"}, rounded_percent("part", "whole", 4))
+    assert found == [(expected(*pair),) for pair in pairs]
 
 
 def test_seconds_are_read_off_the_wall_clock_across_clock_changes(spark):

@@ -53,8 +53,8 @@ def test_change_points(spark, location):
 
 
 def test_change_points_take_the_earliest_tie_and_stop_without_gain(spark):
-    vendors = [1, 1, 3, 1, 1]
-    trips = trips_frame(spark, [trip(pickup=f"2024-05-0{day}", dropoff=None, VendorID=v) for day, v in enumerate(vendors, 1)])
+    vendors = enumerate([1, 1, 3, 1, 1], start=1)
+    trips = trips_frame(spark, [trip(pickup=f"2024-05-0{day}", dropoff=None, VendorID=v) for day, v in vendors])
     assert [row.first_day.day for row in segment_days(trips, max_cuts=1).collect()] == [1, 3]
     assert [row.first_day.day for row in segment_days(trips).collect()] == [1, 3, 4]
 
@@ -110,7 +110,8 @@ def test_fare_model(spark, location):
     years = defaultdict(list)
     for row in flagged_records(location):
         miles, minutes, fare = row["trip_distance"] or 0, (row["seconds"] or 0) / 60, row["fare_amount"] or 0
-        if not row["flag_any"] and row["RatecodeID"] == 1 and 0 < miles <= 100 and 0 < minutes <= 180 and 0 < fare <= 500:
+        ordinary = 0 < miles <= 100 and 0 < minutes <= 180 and 0 < fare <= 500
+        if ordinary and not row["flag_any"] and row["RatecodeID"] == 1:
             years[row["year"]].append((1, miles, minutes, fare))
 
     expected = []

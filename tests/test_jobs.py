@@ -120,16 +120,17 @@ def test_the_latest_issue_wins_in_any_order(spark, trips, tmp_path, order):
 
 def test_stale_reports_are_replaced_and_current_ones_left_alone(spark, trips, tmp_path):
     (tmp_path / "per_file_summary").mkdir()
-    old_lines = ["file,year,rows,flag_negative_money,flag_any", *(f"{file_name(month)},2024,3,0,0" for month in MONTHS[:2])]
+    old_lines = ["file,year,rows,flag_negative_money,flag_any"]
+    old_lines += [f"{file_name(month)},2024,3,0,0" for month in MONTHS[:2]]
     (tmp_path / "per_file_summary/part-0.csv").write_text("\n".join(old_lines))
 
-    changes = regenerate_reports(Delivery.unlisted(trips), str(tmp_path)).orderBy("file")
+    changes = regenerate_reports(Delivery(trips), str(tmp_path)).orderBy("file")
     assert [row[3:6] for row in changes.collect()] == [(0, 1, 1), (0, 1, 1), (None, 1, None)]
     assert_same_table(read_per_file_report(spark, str(tmp_path)), summarise_files(trips))
     assert len(list(tmp_path.glob("*/*.csv"))) == 4
 
     before = files_under(tmp_path)
-    assert {row.newly_flagged for row in regenerate_reports(Delivery.unlisted(trips), str(tmp_path)).collect()} == {0}
+    assert {row.newly_flagged for row in regenerate_reports(Delivery(trips), str(tmp_path)).collect()} == {0}
     assert files_under(tmp_path) == before
 
 
@@ -137,7 +138,7 @@ def test_something_that_is_no_report_is_not_replaced(trips, tmp_path):
     (tmp_path / "per_file_summary").mkdir()
     (tmp_path / "per_file_summary/budget.csv").write_text("item,cost\ntea,3\n")
     with pytest.raises(InputError, match="not a per-file report"):
-        regenerate_reports(Delivery.unlisted(trips), str(tmp_path))
+        regenerate_reports(Delivery(trips), str(tmp_path))
 
 
 def test_split_keeps_every_trip_unchanged_and_adds_none_on_rerun(spark, tmp_path):

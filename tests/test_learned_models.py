@@ -11,7 +11,7 @@ import pytest
 from tests.support.builders import INF, NAN, file_name, trip, trips_frame
 from tests.support.results import flagged_records, records
 from triplint.columns import DROPOFF, NULL_PATTERN_COLUMNS, PICKUP
-from triplint.models.anomalies import score_anomalies, unflagged_anomaly_scores
+from triplint.models.anomalies import rule_candidates, score_anomalies, summarise_reasons, unflagged_anomaly_scores
 from triplint.models.clock_resolution import dst_clock_resolution, resolve_clocks
 from triplint.models.clusters import cluster_flagged_trips, flagged_trip_clusters
 from triplint.models.missingness import null_pattern_model, predict_null_pattern
@@ -30,7 +30,8 @@ def ordinary_rides(count, start):
         miles = random.uniform(1, 9)
         pickup = start + timedelta(seconds=number * 7200 // count)
         dropoff = pickup + timedelta(minutes=4 * miles * random.lognormvariate(0, 0.15))
-        yield trip(f"{start:%Y-%m}", pickup, dropoff, trip_distance=miles, fare_amount=3 * miles, total_amount=3 * miles + 2)
+        fare = 3 * miles
+        yield trip(f"{start:%Y-%m}", pickup, dropoff, trip_distance=miles, fare_amount=fare, total_amount=fare + 2)
 
 
 def test_rate_codes_beat_the_commonest_code_on_held_out_trips(spark, sample):
@@ -56,7 +57,8 @@ def test_every_trip_that_needs_a_rate_code_gets_a_known_one(spark, awkward):
 @pytest.mark.parametrize("training, suggestion", [([], None), ([trip(pickup=None, RatecodeID=4)], 4)])
 def test_held_out_trips_never_train_the_rate_codes(spark, training, suggestion):
     rows = [*training, *20 * [trip(pickup="2024-05-05", RatecodeID=2)], trip(RatecodeID=None, fare_amount=NAN)]
-    assert [row.suggested_ratecode for row in suggest_rate_codes(trips_frame(spark, rows)).collect()] == 21 * [suggestion]
+    suggestions = suggest_rate_codes(trips_frame(spark, rows)).collect()
+    assert [row.suggested_ratecode for row in suggestions] == 21 * [suggestion]
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
@@ -64,23 +66,26 @@ def test_null_pattern_model_beats_the_overall_share_on_held_out_trips(spark, req
     location = request.getfixturevalue(tables)
     trips = flagged_records(location)
     training = [row["flag_null_pattern"] for row in trips if not held_out(row)]
+    tested = [row["flag_null_pattern"] for row in trips if held_out(row)]
     groups = null_pattern_model(spark, location).collect()
 
     def log_loss(probability):
         return -sum(
-            row.null_pattern_rows * math.log(probability(row)) + (row.rows - row.null_pattern_rows) * math.log1p(-probability(row))
+            row.null_pattern_rows * math.log(probability(row))
+            + (row.rows - row.null_pattern_rows) * math.log1p(-probability(row))
             for row in groups
         )
 
     assert len({row[:4] for row in groups}) == len(groups)
-    assert sum(row.rows for row in groups) == len(trips) - len(training)
-    assert sum(row.null_pattern_rows for row in groups) == sum(row["flag_null_pattern"] for row in trips) - sum(training)
+    assert sum(row.rows for row in groups) == len(tested)
+    assert sum(row.null_pattern_rows for row in groups) == sum(tested)
     assert log_loss(lambda row: row.probability) <= 0.9 * log_loss(lambda _: sum(training) / len(training))
 
 
 def test_null_pattern_model_learns_from_training_trips_only(spark, awkward):
     def probability(training, label):
-        unseen = trip("2030-01", pickup="2030-01-10", VendorID=42, **dict.fromkeys(NULL_PATTERN_COLUMNS if label else ()))
+        unseen = trip("2030-01", pickup="2030-01-10", VendorID=42)
+        unseen.update(dict.fromkeys(NULL_PATTERN_COLUMNS if label else ()))
         (row,) = predict_null_pattern(trips_frame(spark, training + 9 * [unseen]), read_zones(spark, awkward)).collect()
         return row.probability
 
@@ -91,7 +96,8 @@ def test_null_pattern_model_learns_from_training_trips_only(spark, awkward):
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_clusters_account_for_every_point_and_most_of_the_spread(spark, request, tables):
     location = request.getfixturevalue(tables)
-    measures = [(row["fare_amount"], row["trip_distance"], row["seconds"]) for row in flagged_records(location) if row["flag_any"]]
+    flagged = (row for row in flagged_records(location) if row["flag_any"])
+    measures = [(row["fare_amount"], row["trip_distance"], row["seconds"]) for row in flagged]
     points = np.arcsinh(np.array(measures, dtype=float) / [1, 1, 60])
     points = points[np.isfinite(points).all(axis=1)]
 
@@ -109,7 +115,8 @@ def test_clusters_account_for_every_point_and_most_of_the_spread(spark, request,
     [([], 0), ([5.0, 5.0], 1), ([0.0, -0.0, 1e300, -1e300], 3), ([10 + n / 1e6 for n in range(9)], 6)],
 )
 def test_there_are_fewer_centres_only_for_fewer_distinct_points(spark, fares, centres):
-    clusters = cluster_flagged_trips(trips_frame(spark, [trip(VendorID=3, fare_amount=fare) for fare in fares])).collect()
+    trips = trips_frame(spark, [trip(VendorID=3, fare_amount=fare) for fare in fares])
+    clusters = cluster_flagged_trips(trips).collect()
     assert len({row[1:4] for row in clusters}) == len(clusters) == centres
     assert sum(row.rows for row in clusters) == len(fares)
     assert all(row.rows > 0 and row.squared_error < 1e-5 for row in clusters)
@@ -123,13 +130,25 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
         "months_from_file_for_vendor": {**rides[1], "file_name": file_name("2019-05")},
         "tip_share_for_payment": {**rides[2], "tip_amount": 500.0, "total_amount": rides[2]["total_amount"] + 498.5},
     }
-    usual_alone_but_not_together = {**shortest, "trip_distance": longest["trip_distance"]}
-    odd = [{**row, "store_and_fwd_flag": mark} for mark, row in {**planted, "mismatch": usual_alone_but_not_together}.items()]
+    odd = [{**row, "store_and_fwd_flag": mark} for mark, row in planted.items()]
+    # Each field of this one is usual on its own.
+    odd.append({**shortest, "trip_distance": longest["trip_distance"], "store_and_fwd_flag": "mismatch"})
 
-    top = score_anomalies(trips_frame(spark, rides + odd)).orderBy("score", ascending=False).take(len(odd))
+    scored = score_anomalies(trips_frame(spark, rides + odd))
+    top = scored.orderBy("score", ascending=False).take(len(odd))
     reasons = {row.store_and_fwd_flag: row.reason for row in top}
     assert "distance" in reasons.pop("mismatch")
     assert reasons == {reason: reason for reason in planted}
+    assert sorted(row[:3] for row in summarise_reasons(scored, 10).collect()) == [(r, 1, 1) for r in sorted(planted)]
+
+
+def test_rule_candidates_add_up_the_most_surprising_trips(spark, sample):
+    odd = unflagged_anomaly_scores(spark, sample).where("reason_score >= 8").collect()
+    candidates = rule_candidates(spark, sample).collect()
+    assert {row.reason: row.rows for row in candidates} == Counter(row.reason for row in odd)
+    for row in candidates:
+        files = {trip.file for trip in odd if trip.reason == row.reason}
+        assert (row.files, row.first_file) == (len(files), min(files))
 
 
 def test_every_clean_trip_gets_a_finite_score(spark, awkward):
@@ -149,11 +168,13 @@ def test_clock_resolution_recovers_known_rides(spark):
         ("01:30", "00:40", 5.0, "before", "before", -50),
     ]
     night = [trip("2026-11", f"2026-11-01 {a}", f"2026-11-01 {b}", trip_distance=miles) for a, b, miles, *_ in cases]
-    night = [{**row, "VendorID": number} for number, row in enumerate([*night, trip(pickup="2026-11-01 01:30", dropoff=None)])]
+    night.append(trip(pickup="2026-11-01 01:30", dropoff=None))
+    night = [{**row, "VendorID": number} for number, row in enumerate(night)]
     trips = trips_frame(spark, [*ordinary_rides(1000, datetime(2024, 5, 1, 0, 30)), *night])
 
     *resolved, half_known = resolve_clocks(trips).orderBy("VendorID").collect()
-    assert [(row.pickup_side, row.dropoff_side, row.elapsed_seconds / 60) for row in resolved] == [case[3:] for case in cases]
+    readings = [(row.pickup_side, row.dropoff_side, row.elapsed_seconds / 60) for row in resolved]
+    assert readings == [case[3:] for case in cases]
     assert [row.true_order for row in resolved] == 5 * ["forward"] + ["reversed"]
     assert all(row.elapsed_confidence > 0.95 for row in resolved[:5])
     assert resolved[0].confidence > 0.95 and resolved[1].confidence == pytest.approx(2 / 3, abs=0.02)
@@ -173,10 +194,13 @@ def test_clock_resolution_covers_every_trip_in_a_repeated_hour(spark, awkward):
         return time is not None and (time.month, time.weekday(), time.hour) == (11, 6, 1) and time.day <= 7
 
     confidences = [row.confidence for row in dst_clock_resolution(spark, awkward).collect()]
-    assert len(confidences) == sum(is_ambiguous(row[PICKUP]) or is_ambiguous(row[DROPOFF]) for row in flagged_records(awkward))
+    trips = flagged_records(awkward)
+    assert len(confidences) == sum(is_ambiguous(row[PICKUP]) or is_ambiguous(row[DROPOFF]) for row in trips)
     assert all(0.25 <= confidence <= 1 for confidence in confidences)
 
 
-@pytest.mark.parametrize("query", [ratecode_imputation, null_pattern_model, unflagged_anomaly_scores, dst_clock_resolution])
+@pytest.mark.parametrize(
+    "query", [ratecode_imputation, null_pattern_model, unflagged_anomaly_scores, rule_candidates, dst_clock_resolution]
+)
 def test_no_trips_give_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []

@@ -47,7 +47,7 @@ def folder(tmp_path):
     write_parquet(raw / file_name("2023-09"), [], LAYOUT_2)
     write_parquet(raw / file_name("2024-05"), [trip(airport_fee=1.75)], LAYOUT_2)
     write_parquet(raw / file_name("a+b 100% [é]_2025-01"), [trip(cbd_congestion_fee=0.75, VendorID=9)], LAYOUT_3)
-    for decoy in (f"old/{file_name('2022-01')}", f"{file_name('2022-02')}/part.parquet", "green_tripdata_2022-03.parquet"):
+    for decoy in (f"old/{file_name('2022-01')}", f"{file_name('2022-02')}/part.parquet", "bus_2022-03.parquet"):
         write_parquet(raw / decoy, [trip()], LAYOUT_1)
     return raw
 
@@ -195,9 +195,10 @@ def test_schema_catalog_shows_every_variant_in_any_part_file(spark, tmp_path):
         for ordinal, (name, data_type) in enumerate(types.items(), start=1)
         if table.startswith("trips")
     ]
-    assert sorted(schema_catalog(spark, location).collect()) == sorted([*expected, ("trips_v2", 2, "VendorID", "int16")])
+    expected.append(("trips_v2", 2, "VendorID", "int16"))
+    assert sorted(schema_catalog(spark, location).collect()) == sorted(expected)
 
 
 def test_zone_table_may_be_csv(spark, folder):
-    (folder / "zone_lookup.csv").write_text('"LocationID","Borough","Zone","service_zone"\n1,"North","Quay, East","N/A"\n')
+    (folder / "zone_lookup.csv").write_text('LocationID,Borough,Zone,service_zone\n1,"North","Quay, East","N/A"\n')
     assert {row.Zone for row in worst_pickup_zones(spark, str(folder)).collect()} == {"Quay, East"}

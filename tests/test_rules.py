@@ -8,18 +8,19 @@ from triplint import add_flags, to_flagged_dataset
 from triplint.functions.rules import ALL_FLAGS
 from triplint.runtime.session import session_setting
 
+ALL_THREE_NULL = {"RatecodeID": None, "passenger_count": None, "store_and_fwd_flag": None}
+FALLBACK_2024 = {"pickup": "2024-11-03 01:50", "dropoff": "2024-11-03 01:10"}
+FALLBACK_2026 = {"pickup": "2026-11-01 01:50", "dropoff": "2026-11-01 01:10"}
+
 # A change to a clean trip, and the flags that it raises.
 CASES = [
     ({"fare_amount": 0.0, "total_amount": -0.0}, ""),
     ({"fare_amount": None, "total_amount": -1.0}, "negative_money"),
     ({"fare_amount": -INF}, "negative_money"),
     ({"fare_amount": None, "total_amount": NAN}, ""),
-    (
-        {"RatecodeID": None, "passenger_count": None, "store_and_fwd_flag": None},
-        "null_pattern invalid_passenger_count invalid_ratecode_id",
-    ),
-    ({"RatecodeID": None, "passenger_count": None, "store_and_fwd_flag": ""}, "invalid_passenger_count invalid_ratecode_id"),
-    ({"RatecodeID": None, "passenger_count": NAN, "store_and_fwd_flag": None}, "invalid_passenger_count invalid_ratecode_id"),
+    (ALL_THREE_NULL, "null_pattern invalid_passenger_count invalid_ratecode_id"),
+    ({**ALL_THREE_NULL, "store_and_fwd_flag": ""}, "invalid_passenger_count invalid_ratecode_id"),
+    ({**ALL_THREE_NULL, "passenger_count": NAN}, "invalid_passenger_count invalid_ratecode_id"),
     ({"VendorID": 5}, "invalid_vendor_id"),
     ({"VendorID": None}, "invalid_vendor_id"),
     ({"VendorID": 7, "RatecodeID": 99, "passenger_count": 6.0, "PULocationID": 264}, ""),
@@ -39,9 +40,9 @@ CASES = [
     ({"pickup": "2024-11-03 02:00", "dropoff": "2024-11-03 01:10"}, "reverse_time reverse_time_non_dst"),
     ({"pickup": "2024-11-03 01:50", "dropoff": "2024-11-02 01:10"}, "reverse_time reverse_time_non_dst"),
     ({"pickup": "2024-11-03 01:10", "dropoff": "2024-11-03 01:50"}, ""),
-    ({"month": "2025-01", "pickup": "2024-11-03 01:50", "dropoff": "2024-11-03 01:10"}, "reverse_time reverse_time_non_dst"),
-    ({"month": "2026-11", "pickup": "2026-11-01 01:50", "dropoff": "2026-11-01 01:10"}, "reverse_time reverse_time_non_dst"),
-    ({"month": "latest", "pickup": "2024-11-03 01:50", "dropoff": "2024-11-03 01:10"}, "reverse_time reverse_time_non_dst"),
+    ({"month": "2025-01", **FALLBACK_2024}, "reverse_time reverse_time_non_dst"),
+    ({"month": "2026-11", **FALLBACK_2026}, "reverse_time reverse_time_non_dst"),
+    ({"month": "latest", **FALLBACK_2024}, "reverse_time reverse_time_non_dst"),
 ]
 
 
@@ -65,10 +66,8 @@ def test_flags_at_the_edges_of_each_rule(spark, setting):
 @pytest.mark.parametrize(
     "column, cases",
     [
-        (
-            "passenger_count",
-            [(3.0, None, 3), (2.7, 2.7, 2), (-0.5, -0.5, 0), (255.5, 255.5, 255), (256.0, 256.0, None), (NAN, NAN, None)],
-        ),
+        ("passenger_count", [(3.0, None, 3), (2.7, 2.7, 2), (-0.5, -0.5, 0), (255.5, 255.5, 255), (NAN, NAN, None)]),
+        ("RatecodeID", [(99, None, 99), (256, 256.0, None), (INF, INF, None)]),
         ("VendorID", [(2, None, 2), (5, 5.0, 5), (-1, -1.0, None), (None, None, None)]),
         ("DOLocationID", [(265, None, 265), (65535, 65535.0, 65535), (65536, 65536.0, None)]),
     ],

@@ -99,7 +99,8 @@ def test_the_audit_is_one_scan_of_the_rule_columns_and_one_shuffle(spark, small_
 
 
 def test_the_null_pattern_needs_four_columns(spark, small_sample, capsys):
-    assert columns_read(plan_of(QUERIES["null_pattern_counts"](spark, small_sample), capsys)) == {"file_name", *NEEDED_COLUMNS}
+    plan = plan_of(QUERIES["null_pattern_counts"](spark, small_sample), capsys)
+    assert columns_read(plan) == {"file_name", *NEEDED_COLUMNS}
 
 
 def test_a_short_list_of_files_reaches_the_scan(spark, small_sample, capsys):

@@ -1,6 +1,6 @@
-"""Trips whose clock stood still or ran backwards."""
+"""Trips whose clock stood still, ran backwards or met a clock change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.columns import DROPOFF, PICKUP
@@ -8,13 +8,15 @@ from triplint.functions.numbers import is_finite
 from triplint.functions.rules import FALLBACK_DATES, is_dst_fallback
 from triplint.functions.wall_clock import (
     SECONDS_PER_HOUR,
+    SKIPPED_HOUR,
     day_of,
     is_fallback_sunday,
+    is_spring_forward_sunday,
     reversed_within_repeated_hour,
     seconds_between,
     trip_seconds,
 )
-from triplint.operators.counting import count_rows
+from triplint.operators.counting import count_flagged, count_rows
 from triplint.sources.delivery import read_trips
 
 
@@ -36,16 +38,15 @@ def band_time_anomalies(trips: DataFrame) -> DataFrame:
 
 def repair_fallback_trips(trips: DataFrame) -> DataFrame:
     """Each DST-like trip with the lost hour added back, and its speed if it has a usable distance."""
-    repaired = trips.where(is_dst_fallback()).select(
-        "file", "VendorID", PICKUP, DROPOFF, "trip_distance", (trip_seconds() + SECONDS_PER_HOUR).alias("repaired_seconds")
-    )
+    fallbacks = trips.where(is_dst_fallback()).select("file", "VendorID", PICKUP, DROPOFF, "trip_distance")
+    repaired = fallbacks.withColumn("repaired_seconds", trip_seconds() + SECONDS_PER_HOUR)
     distance = F.col("trip_distance")
     speed = distance * SECONDS_PER_HOUR / F.col("repaired_seconds")
     return repaired.withColumn("repaired_mph", F.when(is_finite(distance) & (distance > 0), speed))
 
 
 def find_calendar_gaps(trips: DataFrame) -> DataFrame:
-    """Trips reversed within the repeated hour of any year's fallback night, with the ``verdict`` of the audit on them."""
+    """Trips reversed within the repeated hour of any year's fallback night, with the audit's ``verdict``."""
     night = day_of(PICKUP)
     fallbacks = trips.where(reversed_within_repeated_hour() & is_fallback_sunday(night))
     verdict = (
@@ -56,6 +57,26 @@ def find_calendar_gaps(trips: DataFrame) -> DataFrame:
     return count_rows(fallbacks, night.alias("night"), "year").select("night", "year", verdict.alias("verdict"), "rows")
 
 
+def find_spring_forward_trips(trips: DataFrame) -> DataFrame:
+    """Trips per spring-forward ``night``, vendor and ``kind``, and how many of them no rule flags.
+
+    A trip is 'impossible' if one of its times lies in the skipped hour, which means that the meter's clock was not
+    changed. It is 'stretched' if it starts that night before the gap and ends that day after it, which makes it look
+    an hour longer than it was.
+    """
+
+    def skipped_night(time: str) -> Column:
+        return F.when((F.hour(time) == SKIPPED_HOUR) & is_spring_forward_sunday(day_of(time)), day_of(time))
+
+    day = day_of(PICKUP)
+    spans_gap = (F.hour(PICKUP) < SKIPPED_HOUR) & (F.hour(DROPOFF) > SKIPPED_HOUR) & (day == day_of(DROPOFF))
+    impossible = F.coalesce(skipped_night(PICKUP), skipped_night(DROPOFF))
+    night = F.coalesce(impossible, F.when(spans_gap & is_spring_forward_sunday(day), day))
+    kind = F.when(impossible.isNull(), "stretched").otherwise("impossible")
+    counts = count_flagged(trips.where(night.isNotNull()), night.alias("night"), "VendorID", kind.alias("kind"))
+    return counts.selectExpr("night", "VendorID", "kind", "rows", "rows - flagged AS unflagged")
+
+
 def time_anomaly_breakdown(spark: SparkSession, location: str) -> DataFrame:
     """Equal and reversed timestamps by vendor and by how far the clock ran backwards."""
     return band_time_anomalies(read_trips(spark, location))
@@ -67,5 +88,10 @@ def dst_duration_repair(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dst_calendar_gaps(spark: SparkSession, location: str) -> DataFrame:
-    """Clock-fallback trips that the audit misses, because its calendar lacks the night or the file is another year's."""
+    """Clock-fallback trips that the audit misses: its calendar lacks the night, or the file is another year's."""
     return find_calendar_gaps(read_trips(spark, location))
+
+
+def spring_forward_trips(spark: SparkSession, location: str) -> DataFrame:
+    """Trips with a time that never existed, or an hour too long, because clocks sprang forward. No rule sees them."""
+    return find_spring_forward_trips(read_trips(spark, location))

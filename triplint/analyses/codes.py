@@ -1,4 +1,4 @@
-"""The values behind the invalid-code flags, and two other ways to judge a code."""
+"""The values behind the invalid-code flags, and other ways to judge a code."""
 
 from collections.abc import Callable
 
@@ -9,7 +9,7 @@ from triplint.columns import PICKUP
 from triplint.functions.codes import CODES, Code, parse_number
 from triplint.functions.logic import any_of, stack_rows
 from triplint.functions.wall_clock import day_of
-from triplint.operators.counting import count_rows, file_to_year, roll_up_to_years, sums
+from triplint.operators.counting import count_flagged, count_rows, file_to_year, roll_up_to_years, sums
 from triplint.operators.flagging import add_flags
 from triplint.sources.delivery import read_trips
 from triplint.sources.tables import TEXT_TABLE, read_table
@@ -96,6 +96,22 @@ def check_against_code_book(trips: DataFrame, code_book: DataFrame) -> DataFrame
     return judged.groupBy("year", "column_name", "status").agg(*sums("rows"))
 
 
+def check_forwarding_flags(trips: DataFrame) -> DataFrame:
+    """Trips per year, vendor and ``status`` of their store-and-forward flag, and how many of them no rule flags.
+
+    Only 'Y' and 'N' are 'valid'. A flag is 'mendable' if trimming spaces and raising its case would make it so.
+    """
+    status = F.expr(
+        """CASE WHEN store_and_fwd_flag IN ('Y', 'N') THEN 'valid'
+                WHEN store_and_fwd_flag IS NULL THEN 'missing'
+                WHEN trim(store_and_fwd_flag) = '' THEN 'blank'
+                WHEN trim(store_and_fwd_flag) IN ('Y', 'N', 'y', 'n') THEN 'mendable'
+                ELSE 'unreadable' END AS status"""
+    )
+    years = roll_up_to_years(count_flagged(trips, "file", "VendorID", status), "VendorID", "status")
+    return years.selectExpr("year", "VendorID", "status", "rows", "rows - flagged AS unflagged")
+
+
 def invalid_value_evidence(spark: SparkSession, location: str) -> DataFrame:
     """The invalid raw codes of each year, and whether storing them as small integers keeps, changes or loses them."""
     return tally_invalid_codes(read_trips(spark, location))
@@ -109,3 +125,8 @@ def text_code_checks(spark: SparkSession, location: str) -> DataFrame:
 def code_book_audit(spark: SparkSession, location: str) -> DataFrame:
     """Vendor, rate and payment codes judged by the dated data dictionary instead of by fixed lists."""
     return check_against_code_book(read_trips(spark, location), read_table(spark, location, "code_book"))
+
+
+def forwarding_flag_audit(spark: SparkSession, location: str) -> DataFrame:
+    """What vendors write into the store-and-forward flag, of which the rules check only whether it is null."""
+    return check_forwarding_flags(read_trips(spark, location))

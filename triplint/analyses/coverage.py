@@ -11,11 +11,14 @@ from triplint.operators.counting import count_rows, with_real_month
 from triplint.operators.flagging import add_flags
 from triplint.sources.delivery import open_delivery, read_trips
 
+# The years for which every month is expected.
 FIRST_YEAR = 2021
 LAST_YEAR = 2025
 
 
-def check_months(trips: DataFrame, files: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+def check_months(
+    trips: DataFrame, files: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
     """Each month that is expected or listed, with its ``status``, its rows and the days on which it has pickups.
 
     Only a file under the month's standard name counts; a copy under any other name does not make it present.
@@ -62,7 +65,8 @@ def find_strays(trips: DataFrame) -> DataFrame:
 
 def month_completeness(spark: SparkSession, location: str) -> DataFrame:
     """Whether every month of 2021 to 2025 has arrived, has rows and covers its days."""
-    return check_months(*open_delivery(spark, location))
+    delivery = open_delivery(spark, location)
+    return check_months(delivery.trips, delivery.files)
 
 
 def out_of_period_trips(spark: SparkSession, location: str) -> DataFrame:

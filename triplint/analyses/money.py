@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplint.columns import DROPOFF, ITEM_COLUMNS, PICKUP
+from triplint.columns import ITEM_COLUMNS, RIDE_COLUMNS
 from triplint.functions.numbers import cents, is_finite, percent, total
 from triplint.functions.rules import holds
 from triplint.operators.counting import count_rows, roll_up_to_years, sums
@@ -18,8 +18,6 @@ ABSURD_AMOUNT = 1e9
 # A fare is an outlier beyond this many interquartile ranges from the nearer quartile.
 OUTLIER_SPREADS = 3
 
-_RIDE = (PICKUP, DROPOFF, "VendorID", "PULocationID", "DOLocationID")
-
 
 def profile_negative_money(trips: DataFrame) -> DataFrame:
     """Negative trips and their sums per year, vendor, payment type and ``kind``, as a share of the vendor's trips."""
@@ -48,14 +46,15 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     count of pairs. A ride's window therefore has one row per file, however often the ride was repeated.
     """
     booked = trips.where(is_finite("total_amount") & (F.col("total_amount") != 0))
-    booked = booked.withColumn("amount", F.abs("total_amount")).withColumn("ride_hash", F.xxhash64(*_RIDE, "amount"))
+    booked = booked.withColumn("amount", F.abs("total_amount"))
+    booked = booked.withColumn("ride_hash", F.xxhash64(*RIDE_COLUMNS, "amount"))
     # Few rides are ever reversed. Hashes only preselect them; the grouping below compares the values themselves.
     reversed_rides = checkpointed(booked.where("total_amount < 0").select("ride_hash").distinct())
     involved = lookup_join(booked, reversed_rides, "ride_hash", "left_semi")
-    per_file = involved.groupBy(*_RIDE, "amount", "file").agg(
+    per_file = involved.groupBy(*RIDE_COLUMNS, "amount", "file").agg(
         F.expr("count_if(total_amount < 0) AS reversals"), F.expr("count_if(total_amount > 0) AS charges")
     )
-    ride = Window.partitionBy(*_RIDE, "amount").orderBy("file")
+    ride = Window.partitionBy(*RIDE_COLUMNS, "amount").orderBy("file")
     so_far = ride.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ride.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranges = per_file.withColumns(

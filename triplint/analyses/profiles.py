@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triplint.columns import DROPOFF, NUMERIC_COLUMNS, PICKUP, REQUIRED_COLUMNS
+from triplint.columns import NUMERIC_COLUMNS, REQUIRED_COLUMNS, RIDE_COLUMNS
 from triplint.functions.file_names import file_year
 from triplint.functions.logic import fingerprint, true_labels
 from triplint.functions.numbers import finite, is_finite, percent, total
@@ -87,11 +87,10 @@ def estimate_quantiles(trips: DataFrame) -> DataFrame:
 
 def sketch_files(trips: DataFrame) -> DataFrame:
     """Per file, its rows and mergeable HyperLogLog sketches of its ``routes`` and of its ``trips``."""
-    route = ("PULocationID", "DOLocationID")
     return trips.groupBy("file").agg(
         F.count("*").alias("rows"),
-        F.hll_sketch_agg(fingerprint(*route), SKETCH_BITS).alias("routes"),
-        F.hll_sketch_agg(fingerprint("VendorID", PICKUP, DROPOFF, *route), SKETCH_BITS).alias("trips"),
+        F.hll_sketch_agg(fingerprint("PULocationID", "DOLocationID"), SKETCH_BITS).alias("routes"),
+        F.hll_sketch_agg(fingerprint(*RIDE_COLUMNS), SKETCH_BITS).alias("trips"),
     )
 
 

@@ -33,14 +33,14 @@ def draw_per_rule(keyed_trips: DataFrame, size: int = 20, seed: int = 0) -> Data
     ticket must be, so only a few hundred trips per stratum are shuffled and sorted (Meng, "Scalable Simple Random
     Sampling and Stratified Sampling", 2013).
     """
-    flagged = add_flags(keyed_trips).where("flag_any").withColumnsRenamed(dict(zip(MAIN_FLAGS, MAIN_RULES)))
+    flagged = add_flags(keyed_trips).withColumnsRenamed(dict(zip(MAIN_FLAGS, MAIN_RULES)))
     counts = roll_up_to_years(flagged.groupBy("file").agg(*flag_counts(MAIN_RULES)))
     strata = counts.unpivot(F.col("year").alias("stratum_year"), list(MAIN_RULES), "stratum_rule", "stratum_rows")
 
     shown = ("file", *REQUIRED_COLUMNS)
-    members = flagged.unpivot(["year", ROW_KEY, *shown], list(MAIN_RULES), "rule", "broken").where("broken")
+    checks = flagged.where("flag_any").unpivot(["year", ROW_KEY, *shown], list(MAIN_RULES), "rule", "broken")
     # There are eight rules and a year has four digits, which bounds the broadcast.
-    members = members.join(F.broadcast(strata), F.expr("year <=> stratum_year AND rule = stratum_rule"))
+    members = checks.where("broken").join(F.broadcast(strata), F.expr("year <=> stratum_year AND rule = stratum_rule"))
     contenders = members.withColumn("ticket", _uniform(seed, "rule")).where(
         F.col("ticket") * F.col("stratum_rows") <= 2 * size + _SPARE_CONTENDERS
     )

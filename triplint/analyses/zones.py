@@ -72,7 +72,7 @@ def rank_pickup_zones(trips: DataFrame, zones: DataFrame, top: int = 10) -> Data
 
 
 def weigh_deletion(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips, takings and mean fare per year and borough, over all trips and over clean ones. Only finite amounts count."""
+    """Trips, finite takings and mean finite fare per year and borough, over all trips and over clean ones."""
     amounts = add_flags(trips).withColumns({"fare": finite("fare_amount"), "total": finite("total_amount")})
     per_zone = amounts.groupBy("file", "PULocationID", "flag_any").agg(
         F.count("*").alias("rows"), F.count("fare").alias("fares"), *sums("fare", "total")

@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command(_stream, "input", "output")
     stream.add_argument("job", choices=_STREAM_JOBS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'; default: catch up and stop")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'; else stop when done")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
     stream.add_argument("--zones", help="folder that holds zone_lookup, for borough-windows")
 

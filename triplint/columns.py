@@ -31,6 +31,9 @@ TRIP_COLUMNS = tuple(TRIP_TYPES)
 # The same columns as a key for equal trips. Sorting is far quicker when the first column tells most rows apart.
 TRIP_IDENTITY = (PICKUP, *(name for name in TRIP_COLUMNS if name != PICKUP))
 
+# What stays the same when one ride is reported several times, as a charge, its reversal or a correction.
+RIDE_COLUMNS = (PICKUP, DROPOFF, "VendorID", "PULocationID", "DOLocationID")
+
 NUMERIC_COLUMNS = tuple(name for name, data_type in TRIP_TYPES.items() if data_type in ("bigint", "double"))
 
 # The columns that the quality rules read. A file without one of them cannot be audited.

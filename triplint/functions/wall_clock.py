@@ -16,6 +16,9 @@ SECONDS_PER_HOUR = 3600
 # When clocks fall back, the hour from 01:00 to 02:00 happens twice.
 REPEATED_HOUR = 1
 
+# When they spring forward, the hour from 02:00 to 03:00 does not happen.
+SKIPPED_HOUR = 2
+
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in wall-clock seconds, with fractions."""
@@ -47,6 +50,11 @@ def is_fallback_sunday(day: Column) -> Column:
     return (F.month(day) == 11) & (F.dayofmonth(day) <= 7) & (F.dayofweek(day) == 1)
 
 
+def is_spring_forward_sunday(day: Column) -> Column:
+    """Whether the date is the second Sunday of March, on which clocks spring forward."""
+    return (F.month(day) == 3) & F.dayofmonth(day).between(8, 14) & (F.dayofweek(day) == 1)
+
+
 def reversed_within_repeated_hour() -> Column:
     """Whether pickup is after dropoff and both read one o'clock something on the same date, whichever date."""
     return (

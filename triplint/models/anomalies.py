@@ -7,6 +7,7 @@ from triplint.columns import ITEM_COLUMNS, PICKUP, TRIP_COLUMNS
 from triplint.functions.file_names import file_month
 from triplint.functions.wall_clock import month_of, trip_seconds
 from triplint.models.features import BINS, code_bin, count_cells, look_up_cells, pair_of, scale_bin, with_cells
+from triplint.operators.counting import sums
 from triplint.operators.flagging import clean_trips
 from triplint.runtime.shared_folder import checkpointed
 from triplint.sources.delivery import read_trips
@@ -23,6 +24,9 @@ CHECKS = (
     ("airport_charge", "pickup_zone"),
 )
 
+# A value 256 times rarer than the usual one.
+RULE_WORTHY_SURPRISE = 8
+
 
 def _binned_fields() -> dict[str, Column]:
     items = sum(F.zeroifnull(name) for name in ITEM_COLUMNS)
@@ -50,7 +54,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     is a bin like any other, and a trip that is usual in every way has no reason.
     """
     checks = {f"{field}_for_{context}": pair_of(F.col(context), F.col(field)) for field, context in CHECKS}
-    rows = with_cells(clean_trips(trips).select("file", "year", *TRIP_COLUMNS).withColumns(_binned_fields()), checks)
+    rows = with_cells(clean_trips(trips).select("file", *TRIP_COLUMNS).withColumns(_binned_fields()), checks)
 
     commonest = F.max("rows").over(Window.partitionBy(F.floor(F.col("cell") / BINS)))
     rarities = count_cells(rows, list(checks)).select("cell", (commonest / F.col("rows")).alias("value"))
@@ -59,7 +63,6 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in checks)
     return scored.selectExpr(
         "file",
-        "year",
         *TRIP_COLUMNS,
         f"log2(({' + '.join(checks)}) / {len(checks)}) AS score",
         f"CASE rarest WHEN 1 THEN NULL {reasons} END AS reason",
@@ -67,6 +70,23 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     )
 
 
+def summarise_reasons(scored: DataFrame, min_surprise: float = RULE_WORTHY_SURPRISE) -> DataFrame:
+    """Per reason, the trips that are at least ``min_surprise`` odd for it, and over how many files they are spread."""
+    odd = scored.where(F.col("reason_score") >= min_surprise)
+    per_file = odd.groupBy("reason", "file").agg(F.count("*").alias("rows"), F.max("reason_score").alias("top"))
+    return per_file.groupBy("reason").agg(
+        *sums("rows"),
+        F.count("*").alias("files"),
+        F.min("file").alias("first_file"),
+        F.max("top").alias("max_reason_score"),
+    )
+
+
 def unflagged_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
     """How unusual the fields of each unflagged trip are together. Reasons that recur at high scores suggest a rule."""
     return score_anomalies(read_trips(spark, location))
+
+
+def rule_candidates(spark: SparkSession, location: str) -> DataFrame:
+    """The checks that single out unflagged trips, with how many each would catch if it were made a rule."""
+    return summarise_reasons(unflagged_anomaly_scores(spark, location))

@@ -23,8 +23,8 @@ def segment_days(trips: DataFrame, max_cuts: int = MAX_CUTS) -> DataFrame:
     Spark reduces the trips to one row per day. That series has at most 366 rows for each year covered, whatever the
     number of trips, so the cuts are searched in memory.
     """
-    day = F.unix_date(day_of(PICKUP)).alias("day")
-    days = sorted(count_flagged(trips.where(in_file_month(PICKUP)), day).collect())
+    day_number = F.unix_date(day_of(PICKUP)).alias("day")
+    days = sorted(count_flagged(trips.where(in_file_month(PICKUP)), day_number).collect())
     rows = [0, *accumulate(day.rows for day in days)]
     flagged = [0, *accumulate(day.flagged for day in days)]
 
@@ -34,7 +34,8 @@ def segment_days(trips: DataFrame, max_cuts: int = MAX_CUTS) -> DataFrame:
     ]
     types = {"first_day": "int", "last_day": "int", "rows": "bigint", "flagged": "bigint"}
     dates = {name: F.date_from_unix_date(name) for name in ("first_day", "last_day")}
-    return local_frame(trips.sparkSession, segments, types).withColumns({**dates, "flagged_pct": percent("flagged", "rows")})
+    periods = local_frame(trips.sparkSession, segments, types).withColumns(dates)
+    return periods.withColumn("flagged_pct", percent("flagged", "rows"))
 
 
 def _boundaries(rows: Sequence[int], flagged: Sequence[int], max_cuts: int) -> list[int]:

@@ -56,7 +56,7 @@ def describe_ordinary_nights(trips: DataFrame) -> DataFrame:
 
 
 def _chance_of_after(time: str, if_ambiguous: Column) -> Column:
-    """The prior probability that a time lies after the change of the trip's ``night``: 0 or 1 unless it is ambiguous."""
+    """The prior probability that a time lies after the change of the trip's ``night``: 0 or 1 unless ambiguous."""
     hours_past = F.datediff(day_of(time), "night") * 24 + F.hour(time) - REPEATED_HOUR
     return F.when(hours_past < 0, 0.0).when(hours_past > 0, 1.0).otherwise(if_ambiguous)
 
@@ -115,7 +115,7 @@ def resolve_clocks(trips: DataFrame) -> DataFrame:
         "best.dropoff_side",
         f"{probability('r.pickup_side <=> best.pickup_side AND r.dropoff_side <=> best.dropoff_side')} AS confidence",
         "best.elapsed_seconds",
-        "CASE sign(best.elapsed_seconds) WHEN 1 THEN 'forward' WHEN 0 THEN 'equal' WHEN -1 THEN 'reversed' END AS true_order",
+        "decode(sign(best.elapsed_seconds), 1, 'forward', 0, 'equal', -1, 'reversed') AS true_order",
         f"nullif({probability('r.elapsed_seconds = best.elapsed_seconds')}, 0) AS elapsed_confidence",
     )
 

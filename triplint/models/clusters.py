@@ -31,7 +31,12 @@ _STEPS_PER_UNIT = 1024
 _RESTARTS = 8
 _GRID_PASSES = 25
 
-_RESULT_TYPES = {"cluster": "int", **{f"centre_{axis}": "double" for axis in AXES}, "rows": "bigint", "squared_error": "double"}
+_RESULT_TYPES = {
+    "cluster": "int",
+    **{f"centre_{axis}": "double" for axis in AXES},
+    "rows": "bigint",
+    "squared_error": "double",
+}
 
 
 def flagged_points(trips: DataFrame) -> DataFrame:

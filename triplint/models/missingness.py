@@ -31,7 +31,7 @@ _MAX_LOG_ODDS = 25
 
 
 def count_combinations(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per combination of the features, its training trips and its held-out trips, and those of each with the pattern."""
+    """Per combination of the features, its training and held-out trips, and those of each with the pattern."""
     keys = (F.hour(PICKUP).alias("hour"), is_held_out().alias("held_out"), has_null_pattern().alias("label"))
     counts = with_borough(file_to_year(count_rows(trips, "file", "VendorID", "PULocationID", *keys)), zones)
     return counts.groupBy(*FEATURES).agg(

@@ -51,6 +51,10 @@ class _Zone:
         self.clippings += 1
         return True
 
+    def outcome(self) -> tuple[int, int, int, float, float, float]:
+        kept = self.kept
+        return self.rows, self.rows - kept.rows, self.clippings, kept.slowest, kept.mean, kept.fastest
+
 
 def trip_speeds(trips: DataFrame) -> DataFrame:
     """``zone`` and ``mph`` of the clean trips that have both times and a positive, finite distance."""
@@ -64,8 +68,14 @@ def _describe_kept(speeds: DataFrame, zones: dict[int, _Zone]) -> list[Row]:
     intervals = [(number, zone.low, zone.high) for number, zone in zones.items()]
     limits = local_frame(speeds.sparkSession, intervals, {"zone": "int", "low": "double", "high": "double"})
     kept = speeds.join(F.broadcast(limits), "zone").where("mph BETWEEN low AND high")
-    statistics = ("count(*) AS rows", "avg(mph) AS mean", "stddev_pop(mph) AS deviation", "min(mph) AS slowest", "max(mph) AS fastest")
-    return kept.groupBy("zone").agg(*map(F.expr, statistics)).collect()
+    statistics = kept.groupBy("zone").agg(
+        F.count("*").alias("rows"),
+        F.avg("mph").alias("mean"),
+        F.stddev_pop("mph").alias("deviation"),
+        F.min("mph").alias("slowest"),
+        F.max("mph").alias("fastest"),
+    )
+    return statistics.collect()
 
 
 def clip_speeds(trips: DataFrame, deviations: float = DEVIATIONS, max_clippings: int = MAX_CLIPPINGS) -> DataFrame:
@@ -88,11 +98,7 @@ def clip_speeds(trips: DataFrame, deviations: float = DEVIATIONS, max_clippings:
     finally:
         speeds.unpersist()
 
-    results = [
-        (number, zone.rows, zone.rows - zone.kept.rows, zone.clippings, zone.kept.slowest, zone.kept.mean, zone.kept.fastest)
-        for number, zone in zones.items()
-        if zone.kept
-    ]
+    results = [(number, *zone.outcome()) for number, zone in zones.items() if zone.kept]
     return local_frame(trips.sparkSession, results, _RESULT_TYPES)
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.errors import InputError
+from triplint.functions.file_names import file_year
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.summaries import summarise_files, summarise_run
 from triplint.runtime.shared_folder import checkpointed, new_workspace
 from triplint.runtime.storage import child
-from triplint.sinks import flagged_rows
 from triplint.sinks.csv_reports import read_per_file_report, write_audit_reports
+from triplint.sinks.flagged_rows import read_flagged, replace_files, replace_with_no_rows
 from triplint.sources.delivery import Delivery, open_delivery
 
 log = logging.getLogger(__name__)
@@ -33,28 +34,33 @@ def run_audit(
 
 def audit_delivery(delivery: Delivery, reports_dir: str, output_dir: str | None = None) -> Row:
     """``run_audit`` for input that is already open. Rows are written if ``output_dir`` is given."""
+    if delivery.listed is not None:
+        # A bad name in the listing need not cost a scan of all trips.
+        check_file_names(delivery.listed)
     per_file = checkpointed(summarise_files(*delivery))
     check_file_names(per_file)
+    summary = summarise_run(per_file).first()
+    if summary.files == 0:
+        raise InputError("The input holds no trip files")
 
     if output_dir is not None:
-        flagged = to_flagged_dataset(delivery.trips)
-        flagged_rows.replace_with_no_rows(per_file.where("rows = 0"), flagged.schema, output_dir)
-        flagged_rows.replace_files(flagged, output_dir)
+        write_flagged_rows(delivery.trips, per_file, output_dir)
     write_audit_reports(per_file, reports_dir)
-
-    summary = summarise_run(per_file).first()
     log.info("Audit finished: %s", summary.asDict())
     return summary
 
 
-def check_file_names(files: DataFrame, allow_empty: bool = False) -> None:
-    """Refuse a frame of ``file`` and ``year`` in which a name gave no year, or which holds no file at all."""
-    bad_name = F.when(F.isnull("year"), F.col("file"))
-    found, first_bad = files.agg(F.count("*"), F.min(bad_name)).first()
-    if not found and not allow_empty:
-        raise InputError("The input holds no trip files")
-    if first_bad is not None:
-        raise InputError(f"File name {first_bad!r} does not end in YYYY-MM.parquet, so its year is unknown")
+def write_flagged_rows(trips: DataFrame, per_file: DataFrame, output_dir: str) -> None:
+    """Replace the output of every file in the per-file counts by its trips, also where it now has none."""
+    flagged = to_flagged_dataset(trips)
+    replace_with_no_rows(per_file.where("rows = 0"), flagged.schema, output_dir)
+    replace_files(flagged, output_dir)
+
+
+def check_file_names(files: DataFrame) -> None:
+    """Refuse the first ``file`` whose name gives no year."""
+    if bad := files.select("file").where(F.isnull(file_year("file"))).orderBy("file").first():
+        raise InputError(f"File name {bad.file!r} does not end in YYYY-MM.parquet, so its year is unknown")
 
 
 def audit_reports(spark: SparkSession, location: str) -> DataFrame:
@@ -70,4 +76,4 @@ def audit_write_flagged(spark: SparkSession, location: str) -> DataFrame:
     output_dir = child(workspace, "flagged")
     delivery = open_delivery(spark, location)
     audit_delivery(delivery, child(workspace, "reports"), output_dir)
-    return flagged_rows.read_flagged(spark, output_dir, to_flagged_dataset(delivery.trips).schema)
+    return read_flagged(spark, output_dir, to_flagged_dataset(delivery.trips).schema)

@@ -44,7 +44,7 @@ def diagnose_null_pattern(spark: SparkSession, location: str, reports_dir: str |
     """
     trips = read_trips(spark, location, null_pattern.NEEDED_COLUMNS)
     counts = checkpointed(null_pattern.count_null_pattern(trips))
-    check_file_names(counts, allow_empty=True)
+    check_file_names(counts)
     reports = NullPatternReports(
         null_pattern.rate_by_year_and_vendor(counts).orderBy("year", "VendorID"),
         null_pattern.vendors_by_year(counts).orderBy("year"),

@@ -15,6 +15,8 @@ from triplint.sinks.snapshots import SnapshotTable
 from triplint.sources.delivery import read_trips
 from triplint.sources.tables import read_issues
 
+_SUMMARY_TYPES = {**PER_FILE_TYPES, "issued_at": "timestamp_ntz"}
+
 
 class IssueStore:
     """Flagged rows per file, and a per-file summary that says which issue of each file is in force."""
@@ -22,7 +24,7 @@ class IssueStore:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark = spark
         self._output_dir = output_dir
-        self.summary = SnapshotTable(spark, child(output_dir, "_issues"), {**PER_FILE_TYPES, "issued_at": "timestamp_ntz"})
+        self.summary = SnapshotTable(spark, child(output_dir, "_issues"), _SUMMARY_TYPES)
 
     def add_originals(self, trips: DataFrame) -> None:
         """Store files as first delivered. An original is older than any issue, so it never replaces a stored file."""
@@ -70,6 +72,6 @@ def apply_reissues(spark: SparkSession, location: str, output_dir: str, reports_
 
 
 def reissued_months_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """Store the trips in a new workspace, put each republished month in place of the old one, and return the summary."""
+    """Store the trips in a new workspace, replace each month that was republished, and return the summary."""
     workspace = new_workspace(spark, "reissues")
     return apply_reissues(spark, location, child(workspace, "flagged"), child(workspace, "reports"))

@@ -9,16 +9,19 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplint.operators.counting import count_rows
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.joins import MAX_PUSHED_NAMES
 from triplint.operators.summaries import PER_FILE_TYPES, summarise_files
+from triplint.plans.audit import write_flagged_rows
 from triplint.runtime import storage
 from triplint.runtime.shared_folder import checkpointed
-from triplint.sinks import flagged_rows
 from triplint.sinks.csv_reports import write_audit_reports
+from triplint.sinks.flagged_rows import read_flagged
 from triplint.sinks.snapshots import SnapshotTable
 from triplint.sources.delivery import Delivery, open_delivery
 
+# A wave ends with the file that takes it past this many rows: a few minutes of work for a large cluster.
 ROWS_PER_WAVE = 20_000_000_000
 
 
@@ -29,7 +32,6 @@ class ResumableAudit:
         self._spark = delivery.trips.sparkSession
         self._delivery = delivery
         self._output_dir = output_dir
-        self._flagged = to_flagged_dataset(delivery.trips)
         progress_dir = storage.child(output_dir, "_progress")
         self.ledger = SnapshotTable(self._spark, progress_dir, {**PER_FILE_TYPES, "run": "int"})
         self.run = len(storage.list_folder(self._spark, progress_dir, "run-*")) + 1
@@ -38,8 +40,9 @@ class ResumableAudit:
     def pending_waves(self, rows_per_wave: int = ROWS_PER_WAVE) -> Iterator[list[str]]:
         """The names of the files not yet complete, in order, one wave at a time. Only file names are scanned."""
         trips, listed = self._delivery
-        names = trips.selectExpr("file", "1 AS trips").union(listed.selectExpr("file", "0 AS trips"))
-        sizes = names.groupBy("file").agg(F.sum("trips").alias("rows"))
+        sizes = count_rows(trips, "file")
+        if listed is not None:
+            sizes = sizes.join(listed, "file", "full").fillna({"rows": 0})
         pending = checkpointed(sizes.join(self.ledger.read(), "file", "left_anti").orderBy("file"))
 
         wave, rows = [], 0
@@ -54,10 +57,10 @@ class ResumableAudit:
 
     def complete(self, files: Sequence[str]) -> None:
         """Write the rows of one wave of files, then enter these files and their counts in the ledger."""
-        in_wave = F.col("file").isin(list(files))
-        flagged_rows.replace_files(self._flagged.where(in_wave), self._output_dir)
-        counts = summarise_files(self._delivery.trips.where(in_wave), self._delivery.files.where(in_wave))
-        self.ledger.upsert(checkpointed(counts.withColumn("run", F.lit(self.run))), ["file"])
+        wave = self._delivery.where(F.col("file").isin(list(files)))
+        per_file = checkpointed(summarise_files(*wave))
+        write_flagged_rows(wave.trips, per_file, self._output_dir)
+        self.ledger.upsert(per_file.withColumn("run", F.lit(self.run)), ["file"])
 
     def finish(self, reports_dir: str, rows_per_wave: int = ROWS_PER_WAVE) -> None:
         """Complete every pending file, and only then write the reports."""
@@ -67,7 +70,7 @@ class ResumableAudit:
 
     def read_output(self) -> DataFrame:
         """The flagged rows written so far."""
-        return flagged_rows.read_flagged(self._spark, self._output_dir, self._flagged.schema)
+        return read_flagged(self._spark, self._output_dir, to_flagged_dataset(self._delivery.trips).schema)
 
 
 def run_resumable_audit(spark: SparkSession, location: str, output_dir: str, reports_dir: str) -> DataFrame:

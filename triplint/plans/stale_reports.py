@@ -24,7 +24,8 @@ def regenerate_reports(delivery: Delivery, reports_dir: str) -> DataFrame:
     header = read_report(spark, reports_dir, PER_FILE_REPORT).columns
     if not {"file", "flag_any"} <= set(header):
         raise InputError(f"{PER_FILE_REPORT} in {reports_dir} is not a per-file report; its columns are {header}")
-    old = read_report(spark, reports_dir, PER_FILE_REPORT, {name: PER_FILE_TYPES.get(name, "string") for name in header})
+    old_types = {name: PER_FILE_TYPES.get(name, "string") for name in header}
+    old = read_report(spark, reports_dir, PER_FILE_REPORT, old_types)
 
     absent = [name for name in PER_FILE_TYPES if name not in header]
     if not absent:

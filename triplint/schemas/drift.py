@@ -26,16 +26,20 @@ def unreadable_files(archive: DataFrame) -> DataFrame:
 
 def with_columns(footers: DataFrame) -> DataFrame:
     """Replace ``footer`` by ``columns``: its entries that have a name and a type, without later repeats of a name."""
-    complete = footers.withColumn("columns", F.expr("filter(footer, c -> c.name IS NOT NULL AND c.data_type IS NOT NULL)"))
+    complete = F.expr("filter(footer, c -> c.name IS NOT NULL AND c.data_type IS NOT NULL)")
     first_mentions = F.expr("filter(columns, (c, i) -> array_position(columns.name, c.name) = i + 1)")
+    # Looking for first mentions takes quadratic time, so it is left to the rare footers that need it.
     has_repeats = F.size(F.array_distinct("columns.name")) < F.size("columns")
-    return complete.withColumn("columns", F.when(has_repeats, first_mentions).otherwise(F.col("columns"))).drop("footer")
+    unique = F.when(has_repeats, first_mentions).otherwise(F.col("columns"))
+    return footers.withColumn("columns", complete).withColumn("columns", unique).drop("footer")
 
 
 def distinct_layouts(archive: DataFrame) -> DataFrame:
     """One row per folder and footer: its ``columns``, how many ``files`` have it, and the first and last of them."""
-    layouts = readable_files(archive).groupBy("folder", "footer").agg(
-        F.count("*").alias("files"), F.min("file").alias("first_file"), F.max("file").alias("last_file")
+    layouts = (
+        readable_files(archive)
+        .groupBy("folder", "footer")
+        .agg(F.count("*").alias("files"), F.min("file").alias("first_file"), F.max("file").alias("last_file"))
     )
     return with_columns(layouts)
 
@@ -58,6 +62,7 @@ def describe_columns(layouts: DataFrame) -> DataFrame:
     def of_folder(column: str) -> Column:
         return F.first(column).over(as_first_seen)
 
+    in_baseline = F.col("debut.first_file") == of_folder("debut.first_file")
     return names.select(
         "folder",
         "column_name",
@@ -67,7 +72,7 @@ def describe_columns(layouts: DataFrame) -> DataFrame:
         "files_with",
         (of_folder("files_with") - F.col("files_with")).alias("files_without"),
         "types",
-        F.when(F.col("debut.first_file") == of_folder("debut.first_file"), F.col("debut.data_type")).alias("baseline_type"),
+        F.when(in_baseline, F.col("debut.data_type")).alias("baseline_type"),
     ).where("ordinal > 0")
 
 

@@ -1,16 +1,18 @@
 """Find out from a listing which files an audit would take, and whether it would get to the end."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplint.columns import REQUIRED_COLUMNS
-from triplint.functions.file_names import file_year, is_trip_file
+from triplint.functions.file_names import file_month, file_year, is_trip_file, month_label
 from triplint.functions.logic import any_of
 from triplint.functions.rules import holds
 from triplint.operators.counting import flag_counts
 from triplint.operators.numbering import number_runs
 from triplint.sources.delivery import read_archive
 
+_UNREADABLE = "footer IS NULL OR size_bytes = 0"
+
 
 def classify_files(archive: DataFrame) -> DataFrame:
     """Each file's ``status`` by its name alone. Accepted files get their ``year`` and ``position`` in the folder."""
@@ -30,7 +32,7 @@ def check_folders(archive: DataFrame) -> DataFrame:
     names = F.col("footer.name")
     faults = {
         "bad_names": F.isnull(file_year("file")),
-        "unreadable": F.expr("footer IS NULL OR size_bytes = 0"),
+        "unreadable": F.expr(_UNREADABLE),
         "lacking_required": F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), names)) > 0,
         "both_fee_spellings": F.array_contains(names, "airport_fee") & F.array_contains(names, "Airport_fee"),
     }
@@ -44,6 +46,19 @@ def check_folders(archive: DataFrame) -> DataFrame:
     return folders.withColumn("ready", F.expr("files > 0 AND first_bad_file IS NULL"))
 
 
+def find_month_gaps(archive: DataFrame) -> DataFrame:
+    """The runs of months, between a folder's first and last, for which it has no readable trip file."""
+    readable = archive.where(is_trip_file("file") & ~holds(F.expr(_UNREADABLE)))
+    months = readable.select("folder", file_month("file").alias("month")).where("month IS NOT NULL").distinct()
+    steps = months.withColumn("previous", F.lag("month").over(Window.partitionBy("folder").orderBy("month")))
+    return steps.where("month - previous > 1").select(
+        "folder",
+        month_label(F.col("previous") + 1).alias("first_missing"),
+        month_label(F.col("month") - 1).alias("last_missing"),
+        F.expr("month - previous - 1 AS months"),
+    )
+
+
 def file_manifest(spark: SparkSession, location: str) -> DataFrame:
     """Which listed files an audit takes, in what order and for which year."""
     return classify_files(read_archive(spark, location))
@@ -52,3 +67,8 @@ def file_manifest(spark: SparkSession, location: str) -> DataFrame:
 def input_preflight(spark: SparkSession, location: str) -> DataFrame:
     """Whether each folder is ready for an audit, and if not, the first file to mend."""
     return check_folders(read_archive(spark, location))
+
+
+def archive_month_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """The months that each folder of an archive has to fetch again, because their file is absent or unreadable."""
+    return find_month_gaps(read_archive(spark, location))

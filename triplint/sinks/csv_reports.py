@@ -54,7 +54,9 @@ def read_report(spark: SparkSession, reports_dir: str, name: str, types: Mapping
     """A written report. With ``types``, its header must match them; without, all its columns come as text."""
     schema = to_ddl(types) if types else None
     path = storage.escape_glob(storage.child(reports_dir, name))
-    return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    report = spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    # Spark reads an empty text as null, and a file's name is never null.
+    return report.fillna({"file": ""}) if "file" in report.columns else report
 
 
 def read_per_file_report(spark: SparkSession, reports_dir: str) -> DataFrame:

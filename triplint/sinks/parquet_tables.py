@@ -1,6 +1,6 @@
 """Plain Parquet tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +15,12 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(storage.escape_glob(path))
 
 
-def read_if_written(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """A table, which has no rows as long as nothing has been written to it."""
-    if not storage.exists(spark, path):
+def read_if_written(
+    spark: SparkSession, path: str, types: Mapping[str, str], partitions: Iterable[str] | None = None
+) -> DataFrame:
+    """A table, or only the given partition folders of it. What has not been written yet has no rows."""
+    wanted = [path] if partitions is None else [storage.child(path, folder) for folder in partitions]
+    found = [storage.escape_glob(folder) for folder in wanted if storage.exists(spark, folder)]
+    if not found:
         return local_frame(spark, [], types)
-    return spark.read.schema(to_ddl(types)).parquet(storage.escape_glob(path))
+    return spark.read.schema(to_ddl(types)).option("basePath", path).parquet(*found)

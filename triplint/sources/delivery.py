@@ -7,7 +7,7 @@ layout (``trips_v1.parquet``, ...), in which ``file_name`` tells the file that a
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.columns import REQUIRED_COLUMNS
@@ -19,15 +19,20 @@ from triplint.sources.layouts import align
 
 
 class Delivery(NamedTuple):
-    """Aligned trips, and the names (``file``) of the trip files that were listed, which reveal the empty ones."""
+    """Aligned trips and, if they came with a listing, the trip files in it (``file``), which reveals the empty ones."""
 
     trips: DataFrame
-    files: DataFrame
+    listed: DataFrame | None = None
 
-    @classmethod
-    def unlisted(cls, trips: DataFrame) -> "Delivery":
-        """Trips that came without a listing, so that the only files known are those that they name."""
-        return cls(trips, trips.select("file").distinct())
+    @property
+    def files(self) -> DataFrame:
+        """The listed files or, without a listing, those that the trips name."""
+        return self.trips.select("file").distinct() if self.listed is None else self.listed
+
+    def where(self, file_condition: Column) -> "Delivery":
+        """The part of the delivery whose ``file`` meets a condition."""
+        listed = None if self.listed is None else self.listed.where(file_condition)
+        return Delivery(self.trips.where(file_condition), listed)
 
 
 def read_trips(
@@ -45,7 +50,7 @@ def open_delivery(spark: SparkSession, location: str, required: Sequence[str] =
     """The trips of a location together with its file listing.
 
     A monthly folder is listed once for both, so a file that arrives meanwhile cannot pass for an empty one. A table
-    folder keeps its listing in the table ``input_files``; without it, the trips name the files.
+    folder keeps its listing in the table ``input_files``, if it has one.
     """
     names = tables.layout_tables(spark, location)
     if not names:
@@ -55,7 +60,7 @@ def open_delivery(spark: SparkSession, location: str, required: Sequence[str] =
 
     trips = align(tables.read_layouts(spark, location, names), required)
     if not tables.has_table(spark, location, "input_files"):
-        return Delivery.unlisted(trips)
+        return Delivery(trips)
     return Delivery(trips, listed_trip_files(tables.read_table(spark, location, "input_files")))
 
 

@@ -1,11 +1,11 @@
 """A folder with one Parquet file per month, each under the schema of its time."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplint.errors import InputError
 from triplint.functions.file_names import TRIP_FILE_GLOB
@@ -44,22 +44,23 @@ def file_frame(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_layouts(spark: SparkSession, paths: Sequence[str], required: Sequence[str]) -> list[Layout]:
     """One scan per distinct schema among the files, so that the plan grows with the drift, not with the files.
 
-    ``mergeSchema`` cannot do this: it refuses a column whose type changed. Footers are read on the executors, and
-    only the paths are kept here, as Spark's reader needs them anyway.
+    ``mergeSchema`` cannot do this: it refuses a column whose type changed. Footers are read on the executors. What
+    comes back is the listing that was passed in, sorted into schemas, as Spark's reader needs the paths.
     """
-    paths_by_schema = defaultdict(list)
-    for path, name, footer in with_footers(file_frame(spark, paths)).collect():
-        if footer is None:
-            raise InputError(f"{name} is not a readable Parquet file")
-        paths_by_schema[tuple(footer)].append(path)
+    files = with_footers(file_frame(spark, paths))
+    schemas = files.groupBy("footer").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    schemas.sort(key=lambda schema: schema.paths[0])
 
-    for footer, same_schema in paths_by_schema.items():
-        check_columns(storage.base_name(same_schema[0]), [column.name for column in footer], required)
+    for footer, same_schema in schemas:
+        first_file = storage.base_name(same_schema[0])
+        if footer is None:
+            raise InputError(f"{first_file} is not a readable Parquet file")
+        check_columns(first_file, [column.name for column in footer], required)
         if any(column.data_type.startswith("timestamp[ns") for column in footer):
             # Without this, Spark rejects such files. The scan is lazy, so the setting has to stay on.
             spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
 
-    return concurrently(spark, [partial(_read_layout, spark, same_schema) for same_schema in paths_by_schema.values()])
+    return concurrently(spark, [partial(_read_layout, spark, schema.paths) for schema in schemas])
 
 
 def _read_layout(spark: SparkSession, paths: Sequence[str]) -> Layout:

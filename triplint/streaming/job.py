@@ -21,9 +21,6 @@ class StreamJob(ABC):
     Starting it again on the same folder continues where it stopped, without losing or doubling a row.
     """
 
-    # Every state partition is written in every batch, so a job with little state is faster with few of them.
-    state_partitions: int | None = None
-
     def __init__(self, trips: DataFrame, store_dir: str) -> None:
         self.spark = trips.sparkSession
         self.trips = trips
@@ -37,11 +34,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def partitions(self) -> int:
+        """The number of shuffle partitions. For a job with state, Spark keeps the one that it first started with."""
+        return int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job. Keyword arguments are those of ``DataStreamWriter.trigger``."""
         writer = self.writer().option("checkpointLocation", storage.child(self.store_dir, "checkpoint"))
-        partitions = self.state_partitions or self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        with session_setting(self.spark, _SHUFFLE_PARTITIONS, str(partitions)):
+        with session_setting(self.spark, _SHUFFLE_PARTITIONS, str(self.partitions())):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

@@ -29,11 +29,13 @@ from triplint.streaming.job import StreamJob
 ALERT_MIN_TRIPS = 3
 WINDOW_DAYS = 7
 
+# Every state partition is written in every batch, so state with one row per file or day is best kept in few.
+SMALL_STATE_PARTITIONS = 8
+
 
 class Monitor(StreamJob):
     """A streaming aggregation whose changed rows are upserted into a stored table after each batch."""
 
-    state_partitions = 8
     keys: tuple[str, ...]
 
     def __init__(self, trips: DataFrame, store_dir: str) -> None:
@@ -49,6 +51,9 @@ class Monitor(StreamJob):
         """Bring the stored table up to date with the rows of ``totals`` that a batch changed."""
         self.table.upsert(changed, self.keys)
 
+    def partitions(self) -> int:
+        return SMALL_STATE_PARTITIONS
+
     def writer(self) -> DataStreamWriter:
         return self._totals.writeStream.outputMode("update").foreachBatch(self._store_batch)
 
@@ -88,8 +93,6 @@ class VendorAlertMonitor(Monitor):
 class InvalidCodeMonitor(Monitor):
     """A register of the invalid values of each code column, and one notice for each when it is first seen."""
 
-    # Corrupt codes can take any number of values, so this state is spread like any other shuffle.
-    state_partitions = None
     keys = ("column_name", "raw_value")
 
     _NOTICE_TYPES = {"column_name": "string", "raw_value": "double", "first_file": "string", "noticed_at": "timestamp"}
@@ -112,6 +115,10 @@ class InvalidCodeMonitor(Monitor):
         unnoticed.select(*self._NOTICE_TYPES).write.parquet(child(self.store_dir, "notices"), mode="append")
         super().store(changed)
 
+    def partitions(self) -> int:
+        """Corrupt codes can take any number of values, so this state is spread over the whole cluster."""
+        return max(super().partitions(), self.spark.sparkContext.defaultParallelism)
+
     def read_notices(self) -> DataFrame:
         """The notices given so far."""
         return read_if_written(self.spark, child(self.store_dir, "notices"), self._NOTICE_TYPES)
@@ -124,15 +131,22 @@ class BoroughWindowMonitor(StreamJob):
     copy every trip seven times.
     """
 
-    state_partitions = 8
-
-    _TYPES = {"window_start": "date", "borough": "string", "rows": "bigint", "flagged": "bigint", "flagged_pct": "double"}
+    _TYPES = {
+        "window_start": "date",
+        "borough": "string",
+        "rows": "bigint",
+        "flagged": "bigint",
+        "flagged_pct": "double",
+    }
 
     def __init__(self, trips: DataFrame, zones: DataFrame, store_dir: str) -> None:
         super().__init__(trips, store_dir)
         self._boroughs = pickup_boroughs(zones)
         self.table = SnapshotTable(self.spark, child(store_dir, "table"), self._TYPES)
 
+    def partitions(self) -> int:
+        return SMALL_STATE_PARTITIONS
+
     def writer(self) -> DataStreamWriter:
         boroughs = F.broadcast(self._boroughs) if fits_broadcast(self._boroughs) else self._boroughs
         placed = self.trips.where(F.isnotnull(PICKUP)).join(boroughs, "PULocationID", "left")
@@ -141,7 +155,8 @@ class BoroughWindowMonitor(StreamJob):
 
     def _store_windows(self, days: DataFrame, _batch_id: int) -> None:
         covered = days.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
-        windows = covered.groupBy(F.date_sub("day", "age").alias("window_start"), "borough").agg(*sums("rows", "flagged"))
+        window_start = F.date_sub("day", "age").alias("window_start")
+        windows = covered.groupBy(window_start, "borough").agg(*sums("rows", "flagged"))
         self.table.publish(windows.withColumn("flagged_pct", percent("flagged", "rows")))
 
     def read(self) -> DataFrame:

@@ -10,12 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from triplint.columns import PICKUP, TRIP_IDENTITY
 from triplint.functions.wall_clock import day_of
+from triplint.operators.counting import count_rows
 from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
 from triplint.sinks.parquet_tables import read_if_written
 from triplint.sources.stream import stream_live_table
 from triplint.streaming.job import StreamJob
 
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def mark_repeats(trips: DataFrame, seen: DataFrame) -> DataFrame:
     """Add ``is_repeat``, which is false on exactly one of each set of equal trips, unless ``seen`` has the trip.
@@ -53,12 +56,24 @@ class RepeatMarkStream(StreamJob):
         # YYMM, or 0 without a pickup. Leaving out the century keeps wild timestamps from making endless partitions.
         month = F.zeroifnull(F.pmod(F.year(PICKUP), 100) * 100 + F.month(PICKUP))
         dated = trips.withColumn("pickup_month", month)
-        months = [row.pickup_month for row in dated.select("pickup_month").distinct().collect()]
-        seen = self.read().where(F.col("pickup_month").isin(months) & (F.col("batch") < batch_id) & ~F.col("is_repeat"))
-        marked = mark_repeats(dated, seen).withColumn("batch", F.lit(batch_id))
+        marked = mark_repeats(dated, self._seen_before(dated, batch_id)).withColumn("batch", F.lit(batch_id))
         writer = marked.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._output_dir, mode="overwrite", partitionBy=["pickup_month", "batch"])
 
+    def _seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The originals of earlier batches, as far as trips of this batch could repeat them."""
+        if batch_id == 0:
+            return batch.limit(0)
+        rows_per_month = dict(count_rows(batch, "pickup_month").collect())
+        folders = [f"pickup_month={month}" for month in rows_per_month]
+        seen = read_if_written(self.spark, self._output_dir, self._types, folders)
+        seen = seen.where((F.col("batch") < batch_id) & ~F.col("is_repeat"))
+        if sum(rows_per_month.values()) > MAX_BROADCAST_HASHES:
+            return seen
+        # A small batch sends its hashes to the history, so that whole months need not be shuffled to meet it.
+        trip_hash = F.xxhash64(*TRIP_IDENTITY).alias("trip_hash")
+        return seen.select("*", trip_hash).join(F.broadcast(batch.select(trip_hash)), "trip_hash", "left_semi")
+
     def read(self) -> DataFrame:
         return read_if_written(self.spark, self._output_dir, self._types)
 
