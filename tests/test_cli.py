@@ -5,8 +5,9 @@ from datetime import datetime
 
 import pytest
 
-from tests.support.builders import LAYOUT_1, LAYOUT_3, file_name, trip, write_parquet, write_tables
+from tests.support.builders import LAYOUT_1, LAYOUT_3, TABLE_TYPES, file_name, trip, write_parquet, write_tables
 from triplint.cli import main
+from triplint.schemas.readiness import input_preflight
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_audit_then_verify_and_regenerate(run):
         ("publish --input @raw --output @published", "review"),
         ("nulls --input @raw", "[1, 4]"),
         ("schemas --input @raw", "VendorID: int64 -> int32"),
-        ("stream borough-windows --input @tables/trips_v3.parquet --zones @tables --output @windows", "North"),
+        ("stream borough-windows --input @tables --output @windows", "North"),
         ("query flag_combinations --input @raw", "invalid_vendor_id"),
     ],
 )
@@ -53,6 +54,16 @@ def test_commands_print_their_result(run, line, expected):
     assert expected in run(line)
 
 
+def test_an_indexed_archive_serves_the_schema_queries(run, spark, tmp_path):
+    (tmp_path / "raw" / file_name("2021-02")).write_bytes(b"")
+    (tmp_path / "no files").mkdir()
+    assert run("index --input @ --output @index") == f"Indexed {3 + len(TABLE_TYPES)} files\n"
+    assert [row[1:] for row in sorted(input_preflight(spark, str(tmp_path / "index")).collect())] == [
+        (3, 0, 1, 0, 0, file_name("2021-02"), False),
+        (0, 0, 0, 0, 0, None, False),
+    ]
+
+
 def test_a_query_can_be_saved(run, spark, tmp_path):
     run("query month_completeness --input @raw --output @months")
     assert spark.read.parquet(str(tmp_path / "months")).where("status = 'missing'").count() == 58

@@ -127,7 +127,7 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     shortest, longest = (pick(rides, key=lambda row: row["trip_distance"]) for pick in (min, max))
     planted = {
         "unexplained_total_for_vendor": {**rides[0], "total_amount": 900.0},
-        "months_from_file_for_vendor": {**rides[1], "file_name": file_name("2019-05")},
+        "period_mismatch_for_vendor": {**rides[1], "file_name": file_name("2019-05")},
         "tip_share_for_payment": {**rides[2], "tip_amount": 500.0, "total_amount": rides[2]["total_amount"] + 498.5},
     }
     odd = [{**row, "store_and_fwd_flag": mark} for mark, row in planted.items()]
@@ -176,6 +176,8 @@ def test_clock_resolution_recovers_known_rides(spark):
     readings = [(row.pickup_side, row.dropoff_side, row.elapsed_seconds / 60) for row in resolved]
     assert readings == [case[3:] for case in cases]
     assert [row.true_order for row in resolved] == 5 * ["forward"] + ["reversed"]
+    assert [f"{row.standard_pickup:%H:%M}" for row in resolved[:4]] == ["00:50", "00:10", "23:50", "01:50"]
+    assert all((row.standard_dropoff - row.standard_pickup).total_seconds() == row.elapsed_seconds for row in resolved)
     assert all(row.elapsed_confidence > 0.95 for row in resolved[:5])
     assert resolved[0].confidence > 0.95 and resolved[1].confidence == pytest.approx(2 / 3, abs=0.02)
     assert (half_known.pickup_side, half_known.dropoff_side, half_known.true_order) == ("before", None, None)

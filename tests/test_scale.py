@@ -98,6 +98,12 @@ def test_the_audit_is_one_scan_of_the_rule_columns_and_one_shuffle(spark, small_
     assert plan.count("trips_v1.parquet") == len(re.findall(r"\) Exchange", plan)) == 1
 
 
+def test_the_rules_are_compiled_once_for_all_layouts(spark, small_sample, capsys):
+    flagged = QUERIES["trip_flags"](spark, small_sample)
+    assert plan_of(flagged, capsys).count("AS flag_negative_money") == 1
+    assert flagged.select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_the_null_pattern_needs_four_columns(spark, small_sample, capsys):
     plan = plan_of(QUERIES["null_pattern_counts"](spark, small_sample), capsys)
     assert columns_read(plan) == {"file_name", *NEEDED_COLUMNS}

@@ -1,13 +1,15 @@
 """Streaming jobs over several batches, with a restart and a replayed batch."""
 
+import os
 import shutil
 from pathlib import Path
 
 import pytest
 
-from tests.support.builders import NAN, TABLE_TYPES, trip, write_parquet
+from tests.support.builders import LAYOUT_2, LAYOUT_3, NAN, TABLE_TYPES, file_name, trip, write_parquet
 from tests.support.results import assert_same_table, run_sql
 from triplint.duckdb_sql import statements
+from triplint.operators.summaries import per_file_summary
 from triplint.sources.stream import stream_trips
 from triplint.sources.tables import read_zones
 from triplint.streaming.flagged_trips import FlaggedTripStream
@@ -33,18 +35,20 @@ def forget_last_commit(store: Path) -> None:
 
 
 def deliver(inbox: Path, rows: list[dict]) -> None:
-    write_parquet(inbox / f"part-{len(list(inbox.glob('*')))}.parquet", rows, TABLE_TYPES["trips_v3"])
+    table = inbox / "trips_v3.parquet"
+    write_parquet(table / f"part-{len(list(table.glob('*')))}.parquet", rows, TABLE_TYPES["trips_v3"])
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_restarts_and_replays_do_not_change_the_result(spark, awkward, tmp_path, name):
     inbox, store = tmp_path / "inbox", tmp_path / "store"
-    inbox.mkdir()
+    table = inbox / "trips_v3.parquet"
+    table.mkdir(parents=True)
     lookups = [read_zones(spark, awkward)] if name == "stream_borough_windows" else []
 
     def catch_up(*parts):
         for part in parts:
-            shutil.copy(Path(awkward, "trips_v3.parquet", f"part-{part}.parquet"), inbox)
+            shutil.copy(Path(awkward, table.name, f"part-{part}.parquet"), table)
         return JOBS[name](stream_trips(spark, str(inbox), max_files_per_batch=1), *lookups, str(store)).catch_up()
 
     catch_up(2, 0)
@@ -54,6 +58,16 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, awkward, t
     assert_same_table(result, run_sql(awkward, statements()[name]))
 
 
+def test_monthly_files_are_picked_up_however_old_they_look(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_parquet(inbox / "bus_2025-01.parquet", [trip()], LAYOUT_3)
+    for month, layout, modified in (("2025-01", LAYOUT_3, None), ("2024-12", LAYOUT_2, (1, 1))):
+        write_parquet(inbox / file_name(month), [trip()], layout)
+        os.utime(inbox / file_name(month), modified)
+        summary = FileSummaryMonitor(stream_trips(spark, str(inbox)), str(tmp_path / "store")).catch_up()
+    assert_same_table(summary, per_file_summary(spark, str(inbox)))
+
+
 def test_an_alert_is_raised_withdrawn_and_raised_again(spark, tmp_path):
     def alerts_after(rows):
         deliver(tmp_path / "inbox", rows)

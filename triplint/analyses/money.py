@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from triplint.columns import ITEM_COLUMNS, RIDE_COLUMNS
 from triplint.functions.numbers import cents, is_finite, percent, total
-from triplint.functions.rules import holds
 from triplint.operators.counting import count_rows, roll_up_to_years, sums
 from triplint.operators.flagging import clean_trips
 from triplint.operators.joins import lookup_join
@@ -21,8 +20,11 @@ OUTLIER_SPREADS = 3
 
 def profile_negative_money(trips: DataFrame) -> DataFrame:
     """Negative trips and their sums per year, vendor, payment type and ``kind``, as a share of the vendor's trips."""
-    fare, charged = (holds(F.col(name) < 0) for name in ("fare_amount", "total_amount"))
-    kind = F.when(fare & charged, "both").when(fare, "fare_only").when(charged, "total_only")
+    kind = F.expr(
+        """CASE WHEN fare_amount < 0 AND total_amount < 0 THEN 'both'
+                WHEN fare_amount < 0 THEN 'fare_only'
+                WHEN total_amount < 0 THEN 'total_only' END"""
+    )
 
     def negative_sum(name: str) -> Column:
         return total(F.when((F.col(name) < 0) & is_finite(name), F.col(name)))
@@ -89,9 +91,10 @@ def reconcile_totals(trips: DataFrame) -> DataFrame:
     status = F.expr(
         "CASE WHEN gap IS NULL THEN 'unknown' WHEN gap > 1 THEN 'over' WHEN gap < -1 THEN 'under' ELSE 'balanced' END"
     )
-    return gaps.groupBy("year", "VendorID", status.alias("status")).agg(
+    per_file = gaps.groupBy("file", "VendorID", status.alias("status")).agg(
         F.count("*").alias("rows"), F.sum("gap").alias("gap_cents")
     )
+    return roll_up_to_years(per_file, "VendorID", "status")
 
 
 def count_fare_outliers(trips: DataFrame, min_trips: int = 5) -> DataFrame:
@@ -115,7 +118,7 @@ def count_fare_outliers(trips: DataFrame, min_trips: int = 5) -> DataFrame:
     return (
         ranked.where(F.col("trips") >= min_trips)
         .withColumns(quartiles)
-        .groupBy(*route, F.col("trips"), *quartiles)
+        .groupBy(*route, "trips", *quartiles)
         .agg(
             F.expr(f"sum(IF(cents < q1_cents - {margin}, rows, 0)) AS low_outliers"),
             F.expr(f"sum(IF(cents > q3_cents + {margin}, rows, 0)) AS high_outliers"),

@@ -5,7 +5,9 @@ SELECT
     min(x) FILTER (isfinite(x)) AS min_value, max(x) FILTER (isfinite(x)) AS max_value,
     avg(x) FILTER (isfinite(x)) AS mean_value
 FROM (
-    SELECT file, COLUMNS(* EXCLUDE (file, year, tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))::DOUBLE
+    SELECT
+        file,
+        COLUMNS(* EXCLUDE (file, year, tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))::DOUBLE
     FROM trips
 ) UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (file))))
 GROUP BY ALL

@@ -1,7 +1,10 @@
 SELECT
     year, VendorID, payment_type,
-    CASE WHEN fare_amount < 0 AND total_amount < 0 THEN 'both' WHEN fare_amount < 0 THEN 'fare_only' ELSE 'total_only' END
-        AS kind,
+    CASE
+        WHEN fare_amount < 0 AND total_amount < 0 THEN 'both'
+        WHEN fare_amount < 0 THEN 'fare_only'
+        ELSE 'total_only'
+    END AS kind,
     count(*) AS "rows",
     coalesce(sum(fare_amount) FILTER (fare_amount < 0 AND isfinite(fare_amount)), 0) AS negative_fares,
     coalesce(sum(total_amount) FILTER (total_amount < 0 AND isfinite(total_amount)), 0) AS negative_totals,

@@ -1,5 +1,7 @@
 WITH routes AS (
-    SELECT year, PULocationID, DOLocationID, count(*) AS "rows", list_sort(list(round(100 * fare_amount)::BIGINT)) AS fares
+    SELECT
+        year, PULocationID, DOLocationID, count(*) AS "rows",
+        list_sort(list(round(100 * fare_amount)::BIGINT)) AS fares
     FROM flagged_trips
     WHERE NOT flag_any AND isfinite(fare_amount) AND fare_amount < 1e9
     GROUP BY ALL

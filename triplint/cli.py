@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from triplint.errors import InputError, VerificationError
 from triplint.plans.audit import run_audit
-from triplint.plans.diagnostics import diagnose_null_pattern, inspect_schemas
+from triplint.plans.diagnostics import diagnose_null_pattern, index_archive, inspect_schemas
 from triplint.plans.incremental import run_incremental_audit
 from triplint.plans.publish import publish_split
 from triplint.plans.reissues import apply_reissues
@@ -99,10 +99,15 @@ def _schemas(spark: SparkSession, args: Namespace) -> None:
         report.show(PREVIEW_ROWS, False)
 
 
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Store the footers of an archive of many monthly folders, as input for the schema reports."""
+    print(f"Indexed {index_archive(spark, args.input, args.output, args.folders).count()} files")
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that appear in the input folder."""
     job_class = _STREAM_JOBS[args.job]
-    lookups = [read_zones(spark, args.zones or args.input)] if job_class is BoroughWindowMonitor else []
+    lookups = [read_zones(spark, args.input)] if job_class is BoroughWindowMonitor else []
     job = job_class(stream_trips(spark, args.input, args.files_per_batch), *lookups, args.output)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
@@ -140,12 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_verify, "input", "output")
     command(_nulls, "input").add_argument("--reports", help=_FOLDERS["reports"])
     command(_schemas, "input").add_argument("--reports", help=_FOLDERS["reports"])
+    index = command(_index, "input", "output")
+    index.add_argument("--folders", default="*", metavar="PATTERN", help="the monthly folders below the input folder")
 
     stream = command(_stream, "input", "output")
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'; else stop when done")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
-    stream.add_argument("--zones", help="folder that holds zone_lookup, for borough-windows")
 
     queries = all_queries()
     query = command(_query, "input")

@@ -40,9 +40,14 @@ def month_of(time: Column | str) -> Column:
     return F.year(time) * 12 + F.month(time) - 1
 
 
+def period_of(time: Column | str) -> Column:
+    """The month as the number YYYYMM, like ``file_period``."""
+    return F.year(time) * 100 + F.month(time)
+
+
 def in_file_month(time: Column | str) -> Column:
     """Whether a time or date lies in the month that the row's file is named for."""
-    return F.year(time) * 100 + F.month(time) == file_period("file")
+    return period_of(time) == file_period("file")
 
 
 def is_fallback_sunday(day: Column) -> Column:

@@ -17,14 +17,20 @@ from triplint.sources.delivery import read_trips
 MAX_CUTS = 12
 
 
+def count_days(trips: DataFrame) -> DataFrame:
+    """``rows`` and ``flagged`` per pickup ``day``, of the trips whose pickup lies in their file's month."""
+    per_file = count_flagged(trips, "file", day_of(PICKUP).alias("day")).withColumn("in_month", in_file_month("day"))
+    totals = (F.expr(f"sum({name}) FILTER (WHERE in_month) AS {name}") for name in ("rows", "flagged"))
+    return per_file.groupBy("day").agg(*totals).where("rows > 0")
+
+
 def segment_days(trips: DataFrame, max_cuts: int = MAX_CUTS) -> DataFrame:
     """Cut the pickup dates into periods of steady flagged share. Pickups outside their file's month are ignored.
 
     Spark reduces the trips to one row per day. That series has at most 366 rows for each year covered, whatever the
     number of trips, so the cuts are searched in memory.
     """
-    day_number = F.unix_date(day_of(PICKUP)).alias("day")
-    days = sorted(count_flagged(trips.where(in_file_month(PICKUP)), day_number).collect())
+    days = sorted(count_days(trips).withColumn("day", F.unix_date("day")).collect())
     rows = [0, *accumulate(day.rows for day in days)]
     flagged = [0, *accumulate(day.flagged for day in days)]
 

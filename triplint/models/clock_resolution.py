@@ -83,6 +83,8 @@ def resolve_clocks(trips: DataFrame) -> DataFrame:
     ``pickup_side`` and ``dropoff_side`` are 'before' or 'after' the change, and ``confidence`` is the probability that
     both are right. ``elapsed_seconds`` and ``true_order`` follow from them. They have their own ``elapsed_confidence``,
     as a trip that fits within one pass has a certain duration even though it could belong to either.
+    ``standard_pickup`` and ``standard_dropoff`` are the times on a clock that had been changed all along, so that
+    they sort in their true order.
     """
     nights = checkpointed(describe_ordinary_nights(trips))
     overall = nights.where("distance_bin IS NULL").first()
@@ -108,12 +110,17 @@ def resolve_clocks(trips: DataFrame) -> DataFrame:
         return f"""aggregate(readings, 0D, (sum, r) -> sum + IF({agrees}, r.weight, 0))
                    / aggregate(readings, 0D, (sum, r) -> sum + r.weight)"""
 
+    def standard_time(time: str, end: str) -> str:
+        return f"IF(best.{end}_side = 'before', {time} - INTERVAL 1 HOUR, {time}) AS standard_{end}"
+
     return weighed.selectExpr(
         *shown,
         "night",
         "best.pickup_side",
         "best.dropoff_side",
         f"{probability('r.pickup_side <=> best.pickup_side AND r.dropoff_side <=> best.dropoff_side')} AS confidence",
+        standard_time(PICKUP, "pickup"),
+        standard_time(DROPOFF, "dropoff"),
         "best.elapsed_seconds",
         "decode(sign(best.elapsed_seconds), 1, 'forward', 0, 'equal', -1, 'reversed') AS true_order",
         f"nullif({probability('r.elapsed_seconds = best.elapsed_seconds')}, 0) AS elapsed_confidence",

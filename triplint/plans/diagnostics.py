@@ -7,15 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplint.errors import InputError
 from triplint.operators import null_pattern
 from triplint.plans.audit import check_file_names
 from triplint.runtime.session import concurrently
 from triplint.runtime.shared_folder import checkpointed, new_workspace
-from triplint.runtime.storage import child
+from triplint.runtime.storage import child, list_folder
 from triplint.schemas import drift
 from triplint.sinks.csv_reports import write_reports
 from triplint.sinks.parquet_tables import write_table
-from triplint.sources.delivery import read_archive, read_trips
+from triplint.sources.archive import ARCHIVE_TABLE, read_archive, scan_folders
+from triplint.sources.delivery import read_trips
+from triplint.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +80,14 @@ def inspect_schemas(spark: SparkSession, location: str, reports_dir: str | None
     return reports
 
 
+def index_archive(spark: SparkSession, root: str, index_dir: str, folder_pattern: str = "*") -> DataFrame:
+    """Read the footers in all matching folders under ``root``, making ``index_dir`` an input for schema reports."""
+    folders = [entry.path for entry in list_folder(spark, root, folder_pattern) if entry.is_folder]
+    if not folders:
+        raise InputError(f"No folders matching {folder_pattern} in {root}")
+    return write_table(scan_folders(spark, folders), table_path(index_dir, ARCHIVE_TABLE))
+
+
 def null_pattern_diagnosis(spark: SparkSession, location: str) -> DataFrame:
     """Run the missing-data diagnostic into a new workspace and return its rates by year and vendor."""
     return diagnose_null_pattern(spark, location, new_workspace(spark, "null-pattern")).null_pattern_by_year_vendor

@@ -44,9 +44,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same on every machine."""
     file_system, hadoop_path = resolve(spark, path)
-    return file_system.isFile(hadoop_path)
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def list_folder(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:

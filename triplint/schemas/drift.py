@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from triplint.functions.file_names import is_trip_file
 from triplint.operators.joins import lookup_join
 from triplint.runtime.shared_folder import checkpointed
-from triplint.sources.delivery import read_archive
+from triplint.sources.archive import read_archive
 
 
 def readable_files(archive: DataFrame) -> DataFrame:

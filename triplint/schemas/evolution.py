@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from triplint.operators.numbering import number_runs
 from triplint.schemas.drift import describe_columns, distinct_layouts, readable_files, with_columns
-from triplint.sources.delivery import read_archive
+from triplint.sources.archive import read_archive
 
 # Footer types that widen to int64, and those that widen to double.
 _INTEGER_TYPES = ("int8", "int16", "int32", "int64")

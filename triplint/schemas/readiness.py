@@ -9,7 +9,7 @@ from triplint.functions.logic import any_of
 from triplint.functions.rules import holds
 from triplint.operators.counting import flag_counts
 from triplint.operators.numbering import number_runs
-from triplint.sources.delivery import read_archive
+from triplint.sources.archive import read_archive
 
 _UNREADABLE = "footer IS NULL OR size_bytes = 0"
 

@@ -8,13 +8,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triplint.columns import REQUIRED_COLUMNS
 from triplint.functions.file_names import is_trip_file
-from triplint.runtime.shared_folder import checkpointed
 from triplint.sources import monthly_folder, tables
-from triplint.sources.footers import with_footers
 from triplint.sources.layouts import align
 
 
@@ -68,16 +65,3 @@ def listed_trip_files(listing: DataFrame) -> DataFrame:
     """The trip files (``file``) in a listing of relative paths (``file_name``), leaving out subfolders."""
     names = listing.selectExpr("file_name AS file")
     return names.where(is_trip_file("file")).where("NOT contains(file, '/')")
-
-
-def read_archive(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file with ``folder``, ``file``, ``size_bytes`` and ``footer``. No trip is read.
-
-    An archive of many folders is described by the table ``file_footers``. A location without that table is taken
-    for a single monthly folder, whose footers are read now; a zero-byte file shows there by its null footer.
-    """
-    if tables.has_table(spark, location, "file_footers"):
-        return tables.read_table(spark, location, "file_footers").withColumnRenamed("file_name", "file")
-    files = with_footers(monthly_folder.file_frame(spark, monthly_folder.list_trip_files(spark, location)))
-    unknown_size = F.lit(None).cast("bigint").alias("size_bytes")
-    return checkpointed(files.select(F.lit(str(location)).alias("folder"), "file", unknown_size, "footer"))

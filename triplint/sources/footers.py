@@ -1,15 +1,20 @@
-"""Read the schemas of many Parquet files on the executors, without touching row data."""
+"""List folders and read Parquet footers on the executors, without touching row data."""
 
+import sys
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-FOOTER_TYPE = ArrayType(StructType([StructField("name", StringType()), StructField("data_type", StringType())]))
+# The functions of this module travel with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FOOTER_TYPE = "array<struct<name: string, data_type: string>>"
+_ARROW_FOOTER_TYPE = pa.list_(pa.struct([("name", pa.string()), ("data_type", pa.string())]))
 
 # Hadoop's names for file systems that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -18,33 +23,57 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _STORED_TYPES = {"large_string": "string", "string_view": "string", "large_binary": "binary", "binary_view": "binary"}
 
 
+def list_files(folders: DataFrame) -> DataFrame:
+    """``folder``, ``file_name``, ``size_bytes`` and ``path`` of the files directly in each fully qualified ``folder``.
+
+    Spark's own listing will not do for an audit, as it passes over zero-byte files in silence.
+    """
+    files = folders.select("folder").mapInArrow(_list_batches, "folder string, file_name string, size_bytes bigint")
+    return files.selectExpr("*", "concat(folder, '/', file_name) AS path")
+
+
 def with_footers(files: DataFrame) -> DataFrame:
     """Add ``footer`` to a frame of fully qualified ``path`` values: each file's top-level columns in stored order.
 
     The footer is null for a file that is not valid Parquet. A file that cannot be opened at all fails its task, so
     that Spark retries a passing storage fault instead of reporting a sound file as broken.
     """
+    return files.mapInArrow(_add_footers, f"{files.schema.toDDL()}, footer {FOOTER_TYPE}")
+
+
+def _list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            file_system, path = _resolve(folder)
+            entries = file_system.get_file_info(arrow_fs.FileSelector(path))
+            if files := [entry for entry in entries if entry.is_file]:
+                yield pa.RecordBatch.from_pylist(
+                    [{"folder": folder, "file_name": file.base_name, "size_bytes": file.size} for file in files]
+                )
+
+
+def _add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        footers = [_read_footer(path) for path in batch["path"].to_pylist()]
+        yield batch.append_column("footer", pa.array(footers, _ARROW_FOOTER_TYPE))
+
+
+def _read_footer(hadoop_path: str) -> list[dict[str, str]] | None:
+    file_system, path = _resolve(hadoop_path)
+    with file_system.open_input_file(path) as source:
+        try:
+            schema = pq.read_schema(source)
+        except (pa.ArrowInvalid, OSError):
+            return None
+    return [{"name": field.name, "data_type": _type_name(field.type)} for field in schema]
+
+
+def _type_name(data_type: pa.DataType) -> str:
+    name = str(data_type.value_type if pa.types.is_dictionary(data_type) else data_type)
+    return _STORED_TYPES.get(name, name)
+
 
-    # The helpers are nested so that they travel with the task; executors need not have this package installed.
-    def type_name(data_type: pa.DataType) -> str:
-        name = str(data_type.value_type if pa.types.is_dictionary(data_type) else data_type)
-        return _STORED_TYPES.get(name, name)
-
-    def read_footer(path: str) -> list[dict[str, str]] | None:
-        scheme, _, rest = path.partition(":")
-        uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-        file_system, inner_path = arrow_fs.FileSystem.from_uri(uri)
-        with file_system.open_input_file(inner_path) as source:
-            try:
-                schema = pq.read_schema(source)
-            except (pa.ArrowInvalid, OSError):
-                return None
-        return [{"name": field.name, "data_type": type_name(field.type)} for field in schema]
-
-    def add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow_type = pa.list_(pa.struct([("name", pa.string()), ("data_type", pa.string())]))
-        for batch in batches:
-            footers = [read_footer(path) for path in batch["path"].to_pylist()]
-            yield batch.append_column("footer", pa.array(footers, arrow_type))
-
-    return files.mapInArrow(add_footers, StructType([*files.schema, StructField("footer", FOOTER_TYPE)]))
+def _resolve(hadoop_path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system and path for a path as Hadoop prints it: with a scheme, but without URI escapes."""
+    scheme, _, rest = hadoop_path.partition(":")
+    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

@@ -23,6 +23,7 @@ ROW_KEY = "row_key"
 _ADDED_COLUMNS = ("file", "year", ROW_KEY)
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MORE_PARTITIONS_THAN_ANY_SCAN = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -69,10 +70,19 @@ def align(layouts: Sequence[Layout], required: Sequence[str] = REQUIRED_COLUMNS,
         if row_key:
             provenance.append(f"xxhash64({number}, _metadata.file_name, _metadata.row_index) AS {ROW_KEY}")
         parts.append(_conform(layout, schema, provenance))
-    trips = reduce(DataFrame.union, parts).withColumn("year", file_year("file"))
+    trips = _union(parts).withColumn("year", file_year("file"))
     return trips.selectExpr("file", "year", "* EXCEPT (file, year)")
 
 
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    """The parts as one frame, on top of which later projections are compiled once.
+
+    Catalyst would copy them into every branch, and the JVM would have to optimise the rules again for each layout.
+    A ``coalesce`` that merges nothing stops that, while filters and column pruning still reach the scans.
+    """
+    return parts[0] if len(parts) == 1 else reduce(DataFrame.union, parts).coalesce(_MORE_PARTITIONS_THAN_ANY_SCAN)
+
+
 def _common_schema(layouts: Sequence[Layout]) -> dict[str, str]:
     """The type of every column in output order, under its standard or else its first spelling."""
     spelling = {name.lower(): name for name in TRIP_TYPES}

@@ -17,8 +17,8 @@ from triplint.sources.layouts import Layout, check_columns
 
 log = logging.getLogger(__name__)
 
-# Spark reports a row's file with URI escapes, in which a plus sign stands for itself.
-_FILE_NAME_SQL = """
+# The name of the file that a row was read from. Spark reports it with URI escapes, where a plus is not a space.
+FILE_NAME_SQL = """
     IF(contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)
 """
 
@@ -65,4 +65,4 @@ def read_layouts(spark: SparkSession, paths: Sequence[str], required: Sequence[s
 
 def _read_layout(spark: SparkSession, paths: Sequence[str]) -> Layout:
     frame = spark.read.parquet(*map(storage.escape_glob, paths))
-    return Layout(storage.base_name(paths[0]), frame, _FILE_NAME_SQL)
+    return Layout(storage.base_name(paths[0]), frame, FILE_NAME_SQL)

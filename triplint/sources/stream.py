@@ -3,35 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplint.columns import TRIP_TYPES, to_ddl
+from triplint.functions.file_names import TRIP_FILE_GLOB
 from triplint.runtime import storage
 from triplint.sources.layouts import Layout, align
-from triplint.sources.tables import table_path
+from triplint.sources.monthly_folder import FILE_NAME_SQL
+from triplint.sources.tables import has_table, table_path
 
 LIVE_TABLE = "trips_v3"
 
 # The layout in which trips arrive today.
 LIVE_TYPES = {
-    "file_name": "string",
     **{name: data_type for name, data_type in TRIP_TYPES.items() if name != "airport_fee"},
     "RatecodeID": "bigint",
     "Airport_fee": "double",
 }
 
 
-def stream_trips(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Aligned trips from the Parquet files that appear in a folder, or from a single file."""
-    pattern = storage.escape_glob(path)
-    if storage.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a file is given as a pattern that matches only itself.
-        folder, slash, name = pattern.rpartition("/")
-        pattern = f"{folder}{slash}{{{name}}}"
+def stream_trips(spark: SparkSession, location: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """Aligned trips from the files of a location, those there now and those that appear later.
+
+    In a table folder, these are the files of ``LIVE_TABLE``. In a monthly folder, they are its trip files, all of which
+    must then be readable as ``LIVE_TYPES``.
+    """
     # By default, Spark ignores a file that is copied in with a modification time a week older than the newest.
-    reader = spark.readStream.schema(to_ddl(LIVE_TYPES)).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return align([Layout(str(path), reader.parquet(pattern))])
 
+    folder = storage.escape_glob(location)
+    if not has_table(spark, location, LIVE_TABLE):
+        files = reader.schema(to_ddl(LIVE_TYPES)).parquet(storage.child(folder, TRIP_FILE_GLOB))
+        return align([Layout(location, files, FILE_NAME_SQL)])
 
-def stream_live_table(spark: SparkSession, location: str) -> DataFrame:
-    """The table of a location that holds the current layout, as a stream."""
-    return stream_trips(spark, table_path(location, LIVE_TABLE))
+    # The file source refuses the path of a single file, so the table is given as a pattern that matches only itself.
+    pattern = table_path(folder, "{" + LIVE_TABLE + "}")
+    table = reader.schema(to_ddl({"file_name": "string", **LIVE_TYPES})).parquet(pattern)
+    return align([Layout(LIVE_TABLE, table)])

@@ -17,7 +17,7 @@ TEXT_TABLE = "trips_text"
 # Tables whose schema does not drift. Declaring it saves the job that would infer it.
 _DECLARED_SCHEMAS = {
     "input_files": "file_name string, arrived_at timestamp_ntz",
-    "file_footers": f"folder string, file_name string, size_bytes bigint, footer {FOOTER_TYPE.simpleString()}",
+    "file_footers": f"folder string, file_name string, size_bytes bigint, footer {FOOTER_TYPE}",
     "zone_lookup": "LocationID bigint, Borough string, Zone string, service_zone string",
     "code_book": "column_name string, code bigint, meaning string, valid_from date, valid_to date",
 }

@@ -7,7 +7,7 @@ from triplint.operators.flagging import to_flagged_dataset
 from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
 from triplint.sinks.flagged_rows import read_flagged
-from triplint.sources.stream import stream_live_table
+from triplint.sources.stream import stream_trips
 from triplint.streaming.job import StreamJob
 
 
@@ -28,4 +28,4 @@ class FlaggedTripStream(StreamJob):
 
 def stream_flagged_trips(spark: SparkSession, location: str) -> DataFrame:
     """Stream the current layout into a flagged dataset in a new workspace and return what was written."""
-    return FlaggedTripStream(stream_live_table(spark, location), new_workspace(spark, "flagged-stream")).catch_up()
+    return FlaggedTripStream(stream_trips(spark, location), new_workspace(spark, "flagged-stream")).catch_up()

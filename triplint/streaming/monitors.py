@@ -22,7 +22,7 @@ from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
 from triplint.sinks.parquet_tables import read_if_written
 from triplint.sinks.snapshots import SnapshotTable, without_keys
-from triplint.sources.stream import stream_live_table
+from triplint.sources.stream import stream_trips
 from triplint.sources.tables import read_zones
 from triplint.streaming.job import StreamJob
 
@@ -165,20 +165,20 @@ class BoroughWindowMonitor(StreamJob):
 
 def stream_file_summary(spark: SparkSession, location: str) -> DataFrame:
     """Keep the per-file report in a new workspace while the current layout streams in, and return it."""
-    return FileSummaryMonitor(stream_live_table(spark, location), new_workspace(spark, "file-summary")).catch_up()
+    return FileSummaryMonitor(stream_trips(spark, location), new_workspace(spark, "file-summary")).catch_up()
 
 
 def stream_vendor_alerts(spark: SparkSession, location: str) -> DataFrame:
     """Watch for vendor days with three or more trips, most of them flagged, and return the alerts left open."""
-    return VendorAlertMonitor(stream_live_table(spark, location), new_workspace(spark, "vendor-alerts")).catch_up()
+    return VendorAlertMonitor(stream_trips(spark, location), new_workspace(spark, "vendor-alerts")).catch_up()
 
 
 def stream_invalid_codes(spark: SparkSession, location: str) -> DataFrame:
     """Give notice of each new invalid code, such as a new provider's ID, and return the register of all of them."""
-    return InvalidCodeMonitor(stream_live_table(spark, location), new_workspace(spark, "invalid-codes")).catch_up()
+    return InvalidCodeMonitor(stream_trips(spark, location), new_workspace(spark, "invalid-codes")).catch_up()
 
 
 def stream_borough_windows(spark: SparkSession, location: str) -> DataFrame:
     """Follow the flagged share of each pickup borough in sliding seven-day windows, and return all windows."""
-    trips = stream_live_table(spark, location)
+    trips = stream_trips(spark, location)
     return BoroughWindowMonitor(trips, read_zones(spark, location), new_workspace(spark, "borough-windows")).catch_up()

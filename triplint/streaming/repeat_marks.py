@@ -14,7 +14,7 @@ from triplint.operators.counting import count_rows
 from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
 from triplint.sinks.parquet_tables import read_if_written
-from triplint.sources.stream import stream_live_table
+from triplint.sources.stream import stream_trips
 from triplint.streaming.job import StreamJob
 
 MAX_BROADCAST_HASHES = 4_000_000
@@ -89,5 +89,5 @@ def count_marks_per_day(marked: DataFrame) -> DataFrame:
 
 def stream_duplicate_trips(spark: SparkSession, location: str) -> DataFrame:
     """Stream the current layout into a new workspace with repeat marks, and count the written marks per day."""
-    job = RepeatMarkStream(stream_live_table(spark, location), new_workspace(spark, "repeat-marks"))
+    job = RepeatMarkStream(stream_trips(spark, location), new_workspace(spark, "repeat-marks"))
     return count_marks_per_day(job.catch_up())
