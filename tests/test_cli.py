@@ -40,7 +40,7 @@ def test_audit_then_verify_and_regenerate(run):
 @pytest.mark.parametrize(
     "line, expected",
     [
-        ("resume --input @raw --output @flagged --reports @reports", "|  1|    2|"),
+        ("resume --input @raw --output @flagged --reports @reports", f"|{file_name('2021-01')}|1  |2 "),
         ("update --input @raw --reports @reports", file_name("2021-01")),
         ("reissue --input @tables --output @flagged --reports @reports", "2026-02-03"),
         ("publish --input @raw --output @published", "review"),

@@ -118,6 +118,15 @@ def test_the_latest_issue_wins_in_any_order(spark, trips, tmp_path, order):
     assert files_under(tmp_path / f"file={file_name('2024-01')}") == untouched
 
 
+def test_an_issue_whose_rows_were_not_stored_does_not_come_into_force(spark, trips, tmp_path, monkeypatch):
+    store = IssueStore(spark, str(tmp_path))
+    store.add_originals(trips)
+    monkeypatch.setattr("triplint.plans.reissues.replace_files", lambda rows, output_dir: None)
+    with pytest.raises(VerificationError, match=f"{file_name('2024-02')} has 1 rows, but 3 were stored"):
+        store.apply(trips_frame(spark, [trip("2024-02", issued_at=datetime(2025, 1, 1))], issued_at="timestamp_ntz"))
+    assert store.summary.read().where("issued_at IS NOT NULL").isEmpty()
+
+
 def test_stale_reports_are_replaced_and_current_ones_left_alone(spark, trips, tmp_path):
     (tmp_path / "per_file_summary").mkdir()
     old_lines = ["file,year,rows,flag_negative_money,flag_any"]

@@ -156,6 +156,8 @@ def test_a_bad_file_is_named_before_anything_is_written(spark, folder, tmp_path,
 def test_a_folder_without_trip_files_is_refused(spark, tmp_path, name):
     with pytest.raises(InputError, match="No files matching"):
         run_audit(spark, str(tmp_path / name), str(tmp_path / "reports"))
+    with pytest.raises(InputError, match="No files matching|does not exist"):
+        inspect_schemas(spark, str(tmp_path / name))
 
 
 def test_null_pattern_diagnosis_needs_only_four_columns(spark, tmp_path):

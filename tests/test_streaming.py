@@ -58,6 +58,13 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, awkward, t
     assert_same_table(result, run_sql(awkward, statements()[name]))
 
 
+def test_large_batches_find_their_history_by_pickup_day(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("triplint.streaming.repeat_marks.MAX_BROADCAST_HASHES", 0)
+    marked = RepeatMarkStream(stream_trips(spark, awkward, max_files_per_batch=1), str(tmp_path)).catch_up()
+    assert marked.select("batch").distinct().count() == 3
+    assert_same_table(count_marks_per_day(marked), run_sql(awkward, statements()["stream_duplicate_trips"]))
+
+
 def test_monthly_files_are_picked_up_however_old_they_look(spark, tmp_path):
     inbox = tmp_path / "inbox"
     write_parquet(inbox / "bus_2025-01.parquet", [trip()], LAYOUT_3)

@@ -1,4 +1,4 @@
-"""The values behind the invalid-code flags, and other ways to judge a code."""
+"""The values behind the invalid-code flags, and other ways to check a code."""
 
 from collections.abc import Callable
 

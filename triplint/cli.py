@@ -8,7 +8,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from triplint.errors import InputError, VerificationError
 from triplint.plans.audit import run_audit
@@ -23,7 +23,7 @@ from triplint.queries import all_queries
 from triplint.runtime.session import build_session
 from triplint.sinks.flagged_rows import read_flagged
 from triplint.sources.delivery import read_trips
-from triplint.sources.stream import stream_trips
+from triplint.sources.stream import FILES_PER_BATCH, stream_trips
 from triplint.sources.tables import read_zones
 from triplint.streaming.flagged_trips import FlaggedTripStream
 from triplint.streaming.monitors import BoroughWindowMonitor, FileSummaryMonitor, InvalidCodeMonitor, VendorAlertMonitor
@@ -43,11 +43,15 @@ _STREAM_JOBS = {
 
 _FOLDERS = {
     "input": "folder of monthly files or of tables",
-    "output": "folder for the rows that the job writes",
+    "output": "folder of the rows that are written",
     "reports": "folder for the reports",
 }
 
 
+def _show(result: DataFrame, *order: str) -> None:
+    (result.orderBy(*order) if order else result).show(PREVIEW_ROWS, truncate=False)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Flag every trip and write the four reports."""
     summary = run_audit(spark, args.input, args.reports, args.write_flagged, write_flagged=bool(args.write_flagged))
@@ -56,47 +60,49 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Start or continue an audit with row output that survives being stopped."""
-    run_resumable_audit(spark, args.input, args.output, args.reports).groupBy("run").count().orderBy("run").show()
+    ledger = run_resumable_audit(spark, args.input, args.output, args.reports)
+    _show(ledger.select("file", "run", "rows", "flag_any"), "file")
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Audit only the files that are new since the last update."""
-    run_incremental_audit(spark, args.input, args.reports).select("file", "rows", "flag_any").show(PREVIEW_ROWS, False)
+    added = run_incremental_audit(spark, args.input, args.reports)
+    _show(added.select("file", "rows", "flag_any"), "file")
 
 
 def _reissue(spark: SparkSession, args: Namespace) -> None:
     """Put republished months in place of the stored ones."""
     summary = apply_reissues(spark, args.input, args.output, args.reports)
-    summary.where("issued_at IS NOT NULL").select("file", "issued_at", "rows").show(PREVIEW_ROWS, False)
+    _show(summary.where("issued_at IS NOT NULL").select("file", "issued_at", "rows"), "file")
 
 
 def _regenerate(spark: SparkSession, args: Namespace) -> None:
     """Replace reports that were written under older rules."""
-    refresh_stale_reports(spark, args.input, args.reports).orderBy("file").show(PREVIEW_ROWS, False)
+    _show(refresh_stale_reports(spark, args.input, args.reports), "file")
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write a table of clean trips and a table of trips to review."""
-    publish_split(read_trips(spark, args.input), args.output).orderBy("destination", "year").show(PREVIEW_ROWS)
+    _show(publish_split(read_trips(spark, args.input), args.output), "destination", "year")
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Check that a written flagged dataset accounts for its input."""
-    verify_flagged(read_trips(spark, args.input), read_flagged(spark, args.output)).show(PREVIEW_ROWS, False)
+    _show(verify_flagged(read_trips(spark, args.input), read_flagged(spark, args.output), args.pair_all), "file")
 
 
 def _nulls(spark: SparkSession, args: Namespace) -> None:
     """Break the null pattern down by year and vendor."""
     for name, report in diagnose_null_pattern(spark, args.input, args.reports)._asdict().items():
         print(name)
-        report.show(PREVIEW_ROWS, False)
+        _show(report)
 
 
 def _schemas(spark: SparkSession, args: Namespace) -> None:
     """Report schema drift from the Parquet footers."""
     for name, report in inspect_schemas(spark, args.input, args.reports)._asdict().items():
         print(name)
-        report.show(PREVIEW_ROWS, False)
+        _show(report, "folder", "ordinal" if "ordinal" in report.columns else "file")
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
@@ -112,7 +118,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
-        job.catch_up().show(PREVIEW_ROWS)
+        _show(job.catch_up())
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -121,7 +127,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output, mode="errorifexists")
     else:
-        result.show(PREVIEW_ROWS, False)
+        _show(result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -142,16 +148,17 @@ def _parser() -> argparse.ArgumentParser:
     command(_reissue, "input", "output", "reports")
     command(_regenerate, "input", "reports")
     command(_publish, "input", "output")
-    command(_verify, "input", "output")
     command(_nulls, "input").add_argument("--reports", help=_FOLDERS["reports"])
     command(_schemas, "input").add_argument("--reports", help=_FOLDERS["reports"])
+    verify = command(_verify, "input", "output")
+    verify.add_argument("--pair-all", action="store_true", help="pair the rows even of files whose checksums agree")
     index = command(_index, "input", "output")
     index.add_argument("--folders", default="*", metavar="PATTERN", help="the monthly folders below the input folder")
 
     stream = command(_stream, "input", "output")
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'; else stop when done")
-    stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in one batch")
 
     queries = all_queries()
     query = command(_query, "input")

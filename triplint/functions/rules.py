@@ -68,11 +68,11 @@ def measured_flags() -> dict[str, Column]:
 @cache
 def derived_flags() -> dict[str, Column]:
     """The flags that follow from the columns of ``measured_flags``."""
-    return {
+    derived = {
         "flag_reverse_time_non_dst": F.col("flag_reverse_time") & ~F.col("flag_dst_fallback"),
         "flag_invalid_location_id": F.col(PICKUP_ZONE.flag) | F.col(DROPOFF_ZONE.flag),
-        "flag_any": any_of(F.col(flag) for flag in measured_flags() if flag != "flag_dst_fallback"),
     }
+    return {**derived, "flag_any": any_of(derived.get(flag, F.col(flag)) for flag in MAIN_FLAGS)}
 
 
 def broken_rules() -> Column:

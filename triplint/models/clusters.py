@@ -27,7 +27,10 @@ MAX_PASSES = 10
 _CELLS_PER_UNIT = 2
 _OUTERMOST_CELL = 28
 
-_STEPS_PER_UNIT = 1024
+# Coordinates and squared errors are added up as whole numbers of steps.
+_STEPS_PER_UNIT = 2**10
+_ERROR_STEPS_PER_UNIT = 2**40
+
 _RESTARTS = 8
 _GRID_PASSES = 25
 
@@ -54,6 +57,7 @@ def _count_and_mean() -> list[Column]:
 
 
 def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
+    """Centres for the occupied cells of the grid, whose fixed size bounds what is fetched."""
     cell = (F.floor(clamp(F.col(axis) * _CELLS_PER_UNIT, -_OUTERMOST_CELL, _OUTERMOST_CELL)) for axis in AXES)
     cells = points.groupBy(*cell)
     grid = np.array(sorted(cells.agg(*_count_and_mean()).select(*AXES, "rows").collect()))
@@ -95,7 +99,9 @@ def _assign(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
     }
     measured = points.withColumns(distances).withColumn("error", F.least(F.lit(float("inf")), *distances))
     nearest = " ".join(f"WHEN {name} THEN {cluster}" for cluster, name in enumerate(distances))
-    groups = measured.groupBy(F.expr(f"CASE error {nearest} END")).agg(*_count_and_mean(), F.sum("error"))
+    error_steps = F.rint(F.col("error") * _ERROR_STEPS_PER_UNIT).cast("bigint").cast("decimal(20,0)")
+    total_error = F.sum(error_steps).cast("double") / _ERROR_STEPS_PER_UNIT
+    groups = measured.groupBy(F.expr(f"CASE error {nearest} END")).agg(*_count_and_mean(), total_error)
 
     rows, means, errors = np.zeros(len(centres), dtype=np.int64), centres.copy(), np.zeros(len(centres))
     for cluster, count, *mean, error in groups.collect():
@@ -113,6 +119,7 @@ def cluster_flagged_trips(trips: DataFrame, clusters: int = CLUSTERS) -> DataFra
     for _ in range(MAX_PASSES):
         centres = np.array(sorted(means.tolist()))
         rows, means, errors = _assign(points, centres)
+        # A mean is only known to within a step, so a smaller move is none.
         moves = np.where(np.abs(means - centres) * _STEPS_PER_UNIT > 1, means - centres, 0)
         if rows @ (moves**2).sum(axis=1) <= MIN_GAIN * errors.sum():
             break

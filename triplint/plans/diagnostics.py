@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.errors import InputError
+from triplint.functions.file_names import TRIP_FILE_GLOB, is_trip_file
 from triplint.operators import null_pattern
 from triplint.plans.audit import check_file_names
 from triplint.runtime.session import concurrently
@@ -18,7 +19,7 @@ from triplint.sinks.csv_reports import write_reports
 from triplint.sinks.parquet_tables import write_table
 from triplint.sources.archive import ARCHIVE_TABLE, read_archive, scan_folders
 from triplint.sources.delivery import read_trips
-from triplint.sources.tables import table_path
+from triplint.sources.tables import has_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +66,8 @@ def inspect_schemas(spark: SparkSession, location: str, reports_dir: str | None
     they are Parquet tables rather than CSV.
     """
     archive = read_archive(spark, location)
+    if not has_table(spark, location, ARCHIVE_TABLE) and archive.where(is_trip_file("file")).isEmpty():
+        raise InputError(f"No files matching {TRIP_FILE_GLOB} in {location}")
     columns = checkpointed(drift.folder_columns(archive).drop("types"))
     reports = SchemaReports(
         drift.differing_files(drift.compare_files(archive, columns)),

@@ -1,16 +1,17 @@
 """Keep the flagged dataset in step with months that are published again."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.errors import VerificationError
-from triplint.operators.flagging import add_flags, to_flagged_dataset
+from triplint.operators.counting import count_rows
+from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.joins import lookup_join, only_files
 from triplint.operators.summaries import PER_FILE_TYPES, count_per_file
 from triplint.runtime.shared_folder import checkpointed, new_workspace
 from triplint.runtime.storage import child
-from triplint.sinks import flagged_rows
 from triplint.sinks.csv_reports import write_audit_reports
+from triplint.sinks.flagged_rows import read_flagged, replace_files
 from triplint.sinks.snapshots import SnapshotTable
 from triplint.sources.delivery import read_trips
 from triplint.sources.tables import read_issues
@@ -33,32 +34,30 @@ class IssueStore:
     def apply(self, issues: DataFrame) -> None:
         """Store each file's latest issue if it is newer than the stored one. Other files are not touched.
 
-        Issues may come twice or out of order. Rows are replaced and checked before the summary moves on, so a call
-        that failed half way is put right by making it again.
+        Issues may come twice or out of order. The summary is counted from the rows as written and moves on last, so
+        the two agree, and a call that failed half way is put right by making it again.
         """
         winners = checkpointed(self._newer_than_stored(issues))
         if winners.isEmpty():
             return
-        candidates = lookup_join(issues, winners.selectExpr("file", "issued_at AS in_force"), "file")
+        candidates = lookup_join(only_files(issues, winners), winners.select("file", "in_force"), "file")
         flagged = to_flagged_dataset(candidates.where("issued_at <=> in_force").drop("issued_at", "in_force"))
-        flagged_rows.replace_files(flagged, self._output_dir)
-        _check_counts(flagged_rows.read_flagged(self._spark, self._output_dir, flagged.schema), winners)
-        self.summary.upsert(winners, ["file"])
+        replace_files(flagged, self._output_dir)
+
+        written = count_per_file(only_files(read_flagged(self._spark, self._output_dir, flagged.schema), winners))
+        counts = checkpointed(winners.join(written, "file", "left"))
+        if short := counts.where("rows IS DISTINCT FROM issued_rows").first():
+            raise VerificationError(f"{short.file} has {short.issued_rows} rows, but {short.rows or 0} were stored")
+        self.summary.upsert(counts.withColumnRenamed("in_force", "issued_at").drop("issued_rows"), ["file"])
 
     def _newer_than_stored(self, issues: DataFrame) -> DataFrame:
-        """Counts of the issues that should come into force."""
-        newest_first = Window.partitionBy("file").orderBy(F.desc_nulls_last("issued_at"))
-        counts = count_per_file(add_flags(issues), "issued_at").withColumn("age", F.row_number().over(newest_first))
+        """Per ``file``, the issue to come ``in_force`` and its ``issued_rows``. Only two columns are scanned for it."""
+        sizes = count_rows(issues, "file", "issued_at")
+        latest = sizes.groupBy("file").agg(F.max(F.struct("issued_at", "rows")).alias("issue"))
+        offered = latest.selectExpr("file", "issue.issued_at AS in_force", "issue.rows AS issued_rows")
         stored = self.summary.read().selectExpr("file AS stored_file", "issued_at AS stored_issue")
-        superseded = F.expr("file = stored_file AND (issued_at IS NULL OR issued_at <= stored_issue)")
-        return counts.where("age = 1").drop("age").join(stored, superseded, "left_anti")
-
-
-def _check_counts(stored_rows: DataFrame, expected: DataFrame) -> None:
-    """Fail unless the stored rows of the expected files give their counts. Only their flag columns are read."""
-    found = count_per_file(only_files(stored_rows, expected))
-    if mismatch := expected.select(*PER_FILE_TYPES).exceptAll(found).first():
-        raise VerificationError(f"The stored rows of {mismatch.file} do not match its summary")
+        superseded = F.expr("file = stored_file AND (in_force IS NULL OR in_force <= stored_issue)")
+        return offered.join(stored, superseded, "left_anti")
 
 
 def apply_reissues(spark: SparkSession, location: str, output_dir: str, reports_dir: str) -> DataFrame:

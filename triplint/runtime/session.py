@@ -12,9 +12,10 @@ T = TypeVar("T")
 
 _MAX_CONCURRENT_ACTIONS = 8
 
-# These only affect speed. Every job gives the same rows in a session that was built elsewhere.
+# None of these is needed: every job gives the same rows in a session that was built elsewhere.
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A scan task sees few input files, so it can keep a writer open for each instead of sorting by file first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column operation dominates the time spent on building plans.

@@ -34,11 +34,10 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The latest published state; no rows if there is none yet."""
-        markers = storage.list_folder(self._spark, self._path, f"version-*/{_COMMITTED}")
-        if not markers:
-            return local_frame(self._spark, [], self._types)
-        latest = markers[-1].path.removesuffix(_COMMITTED)
-        return self._spark.read.schema(to_ddl(self._types)).parquet(storage.escape_glob(latest))
+        for version in reversed(self._started_versions()):
+            if storage.exists(self._spark, storage.child(version.path, _COMMITTED)):
+                return self._spark.read.schema(to_ddl(self._types)).parquet(storage.escape_glob(version.path))
+        return local_frame(self._spark, [], self._types)
 
     def merged_with(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The state that the table would have with ``changes`` in place of the rows with the same keys."""
@@ -50,7 +49,7 @@ class SnapshotTable:
 
     def publish(self, state: DataFrame) -> None:
         """Make ``state`` the table's content."""
-        started = storage.list_folder(self._spark, self._path, "version-*")
+        started = self._started_versions()
         number = int(started[-1].name.removeprefix("version-")) + 1 if started else 1
         version = storage.child(self._path, f"version-{number:012d}")
         state.select(*self._types).write.parquet(version, mode="errorifexists")
@@ -60,3 +59,6 @@ class SnapshotTable:
         if len(self._own_versions) > 2:
             file_system, superseded = storage.resolve(self._spark, self._own_versions.pop(0))
             file_system.delete(superseded, True)
+
+    def _started_versions(self) -> list[storage.Entry]:
+        return storage.list_folder(self._spark, self._path, "version-*")

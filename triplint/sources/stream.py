@@ -11,6 +11,9 @@ from triplint.sources.tables import has_table, table_path
 
 LIVE_TABLE = "trips_v3"
 
+# A backlog is worked off in batches that keep a large cluster busy, so that a failure costs only one of them.
+FILES_PER_BATCH = 10_000
+
 # The layout in which trips arrive today.
 LIVE_TYPES = {
     **{name: data_type for name, data_type in TRIP_TYPES.items() if name != "airport_fee"},
@@ -19,16 +22,14 @@ LIVE_TYPES = {
 }
 
 
-def stream_trips(spark: SparkSession, location: str, max_files_per_batch: int | None = None) -> DataFrame:
+def stream_trips(spark: SparkSession, location: str, max_files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Aligned trips from the files of a location, those there now and those that appear later.
 
     In a table folder, these are the files of ``LIVE_TABLE``. In a monthly folder, they are its trip files, all of which
     must then be readable as ``LIVE_TYPES``.
     """
     # By default, Spark ignores a file that is copied in with a modification time a week older than the newest.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_batch)
 
     folder = storage.escape_glob(location)
     if not has_table(spark, location, LIVE_TABLE):

@@ -68,11 +68,14 @@ class RepeatMarkStream(StreamJob):
         folders = [f"pickup_month={month}" for month in rows_per_month]
         seen = read_if_written(self.spark, self._output_dir, self._types, folders)
         seen = seen.where((F.col("batch") < batch_id) & ~F.col("is_repeat"))
-        if sum(rows_per_month.values()) > MAX_BROADCAST_HASHES:
-            return seen
-        # A small batch sends its hashes to the history, so that whole months need not be shuffled to meet it.
-        trip_hash = F.xxhash64(*TRIP_IDENTITY).alias("trip_hash")
-        return seen.select("*", trip_hash).join(F.broadcast(batch.select(trip_hash)), "trip_hash", "left_semi")
+        # So that whole months are not shuffled to meet a few strays, a small batch broadcasts the hashes of its trips
+        # and a large one its pickup days, of which there are at most 31 for each month partition.
+        if sum(rows_per_month.values()) <= MAX_BROADCAST_HASHES:
+            probe = F.xxhash64(*TRIP_IDENTITY)
+        else:
+            probe = F.xxhash64("pickup_month", F.dayofmonth(PICKUP))
+        probes = F.broadcast(batch.select(probe.alias("probe")).distinct())
+        return seen.withColumn("probe", probe).join(probes, "probe", "left_semi")
 
     def read(self) -> DataFrame:
         return read_if_written(self.spark, self._output_dir, self._types)
