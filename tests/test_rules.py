@@ -1,11 +1,16 @@
 """Each rule at its edges, and what becomes of a code in the flagged dataset."""
 
+from datetime import datetime
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support.builders import INF, NAN, trip, trips_frame
 from tests.support.results import records
 from triplint import add_flags, to_flagged_dataset
-from triplint.functions.rules import ALL_FLAGS
+from triplint.functions.codes import CODES
+from triplint.functions.rules import ALL_FLAGS, MAIN_FLAGS
 from triplint.runtime.session import session_setting
 
 ALL_THREE_NULL = {"RatecodeID": None, "passenger_count": None, "store_and_fwd_flag": None}
@@ -76,3 +81,30 @@ def test_evidence_keeps_what_narrowing_changes(spark, column, cases):
     stored = to_flagged_dataset(trips_frame(spark, [trip(**{column: raw}) for raw, _, _ in cases]))
     found = [tuple(row) for row in stored.select(f"raw_invalid_{column}", column).collect()]
     assert repr(found) == repr([case[1:] for case in cases])
+
+
+ANY_NUMBER = st.none() | st.floats() | st.integers(0, 8).map(float)
+ANY_ID = st.none() | st.integers(-(2**63), 2**63 - 1) | st.integers(0, 8)
+AROUND_FALLBACK = st.none() | st.datetimes(datetime(2024, 11, 3, 0, 50), datetime(2024, 11, 3, 2, 10))
+ANY_TRIP = st.builds(
+    trip,
+    month=st.sampled_from(["2024-11", "2025-01", "latest"]),
+    pickup=AROUND_FALLBACK,
+    dropoff=AROUND_FALLBACK,
+    store_and_fwd_flag=st.sampled_from([None, "", "N"]),
+    **dict.fromkeys(("VendorID", "PULocationID", "DOLocationID"), ANY_ID),
+    **dict.fromkeys(("passenger_count", "RatecodeID", "fare_amount", "total_amount"), ANY_NUMBER),
+)
+
+
+@settings(max_examples=8, deadline=None, database=None)
+@given(st.lists(ANY_TRIP, min_size=20, max_size=40))
+def test_laws_hold_for_any_trips(spark, trips):
+    rows = records(to_flagged_dataset(trips_frame(spark, trips)))
+    assert len(rows) == len(trips)
+    for row in rows:
+        assert None not in [row[flag] for flag in ALL_FLAGS]
+        assert row["flag_any"] == any(row[flag] for flag in MAIN_FLAGS)
+        assert row["flag_reverse_time"] == row["flag_dst_fallback"] + row["flag_reverse_time_non_dst"]
+        for code in CODES:
+            assert row[code.flag] or (row[code.evidence] is None and row[code.name] in code.valid)

@@ -4,19 +4,27 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.builders import file_name, trip, trips_frame
 from tests.support.results import assert_same_table, run_sql
 from triplint import read_trips
+from triplint.analyses.repeats import find_duplicates
 from triplint.columns import REQUIRED_COLUMNS
 from triplint.duckdb_sql import statements
 from triplint.operators import joins, numbering
+from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.null_pattern import NEEDED_COLUMNS
+from triplint.operators.summaries import summarise_files
+from triplint.plans.audit import audit_delivery
 from triplint.queries import all_queries
 from triplint.runtime.frames import local_frame
 from triplint.runtime.session import session_setting
 from triplint.runtime.shared_folder import new_workspace, shared_folder
+from triplint.sinks.csv_reports import read_per_file_report
+from triplint.sinks.flagged_rows import read_flagged
+from triplint.sources.delivery import Delivery
 from triplint.streaming.repeat_marks import mark_repeats
 
 QUERIES = all_queries()
@@ -88,6 +96,23 @@ def test_copies_of_a_trip_are_marked_in_many_tasks(spark, everything_is_large):
     assert marked.groupBy(F.spark_partition_id(), "is_repeat").count().agg(F.max("count")).first()[0] <= 3200 / 3
 
 
+def test_tasks_that_die_half_way_lose_and_double_nothing(spark, awkward_with_years, everything_is_large, tmp_path):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor was lost")
+            yield batch.slice(len(batch) // 2)
+
+    trips = read_trips(spark, awkward_with_years)
+    flaky = trips.mapInArrow(die_on_first_attempt, trips.schema)
+    audit_delivery(Delivery(flaky), str(tmp_path / "reports"), str(tmp_path / "flagged"))
+
+    assert_same_table(read_flagged(spark, str(tmp_path / "flagged")), to_flagged_dataset(trips))
+    assert_same_table(read_per_file_report(spark, str(tmp_path / "reports")), summarise_files(trips))
+    assert_same_table(find_duplicates(flaky), run_sql(awkward_with_years, statements()["duplicate_trips"]))
+
+
 def test_flagging_neither_shuffles_nor_leaves_the_jvm(spark, small_sample, capsys):
     assert not re.search("Exchange|Python|Arrow", plan_of(QUERIES["flagged_dataset"](spark, small_sample), capsys))
 

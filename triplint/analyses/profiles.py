@@ -51,7 +51,7 @@ def profile_columns(trips: DataFrame) -> DataFrame:
 
 
 def count_null_combinations(trips: DataFrame) -> DataFrame:
-    """Trips per year and exact set of required columns that are null, or 'complete'."""
+    """Trips per year and exact set of required columns that are null, or 'complete': at most 1,024 sets a year."""
     per_file = count_rows(trips, "file", *(F.isnull(name).alias(name) for name in REQUIRED_COLUMNS))
     sets = roll_up_to_years(per_file, *REQUIRED_COLUMNS)
     null_columns = F.array_join(true_labels({name: F.col(name) for name in REQUIRED_COLUMNS}), "+")

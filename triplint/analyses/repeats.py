@@ -1,7 +1,7 @@
 """Trips that were delivered more than once, by accident or in a republished file.
 
 Trips have no key. Two are equal if all trip columns agree under Spark's grouping: null equals null, NaN equals NaN
-and -0.0 equals 0. Copies are counted before any shuffle, so a trip repeated a billion times costs no more than two.
+and -0.0 equals 0. Copies are added up within each task, so no task gets all the copies of a much repeated trip.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +42,7 @@ def diff_issues(trips: DataFrame, issues: DataFrame) -> DataFrame:
     originals = only_files(trips, versions.where("version IS NULL"))
     columns = ("file", "year", *TRIP_COLUMNS)
     rows = issues.select(*columns, "issued_at").unionByName(originals.select(*columns), allowMissingColumns=True)
+    # Inside a struct, the null version of the originals equals itself.
     rows = lookup_join(
         add_flags(rows).withColumn("key", F.expr("struct(file, issued_at AS version)")),
         versions.selectExpr("struct(file, version) AS key", "successor"),

@@ -15,14 +15,10 @@ from triplint.sources.delivery import read_trips
 from triplint.sources.tables import read_zones
 
 
-def pickup_boroughs(zones: DataFrame) -> DataFrame:
-    """The zone table as a mapping from ``PULocationID`` to ``borough``."""
-    return zones.selectExpr("LocationID AS PULocationID", "Borough AS borough")
-
-
 def with_borough(counts: DataFrame, zones: DataFrame) -> DataFrame:
     """Replace ``PULocationID`` in aggregated rows by its ``borough``, which is null for an unknown zone."""
-    return counts.join(pickup_boroughs(zones), "PULocationID", "left").drop("PULocationID")
+    boroughs = zones.selectExpr("LocationID AS PULocationID", "Borough AS borough")
+    return counts.join(boroughs, "PULocationID", "left").drop("PULocationID")
 
 
 def compare_with_zone_table(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -55,7 +55,10 @@ def count_cells(rows: DataFrame, features: Sequence[str], *keys: str) -> DataFra
 
 
 def look_up_cells(rows: DataFrame, features: Sequence[str], model: DataFrame) -> DataFrame:
-    """Replace each feature column by the ``value`` that the model has for that ``cell``, or null if it has none."""
+    """Replace each feature column by the ``value`` that the model has for that ``cell``, or null if it has none.
+
+    A pair of bins has fewer than 75,000 cells, which bounds the broadcast. All lookups share the one broadcast.
+    """
     for name in features:
         rows = rows.join(F.broadcast(model.withColumnRenamed("cell", name)), name, "left")
         rows = rows.drop(name).withColumnRenamed("value", name)

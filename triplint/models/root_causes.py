@@ -1,12 +1,13 @@
 """Explain the flagged trips by a short list of slices, found greedily."""
 
+from functools import cache
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.columns import PICKUP
-from triplint.functions.logic import all_of
+from triplint.functions.logic import all_of, stack_rows
 from triplint.functions.numbers import total
 from triplint.operators.counting import count_flagged, roll_up_to_years, sums
 from triplint.runtime.frames import local_frame
@@ -21,22 +22,28 @@ DIMENSIONS = ("year", "vendor", "hour", "zone")
 _RESULT_TYPES = {"step": "int", "label": "string", "rows": "bigint", "flagged": "bigint", "score": "double"}
 
 
-def count_cells(trips: DataFrame) -> DataFrame:
+def _count_cells(trips: DataFrame) -> DataFrame:
     """``rows`` and ``flagged`` for each combination of all dimensions."""
     keys = (F.expr("VendorID AS vendor"), F.hour(PICKUP).alias("hour"), F.expr("PULocationID AS zone"))
     return roll_up_to_years(count_flagged(trips, "file", *keys), "vendor", "hour", "zone")
 
 
-def _memberships(cells: DataFrame) -> DataFrame:
-    """Each cell once for every slice that holds it. A slice fixes one or two dimensions; the others are null."""
-    choices = [chosen for size in (1, 2) for chosen in combinations(DIMENSIONS, size)]
-    slices = (
-        " AND ".join(f"{name} IS NOT NULL" for name in chosen)
-        + "".join(f", {name if name in chosen else 'NULL'}" for name in DIMENSIONS)
+@cache
+def _slices_of_cell() -> Column:
+    """A generator of one row per choice of one or two dimensions, with the other dimensions null."""
+    choices = (chosen for size in (1, 2) for chosen in combinations(DIMENSIONS, size))
+    return stack_rows(
+        {
+            **{name: F.col(name) if name in chosen else F.lit(None) for name in DIMENSIONS},
+            "has_values": all_of(map(F.isnotnull, chosen)),
+        }
         for chosen in choices
     )
-    generator = f"stack({len(choices)}, {', '.join(slices)}) AS (is_member, {', '.join(DIMENSIONS)})"
-    return cells.selectExpr(generator, "rows", "flagged").where("is_member").drop("is_member")
+
+
+def _memberships(cells: DataFrame) -> DataFrame:
+    """Each cell once for every slice that holds it. No slice fixes a dimension to null."""
+    return cells.select(_slices_of_cell(), "rows", "flagged").where("has_values").drop("has_values")
 
 
 def _add_up(memberships: DataFrame) -> DataFrame:
@@ -50,7 +57,7 @@ def peel_slices(trips: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     are scanned once, into cells. Each step subtracts the cells taken so far from the totals of all slices, and fetches
     only its winner.
     """
-    cells = checkpointed(count_cells(trips))
+    cells = checkpointed(_count_cells(trips))
     slices = checkpointed(_add_up(_memberships(cells)))
     rows_left, flagged_left = cells.agg(total("rows"), total("flagged")).first()
     negated = cells.selectExpr(*DIMENSIONS, "-rows AS rows", "-flagged AS flagged")

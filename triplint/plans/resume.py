@@ -5,6 +5,7 @@ the ledger and overwrites whatever the others had, so an interruption costs at m
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,17 +44,14 @@ class ResumableAudit:
         sizes = count_rows(trips, "file")
         if listed is not None:
             sizes = sizes.join(listed, "file", "full").fillna({"rows": 0})
-        pending = checkpointed(sizes.join(self.ledger.read(), "file", "left_anti").orderBy("file"))
+        pending = checkpointed(sizes.join(self.ledger.read(), "file", "left_anti"))
 
-        wave, rows = [], 0
-        for file in pending.toLocalIterator():
-            wave.append(file.file)
-            rows += file.rows
-            if rows >= rows_per_wave or len(wave) == MAX_PUSHED_NAMES:
-                yield wave
-                wave, rows = [], 0
-        if wave:
+        remaining = pending
+        while upcoming := remaining.orderBy("file").take(MAX_PUSHED_NAMES):
+            rows_before = accumulate((size.rows for size in upcoming), initial=0)
+            wave = [size.file for size, rows in zip(upcoming, rows_before) if rows < rows_per_wave]
             yield wave
+            remaining = pending.where(F.col("file") > wave[-1])
 
     def complete(self, files: Sequence[str]) -> None:
         """Write the rows of one wave of files, then enter these files and their counts in the ledger."""

@@ -48,7 +48,8 @@ def describe_columns(layouts: DataFrame) -> DataFrame:
     """One row per folder and column name, with all that the schema reports say about it.
 
     Every layout gets one nameless entry ahead of its columns. That entry is in all files of the folder, so its row
-    gives the folder's file count and first file without a second aggregation and a join.
+    gives the folder's file count and first file without a second aggregation and a join. The window has one row per
+    column name, not per file.
     """
     entries = layouts.select("*", F.posexplode(F.expr("array_prepend(columns, NULL)")).alias("position", "entry"))
     names = entries.groupBy("folder", F.col("entry.name").alias("column_name")).agg(

@@ -50,6 +50,7 @@ def find_month_gaps(archive: DataFrame) -> DataFrame:
     """The runs of months, between a folder's first and last, for which it has no readable trip file."""
     readable = archive.where(is_trip_file("file") & ~holds(F.expr(_UNREADABLE)))
     months = readable.select("folder", file_month("file").alias("month")).where("month IS NOT NULL").distinct()
+    # A folder's window has one row per month, however many files it holds.
     steps = months.withColumn("previous", F.lag("month").over(Window.partitionBy("folder").orderBy("month")))
     return steps.where("month - previous > 1").select(
         "folder",

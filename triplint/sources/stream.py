@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplint.columns import TRIP_TYPES, to_ddl
+from triplint.errors import InputError
 from triplint.functions.file_names import TRIP_FILE_GLOB
 from triplint.runtime import storage
 from triplint.sources.layouts import Layout, align
@@ -28,6 +29,8 @@ def stream_trips(spark: SparkSession, location: str, max_files_per_batch: int =
     In a table folder, these are the files of ``LIVE_TABLE``. In a monthly folder, they are its trip files, all of which
     must then be readable as ``LIVE_TYPES``.
     """
+    if not storage.exists(spark, location):
+        raise InputError(f"{location} does not exist")
     # By default, Spark ignores a file that is copied in with a modification time a week older than the newest.
     reader = spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_batch)
 

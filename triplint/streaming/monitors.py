@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from triplint.analyses.codes import invalid_codes
-from triplint.analyses.zones import pickup_boroughs
+from triplint.analyses.zones import with_borough
 from triplint.columns import PICKUP
 from triplint.functions.numbers import percent
 from triplint.functions.wall_clock import day_of
 from triplint.operators.counting import count_flagged, sums
-from triplint.operators.joins import fits_broadcast
 from triplint.operators.summaries import summarise_files
 from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
@@ -29,7 +28,7 @@ from triplint.streaming.job import StreamJob
 ALERT_MIN_TRIPS = 3
 WINDOW_DAYS = 7
 
-# Every state partition is written in every batch, so state with one row per file or day is best kept in few.
+# Every state partition is written in every batch, so state that the calendar bounds is best kept in few.
 SMALL_STATE_PARTITIONS = 8
 
 
@@ -127,8 +126,8 @@ class InvalidCodeMonitor(Monitor):
 class BoroughWindowMonitor(StreamJob):
     """The flagged share per pickup borough in seven-day windows, one starting on every date.
 
-    The state is one row per day and borough, and windows are added up from it. Spark's own sliding windows would
-    copy every trip seven times.
+    The state is one row per day and zone, and boroughs and windows are added up from it. So no trip takes part in a
+    join, and none is copied seven times, as it would be by Spark's own sliding windows.
     """
 
     _TYPES = {
@@ -141,20 +140,18 @@ class BoroughWindowMonitor(StreamJob):
 
     def __init__(self, trips: DataFrame, zones: DataFrame, store_dir: str) -> None:
         super().__init__(trips, store_dir)
-        self._boroughs = pickup_boroughs(zones)
+        self._zones = zones
         self.table = SnapshotTable(self.spark, child(store_dir, "table"), self._TYPES)
 
     def partitions(self) -> int:
         return SMALL_STATE_PARTITIONS
 
     def writer(self) -> DataStreamWriter:
-        boroughs = F.broadcast(self._boroughs) if fits_broadcast(self._boroughs) else self._boroughs
-        placed = self.trips.where(F.isnotnull(PICKUP)).join(boroughs, "PULocationID", "left")
-        days = count_flagged(placed, day_of(PICKUP).alias("day"), "borough")
+        days = count_flagged(self.trips.where(F.isnotnull(PICKUP)), day_of(PICKUP).alias("day"), "PULocationID")
         return days.writeStream.outputMode("complete").foreachBatch(self._store_windows)
 
     def _store_windows(self, days: DataFrame, _batch_id: int) -> None:
-        covered = days.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
+        covered = with_borough(days, self._zones).withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
         window_start = F.date_sub("day", "age").alias("window_start")
         windows = covered.groupBy(window_start, "borough").agg(*sums("rows", "flagged"))
         self.table.publish(windows.withColumn("flagged_pct", percent("flagged", "rows")))
