@@ -72,3 +72,5 @@ def test_a_query_can_be_saved(run, spark, tmp_path):
 def test_refused_input_gives_a_message_and_status_one(run):
     assert "No files matching" in run("audit --input @nowhere --reports @reports", status=1)
     assert "does not exist" in run("stream file-summary --input @nowhere --output @store", status=1)
+    assert "no report per_file_summary" in run("regenerate --input @raw --reports @reports", status=1)
+    assert "no table zone_lookup" in run("query quality_cube --input @raw", status=1)

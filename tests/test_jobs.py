@@ -127,11 +127,12 @@ def test_an_issue_whose_rows_were_not_stored_does_not_come_into_force(spark, tri
     assert store.summary.read().where("issued_at IS NOT NULL").isEmpty()
 
 
-def test_stale_reports_are_replaced_and_current_ones_left_alone(spark, trips, tmp_path):
-    (tmp_path / "per_file_summary").mkdir()
+@pytest.mark.parametrize("old_report", ["per_file_summary/part-0.csv", "per_file_summary.csv"])
+def test_stale_reports_are_replaced_and_current_ones_left_alone(spark, trips, tmp_path, old_report):
+    (tmp_path / old_report).parent.mkdir(exist_ok=True)
     old_lines = ["file,year,rows,flag_negative_money,flag_any"]
     old_lines += [f"{file_name(month)},2024,3,0,0" for month in MONTHS[:2]]
-    (tmp_path / "per_file_summary/part-0.csv").write_text("\n".join(old_lines))
+    (tmp_path / old_report).write_text("\n".join(old_lines))
 
     changes = regenerate_reports(Delivery(trips), str(tmp_path)).orderBy("file")
     assert [row[3:6] for row in changes.collect()] == [(0, 1, 1), (0, 1, 1), (None, 1, None)]

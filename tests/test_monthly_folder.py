@@ -160,6 +160,14 @@ def test_a_folder_without_trip_files_is_refused(spark, tmp_path, name):
         inspect_schemas(spark, str(tmp_path / name))
 
 
+@pytest.mark.parametrize("column", ["file_name", "fare_amount"])
+def test_a_table_without_a_required_column_is_named(spark, tmp_path, column):
+    location = write_tables(tmp_path)
+    write_parquet(tmp_path / "trips_v2.parquet", [trip()], without(TABLE_TYPES["trips_v2"], column))
+    with pytest.raises(InputError, match=f"trips_v2 lacks required columns: {column}"):
+        read_trips(spark, location)
+
+
 def test_null_pattern_diagnosis_needs_only_four_columns(spark, tmp_path):
     blank = dict.fromkeys(NULL_PATTERN_COLUMNS)
     for month, layout in (("2021-01", LAYOUT_1), ("2023-01", LAYOUT_2)):

@@ -11,7 +11,7 @@ from tests.support.builders import file_name, trip, trips_frame
 from tests.support.results import assert_same_table, run_sql
 from triplint import read_trips
 from triplint.analyses.repeats import find_duplicates
-from triplint.columns import REQUIRED_COLUMNS
+from triplint.columns import PICKUP, REQUIRED_COLUMNS
 from triplint.duckdb_sql import statements
 from triplint.operators import joins, numbering
 from triplint.operators.flagging import to_flagged_dataset
@@ -134,6 +134,11 @@ def test_the_null_pattern_needs_four_columns(spark, small_sample, capsys):
     assert columns_read(plan) == {"file_name", *NEEDED_COLUMNS}
 
 
+def test_the_fallback_nights_reach_the_scan(spark, small_sample, capsys):
+    plan = plan_of(QUERIES["dst_duration_repair"](spark, small_sample), capsys)
+    assert f"GreaterThanOrEqual({PICKUP},2024-11-03T00:00)" in plan
+
+
 def test_a_short_list_of_files_reaches_the_scan(spark, small_sample, capsys):
     wanted = local_frame(spark, [(file_name("2024-05"),)], {"file": "string"})
     plan = plan_of(joins.only_files(read_trips(spark, small_sample), wanted), capsys)

@@ -1,4 +1,4 @@
-"""The quality rules, as Boolean columns that are never null.
+"""The quality rules. Each gives a flag, a Boolean column that is never null.
 
 Null cuts both ways: a null code is invalid, while a null amount or time breaks no rule.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from triplint.columns import DROPOFF, NULL_PATTERN_COLUMNS, PICKUP
 from triplint.functions.codes import CODES, DROPOFF_ZONE, PICKUP_ZONE
 from triplint.functions.logic import all_of, any_of, true_labels
-from triplint.functions.wall_clock import day_of, reversed_within_repeated_hour
+from triplint.functions.wall_clock import reversed_within_repeated_hour
 
 # The nights on which clocks fell back. The list is explicit so that an unlisted year excuses no reversed trip;
 # the report dst_calendar_gaps shows when it needs another entry.
@@ -47,9 +47,14 @@ def has_null_pattern() -> Column:
 
 
 def is_dst_fallback() -> Column:
-    """Whether a trip is reversed within the repeated hour of the fallback night of its own file's year."""
-    listed_night = day_of(PICKUP).isin(*(F.to_date(F.lit(night)) for night in FALLBACK_DATES))
-    return holds(reversed_within_repeated_hour() & listed_night & (F.year(PICKUP) == F.col("year")))
+    """Whether a trip is reversed within the repeated hour of the fallback night of its own file's year; may be null.
+
+    The nights are plain ranges of the pickup time, so that a filter on this can skip row groups.
+    """
+    pickup = F.col(PICKUP)
+    midnights = (F.lit(night).cast("timestamp_ntz") for night in FALLBACK_DATES)
+    listed_night = any_of((pickup >= start) & (pickup < start + F.expr("INTERVAL 1 DAY")) for start in midnights)
+    return reversed_within_repeated_hour() & listed_night & (F.year(PICKUP) == F.col("year"))
 
 
 @cache
@@ -61,7 +66,7 @@ def measured_flags() -> dict[str, Column]:
         **{code.flag: ~code.is_valid(F.col(code.name)) for code in CODES},
         "flag_equal_time": holds(F.col(PICKUP) == F.col(DROPOFF)),
         "flag_reverse_time": holds(F.col(PICKUP) > F.col(DROPOFF)),
-        "flag_dst_fallback": is_dst_fallback(),
+        "flag_dst_fallback": holds(is_dst_fallback()),
     }
 
 

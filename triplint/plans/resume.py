@@ -2,6 +2,7 @@
 
 Files are written in waves, and a ledger records a wave only once its rows are in place. A restart skips the files in
 the ledger and overwrites whatever the others had, so an interruption costs at most one wave and doubles no row.
+Unlike the plain audit, it does not stop at a name without a year: that file is kept, with a null year.
 """
 
 from collections.abc import Iterator, Sequence

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.columns import to_ddl
+from triplint.errors import InputError
 from triplint.operators import summaries
 from triplint.runtime import storage
 from triplint.runtime.session import concurrently
@@ -51,9 +52,15 @@ def write_audit_reports(per_file: DataFrame, reports_dir: str) -> None:
 
 
 def read_report(spark: SparkSession, reports_dir: str, name: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """A written report. With ``types``, its header must match them; without, all its columns come as text."""
+    """A written report or, failing that, a plain ``<name>.csv`` such as another tool would leave.
+
+    With ``types``, its header must match them; without, all its columns come as text.
+    """
+    found = storage.list_folder(spark, reports_dir, name + "{,.csv}")
+    if not found:
+        raise InputError(f"{reports_dir} has no report {name}")
     schema = to_ddl(types) if types else None
-    path = storage.escape_glob(storage.child(reports_dir, name))
+    path = storage.escape_glob(found[0].path)
     report = spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     # Spark reads an empty text as null, and a file's name is never null.
     return report.fillna({"file": ""}) if "file" in report.columns else report

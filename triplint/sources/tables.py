@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplint.errors import InputError
 from triplint.runtime import storage
 from triplint.runtime.session import concurrently
 from triplint.sources.footers import FOOTER_TYPE
@@ -33,6 +34,8 @@ def has_table(spark: SparkSession, location: str, table: str) -> bool:
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """A table as it is stored."""
+    if not has_table(spark, location, table):
+        raise InputError(f"{location} has no table {table}")
     reader = spark.read.schema(_DECLARED_SCHEMAS[table]) if table in _DECLARED_SCHEMAS else spark.read
     return reader.parquet(storage.escape_glob(table_path(location, table)))
 
@@ -64,7 +67,8 @@ def read_issues(spark: SparkSession, location: str) -> DataFrame:
 
 def read_zones(spark: SparkSession, location: str) -> DataFrame:
     """The zone table, one row per ``LocationID``. It is often kept as CSV, so ``zone_lookup.csv`` does as well."""
-    if has_table(spark, location, "zone_lookup"):
+    csv_path = storage.child(location, "zone_lookup.csv")
+    if has_table(spark, location, "zone_lookup") or not storage.exists(spark, csv_path):
         return read_table(spark, location, "zone_lookup")
-    path = storage.escape_glob(storage.child(location, "zone_lookup.csv"))
-    return spark.read.csv(path, _DECLARED_SCHEMAS["zone_lookup"], header=True, escape='"', enforceSchema=False)
+    reader = spark.read.schema(_DECLARED_SCHEMAS["zone_lookup"])
+    return reader.csv(storage.escape_glob(csv_path), header=True, escape='"', enforceSchema=False)
