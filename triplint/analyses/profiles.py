@@ -125,4 +125,5 @@ def approx_distinct_profile(spark: SparkSession, location: str) -> DataFrame:
 
     The per-file sketches are stored in a new workspace, and all estimates come from that table.
     """
-    return merge_sketches(write_table(sketch_files(read_trips(spark, location)), new_workspace(spark, "sketches")))
+    sketches = sketch_files(read_trips(spark, location))
+    return merge_sketches(write_table(sketches, new_workspace(spark, "profile"), "file_sketches"))

@@ -13,13 +13,13 @@ from triplint.operators import null_pattern
 from triplint.plans.audit import check_file_names
 from triplint.runtime.session import concurrently
 from triplint.runtime.shared_folder import checkpointed, new_workspace
-from triplint.runtime.storage import child, list_folder
+from triplint.runtime.storage import list_folder
 from triplint.schemas import drift
 from triplint.sinks.csv_reports import write_reports
 from triplint.sinks.parquet_tables import write_table
 from triplint.sources.archive import ARCHIVE_TABLE, read_archive, scan_folders
 from triplint.sources.delivery import read_trips
-from triplint.sources.tables import has_table, table_path
+from triplint.sources.tables import has_table
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def inspect_schemas(spark: SparkSession, location: str, reports_dir: str | None
         drift.unreadable_files(archive),
     )
     if reports_dir is not None:
-        writes = [partial(write_table, report, child(reports_dir, name)) for name, report in reports._asdict().items()]
+        writes = [partial(write_table, report, reports_dir, name) for name, report in reports._asdict().items()]
         reports = SchemaReports(*concurrently(spark, writes))
     if skipped := reports.unreadable_files.first():
         log.warning("Skipped unreadable files, such as %s in %s; see unreadable_files", skipped.file, skipped.folder)
@@ -88,7 +88,7 @@ def index_archive(spark: SparkSession, root: str, index_dir: str, folder_pattern
     folders = [entry.path for entry in list_folder(spark, root, folder_pattern) if entry.is_folder]
     if not folders:
         raise InputError(f"No folders matching {folder_pattern} in {root}")
-    return write_table(scan_folders(spark, folders), table_path(index_dir, ARCHIVE_TABLE))
+    return write_table(scan_folders(spark, folders), index_dir, f"{ARCHIVE_TABLE}.parquet")
 
 
 def null_pattern_diagnosis(spark: SparkSession, location: str) -> DataFrame:

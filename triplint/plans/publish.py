@@ -11,7 +11,6 @@ from triplint.functions.rules import ALL_FLAGS, broken_rules
 from triplint.operators.flagging import add_flags
 from triplint.runtime.session import concurrently
 from triplint.runtime.shared_folder import checkpointed, new_workspace
-from triplint.runtime.storage import child
 from triplint.sinks.parquet_tables import write_table
 from triplint.sources.delivery import read_trips
 
@@ -28,8 +27,8 @@ def publish_split(trips: DataFrame, output_dir: str) -> DataFrame:
     clean, review, input_rows = concurrently(
         trips.sparkSession,
         [
-            partial(write_table, clean_rows, child(output_dir, "clean"), "year"),
-            partial(write_table, review_rows, child(output_dir, "review"), "year"),
+            partial(write_table, clean_rows, output_dir, "clean", "year"),
+            partial(write_table, review_rows, output_dir, "review", "year"),
             trips.count,
         ],
     )

@@ -43,5 +43,11 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions together, under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(_inheriting(spark, action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _inheriting(spark: SparkSession, action: Callable[[], T]) -> Callable[[], T]:
+    # Where pinned threads are switched off, there is nothing to inherit, and Spark returns no decorator.
+    decorator = inheritable_thread_target(spark)
+    return decorator(action) if callable(decorator) else action
