@@ -10,7 +10,7 @@ from tests.support.builders import LAYOUT_1, LAYOUT_2, NAN, file_name, trip, tri
 from tests.support.results import assert_same_table, records
 from triplint import InputError, VerificationError, to_flagged_dataset
 from triplint.operators.summaries import count_per_file, summarise_files
-from triplint.plans.incremental import run_incremental_audit
+from triplint.plans.incremental import audit_new_files, run_incremental_audit, stored_summary
 from triplint.plans.publish import publish_split
 from triplint.plans.reissues import IssueStore
 from triplint.plans.resume import ResumableAudit
@@ -93,6 +93,13 @@ def test_incremental_audit_reads_each_file_once(spark, tmp_path, monkeypatch):
     assert files_under(reports) == before
 
 
+def test_incremental_audit_renews_counts_that_predate_a_rule(spark, trips, tmp_path):
+    older_counts = summarise_files(trips).withColumn("flag_invalid_passenger_count", F.lit(None).cast("bigint"))
+    stored_summary(spark, str(tmp_path)).publish(older_counts)
+    assert audit_new_files(Delivery(trips), str(tmp_path)).count() == len(MONTHS)
+    assert_same_table(stored_summary(spark, str(tmp_path)).read(), summarise_files(trips))
+
+
 @pytest.mark.parametrize("order", [("originals", "early", "late", "late"), ("late", "originals", "early")])
 def test_the_latest_issue_wins_in_any_order(spark, trips, tmp_path, order):
     issues = {

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplint.functions.rules import ALL_FLAGS
 from triplint.operators.joins import only_files
 from triplint.operators.summaries import PER_FILE_TYPES, summarise_files
 from triplint.plans.audit import check_file_names
@@ -24,7 +25,8 @@ def audit_new_files(delivery: Delivery, reports_dir: str) -> DataFrame:
     the two finds the same files new again.
     """
     summary = stored_summary(delivery.trips.sparkSession, reports_dir)
-    stored = summary.read()
+    # Counts from before a rule was added have no value for it. Their files are audited again.
+    stored = summary.read().dropna(subset=list(ALL_FLAGS))
     new_files = checkpointed(delivery.files.distinct().join(stored, "file", "left_anti"))
     if new_files.isEmpty():
         return stored.limit(0)
