@@ -43,7 +43,6 @@ def columns_read(plan: str) -> set[str]:
 def everything_is_large(spark, monkeypatch):
     """Shrink every size limit, so that small tables take the way meant for huge ones."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 10)
     monkeypatch.setattr(joins, "MAX_PUSHED_NAMES", 1)
     monkeypatch.setattr(numbering, "MAX_WINDOW_ROWS", 1)
     with (

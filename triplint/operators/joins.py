@@ -5,20 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from triplint.operators.counting import count_rows
+from triplint.runtime.session import shuffle_partitions
 from triplint.runtime.shared_folder import checkpointed
 
 # The largest lookup that is sent to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# The rows of one key that one task of a shuffle join is expected to handle.
-ROWS_PER_SHARD = 1_000_000
-
 # The longest list of file names that is written into a filter.
 MAX_PUSHED_NAMES = 1_000
 
-# Only the heaviest keys are salted, which bounds their broadcast. Any other key holds under 0.01% of the rows.
-_SALTED_KEYS = 10_000
-
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is small enough to broadcast. This runs a job, so pass a stored or checkpointed frame."""
@@ -44,24 +39,33 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", key_sizes: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    key_sizes: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
-    A hot key's lookup row is copied once per shard. Rows pick their shard by input partition, which, unlike a random
-    number, comes out the same when a lost task runs again. ``key_sizes`` has ``rows`` per key, at least for the hot
-    ones; they are counted here unless the caller already knows them.
+    A key is hot if it has more rows than an even share of one shuffle partition. So there are never more hot keys than
+    partitions, which bounds their broadcast, and no other key can more than double the work of its task.
+
+    A hot key's lookup row is copied once per shard. Rows pick their shard by the column ``spread_by``, or else by
+    input partition; unlike a random number, both come out the same when a lost task runs again. ``key_sizes`` has
+    ``rows`` per key; they are counted here unless the caller already knows them.
     """
-    sizes = count_rows(rows, key) if key_sizes is None else key_sizes
-    hot = sizes.where(F.col("rows") > ROWS_PER_SHARD).orderBy(F.desc("rows"), key).limit(_SALTED_KEYS)
-    shards = checkpointed(hot.selectExpr(f"{key} AS _hot_key", f"ceil(rows / {ROWS_PER_SHARD}) AS _shards"))
+    sizes = checkpointed(count_rows(rows, key)) if key_sizes is None else key_sizes
+    even_share = F.ceil(sizes.agg(F.sum("rows")).scalar() / shuffle_partitions(rows.sparkSession))
+    shards = sizes.select(F.col(key).alias("_hot_key"), F.ceil(F.try_divide("rows", even_share)).alias("_shards"))
+    shards = shards.where("_shards > 1")
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
         sized = frame.join(F.broadcast(shards), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         return sized.withColumn("_salt", salt).drop("_hot_key", "_shards")
 
     shard_count = F.coalesce("_shards", F.lit(1))
-    spread = with_salt(rows, F.spark_partition_id() % shard_count)
+    spread = with_salt(rows, F.pmod(F.xxhash64(spread_by) if spread_by else F.spark_partition_id(), shard_count))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), shard_count - 1)))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplint.runtime.storage import child
+from triplint.runtime.storage import child, escape_glob
 
 SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTING} to a folder that every executor of {master} can reach.")
     folder = tempfile.mkdtemp(prefix="triplint-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -38,3 +38,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, so that later steps do not scan its input again."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to the shared folder as a table and read it back.
+
+    Unlike a checkpoint, the table is compressed, is read column by column, and tells the optimiser its true size.
+    """
+    spark = frame.sparkSession
+    path = new_workspace(spark, purpose)
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(escape_glob(path))

@@ -1,6 +1,7 @@
 """File-system access through Hadoop, so that every location that Spark can read works here too."""
 
 import re
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -57,7 +58,13 @@ def list_folder(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     return sorted(Entry(status.getPath().toString(), status.isDirectory()) for status in statuses)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file and its parent folders. Fails if the file is already there."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
+    """Create a small file and its parent folders. Without ``replace``, fails if the file is already there."""
     file_system, hadoop_path = resolve(spark, path)
-    file_system.create(hadoop_path, False).close()
+    with closing(file_system.create(hadoop_path, replace)) as stream:
+        stream.write(content)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file. Fails if the file is already there."""
+    write_bytes(spark, path, b"")

@@ -44,7 +44,7 @@ def with_footers(files: DataFrame) -> DataFrame:
 def _list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            file_system, path = _resolve(folder)
+            file_system, path = arrow_location(folder)
             entries = file_system.get_file_info(arrow_fs.FileSelector(path))
             if files := [entry for entry in entries if entry.is_file]:
                 yield pa.RecordBatch.from_pylist(
@@ -59,7 +59,7 @@ def _add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_footer(hadoop_path: str) -> list[dict[str, str]] | None:
-    file_system, path = _resolve(hadoop_path)
+    file_system, path = arrow_location(hadoop_path)
     with file_system.open_input_file(path) as source:
         try:
             schema = pq.read_schema(source)
@@ -73,7 +73,7 @@ def _type_name(data_type: pa.DataType) -> str:
     return _STORED_TYPES.get(name, name)
 
 
-def _resolve(hadoop_path: str) -> tuple[arrow_fs.FileSystem, str]:
+def arrow_location(hadoop_path: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a path as Hadoop prints it: with a scheme, but without URI escapes."""
     scheme, _, rest = hadoop_path.partition(":")
     return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
