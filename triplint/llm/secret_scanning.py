@@ -122,7 +122,8 @@ def with_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder: str = "[REDACTED]") -> DataFrame:
     """Replace each secret in ``text``, or each run of overlapping ones, by a placeholder.
 
-    No row is dropped. A text without secrets, a null included, and all other columns stay as they are.
+    No row is dropped, and a row without secrets, such as one with a null text, stays as it is. Of the other columns
+    only ``n_chars`` changes, if there is one: it becomes the length of the redacted text.
     """
     ship_package(docs.sparkSession)
     scanner = _scanner(tuple(rules))
@@ -133,7 +134,11 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder:
         changed = [_replace(texts[row].as_py(), spans, placeholder) for row, spans in enumerate(found) if spans]
         return pc.replace_with_mask(texts, pa.array(map(bool, found), pa.bool_()), pa.array(changed, texts.type))
 
-    return docs.withColumn("text", redact("text"))
+    changes = {"text": (redacted := redact("text"))}
+    if "n_chars" in docs.columns:
+        length = F.length(redacted).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(redacted != F.col("text"), length).otherwise(F.col("n_chars"))
+    return docs.withColumns(changes)
 
 
 def _replace(text: str, spans: list[Span], placeholder: str) -> str:
