@@ -39,6 +39,10 @@ def test_the_whole_text_decides_and_not_its_beginning():
     assert Classifier(DICTIONARIES).predict(FIRST * 5 + SECOND * 20)[0] == "bb"
 
 
+def test_a_single_word_is_enough():
+    assert Classifier(DICTIONARIES).predict(max(SECOND.split(), key=len))[0] == "bb"
+
+
 def test_ties_and_too_few_languages():
     assert Classifier({"bb": b"the same words", "aa": b"the same words"}).predict("the same") == ("aa", 0.0)
     assert Classifier({"aa": b"a"}).predict("anything") == ("aa", 1.0)

@@ -22,9 +22,15 @@ MAX_LANGUAGES = 256
 # A prediction is rejected unless its encoding is at least this share smaller than that of the runner-up.
 MIN_MARGIN = 0.01
 
+# What one chance match saves. Only the lead beyond it counts toward the margin.
+_CHANCE_BYTES = 2
+
 # A long text would soon serve as its own dictionary, so it is encoded in segments whose sizes are added up.
 _SEGMENT_BYTES = 2048
 
+# Zstandard stores a few words as they are, whatever the dictionary. This run makes every segment worth compressing.
+_FILLER = bytes(64)
+
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 _PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64())])
@@ -70,11 +76,11 @@ class Classifier:
         if not self.compressors or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         data = _letters(f" {text} ")
-        segments = [data[start : start + _SEGMENT_BYTES] for start in range(0, len(data), _SEGMENT_BYTES)]
+        segments = [data[start : start + _SEGMENT_BYTES] + _FILLER for start in range(0, len(data), _SEGMENT_BYTES)]
         (smallest, lang), *others = sorted(
             (sum(map(len, map(compressor.compress, segments))), lang) for lang, compressor in self.compressors.items()
         )
-        return lang, 1 - smallest / others[0][0] if others else 1.0
+        return lang, max(1 - (smallest + _CHANCE_BYTES) / others[0][0], 0.0) if others else 1.0
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -82,10 +88,11 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_GREEDY,
         window_log=max(len(content) + _SEGMENT_BYTES, 1 << 16).bit_length(),
-        hash_log=16,
-        chain_log=16,
+        hash_log=17,
+        chain_log=17,
+        search_log=3,
         min_match=4,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)

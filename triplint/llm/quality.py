@@ -46,7 +46,7 @@ class Limits:
     min_words: int = 20
     max_repeated_pct: int = 30
     max_class_distance: float = 0.17
-    max_word_distance: float = 0.36
+    max_word_distance: float = 0.3
     # A shorter text cannot fill its histogram, and is not judged by it.
     min_chars_for_classes: int = 80
     min_words_for_words: int = 150
