@@ -114,6 +114,20 @@ def _issues(random: Random, originals: list[dict]) -> list[dict]:
     return rows
 
 
+def _resent(random: Random, originals: list[dict]) -> list[dict]:
+    """Later records of some rides: unchanged, with odd values, and with one or both amounts negated."""
+    rows = []
+    for original in random.sample(originals, 150):
+        for _ in range(random.choice([1, 1, 2, 8])):
+            row = {**original, "file_name": file_name(f"resent_2026-0{random.randint(1, 3)}")}
+            row.update({name: random.choice(values) for name, values in _ODD_VALUES.items() if random.random() < 0.06})
+            for name in random.choice([(), (), ("total_amount",), ("fare_amount", "total_amount")]):
+                row[name] = row[name] and -row[name]
+            sender = random.choice([None, "", " Süd ", "north"])
+            rows.append({**row, "sent_at": datetime(2026, 3, 8, 2, 30), "message_id": len(rows), "sender": sender})
+    return rows
+
+
 def _footer(random: Random) -> list[dict | None] | None:
     entries = [{"name": name, "data_type": "int64"} for name in REQUIRED_COLUMNS]
     if random.random() < 0.5:
@@ -168,4 +182,5 @@ def write_awkward_tables(folder: Path, yearless_names: bool, seed: int = 1) -> s
             for zone in [*range(1, 13), 264, 265, 266]
         ],
         code_book=[dict(zip(("column_name", "code", "valid_from", "valid_to"), entry)) for entry in _CODE_BOOK],
+        trips_resent=_resent(random, tables["trips_v1"] + tables["trips_v3"]),
     )

@@ -30,6 +30,14 @@ TABLE_TYPES = {
     "trips_v2": {**_NAMED, **LAYOUT_2},
     "trips_v3": {**_NAMED, **LAYOUT_3},
     "trips_reissued": {**_NAMED, "issued_at": _TIME, **LAYOUT_3},
+    "trips_resent": {
+        **_NAMED,
+        **LAYOUT_1,
+        "cbd_congestion_fee": pa.float64(),
+        "sent_at": _TIME,
+        "message_id": pa.int64(),
+        "sender": pa.string(),
+    },
     "trips_text": {**_NAMED, **_WITHOUT_FEES, **{code.name: pa.string() for code in CODES}},
     "input_files": {**_NAMED, "arrived_at": _TIME},
     "file_footers": {

@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.builders import TABLE_TYPES
 from triplint.duckdb_sql import complete_statement
 
 
@@ -16,12 +15,16 @@ def records(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def files_under(folder: Path) -> dict[Path, int]:
+    """When each file was last written, to show that a job left it alone."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(location: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a location."""
     with duckdb.connect() as connection:
-        for table in TABLE_TYPES:
-            path = Path(location, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(location).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -18,6 +18,7 @@ def run(spark, tmp_path, capsys):
         tmp_path / "tables",
         trips_v3=[trip()],
         trips_reissued=[trip(issued_at=datetime(2026, 2, 3))],
+        input_files=[{"file_name": file_name("2024-05"), "arrived_at": datetime(2024, 6, 1)}],
         zone_lookup=[{"LocationID": 1, "Borough": "North"}],
     )
 
@@ -47,6 +48,8 @@ def test_audit_then_verify_and_regenerate(run):
         ("nulls --input @raw", "[1, 4]"),
         ("schemas --input @raw", "VendorID: int64 -> int32"),
         ("stream borough-windows --input @tables --output @windows", "North"),
+        ("stream drifting-files --input @raw --output @drifting", "raw_invalid_VendorID"),
+        ("gate --input @tables --output @gate", "accept"),
         ("query flag_combinations --input @raw", "invalid_vendor_id"),
     ],
 )
@@ -64,6 +67,17 @@ def test_an_indexed_archive_serves_the_schema_queries(run, spark, tmp_path):
     ]
 
 
+def test_rules_come_from_a_file(run, tmp_path):
+    (tmp_path / "rules.json").write_text('{"vendors": [1, 4]}')
+    run("backfill --input @raw --output @flagged --reports @reports --rules @rules.json")
+    assert "flagged_rows,0,0.0" in (tmp_path / "reports/clean_vs_flagged.csv").read_text()
+
+
+def test_reports_that_are_not_stored_are_printed_in_full(run, monkeypatch):
+    monkeypatch.setattr("triplint.cli.PREVIEW_ROWS", 1)
+    assert run("schemas --input @raw").count("total_amount") == 2
+
+
 def test_a_query_can_be_saved(run, spark, tmp_path):
     run("query month_completeness --input @raw --output @months")
     assert spark.read.parquet(str(tmp_path / "months")).where("status = 'missing'").count() == 58

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support.builders import trip, write_tables
+from tests.support.builders import LAYOUT_2, file_name, trip, write_parquet, write_tables
 from tests.support.results import assert_same_table, flagged_records, records
 from triplint import read_trips
 from triplint.analyses.profiles import PERCENTILES, approx_distinct_profile, approx_trip_quantiles
@@ -76,6 +76,15 @@ def test_review_sample_draws_twenty_real_trips_per_stratum(spark, location):
         assert Counter(map(identity, rows)) <= strata[stratum]
 
 
+def test_samples_of_a_partitioned_table_do_not_clump(spark, tmp_path):
+    for month in range(1, 13):
+        part = tmp_path / f"trips_v2.parquet/file_name={file_name(f'2024-{month:02d}')}/part-0.parquet"
+        write_parquet(part, [trip(VendorID=3, fare_amount=float(row)) for row in range(500)], LAYOUT_2)
+    drawn = review_sample(spark, str(tmp_path)).collect()
+    assert max(Counter(row.file for row in drawn).values()) <= 12
+    assert len({row.fare_amount for row in drawn}) >= 15
+
+
 def test_copies_of_one_trip_are_drawn_independently(spark, tmp_path):
     rows = 1000 * [trip(VendorID=3)] + [trip(VendorID=4, fare_amount=float(fare)) for fare in range(1000)]
     trips = read_trips(spark, write_tables(tmp_path, trips_v2=rows), row_key=True)

@@ -1,13 +1,12 @@
 """Jobs that keep stored results: restarts, reruns and updates."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import LAYOUT_1, LAYOUT_2, NAN, file_name, trip, trips_frame, write_parquet
-from tests.support.results import assert_same_table, records
+from tests.support.results import assert_same_table, files_under, records
 from triplint import InputError, VerificationError, to_flagged_dataset
 from triplint.operators.summaries import count_per_file, summarise_files
 from triplint.plans.incremental import audit_new_files, run_incremental_audit, stored_summary
@@ -29,10 +28,6 @@ def month_of_trips(month):
     return [trip(month), trip(month), trip(month, passenger_count=2.7)]
 
 
-def files_under(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
-
 def fail_once_published(monkeypatch, times):
     """Make a job die just before it would publish a stored table, after letting that happen some ``times``."""
     publish, allowed = SnapshotTable.publish, iter(range(times))
@@ -145,6 +140,7 @@ def test_stale_reports_are_replaced_and_current_ones_left_alone(spark, trips, tm
     assert [row[3:6] for row in changes.collect()] == [(0, 1, 1), (0, 1, 1), (None, 1, None)]
     assert_same_table(read_per_file_report(spark, str(tmp_path)), summarise_files(trips))
     assert len(list(tmp_path.glob("*/*.csv"))) == 4
+    assert not any(path.read_text().startswith(old_lines[0]) for path in tmp_path.rglob("*.csv"))
 
     before = files_under(tmp_path)
     assert {row.newly_flagged for row in regenerate_reports(Delivery(trips), str(tmp_path)).collect()} == {0}
@@ -194,6 +190,16 @@ def test_verification_counts_copies(spark, pair_all):
         verify_flagged(trips, to_flagged_dataset(trips_frame(spark, [first, second, second])), pair_all)
 
 
+def test_verification_pairs_rows_on_further_columns_too(spark, monkeypatch):
+    monkeypatch.setattr("triplint.plans.verification.fingerprint", lambda *columns: F.lit(0))
+    trips = trips_frame(spark, [trip("2024-01", mta_tax=None), trip("2024-02", mta_tax=0.5)], mta_tax="double")
+    stored = to_flagged_dataset(trips)
+    with pytest.raises(VerificationError, match=f"{file_name('2024-02')} are not sound: they lack mta_tax"):
+        verify_flagged(trips, stored.drop("mta_tax"))
+    with pytest.raises(VerificationError, match=f"{file_name('2024-02')} are not sound: unmatched_rows = 2"):
+        verify_flagged(trips, stored.withColumn("mta_tax", F.col("mta_tax") * 2))
+
+
 def test_snapshot_ignores_unfinished_versions_and_prunes_only_its_own(spark, tmp_path):
     types = {"key": "double", "value": "int"}
     SnapshotTable(spark, str(tmp_path), types).publish(local_frame(spark, [(None, 0), (NAN, 0), (1.0, 0)], types))

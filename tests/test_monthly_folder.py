@@ -17,7 +17,7 @@ from tests.support.builders import (
     write_parquet,
     write_tables,
 )
-from tests.support.results import records
+from tests.support.results import files_under, records
 from triplint import InputError, diagnose_null_pattern, inspect_schemas, read_trips, run_audit
 from triplint.analyses.zones import worst_pickup_zones
 from triplint.columns import DROPOFF, NULL_PATTERN_COLUMNS, PICKUP, TRIP_TYPES
@@ -108,6 +108,22 @@ def test_audit_writes_four_ordered_reports(spark, folder, tmp_path):
     assert report_lines(reports, "clean_vs_flagged")[1:] == [["flagged_rows", "2", "50.0"], ["clean_rows", "2", "50.0"]]
 
 
+def test_plain_report_files_are_replaced_unless_the_audit_fails(spark, folder, tmp_path):
+    reports = tmp_path / "reports"
+    reports.mkdir()
+    for name in ("per_file_summary", "clean_vs_flagged"):
+        (reports / f"{name}.csv").write_text("outdated\n")
+    run_audit(spark, str(folder), str(reports))
+    plain = {path.stem: list(csv.reader(path.read_text().splitlines())) for path in reports.glob("*.csv")}
+    assert len(plain) == 4 and all(lines == report_lines(reports, name) for name, lines in plain.items())
+
+    before = files_under(reports)
+    write_parquet(folder / file_name("latest"), [trip()], LAYOUT_1)
+    with pytest.raises(InputError):
+        run_audit(spark, str(folder), str(reports))
+    assert files_under(reports) == before
+
+
 def test_small_percentages_are_plain_decimals(spark, tmp_path):
     write_report(local_frame(spark, [(0.0001,), (0.0,)], {"pct": "double"}).coalesce(1), str(tmp_path), "shares")
     assert report_lines(tmp_path, "shares") == [["pct"], ["0.0001"], ["0.0"]]
@@ -203,7 +219,7 @@ def test_schema_catalog_shows_every_variant_in_any_part_file(spark, tmp_path):
         (table, ordinal, name, str(data_type))
         for table, types in TABLE_TYPES.items()
         for ordinal, (name, data_type) in enumerate(types.items(), start=1)
-        if table.startswith("trips")
+        if table.startswith("trips") and table != "trips_resent"
     ]
     expected.append(("trips_v2", 2, "VendorID", "int16"))
     assert sorted(schema_catalog(spark, location).collect()) == sorted(expected)

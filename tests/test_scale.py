@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tests.support.builders import file_name, trip, trips_frame
 from tests.support.results import assert_same_table, run_sql
 from triplint import read_trips
+from triplint.analyses.conflicts import find_conflicts
+from triplint.analyses.money import match_reversals
 from triplint.analyses.repeats import find_duplicates
 from triplint.columns import PICKUP, REQUIRED_COLUMNS
 from triplint.duckdb_sql import statements
 from triplint.operators import joins, numbering
+from triplint.operators.colocation import in_one_shuffle
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.null_pattern import NEEDED_COLUMNS
 from triplint.operators.summaries import summarise_files
@@ -55,8 +58,10 @@ def everything_is_large(spark, monkeypatch):
 @pytest.mark.parametrize(
     "name",
     [
+        "conflicting_ride_records",
         "duplicate_trips",
         "file_manifest",
+        "file_quality_gate",
         "reissue_row_diff",
         "reissued_months_upsert",
         "reversal_matching",
@@ -95,6 +100,23 @@ def test_copies_of_a_trip_are_marked_in_many_tasks(spark, everything_is_large):
     assert marked.groupBy(F.spark_partition_id(), "is_repeat").count().agg(F.max("count")).first()[0] <= 3200 / 3
 
 
+@pytest.mark.parametrize(
+    "analyse", [find_duplicates, match_reversals, find_conflicts, lambda trips: mark_repeats(trips, trips.limit(0))]
+)
+def test_trips_are_shuffled_only_once(spark, small_sample, capsys, analyse):
+    plan = plan_of(analyse(read_trips(spark, small_sample)), capsys)
+    shuffle_keys = re.findall(r"Arguments: hashpartitioning\((\w+)", plan)
+    assert len([key for key in shuffle_keys if key != "file"]) == plan.count("trips_v1.parquet") == 1
+
+
+def test_a_hot_key_is_added_up_before_it_is_shuffled(spark, everything_is_large):
+    def rows_per_task(rows):
+        return rows.groupBy("key", F.spark_partition_id()).count()
+
+    rows = spark.range(9_000, numPartitions=30).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    assert in_one_shuffle(rows, ["key"], rows_per_task).agg(F.max("count"), F.sum("count")).first() == (100, 9_000)
+
+
 def test_tasks_that_die_half_way_lose_and_double_nothing(spark, awkward_with_years, everything_is_large, tmp_path):
     def die_on_first_attempt(batches):
         for batch in batches:

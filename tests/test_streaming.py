@@ -4,17 +4,32 @@ import os
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-
-from tests.support.builders import LAYOUT_2, LAYOUT_3, NAN, TABLE_TYPES, file_name, trip, write_parquet
+from pyspark.errors import StreamingQueryException
+
+from tests.support.builders import (
+    LAYOUT_1,
+    LAYOUT_2,
+    LAYOUT_3,
+    NAN,
+    TABLE_TYPES,
+    file_name,
+    trip,
+    trips_frame,
+    write_parquet,
+)
 from tests.support.results import assert_same_table, run_sql
+from triplint import read_trips, to_flagged_dataset
 from triplint.duckdb_sql import statements
 from triplint.operators.summaries import per_file_summary
 from triplint.sources.stream import stream_trips
 from triplint.sources.tables import read_zones
+from triplint.streaming import drifting_files
+from triplint.streaming.drifting_files import DriftingFileStream
 from triplint.streaming.flagged_trips import FlaggedTripStream
 from triplint.streaming.monitors import BoroughWindowMonitor, FileSummaryMonitor, InvalidCodeMonitor, VendorAlertMonitor
-from triplint.streaming.repeat_marks import RepeatMarkStream, count_marks_per_day
+from triplint.streaming.repeat_marks import Pickups, RepeatMarkStream, count_marks_per_day
 
 JOBS = {
     "stream_flagged_trips": FlaggedTripStream,
@@ -58,11 +73,76 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, awkward, t
     assert_same_table(result, run_sql(awkward, statements()[name]))
 
 
-def test_large_batches_find_their_history_by_pickup_day(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr("triplint.streaming.repeat_marks.MAX_BROADCAST_HASHES", 0)
-    marked = RepeatMarkStream(stream_trips(spark, awkward, max_files_per_batch=1), str(tmp_path)).catch_up()
-    assert marked.select("batch").distinct().count() == 3
-    assert_same_table(count_marks_per_day(marked), run_sql(awkward, statements()["stream_duplicate_trips"]))
+def test_a_batch_looks_back_only_at_trips_of_its_own_seconds(spark):
+    batch = trips_frame(spark, [trip(pickup="2024-05-01 10:00:59.5"), trip(pickup=None)])
+    pickups = ["2024-05-01 10:00:59", "2024-05-01 10:00:58", "2024-05-01 10:01:59", "2024-05-02 10:00:59", None]
+    seen = trips_frame(spark, [trip(pickup=pickup, VendorID=number) for number, pickup in enumerate(pickups)])
+    assert [row.VendorID for row in Pickups.of(batch).coinciding(seen).collect()] == [0, 4]
+
+
+def test_a_late_file_in_the_oldest_layout_does_not_stop_a_monitor(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    write_parquet(inbox / file_name("2025-01"), [trip()], LAYOUT_3)
+    monitor = FileSummaryMonitor(stream_trips(spark, str(inbox)), str(store), state_partitions=3)
+    write_parquet(inbox / file_name("2021-01"), [trip(RatecodeID=1.5)], LAYOUT_1)
+    assert_same_table(monitor.catch_up(), per_file_summary(spark, str(inbox)))
+    assert len(list(store.glob("checkpoint/state/0/[0-9]*"))) == 3
+
+
+@pytest.mark.parametrize("pattern", ["trips_v3.parquet/part-{}.parquet", file_name("2025-0{}")])
+def test_a_new_column_stops_a_stream_by_name_and_a_restart_keeps_it(spark, tmp_path, pattern):
+    def job():
+        return FlaggedTripStream(stream_trips(spark, str(tmp_path / "inbox")), str(tmp_path / "store"))
+
+    write_parquet(tmp_path / "inbox" / pattern.format(1), [trip()], TABLE_TYPES["trips_v3"])
+    running = job()
+    wider = TABLE_TYPES["trips_v3"] | {"mta_tax": pa.float64()}
+    write_parquet(tmp_path / "inbox" / pattern.format(2), [trip(mta_tax=0.5)], wider)
+    with pytest.raises(StreamingQueryException, match=f"{pattern.format(2)} has new columns: mta_tax"):
+        running.catch_up()
+    assert [row.mta_tax for row in job().catch_up().orderBy("mta_tax").collect()] == [None, 0.5]
+
+
+def test_drifting_files_give_the_rows_of_a_batch_audit(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    inbox.mkdir()
+    job = DriftingFileStream(spark, str(inbox), str(store), max_files_per_batch=1)
+    assert job.catch_up().collect() == []
+
+    further = {"mta_tax": pa.int32(), "a note": pa.string()}
+    write_parquet(inbox / file_name("2025-01"), 2 * [trip(mta_tax=1, **{"a note": " É "})], LAYOUT_3 | further)
+    job.catch_up()
+    forget_last_commit(store)
+    write_parquet(inbox / file_name("2021-01"), [trip(RatecodeID=1.5, mta_tax=0.5)], LAYOUT_1 | {"mta_tax": pa.float64()})
+    write_parquet(inbox / file_name("2023-09"), [], LAYOUT_2)
+    stored = DriftingFileStream(spark, str(inbox), str(store), max_files_per_batch=1).catch_up()
+    assert stored.columns[-2:] == list(further)
+    assert_same_table(stored, to_flagged_dataset(read_trips(spark, str(inbox))).select(*stored.columns))
+
+
+def test_a_drifting_batch_that_loses_a_column_is_not_committed(spark, tmp_path, monkeypatch):
+    write_parquet(tmp_path / "inbox" / file_name("2025-01"), [trip(mta_tax=0.5)], LAYOUT_3 | {"mta_tax": pa.float64()})
+    job = DriftingFileStream(spark, str(tmp_path / "inbox"), str(tmp_path / "store"))
+    monkeypatch.setattr(drifting_files, "to_flagged_dataset", lambda trips: to_flagged_dataset(trips.drop("mta_tax")))
+    with pytest.raises(StreamingQueryException, match=f"{file_name('2025-01')} are not sound: they lack mta_tax"):
+        job.catch_up()
+    monkeypatch.undo()
+    assert [row.mta_tax for row in job.catch_up().collect()] == [0.5]
+
+
+def test_a_batch_stores_only_the_borough_windows_that_it_changed(spark, awkward, tmp_path):
+    changed = []
+
+    class Recording(BoroughWindowMonitor):
+        def store(self, rows):
+            changed.append(rows.count())
+            super().store(rows)
+
+    for day in ("2025-01-01", "2025-06-01"):
+        deliver(tmp_path / "inbox", [trip(pickup=day)])
+    trips = stream_trips(spark, str(tmp_path / "inbox"), max_files_per_batch=1)
+    assert Recording(trips, read_zones(spark, awkward), str(tmp_path / "store")).catch_up().count() == 14
+    assert changed == [7, 7]
 
 
 def test_monthly_files_are_picked_up_however_old_they_look(spark, tmp_path):

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from triplint.columns import ITEM_COLUMNS, RIDE_COLUMNS
 from triplint.functions.numbers import cents, is_finite, percent, total
+from triplint.operators.colocation import in_one_shuffle
 from triplint.operators.counting import count_rows, roll_up_to_years, sums
 from triplint.operators.flagging import clean_trips
-from triplint.operators.joins import lookup_join
-from triplint.runtime.shared_folder import checkpointed
 from triplint.sources.delivery import read_trips
 
 # An amount of this size is a corrupt value, not money.
@@ -48,12 +47,17 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     count of pairs. A ride's window therefore has one row per file, however often the ride was repeated.
     """
     booked = trips.where(is_finite("total_amount") & (F.col("total_amount") != 0))
-    booked = booked.withColumn("amount", F.abs("total_amount"))
-    booked = booked.withColumn("ride_hash", F.xxhash64(*RIDE_COLUMNS, "amount"))
-    # Few rides are ever reversed. Hashes only preselect them; the grouping below compares the values themselves.
-    reversed_rides = checkpointed(booked.where("total_amount < 0").select("ride_hash").distinct())
-    involved = lookup_join(booked, reversed_rides, "ride_hash", "left_semi")
-    per_file = involved.groupBy(*RIDE_COLUMNS, "amount", "file").agg(
+    outcomes = in_one_shuffle(booked.select("file", *RIDE_COLUMNS, "total_amount"), RIDE_COLUMNS, _pair_within_rides)
+    return outcomes.groupBy("file").agg(
+        *sums("reversals", "paired_same_file"),
+        F.expr("sum(reversals - paired_same_file - unpaired) AS paired_other_file"),
+        *sums("unpaired"),
+        F.expr("sum(-unpaired * amount) AS unpaired_amount"),
+    )
+
+
+def _pair_within_rides(booked: DataFrame) -> DataFrame:
+    per_file = booked.groupBy(*RIDE_COLUMNS, F.abs("total_amount").alias("amount"), "file").agg(
         F.expr("count_if(total_amount < 0) AS reversals"), F.expr("count_if(total_amount > 0) AS charges")
     )
     ride = Window.partitionBy(*RIDE_COLUMNS, "amount").orderBy("file")
@@ -66,7 +70,7 @@ def match_reversals(trips: DataFrame) -> DataFrame:
             "all_charges": F.sum("charges").over(whole),
         }
     )
-    outcomes = ranges.where("reversals > 0").selectExpr(
+    return ranges.where("reversals > 0").selectExpr(
         "file",
         "amount",
         "reversals",
@@ -74,12 +78,6 @@ def match_reversals(trips: DataFrame) -> DataFrame:
            AS paired_same_file""",
         "least(reversals, greatest(0, last_reversal - all_charges)) AS unpaired",
     )
-    return outcomes.groupBy("file").agg(
-        *sums("reversals", "paired_same_file"),
-        F.expr("sum(reversals - paired_same_file - unpaired) AS paired_other_file"),
-        *sums("unpaired"),
-        F.expr("sum(-unpaired * amount) AS unpaired_amount"),
-    )
 
 
 def reconcile_totals(trips: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplint.columns import TRIP_COLUMNS, TRIP_IDENTITY
-from triplint.operators.counting import count_rows, sums
+from triplint.operators.counting import sums
 from triplint.operators.flagging import add_flags
 from triplint.operators.joins import lookup_join, only_files
 from triplint.runtime.shared_folder import checkpointed
@@ -19,18 +19,11 @@ from triplint.sources.tables import read_issues
 def find_duplicates(trips: DataFrame) -> DataFrame:
     """One row per set of equal trips, with its ``copies``, the number of ``files`` they are in, and the first.
 
-    Nearly all trips are unique, which a shuffle of their hashes alone is enough to show. Only those that share a hash
-    go on to be grouped by value, so a collision cannot make two trips equal.
+    It takes one scan and one aggregation. A trip's list of files has each name once, however many copies there are.
     """
-    hashed = trips.withColumn("trip_hash", F.xxhash64(*TRIP_COLUMNS))
-    shared = checkpointed(count_rows(hashed, "trip_hash").where("rows > 1"))
-    suspects = lookup_join(hashed, shared.select("trip_hash"), "trip_hash", "left_semi", key_sizes=shared)
-    sets = (
-        count_rows(suspects, *TRIP_IDENTITY, "file")
-        .groupBy(*TRIP_IDENTITY)
-        .agg(F.sum("rows").alias("copies"), F.count("*").alias("files"), F.min("file").alias("first_file"))
-    )
-    return sets.where("copies > 1").select(*TRIP_COLUMNS, "copies", "files", "first_file")
+    sets = trips.groupBy(*TRIP_IDENTITY).agg(F.count("*").alias("copies"), F.collect_set("file").alias("names"))
+    repeated = sets.where("copies > 1")
+    return repeated.selectExpr(*TRIP_COLUMNS, "copies", "bigint(size(names)) AS files", "array_min(names) AS first_file")
 
 
 def diff_issues(trips: DataFrame, issues: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ def _shared_statements() -> dict[str, str]:
         "flagged_trips": _statement(flags),
         "stored_trips": _statement(stored),
         "per_file": _statement(per_file),
+        "year_report": _statement("operators/sql/per_year_summary.sql"),
+        "category_report": _statement("operators/sql/category_summary.sql"),
+        "verdict_report": _statement("operators/sql/clean_vs_flagged.sql"),
+        "all_records": _statement("sources/sql/shared/all_records.sql"),
+        "flagged_records": _statement(flags, trips="all_records"),
+        "stored_records": _statement(stored, flagged_trips="flagged_records"),
         "invalid_codes": _statement(invalid_codes),
         "rule_checks": _statement("operators/sql/shared/rule_checks.sql"),
         "monthly_trips": _statement("analyses/sql/shared/monthly_trips.sql"),

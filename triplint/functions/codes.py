@@ -30,7 +30,7 @@ def parse_number(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Code:
-    """A column of small whole-number codes."""
+    """A column of small whole-number codes. The ``valid`` ones are listed in rising order."""
 
     name: str
     flag: str
@@ -45,7 +45,7 @@ class Code:
 
     def is_valid(self, value: Column) -> Column:
         """Whether the value is one of the valid codes. Never null."""
-        if isinstance(self.valid, range):
+        if self.valid and self.valid[-1] - self.valid[0] == len(self.valid) - 1:
             return is_whole_between(value, self.valid[0], self.valid[-1])
         return is_one_of(value, self.valid)
 

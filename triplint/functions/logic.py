@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by OR."""
-    return reduce(operator.or_, conditions)
+    """The conditions joined by OR; false if there are none."""
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -3,13 +3,17 @@
 Null cuts both ways: a null code is invalid, while a null amount or time breaks no rule.
 """
 
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, fields, replace
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from triplint.columns import DROPOFF, NULL_PATTERN_COLUMNS, PICKUP
-from triplint.functions.codes import CODES, DROPOFF_ZONE, PICKUP_ZONE
+from triplint.functions.codes import CODES, DROPOFF_ZONE, PASSENGERS, PICKUP_ZONE, RATE_CODE, VENDOR, Code
 from triplint.functions.logic import all_of, any_of, true_labels
 from triplint.functions.wall_clock import reversed_within_repeated_hour
 
@@ -36,6 +40,40 @@ DETAIL_FLAGS = (PICKUP_ZONE.flag, DROPOFF_ZONE.flag, "flag_dst_fallback", "flag_
 ALL_FLAGS = (*MAIN_FLAGS, *DETAIL_FLAGS, "flag_any")
 
 
+@dataclass(frozen=True)
+class RuleSet:
+    """What changes about the rules over time: the valid codes, and the nights on which clocks fell back."""
+
+    vendors: Sequence[int] = VENDOR.valid
+    passenger_counts: Sequence[int] = PASSENGERS.valid
+    rate_codes: Sequence[int] = RATE_CODE.valid
+    zones: Sequence[int] = PICKUP_ZONE.valid
+    fallback_dates: Sequence[str] = FALLBACK_DATES
+
+    def __post_init__(self) -> None:
+        """Bring each list into one form, so that two sets of the same rules are equal."""
+        for field in fields(self):
+            tidy = (lambda night: str(date.fromisoformat(str(night)))) if field.name == "fallback_dates" else int
+            object.__setattr__(self, field.name, tuple(sorted(set(map(tidy, getattr(self, field.name))))))
+
+    @property
+    def codes(self) -> list[Code]:
+        """The five coded columns with their valid values under these rules."""
+        valid = (self.vendors, self.passenger_counts, self.rate_codes, self.zones, self.zones)
+        return [replace(code, valid=values) for code, values in zip(CODES, valid)]
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "RuleSet":
+        """The rules that a JSON object states. The lists that it leaves out keep their usual values."""
+        return cls(**json.loads(text))
+
+
+DEFAULT_RULES = RuleSet()
+
+
 def holds(condition: Column) -> Column:
     """The condition with null read as false."""
     return F.coalesce(condition, F.lit(False))
@@ -46,27 +84,27 @@ def has_null_pattern() -> Column:
     return all_of(F.isnull(name) for name in NULL_PATTERN_COLUMNS)
 
 
-def is_dst_fallback() -> Column:
+def is_dst_fallback(nights: Sequence[str] = FALLBACK_DATES) -> Column:
     """Whether a trip is reversed within the repeated hour of the fallback night of its own file's year; may be null.
 
     The nights are plain ranges of the pickup time, so that a filter on this can skip row groups.
     """
     pickup = F.col(PICKUP)
-    midnights = (F.lit(night).cast("timestamp_ntz") for night in FALLBACK_DATES)
+    midnights = (F.lit(night).cast("timestamp_ntz") for night in nights)
     listed_night = any_of((pickup >= start) & (pickup < start + F.expr("INTERVAL 1 DAY")) for start in midnights)
     return reversed_within_repeated_hour() & listed_night & (F.year(PICKUP) == F.col("year"))
 
 
 @cache
-def measured_flags() -> dict[str, Column]:
+def measured_flags(rules: RuleSet) -> dict[str, Column]:
     """The flags that read a trip's own values. They are built once, as nearly every job needs them."""
     return {
         "flag_negative_money": holds((F.col("fare_amount") < 0) | (F.col("total_amount") < 0)),
         "flag_null_pattern": has_null_pattern(),
-        **{code.flag: ~code.is_valid(F.col(code.name)) for code in CODES},
+        **{code.flag: ~code.is_valid(F.col(code.name)) for code in rules.codes},
         "flag_equal_time": holds(F.col(PICKUP) == F.col(DROPOFF)),
         "flag_reverse_time": holds(F.col(PICKUP) > F.col(DROPOFF)),
-        "flag_dst_fallback": holds(is_dst_fallback()),
+        "flag_dst_fallback": holds(is_dst_fallback(rules.fallback_dates)),
     }
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from triplint.columns import REQUIRED_COLUMNS
 from triplint.functions.codes import CODES
-from triplint.functions.rules import ALL_FLAGS, derived_flags, measured_flags
+from triplint.functions.rules import ALL_FLAGS, DEFAULT_RULES, RuleSet, derived_flags, measured_flags
 from triplint.sources.delivery import read_trips
 
 
-def add_flags(trips: DataFrame) -> DataFrame:
+def add_flags(trips: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Append the 13 quality flags to aligned trips. Catalyst prunes those that a caller does not use."""
-    return trips.withColumns(measured_flags()).withColumns(derived_flags())
+    return trips.withColumns(measured_flags(rules)).withColumns(derived_flags())
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
@@ -31,9 +31,9 @@ def narrow_codes(flagged: DataFrame) -> DataFrame:
     return flagged.withColumns({code.name: code.narrow(F.col(code.name)) for code in CODES})
 
 
-def to_flagged_dataset(trips: DataFrame) -> DataFrame:
+def to_flagged_dataset(trips: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Trips as they are published: flags and evidence are taken from the raw codes before these are narrowed."""
-    return narrow_codes(add_evidence(add_flags(trips)))
+    return narrow_codes(add_evidence(add_flags(trips, rules)))
 
 
 def aligned_trips(spark: SparkSession, location: str) -> DataFrame:

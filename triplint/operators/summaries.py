@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from triplint.functions.file_names import file_year
 from triplint.functions.logic import stack_rows
 from triplint.functions.numbers import rounded_percent, total
-from triplint.functions.rules import ALL_FLAGS, DETAIL_FLAGS, MAIN_FLAGS
+from triplint.functions.rules import ALL_FLAGS, DEFAULT_RULES, DETAIL_FLAGS, MAIN_FLAGS, RuleSet
 from triplint.operators.counting import flag_counts, sums
 from triplint.operators.flagging import add_flags
 from triplint.sources.delivery import open_delivery, read_trips
@@ -33,12 +33,12 @@ def count_per_file(flagged: DataFrame, *other_keys: str) -> DataFrame:
     return counts.withColumn("year", file_year("file")).select(*PER_FILE_TYPES, *other_keys)
 
 
-def summarise_files(trips: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def summarise_files(trips: DataFrame, files: DataFrame | None = None, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Trips and flag counts per file. Names in ``files`` that have no trips get a row of zeros.
 
     Those names enter the aggregation as rows with null flags, which no count sees. That saves a join.
     """
-    flagged = add_flags(trips).select("file", *ALL_FLAGS)
+    flagged = add_flags(trips, rules).select("file", *ALL_FLAGS)
     if files is not None:
         flagged = flagged.unionByName(files.select("file"), allowMissingColumns=True)
     return count_per_file(flagged)

@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from triplint.errors import InputError
 from triplint.functions.file_names import file_year
+from triplint.functions.rules import DEFAULT_RULES, RuleSet
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.summaries import summarise_files, summarise_run
 from triplint.runtime.shared_folder import checkpointed, new_workspace
 from triplint.runtime.storage import child
 from triplint.sinks.csv_reports import read_per_file_report, write_audit_reports
 from triplint.sinks.flagged_rows import read_flagged, replace_files, replace_with_no_rows
+from triplint.sinks.rule_records import record_rules
 from triplint.sources.delivery import Delivery, open_delivery
 
 log = logging.getLogger(__name__)
 
 
 def run_audit(
-    spark: SparkSession, location: str, reports_dir: str, output_dir: str | None = None, write_flagged: bool = False
+    spark: SparkSession,
+    location: str,
+    reports_dir: str,
+    output_dir: str | None = None,
+    write_flagged: bool = False,
+    rules: RuleSet = DEFAULT_RULES,
 ) -> Row:
     """Audit a location, write the four CSV reports and return the run summary.
 
@@ -29,30 +36,33 @@ def run_audit(
     """
     if write_flagged and output_dir is None:
         raise ValueError("write_flagged needs an output_dir")
-    return audit_delivery(open_delivery(spark, location), reports_dir, output_dir if write_flagged else None)
+    return audit_delivery(open_delivery(spark, location), reports_dir, output_dir if write_flagged else None, rules)
 
 
-def audit_delivery(delivery: Delivery, reports_dir: str, output_dir: str | None = None) -> Row:
+def audit_delivery(
+    delivery: Delivery, reports_dir: str, output_dir: str | None = None, rules: RuleSet = DEFAULT_RULES
+) -> Row:
     """``run_audit`` for input that is already open. Rows are written if ``output_dir`` is given."""
     if delivery.listed is not None:
         # A bad name in the listing need not cost a scan of all trips.
         check_file_names(delivery.listed)
-    per_file = checkpointed(summarise_files(*delivery))
+    per_file = checkpointed(summarise_files(*delivery, rules))
     check_file_names(per_file)
     summary = summarise_run(per_file).first()
     if summary.files == 0:
         raise InputError("The input holds no trip files")
 
     if output_dir is not None:
-        write_flagged_rows(delivery.trips, per_file, output_dir)
-    write_audit_reports(per_file, reports_dir)
+        write_flagged_rows(delivery.trips, per_file, output_dir, rules)
+        record_rules(per_file.sparkSession, output_dir, rules)
+    write_audit_reports(per_file, reports_dir, rules)
     log.info("Audit finished: %s", summary.asDict())
     return summary
 
 
-def write_flagged_rows(trips: DataFrame, per_file: DataFrame, output_dir: str) -> None:
+def write_flagged_rows(trips: DataFrame, per_file: DataFrame, output_dir: str, rules: RuleSet) -> None:
     """Replace the output of every file in the per-file counts by its trips, also where it now has none."""
-    flagged = to_flagged_dataset(trips)
+    flagged = to_flagged_dataset(trips, rules)
     replace_with_no_rows(per_file.where("rows = 0"), flagged.schema, output_dir)
     replace_files(flagged, output_dir)
 

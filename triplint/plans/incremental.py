@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplint.functions.rules import ALL_FLAGS
+from triplint.functions.rules import ALL_FLAGS, DEFAULT_RULES, RuleSet
 from triplint.operators.joins import only_files
 from triplint.operators.summaries import PER_FILE_TYPES, summarise_files
 from triplint.plans.audit import check_file_names
@@ -13,32 +13,35 @@ from triplint.sinks.snapshots import SnapshotTable
 from triplint.sources.delivery import Delivery, open_delivery
 
 
-def stored_summary(spark: SparkSession, reports_dir: str) -> SnapshotTable:
-    """The per-file counts of all earlier runs, which are kept beside the reports made from them."""
-    return SnapshotTable(spark, child(reports_dir, "_per_file_counts"), PER_FILE_TYPES)
+def stored_summary(spark: SparkSession, reports_dir: str, rules: RuleSet = DEFAULT_RULES) -> SnapshotTable:
+    """The per-file counts of all earlier runs under these rules, which are kept beside the reports made from them."""
+    return SnapshotTable(spark, child(reports_dir, "_per_file_counts"), PER_FILE_TYPES, rules.to_json())
 
 
-def audit_new_files(delivery: Delivery, reports_dir: str) -> DataFrame:
+def audit_new_files(delivery: Delivery, reports_dir: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Audit the listed files that the stored summary lacks, refresh the reports, and return those files' counts.
 
     Without new files nothing is written. The summary is published after the reports, so a run that fails between
-    the two finds the same files new again.
+    the two finds the same files new again. After a change of the rules, all files are new.
     """
-    summary = stored_summary(delivery.trips.sparkSession, reports_dir)
+    summary = stored_summary(delivery.trips.sparkSession, reports_dir, rules)
+    summary.supersede_if_void()
     # Counts from before a rule was added have no value for it. Their files are audited again.
     stored = summary.read().dropna(subset=list(ALL_FLAGS))
     new_files = checkpointed(delivery.files.distinct().join(stored, "file", "left_anti"))
     if new_files.isEmpty():
         return stored.limit(0)
 
-    added = checkpointed(summarise_files(only_files(delivery.trips, new_files), new_files))
+    added = checkpointed(summarise_files(only_files(delivery.trips, new_files), new_files, rules))
     check_file_names(added)
     merged = stored.unionByName(added)
-    write_audit_reports(merged, reports_dir)
+    write_audit_reports(merged, reports_dir, rules)
     summary.publish(merged)
     return added
 
 
-def run_incremental_audit(spark: SparkSession, location: str, reports_dir: str) -> DataFrame:
+def run_incremental_audit(
+    spark: SparkSession, location: str, reports_dir: str, rules: RuleSet = DEFAULT_RULES
+) -> DataFrame:
     """``audit_new_files`` for whatever a location holds now. Meant to be run on a schedule."""
-    return audit_new_files(open_delivery(spark, location), reports_dir)
+    return audit_new_files(open_delivery(spark, location), reports_dir, rules)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.errors import VerificationError
+from triplint.functions.rules import DEFAULT_RULES, RuleSet
 from triplint.operators.counting import count_rows
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.joins import lookup_join, only_files
@@ -20,12 +21,17 @@ _SUMMARY_TYPES = {**PER_FILE_TYPES, "issued_at": "timestamp_ntz"}
 
 
 class IssueStore:
-    """Flagged rows per file, and a per-file summary that says which issue of each file is in force."""
+    """Flagged rows per file, and a per-file summary that says which issue of each file is in force.
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    A store that was filled under other rules counts as empty, so all originals and issues must be given to it again.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, rules: RuleSet = DEFAULT_RULES) -> None:
         self._spark = spark
         self._output_dir = output_dir
-        self.summary = SnapshotTable(spark, child(output_dir, "_issues"), _SUMMARY_TYPES)
+        self._rules = rules
+        self.summary = SnapshotTable(spark, child(output_dir, "_issues"), _SUMMARY_TYPES, rules.to_json())
+        self.summary.supersede_if_void()
 
     def add_originals(self, trips: DataFrame) -> None:
         """Store files as first delivered. An original is older than any issue, so it never replaces a stored file."""
@@ -41,7 +47,8 @@ class IssueStore:
         if winners.isEmpty():
             return
         candidates = lookup_join(only_files(issues, winners), winners.select("file", "in_force"), "file")
-        flagged = to_flagged_dataset(candidates.where("issued_at <=> in_force").drop("issued_at", "in_force"))
+        current = candidates.where("issued_at <=> in_force").drop("issued_at", "in_force")
+        flagged = to_flagged_dataset(current, self._rules)
         replace_files(flagged, self._output_dir)
 
         written = count_per_file(only_files(read_flagged(self._spark, self._output_dir, flagged.schema), winners))
@@ -60,13 +67,15 @@ class IssueStore:
         return offered.join(stored, superseded, "left_anti")
 
 
-def apply_reissues(spark: SparkSession, location: str, output_dir: str, reports_dir: str) -> DataFrame:
+def apply_reissues(
+    spark: SparkSession, location: str, output_dir: str, reports_dir: str, rules: RuleSet = DEFAULT_RULES
+) -> DataFrame:
     """Bring a store up to date with a location's trips and republished files, and return its summary."""
-    store = IssueStore(spark, output_dir)
+    store = IssueStore(spark, output_dir, rules)
     store.add_originals(read_trips(spark, location))
     store.apply(read_issues(spark, location))
     summary = store.summary.read()
-    write_audit_reports(summary, reports_dir)
+    write_audit_reports(summary, reports_dir, rules)
     return summary
 
 

@@ -3,6 +3,7 @@
 Files are written in waves, and a ledger records a wave only once its rows are in place. A restart skips the files in
 the ledger and overwrites whatever the others had, so an interruption costs at most one wave and doubles no row.
 Unlike the plain audit, it does not stop at a name without a year: that file is kept, with a null year.
+A run under other rules than the last finds the ledger void, and writes every file again.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplint.functions.rules import DEFAULT_RULES, RuleSet
 from triplint.operators.counting import count_rows
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.joins import MAX_PUSHED_NAMES
@@ -20,6 +22,7 @@ from triplint.runtime import storage
 from triplint.runtime.shared_folder import checkpointed
 from triplint.sinks.csv_reports import write_audit_reports
 from triplint.sinks.flagged_rows import read_flagged
+from triplint.sinks.rule_records import record_rules
 from triplint.sinks.snapshots import SnapshotTable
 from triplint.sources.delivery import Delivery, open_delivery
 
@@ -30,12 +33,14 @@ ROWS_PER_WAVE = 20_000_000_000
 class ResumableAudit:
     """One run over an output folder. Its progress is kept in that folder, under a name that table readers skip."""
 
-    def __init__(self, delivery: Delivery, output_dir: str) -> None:
+    def __init__(self, delivery: Delivery, output_dir: str, rules: RuleSet = DEFAULT_RULES) -> None:
         self._spark = delivery.trips.sparkSession
         self._delivery = delivery
         self._output_dir = output_dir
+        self._rules = rules
         progress_dir = storage.child(output_dir, "_progress")
-        self.ledger = SnapshotTable(self._spark, progress_dir, {**PER_FILE_TYPES, "run": "int"})
+        self.ledger = SnapshotTable(self._spark, progress_dir, {**PER_FILE_TYPES, "run": "int"}, rules.to_json())
+        self.ledger.supersede_if_void()
         self.run = len(storage.list_folder(self._spark, progress_dir, "run-*")) + 1
         storage.touch(self._spark, storage.child(progress_dir, f"run-{self.run}"))
 
@@ -57,23 +62,26 @@ class ResumableAudit:
     def complete(self, files: Sequence[str]) -> None:
         """Write the rows of one wave of files, then enter these files and their counts in the ledger."""
         wave = self._delivery.where(F.col("file").isin(list(files)))
-        per_file = checkpointed(summarise_files(*wave))
-        write_flagged_rows(wave.trips, per_file, self._output_dir)
+        per_file = checkpointed(summarise_files(*wave, self._rules))
+        write_flagged_rows(wave.trips, per_file, self._output_dir, self._rules)
         self.ledger.upsert(per_file.withColumn("run", F.lit(self.run)), ["file"])
 
     def finish(self, reports_dir: str, rows_per_wave: int = ROWS_PER_WAVE) -> None:
         """Complete every pending file, and only then write the reports."""
         for wave in self.pending_waves(rows_per_wave):
             self.complete(wave)
-        write_audit_reports(self.ledger.read(), reports_dir)
+        record_rules(self._spark, self._output_dir, self._rules)
+        write_audit_reports(self.ledger.read(), reports_dir, self._rules)
 
     def read_output(self) -> DataFrame:
         """The flagged rows written so far."""
         return read_flagged(self._spark, self._output_dir, to_flagged_dataset(self._delivery.trips).schema)
 
 
-def run_resumable_audit(spark: SparkSession, location: str, output_dir: str, reports_dir: str) -> DataFrame:
+def run_resumable_audit(
+    spark: SparkSession, location: str, output_dir: str, reports_dir: str, rules: RuleSet = DEFAULT_RULES
+) -> DataFrame:
     """Start or continue an audit. Returns the ledger: the per-file counts and the ``run`` that completed each."""
-    audit = ResumableAudit(open_delivery(spark, location), output_dir)
+    audit = ResumableAudit(open_delivery(spark, location), output_dir, rules)
     audit.finish(reports_dir)
     return audit.ledger.read()

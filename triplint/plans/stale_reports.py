@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplint.errors import InputError
 from triplint.functions.numbers import percent
+from triplint.functions.rules import DEFAULT_RULES, RuleSet
 from triplint.operators.summaries import PER_FILE_TYPES, summarise_files
 from triplint.runtime.shared_folder import checkpointed
 from triplint.sinks.csv_reports import PER_FILE_REPORT, read_report, write_audit_reports
+from triplint.sinks.rule_records import recorded_rules
 from triplint.sources.delivery import Delivery, open_delivery
 
 log = logging.getLogger(__name__)
 
 
-def regenerate_reports(delivery: Delivery, reports_dir: str) -> DataFrame:
-    """Audit again if the per-file report lacks a column of the current rules, and show what that did to each file.
+def regenerate_reports(delivery: Delivery, reports_dir: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """Audit again if the reports are stale, and show what that did to each file.
 
-    Reports that are not stale are left alone and show no change. A file that the old report did not have gets null
-    for its old count and for the differences.
+    They are stale if the per-file report lacks a column, or if they are not on record as made by these rules. Others
+    are left alone and show no change. A file that the old report did not have gets null for its old count and for the
+    differences.
     """
     spark = delivery.trips.sparkSession
     header = read_report(spark, reports_dir, PER_FILE_REPORT).columns
@@ -28,14 +31,14 @@ def regenerate_reports(delivery: Delivery, reports_dir: str) -> DataFrame:
     old = read_report(spark, reports_dir, PER_FILE_REPORT, old_types)
 
     absent = [name for name in PER_FILE_TYPES if name not in header]
-    if not absent:
+    if not absent and recorded_rules(spark, reports_dir) == rules:
         return compare_reports(old, old)
 
-    log.info("The reports in %s are stale: they lack %s", reports_dir, ", ".join(absent))
+    log.info("The reports in %s were made under other rules; columns that they lack: %s", reports_dir, absent)
     # The old counts must be safe before the file that holds them is replaced.
     old = checkpointed(old)
-    new = checkpointed(summarise_files(*delivery))
-    write_audit_reports(new, reports_dir)
+    new = checkpointed(summarise_files(*delivery, rules))
+    write_audit_reports(new, reports_dir, rules)
     return compare_reports(old, new)
 
 
@@ -48,6 +51,8 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     return changes.withColumn("change_points", percent("newly_flagged", "rows"))
 
 
-def refresh_stale_reports(spark: SparkSession, location: str, reports_dir: str) -> DataFrame:
+def refresh_stale_reports(
+    spark: SparkSession, location: str, reports_dir: str, rules: RuleSet = DEFAULT_RULES
+) -> DataFrame:
     """``regenerate_reports`` for the trips of a location."""
-    return regenerate_reports(open_delivery(spark, location), reports_dir)
+    return regenerate_reports(open_delivery(spark, location), reports_dir, rules)

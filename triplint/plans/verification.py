@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplint.columns import TRIP_COLUMNS
 from triplint.errors import VerificationError
 from triplint.functions.codes import CODES, Code
 from triplint.functions.logic import all_of, any_of, fingerprint
 from triplint.functions.rules import ALL_FLAGS, holds
-from triplint.operators.counting import flag_counts
+from triplint.operators.counting import sums
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.joins import only_files
 from triplint.runtime.shared_folder import checkpointed, new_workspace
 from triplint.sinks.flagged_rows import read_flagged, replace_files
 from triplint.sources.delivery import read_trips
+from triplint.sources.layouts import quoted
 
+_COUNTS = ("input_rows", "output_rows", "altered_rows", "null_flags", "stray_evidence")
 _FAULTS = ("unmatched_rows", "null_flags", "stray_evidence")
 
 
@@ -23,54 +24,58 @@ def _restored(code: Code) -> Column:
     return F.when(F.col(code.flag), F.col(code.evidence)).otherwise(F.col(code.name).cast("double"))
 
 
-def _both_sides(trips: DataFrame, stored: DataFrame) -> DataFrame:
-    """The input trips with ``side`` +1 and the restored ones with ``side`` -1, so that equal trips cancel out."""
+def _both_sides(trips: DataFrame, stored: DataFrame, compared: list[str]) -> DataFrame:
+    """The input trips and the restored ones, each with a 1 in the counts that it adds to."""
     checks = {
+        "output_rows": F.lit(True),
         "altered_rows": any_of(~F.col(code.name).eqNullSafe(_restored(code)) for code in CODES),
         "null_flags": any_of(F.isnull(flag) for flag in ALL_FLAGS),
         "stray_evidence": any_of(F.isnotnull(code.evidence) & ~holds(F.col(code.flag)) for code in CODES),
     }
-    restored = stored.withColumns({**checks, **{code.name: _restored(code) for code in CODES}})
+    restored = stored.withColumns(
+        {name: check.cast("int") for name, check in checks.items()} | {code.name: _restored(code) for code in CODES}
+    )
     delivered = trips.withColumns({code.name: F.col(code.name).cast("double") for code in CODES})
-    return delivered.selectExpr("file", *TRIP_COLUMNS, "1 AS side").unionByName(
-        restored.selectExpr("file", *TRIP_COLUMNS, "-1 AS side", *checks), allowMissingColumns=True
+    return delivered.selectExpr("file", *compared, "1 AS input_rows", *(f"0 AS {name}" for name in checks)).union(
+        restored.selectExpr("file", *compared, "0", *checks)
     )
 
 
-def _summarise(rows: DataFrame) -> DataFrame:
-    """The counts of each file, and whether the hashes of its trips are ``balanced`` between the sides.
+def _pair(rows: DataFrame, compared: list[str]) -> DataFrame:
+    """The counts of each file, and the rows left on either side after pairing equal trips one to one."""
+    trips = rows.groupBy("file", *compared).agg(*sums(*_COUNTS))
+    return trips.groupBy("file").agg(*sums(*_COUNTS), F.expr("sum(abs(input_rows - output_rows)) AS unmatched_rows"))
 
-    The hashes are added up in four 16-bit parts, whose sums cannot overflow.
-    """
-    parts = (F.expr(f"sum(side * (shiftright(trip_hash, {shift}) & 65535))") for shift in range(0, 64, 16))
-    return (
-        rows.withColumn("trip_hash", fingerprint(*TRIP_COLUMNS))
-        .groupBy("file")
-        .agg(
-            F.expr("count_if(side > 0) AS input_rows"),
-            F.expr("count_if(side < 0) AS output_rows"),
-            *flag_counts(["altered_rows", "null_flags", "stray_evidence"]),
-            all_of(part == 0 for part in (F.sum("side"), *parts)).alias("balanced"),
-        )
-    )
+
+def _pair_where_checksums_differ(rows: DataFrame, compared: list[str]) -> DataFrame:
+    """The hashes of the trips are added up in four 16-bit parts, whose sums cannot overflow."""
+    hashed = rows.withColumns({"_hash": fingerprint(*compared), "_side": F.expr("input_rows - output_rows")})
+    parts = (F.expr(f"sum(_side * (shiftright(_hash, {shift}) & 65535))") for shift in range(0, 64, 16))
+    balanced = all_of(part == 0 for part in (F.sum("_side"), *parts)).alias("balanced")
+    files = checkpointed(hashed.groupBy("file").agg(*sums(*_COUNTS), balanced))
+    trusted = files.where("balanced").selectExpr("file", *_COUNTS, "0L AS unmatched_rows")
+    return trusted.union(_pair(only_files(rows, files.where("NOT balanced")), compared))
 
 
-def _count_unmatched(rows: DataFrame) -> DataFrame:
-    """Per file, the rows left on either side after pairing equal trips one to one."""
-    surplus = rows.groupBy("file", *TRIP_COLUMNS).agg(F.sum("side").alias("surplus"))
-    return surplus.groupBy("file").agg(F.sum(F.abs("surplus")).alias("unmatched_rows"))
+def _check_no_column_is_lost(trips: DataFrame, stored: DataFrame) -> None:
+    kept = {name.lower() for name in stored.columns}
+    if lost := [name for name in trips.columns if name.lower() not in kept]:
+        has_value = any_of(F.isnotnull(quoted(name)) for name in lost)
+        file = trips.agg(F.coalesce(F.min(F.when(has_value, F.col("file"))), F.min("file"))).first()[0]
+        raise VerificationError(f"The flagged rows of {file} are not sound: they lack {', '.join(lost)}")
 
 
-def verify_flagged(trips: DataFrame, stored: DataFrame, pair_all: bool = False) -> DataFrame:
+def verify_flagged(trips: DataFrame, stored: DataFrame, pair_all: bool = True) -> DataFrame:
     """Reconcile a stored flagged dataset with its input, and return per file the rows that narrowing altered.
 
-    Pairing rows shuffles both datasets, so it is done only for files whose checksums differ, unless ``pair_all`` is
-    set. Fails, naming the first such file, on a row without a partner, a null flag, or evidence without its flag.
+    Rows are paired on all columns of the input, which shuffles both datasets once. Without ``pair_all``, that is done
+    only for files whose checksums differ. Fails, naming the first such file, on a lost column, a row without a
+    partner, a null flag, or evidence without its flag.
     """
-    rows = _both_sides(trips, stored)
-    files = checkpointed(_summarise(rows))
-    unmatched = _count_unmatched(rows if pair_all else only_files(rows, files.where("NOT balanced")))
-    files = checkpointed(files.join(unmatched, "file", "left").fillna({"unmatched_rows": 0}))
+    _check_no_column_is_lost(trips, stored)
+    compared = [quoted(name) for name in trips.columns if name not in ("file", "year")]
+    pair = _pair if pair_all else _pair_where_checksums_differ
+    files = checkpointed(pair(_both_sides(trips, stored, compared), compared))
 
     if faulty := files.where(F.greatest(*_FAULTS) > 0).orderBy("file").first():
         found = ", ".join(f"{fault} = {faulty[fault]}" for fault in _FAULTS if faulty[fault])

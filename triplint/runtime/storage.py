@@ -45,6 +45,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, so that it means the same on every machine."""
     file_system, hadoop_path = resolve(spark, path)
@@ -58,6 +63,13 @@ def list_folder(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     return sorted(Entry(status.getPath().toString(), status.isDirectory()) for status in statuses)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file in UTF-8."""
+    file_system, hadoop_path = resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
     """Create a small file and its parent folders. Without ``replace``, fails if the file is already there."""
     file_system, hadoop_path = resolve(spark, path)
@@ -65,6 +77,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool =
         stream.write(content)
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write the content of one file to another, in place of what that one held."""
+    file_system, source_path = resolve(spark, source)
+    file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
+    file_util.copy(file_system, source_path, *resolve(spark, target), False, file_system.getConf())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Fails if the file is already there."""
     write_bytes(spark, path, b"")

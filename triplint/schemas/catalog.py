@@ -5,18 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplint.runtime import storage
 from triplint.sources import monthly_folder, tables
 from triplint.sources.footers import with_footers
 
 
-def table_files(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """``table_name`` and ``path`` of every file of a table. File contents are not selected, so they are not read."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(storage.escape_glob(tables.table_path(location, table)))
-    return files.select(F.lit(table).alias("table_name"), "path")
-
-
 def catalogue(files: DataFrame) -> DataFrame:
     """The distinct columns in the footers of each table's files. Where files disagree, every variant shows."""
     unreadable = F.raise_error(F.concat("path", F.lit(" is not a readable Parquet file")))
@@ -28,10 +20,10 @@ def schema_catalog(spark: SparkSession, location: str) -> DataFrame:
     """The stored columns of every trip table, from footers alone. In a monthly folder, each file is a table."""
     names = tables.layout_tables(spark, location)
     if not names:
-        files = monthly_folder.file_frame(spark, monthly_folder.list_trip_files(spark, location))
-        return catalogue(files.withColumnRenamed("file", "table_name"))
+        return catalogue(monthly_folder.list_trip_files(spark, location).withColumnRenamed("file", "table_name"))
 
     names += [name for name in (tables.REISSUED_TABLE, tables.TEXT_TABLE) if tables.has_table(spark, location, name)]
-    files = reduce(DataFrame.union, (table_files(spark, location, name) for name in names))
+    listings = (tables.table_files(spark, location, name).withColumn("table_name", F.lit(name)) for name in names)
+    files = reduce(DataFrame.union, listings)
     # The listing is divided by file size, which would spend a whole task on the footer of each large file.
     return catalogue(files.coalesce(spark.sparkContext.defaultParallelism))

@@ -1,4 +1,7 @@
-"""Reports as CSV. Each is a folder of its own name inside the reports folder, and a rerun replaces only that."""
+"""Reports as CSV. Each is a folder of its own name inside the reports folder, and a rerun replaces only that.
+
+For readers outside Spark, the audit's three short reports are also there as plain files, ``<name>.csv``.
+"""
 
 from collections.abc import Mapping
 from functools import partial
@@ -8,9 +11,11 @@ from pyspark.sql import functions as F
 
 from triplint.columns import to_ddl
 from triplint.errors import InputError
+from triplint.functions.rules import DEFAULT_RULES, RuleSet
 from triplint.operators import summaries
 from triplint.runtime import storage
 from triplint.runtime.session import concurrently
+from triplint.sinks.rule_records import record_rules
 
 PER_FILE_REPORT = "per_file_summary"
 
@@ -34,11 +39,13 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], reports
     concurrently(spark, [partial(write_report, report, reports_dir, name) for name, report in reports.items()])
 
 
-def write_audit_reports(per_file: DataFrame, reports_dir: str) -> None:
-    """Write the four audit reports from stored or checkpointed per-file counts.
+def write_audit_reports(per_file: DataFrame, reports_dir: str, rules: RuleSet = DEFAULT_RULES) -> None:
+    """Write the four audit reports from stored or checkpointed per-file counts, and last the rules that made them.
 
-    The per-file report goes last: whenever it is current, so are the other three.
+    The per-file report grows with the input and so stays a folder. Only where a plain file of its name is found is
+    that brought up to date as well, lest someone read old counts from it.
     """
+    spark = per_file.sparkSession
     totals = summaries.add_up(per_file)
     # A year has four digits, so this report is short enough for one part file.
     years = summaries.summarise_years(per_file).coalesce(1).sortWithinPartitions("year")
@@ -47,8 +54,20 @@ def write_audit_reports(per_file: DataFrame, reports_dir: str) -> None:
         "category_summary": summaries.summarise_categories(totals),
         "clean_vs_flagged": summaries.summarise_verdicts(totals),
     }
-    write_reports(per_file.sparkSession, rollups, reports_dir)
-    write_report(per_file.select(*summaries.PER_FILE_TYPES).orderBy("file"), reports_dir, PER_FILE_REPORT)
+    files = per_file.select(*summaries.PER_FILE_TYPES)
+    if storage.exists(spark, storage.child(reports_dir, f"{PER_FILE_REPORT}.csv")):
+        write_files = partial(_write_with_plain_file, files.coalesce(1).sortWithinPartitions("file"))
+    else:
+        write_files = partial(write_report, files.orderBy("file"))
+    writes = [partial(_write_with_plain_file, report, reports_dir, name) for name, report in rollups.items()]
+    concurrently(spark, [partial(write_files, reports_dir, PER_FILE_REPORT), *writes])
+    record_rules(spark, reports_dir, rules)
+
+
+def _write_with_plain_file(report: DataFrame, reports_dir: str, name: str) -> None:
+    write_report(report, reports_dir, name)
+    (part,) = storage.list_folder(report.sparkSession, storage.child(reports_dir, name), "part-*")
+    storage.copy_file(report.sparkSession, part.path, storage.child(reports_dir, f"{name}.csv"))
 
 
 def read_report(spark: SparkSession, reports_dir: str, name: str, types: Mapping[str, str] | None = None) -> DataFrame:

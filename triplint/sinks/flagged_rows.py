@@ -1,12 +1,13 @@
 """The flagged dataset: a Parquet table with one partition, ``file=<name>``, per input file."""
 
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplint.runtime import storage
+from triplint.runtime.session import concurrently
 
 
 def replace_files(flagged: DataFrame, output_dir: str) -> None:
@@ -20,13 +21,16 @@ def replace_files(flagged: DataFrame, output_dir: str) -> None:
 def replace_with_no_rows(empty_files: DataFrame, schema: StructType, output_dir: str) -> None:
     """Empty the earlier output of files that no longer have trips, which ``replace_files`` never gets to see."""
     spark = empty_files.sparkSession
-    partitions = storage.list_folder(spark, output_dir, "file=*")
-    if not partitions:
+    if not storage.exists(spark, output_dir):
         return
-    stored = {unquote(entry.name.removeprefix("file=")): entry.path for entry in partitions}
-    for row in empty_files.select("file").toLocalIterator():
-        if row.file in stored:
-            spark.createDataFrame([], schema).drop("file").write.parquet(stored[row.file], mode="overwrite")
+    partition_name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    no_rows = spark.createDataFrame([], schema).drop("file")
+
+    def empty(file: str) -> None:
+        if storage.exists(spark, partition := storage.child(output_dir, partition_name("file", file))):
+            no_rows.write.parquet(partition, mode="overwrite")
+
+    concurrently(spark, [partial(empty, row.file) for row in empty_files.select("file").toLocalIterator()])
 
 
 def read_flagged(spark: SparkSession, output_dir: str, schema: StructType | None = None) -> DataFrame:

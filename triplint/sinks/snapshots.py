@@ -10,6 +10,7 @@ from triplint.functions.logic import all_of
 from triplint.runtime import storage
 from triplint.runtime.frames import local_frame
 
+_BASIS = "_BASIS"
 _COMMITTED = "_COMMITTED"
 
 
@@ -24,21 +25,29 @@ class SnapshotTable:
 
     A version counts once its marker file exists, so a reader or a restarted job never sees half an update. The
     writer prunes its own superseded versions, but one, and leaves those of earlier runs where they are.
+
+    ``basis`` states what the rows depend on besides the data, such as the rules. A state that was published on another
+    basis is void.
     """
 
-    def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str], basis: str = "") -> None:
         self._spark = spark
         self._path = path
         self._types = types
+        self._basis = basis
         self._own_versions: list[str] = []
 
     def read(self) -> DataFrame:
-        """The latest published state; no rows if there is none yet."""
-        for version in reversed(self._started_versions()):
-            if storage.exists(self._spark, storage.child(version.path, _COMMITTED)):
-                return self._spark.read.schema(to_ddl(self._types)).parquet(storage.escape_glob(version.path))
+        """The latest published state; no rows if there is none yet, or if it is void."""
+        if (version := self._latest_version()) and not self._is_void(version):
+            return self._spark.read.schema(to_ddl(self._types)).parquet(storage.escape_glob(version))
         return local_frame(self._spark, [], self._types)
 
+    def supersede_if_void(self) -> None:
+        """Publish no rows in place of a void state, so that a return to its basis does not bring it back to life."""
+        if (version := self._latest_version()) and self._is_void(version):
+            self.publish(self.read())
+
     def merged_with(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The state that the table would have with ``changes`` in place of the rows with the same keys."""
         return without_keys(self.read(), changes, keys).unionByName(changes)
@@ -53,6 +62,7 @@ class SnapshotTable:
         number = int(started[-1].name.removeprefix("version-")) + 1 if started else 1
         version = storage.child(self._path, f"version-{number:012d}")
         state.select(*self._types).write.parquet(version, mode="errorifexists")
+        storage.write_bytes(self._spark, storage.child(version, _BASIS), self._basis.encode())
         storage.touch(self._spark, storage.child(version, _COMMITTED))
 
         self._own_versions.append(version)
@@ -60,5 +70,13 @@ class SnapshotTable:
             file_system, superseded = storage.resolve(self._spark, self._own_versions.pop(0))
             file_system.delete(superseded, True)
 
+    def _latest_version(self) -> str | None:
+        versions = (version.path for version in reversed(self._started_versions()))
+        return next((path for path in versions if storage.exists(self._spark, storage.child(path, _COMMITTED))), None)
+
+    def _is_void(self, version: str) -> bool:
+        note = storage.child(version, _BASIS)
+        return (storage.read_text(self._spark, note) if storage.exists(self._spark, note) else "") != self._basis
+
     def _started_versions(self) -> list[storage.Entry]:
         return storage.list_folder(self._spark, self._path, "version-*")

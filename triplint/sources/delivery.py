@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from triplint.columns import REQUIRED_COLUMNS
 from triplint.functions.file_names import is_trip_file
-from triplint.sources import monthly_folder, tables
+from triplint.sources import tables
 from triplint.sources.layouts import align
+from triplint.sources.monthly_folder import list_trip_files
+from triplint.sources.parquet_files import read_files
 
 
 class Delivery(NamedTuple):
@@ -39,7 +41,7 @@ def read_trips(
     if names := tables.layout_tables(spark, location):
         layouts = tables.read_layouts(spark, location, names)
     else:
-        layouts = monthly_folder.read_layouts(spark, monthly_folder.list_trip_files(spark, location), required)
+        layouts = read_files(list_trip_files(spark, location), required)
     return align(layouts, required, row_key)
 
 
@@ -51,9 +53,8 @@ def open_delivery(spark: SparkSession, location: str, required: Sequence[str] =
     """
     names = tables.layout_tables(spark, location)
     if not names:
-        paths = monthly_folder.list_trip_files(spark, location)
-        trips = align(monthly_folder.read_layouts(spark, paths, required), required)
-        return Delivery(trips, monthly_folder.file_frame(spark, paths).select("file"))
+        files = list_trip_files(spark, location)
+        return Delivery(align(read_files(files, required), required), files.select("file"))
 
     trips = align(tables.read_layouts(spark, location, names), required)
     if not tables.has_table(spark, location, "input_files"):

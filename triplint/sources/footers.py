@@ -41,12 +41,16 @@ def with_footers(files: DataFrame) -> DataFrame:
     return files.mapInArrow(_add_footers, f"{files.schema.toDDL()}, footer {FOOTER_TYPE}")
 
 
+def folder_entries(hadoop_path: str) -> list[arrow_fs.FileInfo]:
+    """What lies directly in a fully qualified folder; nothing if there is no such folder."""
+    file_system, path = arrow_location(hadoop_path)
+    return file_system.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True))
+
+
 def _list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            file_system, path = arrow_location(folder)
-            entries = file_system.get_file_info(arrow_fs.FileSelector(path))
-            if files := [entry for entry in entries if entry.is_file]:
+            if files := [entry for entry in folder_entries(folder) if entry.is_file]:
                 yield pa.RecordBatch.from_pylist(
                     [{"folder": folder, "file_name": file.base_name, "size_bytes": file.size} for file in files]
                 )

@@ -5,7 +5,7 @@ are null where a layout lacks them, and unknown columns pass through. Numbers ta
 occur: narrowing before the rules have run would turn 2.7 passengers into a valid 2.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -22,7 +22,6 @@ ROW_KEY = "row_key"
 
 _ADDED_COLUMNS = ("file", "year", ROW_KEY)
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MORE_PARTITIONS_THAN_ANY_SCAN = 100_000_000
 
 
@@ -31,12 +30,13 @@ class Layout:
     """Trips that are stored under one schema.
 
     ``label`` names the table or file in error messages. ``file_sql`` is the SQL expression for the name of the
-    monthly file that a row came in.
+    monthly file that a row came in, and ``part_sql`` that for the stored file that holds it, wherever the input lies.
     """
 
     label: str
     frame: DataFrame
     file_sql: str = "file_name"
+    part_sql: str = "_metadata.file_name"
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -61,14 +61,16 @@ def align(layouts: Sequence[Layout], required: Sequence[str] = REQUIRED_COLUMNS,
     With ``row_key``, each row also gets a pseudo-random 64-bit number that depends only on where it is stored. It
     tells repeated rows apart and, unlike ``rand``, stays the same however the scan is divided into tasks.
     """
+    if not layouts:
+        raise InputError("The input holds no trip files")
     for layout in layouts:
         check_columns(layout.label, list(layout.types), required)
-    schema = _common_schema(layouts)
+    schema = common_schema(layouts)
     parts = []
     for number, layout in enumerate(layouts):
         provenance = [f"{layout.file_sql} AS file"]
         if row_key:
-            provenance.append(f"xxhash64({number}, _metadata.file_name, _metadata.row_index) AS {ROW_KEY}")
+            provenance.append(f"xxhash64({number}, {layout.part_sql}, _metadata.row_index) AS {ROW_KEY}")
         parts.append(_conform(layout, schema, provenance))
     trips = _union(parts).withColumn("year", file_year("file"))
     return trips.selectExpr("file", "year", "* EXCEPT (file, year)")
@@ -83,7 +85,22 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return parts[0] if len(parts) == 1 else reduce(DataFrame.union, parts).coalesce(_MORE_PARTITIONS_THAN_ANY_SCAN)
 
 
-def _common_schema(layouts: Sequence[Layout]) -> dict[str, str]:
+def union_widened(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the parts with every column that any of them has, each in the widest type in which it occurs."""
+    kinds = defaultdict(set)
+    for name, data_type in (column for part in parts for column in part.dtypes):
+        kinds[name.lower()].add(data_type)
+
+    def widened(part: DataFrame) -> DataFrame:
+        disputed = (name for name in part.columns if len(kinds[name.lower()]) > 1)
+        return part.withColumns(
+            {name: F.col(quoted(name)).cast(_common_type(None, kinds[name.lower()])) for name in disputed}
+        )
+
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), map(widened, parts))
+
+
+def common_schema(layouts: Sequence[Layout]) -> dict[str, str]:
     """The type of every column in output order, under its standard or else its first spelling."""
     spelling = {name.lower(): name for name in TRIP_TYPES}
     stored_types: dict[str, set[str]] = {name: set() for name in TRIP_TYPES}
@@ -110,35 +127,27 @@ def _conform(layout: Layout, schema: dict[str, str], provenance: Sequence[str])
     stored_as = {name.lower(): name for name in layout.types}
     columns, texts = [], []
     for name, data_type in schema.items():
-        alias = _quoted(f"stored_{name}" if name.lower() in _ADDED_COLUMNS else name)
+        alias = quoted(f"stored_{name}" if name.lower() in _ADDED_COLUMNS else name)
         stored_name = stored_as.get(name.lower())
         stored_type = layout.types.get(stored_name, "void")
         if stored_type == "void":
             columns.append(f"CAST(NULL AS {data_type}) AS {alias}")
+        elif stored_type == data_type:
+            columns.append(f"{quoted(stored_name)} AS {alias}")
         elif stored_type == "string" and data_type == "double":
-            columns.append(f"{_quoted(stored_name)} AS {alias}")
+            columns.append(f"{quoted(stored_name)} AS {alias}")
             texts.append(name)
         else:
-            columns.append(f"{_conversion(_quoted(stored_name), stored_type, data_type)} AS {alias}")
+            columns.append(f"try_cast({quoted(stored_name)} AS {data_type}) AS {alias}")
     conformed = layout.frame.selectExpr(*columns, *provenance)
     return conformed.withColumns({name: _number_from_text(name) for name in texts}) if texts else conformed
 
 
-def _conversion(column: str, stored_type: str, data_type: str) -> str:
-    """SQL that brings a column to its common type. Instants and epoch nanoseconds give their reading in UTC."""
-    if stored_type == data_type:
-        return column
-    if (stored_type, data_type) == ("timestamp", "timestamp_ntz"):
-        return f"timestampadd(MICROSECOND, unix_micros({column}), {_EPOCH})"
-    if (stored_type, data_type) == ("bigint", "timestamp_ntz"):
-        return f"timestampadd(MICROSECOND, {column} DIV 1000, {_EPOCH})"
-    return f"try_cast({column} AS {data_type})"
-
-
 def _number_from_text(name: str) -> Column:
     """Text that spells no number becomes NaN, not null: the field was filled in, so it is no missing value."""
     return F.when(F.isnotnull(name), F.coalesce(parse_number(name), F.lit(float("nan"))))
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column's name as it is written in SQL."""
     return "`" + name.replace("`", "``") + "`"

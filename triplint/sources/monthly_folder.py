@@ -1,68 +1,35 @@
 """A folder with one Parquet file per month, each under the schema of its time."""
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triplint.errors import InputError
 from triplint.functions.file_names import TRIP_FILE_GLOB
 from triplint.runtime import storage
-from triplint.runtime.frames import local_frame
-from triplint.runtime.session import concurrently
-from triplint.sources.footers import with_footers
-from triplint.sources.layouts import Layout, check_columns
+from triplint.sources.footers import folder_entries
+from triplint.sources.parquet_files import file_frame
 
 log = logging.getLogger(__name__)
 
-# The name of the file that a row was read from. Spark reports it with URI escapes, where a plus is not a space.
-FILE_NAME_SQL = """
-    IF(contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name)
-"""
 
-
-def list_trip_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the trip files directly in a folder, by name, zero-byte files included. Finding none is an error."""
+def trip_file_paths(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the trip files directly in a folder, by name, zero-byte files included. It takes one listing call."""
+    folder = storage.qualified(spark, folder)
     paths = []
-    for entry in storage.list_folder(spark, folder, TRIP_FILE_GLOB):
-        if entry.is_folder:
-            log.warning("Not entering %s: it is named like a trip file but is a folder", entry.path)
+    for entry in folder_entries(folder):
+        if not fnmatchcase(entry.base_name, TRIP_FILE_GLOB):
+            continue
+        if entry.is_file:
+            paths.append(storage.child(folder, entry.base_name))
         else:
-            paths.append(entry.path)
-    if not paths:
-        raise InputError(f"No files matching {TRIP_FILE_GLOB} in {folder}")
-    return paths
-
-
-def file_frame(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file: ``path`` and the bare name as ``file``."""
-    return local_frame(spark, [(path, storage.base_name(path)) for path in paths], {"path": "string", "file": "string"})
-
-
-def read_layouts(spark: SparkSession, paths: Sequence[str], required: Sequence[str]) -> list[Layout]:
-    """One scan per distinct schema among the files, so that the plan grows with the drift, not with the files.
-
-    ``mergeSchema`` cannot do this: it refuses a column whose type changed. Footers are read on the executors. What
-    comes back is the listing that was passed in, sorted into schemas, as Spark's reader needs the paths.
-    """
-    files = with_footers(file_frame(spark, paths))
-    schemas = files.groupBy("footer").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
-    schemas.sort(key=lambda schema: schema.paths[0])
-
-    for footer, same_schema in schemas:
-        first_file = storage.base_name(same_schema[0])
-        if footer is None:
-            raise InputError(f"{first_file} is not a readable Parquet file")
-        check_columns(first_file, [column.name for column in footer], required)
-        if any(column.data_type.startswith("timestamp[ns") for column in footer):
-            # Without this, Spark rejects such files. The scan is lazy, so the setting has to stay on.
-            spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-
-    return concurrently(spark, [partial(_read_layout, spark, schema.paths) for schema in schemas])
+            log.warning("Not entering %s: it is named like a trip file but is a folder", entry.path)
+    return sorted(paths)
 
 
-def _read_layout(spark: SparkSession, paths: Sequence[str]) -> Layout:
-    frame = spark.read.parquet(*map(storage.escape_glob, paths))
-    return Layout(storage.base_name(paths[0]), frame, FILE_NAME_SQL)
+def list_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``file`` of the trip files of a folder. Finding none is an error."""
+    if not (paths := trip_file_paths(spark, folder)):
+        raise InputError(f"No files matching {TRIP_FILE_GLOB} in {folder}")
+    return file_frame(spark, paths)

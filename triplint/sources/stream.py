@@ -1,14 +1,22 @@
-"""Trips as a stream of Parquet files in the current layout."""
+"""Trips as a stream of Parquet files, under a schema that is declared when the stream starts."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from triplint.columns import TRIP_TYPES, to_ddl
+from triplint.columns import REQUIRED_COLUMNS, TRIP_TYPES, to_ddl
 from triplint.errors import InputError
 from triplint.functions.file_names import TRIP_FILE_GLOB
 from triplint.runtime import storage
-from triplint.sources.layouts import Layout, align
-from triplint.sources.monthly_folder import FILE_NAME_SQL
-from triplint.sources.tables import has_table, table_path
+from triplint.sources import tables
+from triplint.sources.arriving_files import check_files, read_files_as
+from triplint.sources.layouts import Layout, align, common_schema
+from triplint.sources.monthly_folder import trip_file_paths
+from triplint.sources.parquet_files import file_frame, read_files
 
 LIVE_TABLE = "trips_v3"
 
@@ -16,30 +24,53 @@ LIVE_TABLE = "trips_v3"
 FILES_PER_BATCH = 10_000
 
 # The layout in which trips arrive today.
-LIVE_TYPES = {
-    **{name: data_type for name, data_type in TRIP_TYPES.items() if name != "airport_fee"},
-    "RatecodeID": "bigint",
-    "Airport_fee": "double",
-}
+LIVE_TYPES = {"file_name": "string", **TRIP_TYPES, "RatecodeID": "bigint"}
+
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def stream_trips(spark: SparkSession, location: str, max_files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Aligned trips from the files of a location, those there now and those that appear later.
 
-    In a table folder, these are the files of ``LIVE_TABLE``. In a monthly folder, they are its trip files, all of which
-    must then be readable as ``LIVE_TYPES``.
+    In a table folder, these are the files of ``LIVE_TABLE``. In a monthly folder, they are its trip files, in any of
+    the layouts. Further columns of the files that are there now pass through. A later file with yet another column
+    stops the stream, by name, rather than lose it; starting the stream again takes the column in.
     """
     if not storage.exists(spark, location):
         raise InputError(f"{location} does not exist")
+    read = _stream_table if tables.has_table(spark, location, LIVE_TABLE) else _stream_months
+    return align([read(spark, location, max_files_per_batch)])
+
+
+def stream_paths(spark: SparkSession, pattern: str, max_files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ``path`` of each file that matches a glob pattern or lies in a folder that does, as it appears."""
+    return _reader(spark, max_files_per_batch).load(pattern, "binaryFile", _LISTING_SCHEMA).select("path")
+
+
+def _reader(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
     # By default, Spark ignores a file that is copied in with a modification time a week older than the newest.
-    reader = spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_batch)
+    return spark.readStream.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_batch)
 
-    folder = storage.escape_glob(location)
-    if not has_table(spark, location, LIVE_TABLE):
-        files = reader.schema(to_ddl(LIVE_TYPES)).parquet(storage.child(folder, TRIP_FILE_GLOB))
-        return align([Layout(location, files, FILE_NAME_SQL)])
 
+def _stream_table(spark: SparkSession, location: str, max_files_per_batch: int) -> Layout:
+    """Spark reads the rows. It would fill in and leave out columns unasked, so a second stream checks the footers."""
+    declared = _declared(LIVE_TYPES, tables.read_layouts(spark, location, [LIVE_TABLE]))
     # The file source refuses the path of a single file, so the table is given as a pattern that matches only itself.
-    pattern = table_path(folder, "{" + LIVE_TABLE + "}")
-    table = reader.schema(to_ddl({"file_name": "string", **LIVE_TYPES})).parquet(pattern)
-    return align([Layout(LIVE_TABLE, table)])
+    pattern = tables.table_path(storage.escape_glob(location), "{" + LIVE_TABLE + "}")
+    rows = _reader(spark, max_files_per_batch).schema(declared).parquet(pattern)
+    check = partial(check_files, to_arrow_schema(declared), REQUIRED_COLUMNS)
+    no_rows = stream_paths(spark, pattern, max_files_per_batch).mapInArrow(check, declared)
+    return Layout(LIVE_TABLE, rows.unionByName(no_rows))
+
+
+def _stream_months(spark: SparkSession, location: str, max_files_per_batch: int) -> Layout:
+    """Arrow reads the rows, as no one schema lets Spark read a column that is whole in one file and not in the next."""
+    present = read_files(file_frame(spark, trip_file_paths(spark, location)), REQUIRED_COLUMNS)
+    declared = _declared({}, present)
+    paths = stream_paths(spark, storage.child(storage.escape_glob(location), TRIP_FILE_GLOB), max_files_per_batch)
+    read = partial(read_files_as, to_arrow_schema(declared), REQUIRED_COLUMNS)
+    return Layout(location, paths.mapInArrow(read, f"{declared.toDDL()}, _file string"), "_file")
+
+
+def _declared(fixed: dict[str, str], present: Sequence[Layout]) -> StructType:
+    return StructType.fromDDL(to_ddl(common_schema(present) | fixed))

@@ -2,17 +2,22 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from triplint.columns import REQUIRED_COLUMNS
 from triplint.errors import InputError
 from triplint.runtime import storage
 from triplint.runtime.session import concurrently
 from triplint.sources.footers import FOOTER_TYPE
 from triplint.sources.layouts import Layout, align, check_columns
+from triplint.sources.parquet_files import read_files, unusual_times
 
 REISSUED_TABLE = "trips_reissued"
+RESENT_TABLE = "trips_resent"
 TEXT_TABLE = "trips_text"
 
 # Tables whose schema does not drift. Declaring it saves the job that would infer it.
@@ -47,22 +52,40 @@ def layout_tables(spark: SparkSession, location: str) -> list[str]:
     return [match[1] for match in sorted(matches, key=lambda match: int(match[2]))]
 
 
+def table_files(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """The ``path`` of every file of a table. File contents are not selected, so they are not read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(storage.escape_glob(table_path(location, table))).select("path")
+
+
 def read_layouts(spark: SparkSession, location: str, tables: Sequence[str]) -> list[Layout]:
-    """Trip tables, each under its own schema. They are listed and inspected side by side."""
-    return concurrently(spark, [partial(_read_layout, spark, location, table) for table in tables])
+    """Trip tables, each under its own schema, or under several where its part files disagree."""
+    per_table = concurrently(spark, [partial(_read_parts, spark, location, table) for table in tables])
+    return [layout for layouts in per_table for layout in layouts]
 
 
-def _read_layout(spark: SparkSession, location: str, table: str) -> Layout:
-    frame = read_table(spark, location, table)
-    check_columns(table, frame.columns, ["file_name"])
-    return Layout(table, frame)
+def _read_parts(spark: SparkSession, location: str, table: str) -> list[Layout]:
+    path = table_path(location, table)
+    part_sql = f"substring_index(_metadata.file_path, '/{table}.parquet', -1)"
+    is_folder = storage.is_folder(spark, path)
+    if not is_folder:
+        # The one footer is the one that Spark infers from. Only odd times, which it may reject, call for a closer look.
+        with suppress(AnalysisException):
+            if not unusual_times(frame := read_table(spark, location, table)):
+                check_columns(table, frame.columns, ["file_name"])
+                return [Layout(table, frame, part_sql=part_sql)]
+    parts = read_files(table_files(spark, location, table), ["file_name"], path if is_folder else None)
+    return [Layout(part.label, part.frame, part_sql=part_sql) for part in parts]
 
 
 def read_issues(spark: SparkSession, location: str) -> DataFrame:
     """Republished files as aligned trips plus ``issued_at``. One ``file`` and ``issued_at`` is one whole issue."""
-    layout = _read_layout(spark, location, REISSUED_TABLE)
-    check_columns(REISSUED_TABLE, list(layout.types), ["issued_at"])
-    return align([layout])
+    return align(read_layouts(spark, location, [REISSUED_TABLE]), ["issued_at", *REQUIRED_COLUMNS])
+
+
+def read_resent(spark: SparkSession, location: str) -> DataFrame:
+    """The single records that providers sent after a month had closed, as aligned trips."""
+    return align(read_layouts(spark, location, [RESENT_TABLE]))
 
 
 def read_zones(spark: SparkSession, location: str) -> DataFrame:

@@ -15,7 +15,7 @@ class FlaggedTripStream(StreamJob):
     """The projection of the batch audit, into Spark's file sink, whose log makes every row appear exactly once."""
 
     def __init__(self, trips: DataFrame, store_dir: str) -> None:
-        super().__init__(trips, store_dir)
+        super().__init__(trips.sparkSession, store_dir)
         self._flagged = to_flagged_dataset(trips)
         self._output_dir = child(store_dir, "flagged")
 

@@ -6,11 +6,11 @@ drop trips that the audit has to count.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from triplint.runtime import storage
-from triplint.runtime.session import session_setting
+from triplint.runtime.session import session_setting, shuffle_partitions
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -21,9 +21,8 @@ class StreamJob(ABC):
     Starting it again on the same folder continues where it stopped, without losing or doubling a row.
     """
 
-    def __init__(self, trips: DataFrame, store_dir: str) -> None:
-        self.spark = trips.sparkSession
-        self.trips = trips
+    def __init__(self, spark: SparkSession, store_dir: str) -> None:
+        self.spark = spark
         self.store_dir = store_dir
 
     @abstractmethod
@@ -36,7 +35,7 @@ class StreamJob(ABC):
 
     def partitions(self) -> int:
         """The number of shuffle partitions. For a job with state, Spark keeps the one that it first started with."""
-        return int(self.spark.conf.get(_SHUFFLE_PARTITIONS))
+        return shuffle_partitions(self.spark)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job. Keyword arguments are those of ``DataStreamWriter.trigger``."""

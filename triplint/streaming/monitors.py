@@ -15,7 +15,9 @@ from triplint.analyses.zones import with_borough
 from triplint.columns import PICKUP
 from triplint.functions.numbers import percent
 from triplint.functions.wall_clock import day_of
-from triplint.operators.counting import count_flagged, sums
+from triplint.operators.counting import count_flagged
+from triplint.operators.flagging import add_flags
+from triplint.operators.joins import fits_broadcast
 from triplint.operators.summaries import summarise_files
 from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
@@ -28,17 +30,19 @@ from triplint.streaming.job import StreamJob
 ALERT_MIN_TRIPS = 3
 WINDOW_DAYS = 7
 
-# Every state partition is written in every batch, so state that the calendar bounds is best kept in few.
-SMALL_STATE_PARTITIONS = 8
-
 
 class Monitor(StreamJob):
-    """A streaming aggregation whose changed rows are upserted into a stored table after each batch."""
+    """A streaming aggregation whose changed rows are upserted into a stored table after each batch.
+
+    Every partition of the state is written in every batch, so there is by default just one for each core.
+    """
 
     keys: tuple[str, ...]
 
-    def __init__(self, trips: DataFrame, store_dir: str) -> None:
-        super().__init__(trips, store_dir)
+    def __init__(self, trips: DataFrame, store_dir: str, state_partitions: int | None = None) -> None:
+        super().__init__(trips.sparkSession, store_dir)
+        self.trips = trips
+        self._state_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
         self._totals = self.totals()
         self.table = SnapshotTable(self.spark, child(store_dir, "table"), dict(self._totals.dtypes))
 
@@ -51,7 +55,7 @@ class Monitor(StreamJob):
         self.table.upsert(changed, self.keys)
 
     def partitions(self) -> int:
-        return SMALL_STATE_PARTITIONS
+        return self._state_partitions
 
     def writer(self) -> DataStreamWriter:
         return self._totals.writeStream.outputMode("update").foreachBatch(self._store_batch)
@@ -114,50 +118,32 @@ class InvalidCodeMonitor(Monitor):
         unnoticed.select(*self._NOTICE_TYPES).write.parquet(child(self.store_dir, "notices"), mode="append")
         super().store(changed)
 
-    def partitions(self) -> int:
-        """Corrupt codes can take any number of values, so this state is spread over the whole cluster."""
-        return max(super().partitions(), self.spark.sparkContext.defaultParallelism)
-
     def read_notices(self) -> DataFrame:
         """The notices given so far."""
         return read_if_written(self.spark, child(self.store_dir, "notices"), self._NOTICE_TYPES)
 
 
-class BoroughWindowMonitor(StreamJob):
+class BoroughWindowMonitor(Monitor):
     """The flagged share per pickup borough in seven-day windows, one starting on every date.
 
-    The state is one row per day and zone, and boroughs and windows are added up from it. So no trip takes part in a
-    join, and none is copied seven times, as it would be by Spark's own sliding windows.
+    A trip adds to its seven windows within the task that read it, so only counts are shuffled, and a batch stores only
+    the windows that it touched. Junk zones all fall into the null borough and cannot swell the state.
     """
 
-    _TYPES = {
-        "window_start": "date",
-        "borough": "string",
-        "rows": "bigint",
-        "flagged": "bigint",
-        "flagged_pct": "double",
-    }
-
-    def __init__(self, trips: DataFrame, zones: DataFrame, store_dir: str) -> None:
-        super().__init__(trips, store_dir)
-        self._zones = zones
-        self.table = SnapshotTable(self.spark, child(store_dir, "table"), self._TYPES)
-
-    def partitions(self) -> int:
-        return SMALL_STATE_PARTITIONS
-
-    def writer(self) -> DataStreamWriter:
-        days = count_flagged(self.trips.where(F.isnotnull(PICKUP)), day_of(PICKUP).alias("day"), "PULocationID")
-        return days.writeStream.outputMode("complete").foreachBatch(self._store_windows)
+    keys = ("window_start", "borough")
 
-    def _store_windows(self, days: DataFrame, _batch_id: int) -> None:
-        covered = with_borough(days, self._zones).withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
-        window_start = F.date_sub("day", "age").alias("window_start")
-        windows = covered.groupBy(window_start, "borough").agg(*sums("rows", "flagged"))
-        self.table.publish(windows.withColumn("flagged_pct", percent("flagged", "rows")))
+    def __init__(self, trips: DataFrame, zones: DataFrame, store_dir: str, state_partitions: int | None = None) -> None:
+        self._zones = F.broadcast(zones) if fits_broadcast(zones) else zones
+        super().__init__(trips, store_dir, state_partitions)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def totals(self) -> DataFrame:
+        flagged = add_flags(self.trips.where(F.isnotnull(PICKUP)))
+        located = with_borough(flagged.select(day_of(PICKUP).alias("day"), "PULocationID", "flag_any"), self._zones)
+        covered = located.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
+        windows = covered.groupBy(F.date_sub("day", "age").alias("window_start"), "borough").agg(
+            F.count("*").alias("rows"), F.count_if("flag_any").alias("flagged")
+        )
+        return windows.withColumn("flagged_pct", percent("flagged", "rows"))
 
 
 def stream_file_summary(spark: SparkSession, location: str) -> DataFrame:

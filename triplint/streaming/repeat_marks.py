@@ -4,36 +4,88 @@ The trips seen so far are the written output itself. A state store would need a
 ``dropDuplicates`` would send all copies of one trip to one task and then drop them.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from triplint.columns import PICKUP, TRIP_IDENTITY
 from triplint.functions.wall_clock import day_of
-from triplint.operators.counting import count_rows
-from triplint.runtime.shared_folder import new_workspace
+from triplint.operators.colocation import hot_values
+from triplint.runtime.session import shuffle_partitions
+from triplint.runtime.shared_folder import checkpointed, new_workspace
 from triplint.runtime.storage import child
 from triplint.sinks.parquet_tables import read_if_written
 from triplint.sources.stream import stream_trips
 from triplint.streaming.job import StreamJob
 
-MAX_BROADCAST_HASHES = 4_000_000
+# Pickup minutes are counted on a ring of about four years, which bounds a batch's list of them to 32 MB.
+_MINUTES_ON_RING = 1 << 21
+
+_SHARDS_PER_PARTITION = 8
+
+
+def _month() -> Column:
+    """YYMM, or 0 without a pickup. Leaving out the century keeps wild timestamps from making endless partitions."""
+    return F.zeroifnull(F.pmod(F.year(PICKUP), 100) * 100 + F.month(PICKUP))
+
+
+def _minute() -> Column:
+    minutes = (F.unix_date(day_of(PICKUP)).cast("bigint") * 24 + F.hour(PICKUP)) * 60 + F.minute(PICKUP)
+    return F.zeroifnull(F.pmod(minutes, _MINUTES_ON_RING))
+
+
+def _second_bit() -> Column:
+    return F.expr(f"shiftleft(1L, zeroifnull(second({PICKUP})))")
+
 
+class Pickups(NamedTuple):
+    """When the trips of a batch began, from a scan of that one column."""
 
-def mark_repeats(trips: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add ``is_repeat``, which is false on exactly one of each set of equal trips, unless ``seen`` has the trip.
+    minutes: DataFrame  # per ``pickup_month`` and ``_minute``: its ``rows``, and its ``_seconds`` as bits
+    rows_per_month: dict[int, int]
 
-    Equal trips first compete with those from the same input partition, and only the winners go on to meet each other
-    and ``seen``. So no task gets more copies of a trip than one input partition held.
+    @classmethod
+    def of(cls, trips: DataFrame) -> "Pickups":
+        grouped = trips.groupBy(_month().alias("pickup_month"), _minute().alias("_minute"))
+        minutes = checkpointed(grouped.agg(F.count("*").alias("rows"), F.bit_or(_second_bit()).alias("_seconds")))
+        return cls(minutes, dict(minutes.groupBy("pickup_month").sum("rows").collect()))
+
+    def coinciding(self, others: DataFrame) -> DataFrame:
+        """Those of other trips that began in the same second as one of the batch, and so might equal it."""
+        ring = self.minutes.groupBy("_minute").agg(F.bit_or("_seconds").alias("_seconds"))
+        coincides = (_minute() == F.col("_minute")) & (F.col("_seconds").bitwiseAND(_second_bit()) != 0)
+        return others.join(F.broadcast(ring), coincides, "left_semi")
+
+    def shards(self) -> Column:
+        """Over how many shards a row's month is spread. A month of a few strays gets one, and so one output file."""
+        shards = _SHARDS_PER_PARTITION * shuffle_partitions(self.minutes.sparkSession)
+        total = sum(self.rows_per_month.values())
+        cases = " ".join(f"WHEN {month} THEN {-(-rows * shards // total)}" for month, rows in self.rows_per_month.items())
+        return F.expr(f"CASE pickup_month {cases} ELSE 1 END") if cases else F.lit(1)
+
+
+def mark_repeats(trips: DataFrame, seen: DataFrame, pickups: Pickups | None = None) -> DataFrame:
+    """Add ``pickup_month`` and ``is_repeat``, which is false on one of each set of equal trips unless ``seen`` has it.
+
+    Trips are shuffled once. Only those of a crowded minute first compete with the equal trips from their own input
+    partition; the losers are repeats for certain and are spread over all tasks, so no task gets all copies of a trip.
     """
+    pickups = pickups or Pickups.of(trips)
+    is_crowded = _minute().isin(hot_values(pickups.minutes, "_minute"))
     heat = Window.partitionBy(*TRIP_IDENTITY, "_heat").orderBy("file")
-    entrants = trips.withColumns({"_heat": F.spark_partition_id(), "_new": F.lit(True)})
-    advanced = entrants.withColumn("_heat", F.when(F.row_number().over(heat) > 1, F.col("_heat")))
-    field = advanced.unionByName(seen.select(*TRIP_IDENTITY, F.lit(False).alias("_new")), allowMissingColumns=True)
+    crowded = trips.where(is_crowded).withColumn("_heat", F.spark_partition_id())
+    crowded = crowded.withColumn("_heat", F.when(F.row_number().over(heat) > 1, F.col("_heat")))
+    entrants = trips.where(~is_crowded).unionByName(crowded, allowMissingColumns=True).withColumn("_new", F.lit(True))
 
-    final = Window.partitionBy(*TRIP_IDENTITY, "_heat").orderBy("_new", "file")
-    marked = field.withColumn("is_repeat", F.isnotnull("_heat") | (F.row_number().over(final) > 1))
-    return marked.where("_new").drop("_heat", "_new")
+    earlier = pickups.coinciding(seen.select(*TRIP_IDENTITY)).withColumn("_new", F.lit(False))
+    field = entrants.unionByName(earlier, allowMissingColumns=True).withColumn("pickup_month", _month())
+    field = field.withColumn("_shard", F.pmod(F.xxhash64(*TRIP_IDENTITY, "_heat"), pickups.shards()))
+    final = Window.partitionBy("pickup_month", "_shard", *TRIP_IDENTITY, "_heat").orderBy("_new", "file")
+    is_repeat = F.isnotnull("_heat") | (F.row_number().over(final) > 1)
+    marked = field.repartition("pickup_month", "_shard").withColumn("is_repeat", is_repeat)
+    return marked.where("_new").drop("_heat", "_new", "_shard")
 
 
 class RepeatMarkStream(StreamJob):
@@ -44,39 +96,24 @@ class RepeatMarkStream(StreamJob):
     """
 
     def __init__(self, trips: DataFrame, store_dir: str) -> None:
-        super().__init__(trips, store_dir)
+        super().__init__(trips.sparkSession, store_dir)
+        self._trips = trips
         self._output_dir = child(store_dir, "trips")
         self._types = {**dict(trips.dtypes), "is_repeat": "boolean", "pickup_month": "int", "batch": "bigint"}
 
     def writer(self) -> DataStreamWriter:
-        return self.trips.writeStream.foreachBatch(self.store)
+        return self._trips.writeStream.foreachBatch(self.store)
 
     def store(self, trips: DataFrame, batch_id: int) -> None:
         """Mark and write one batch."""
-        # YYMM, or 0 without a pickup. Leaving out the century keeps wild timestamps from making endless partitions.
-        month = F.zeroifnull(F.pmod(F.year(PICKUP), 100) * 100 + F.month(PICKUP))
-        dated = trips.withColumn("pickup_month", month)
-        marked = mark_repeats(dated, self._seen_before(dated, batch_id)).withColumn("batch", F.lit(batch_id))
+        pickups = Pickups.of(trips)
+        folders = [f"pickup_month={month}" for month in pickups.rows_per_month]
+        seen = read_if_written(self.spark, self._output_dir, self._types, folders)
+        originals = seen.where((F.col("batch") < batch_id) & ~F.col("is_repeat"))
+        marked = mark_repeats(trips, originals, pickups).withColumn("batch", F.lit(batch_id))
         writer = marked.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._output_dir, mode="overwrite", partitionBy=["pickup_month", "batch"])
 
-    def _seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The originals of earlier batches, as far as trips of this batch could repeat them."""
-        if batch_id == 0:
-            return batch.limit(0)
-        rows_per_month = dict(count_rows(batch, "pickup_month").collect())
-        folders = [f"pickup_month={month}" for month in rows_per_month]
-        seen = read_if_written(self.spark, self._output_dir, self._types, folders)
-        seen = seen.where((F.col("batch") < batch_id) & ~F.col("is_repeat"))
-        # So that whole months are not shuffled to meet a few strays, a small batch broadcasts the hashes of its trips
-        # and a large one its pickup days, of which there are at most 31 for each month partition.
-        if sum(rows_per_month.values()) <= MAX_BROADCAST_HASHES:
-            probe = F.xxhash64(*TRIP_IDENTITY)
-        else:
-            probe = F.xxhash64("pickup_month", F.dayofmonth(PICKUP))
-        probes = F.broadcast(batch.select(probe.alias("probe")).distinct())
-        return seen.withColumn("probe", probe).join(probes, "probe", "left_semi")
-
     def read(self) -> DataFrame:
         return read_if_written(self.spark, self._output_dir, self._types)
 
