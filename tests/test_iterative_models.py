@@ -83,6 +83,13 @@ def test_root_causes_break_ties_by_label_and_stop_when_nothing_stands_out(spark)
     assert [row.label for row in peel_slices(trips).collect()] == ["vendor=3"]
 
 
+@pytest.mark.parametrize("absurd", [1e200, 1e308])
+def test_one_absurd_distance_does_not_stop_the_clipping(spark, absurd):
+    miles = [*(2 + number / 100 for number in range(50)), 500.0, absurd]
+    zone = clip_speeds(trips_frame(spark, [trip(trip_distance=distance) for distance in miles])).first()
+    assert (zone.set_aside, zone.rounds, zone.max_mph) == (2, 2, pytest.approx(2.49 * 6))
+
+
 def test_speed_limits(spark, location):
     zones = defaultdict(list)
     for row in flagged_records(location):

@@ -15,7 +15,7 @@ from triplint.models.anomalies import rule_candidates, score_anomalies, summaris
 from triplint.models.clock_resolution import dst_clock_resolution, resolve_clocks
 from triplint.models.clusters import cluster_flagged_trips, flagged_trip_clusters
 from triplint.models.missingness import null_pattern_model, predict_null_pattern
-from triplint.models.rate_codes import ratecode_imputation, suggest_rate_codes
+from triplint.models.rate_codes import price_cell, ratecode_imputation, suggest_rate_codes
 from triplint.sources.tables import read_zones
 
 
@@ -142,6 +142,21 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
     assert sorted(row[:3] for row in summarise_reasons(scored, 10).collect()) == [(r, 1, 1) for r in sorted(planted)]
 
 
+def test_december_lies_one_month_before_january(spark):
+    strays = [
+        trip("2024-01", "2023-12-31 10:00", "2023-12-31 10:10", store_and_fwd_flag="stray"),
+        trip("2024-05", "2024-04-30 10:00", "2024-04-30 10:10", store_and_fwd_flag="stray"),
+    ]
+    scored = score_anomalies(trips_frame(spark, [*50 * [trip()], *strays, *9 * strays[1:]]))
+    assert len({row.score for row in scored.where("store_and_fwd_flag = 'stray'").collect()}) == 1
+
+
+def test_unknown_negative_and_high_fares_have_price_cells_of_their_own(spark):
+    fares = [0.0, -5.0, 200.0, 300.0, 900.0, None, NAN]
+    cells = [row[0] for row in trips_frame(spark, [trip(fare_amount=fare) for fare in fares]).select(price_cell()).collect()]
+    assert len(set(cells)) == len(fares) - 1 and cells[-1] == cells[-2]
+
+
 def test_rule_candidates_add_up_the_most_surprising_trips(spark, sample):
     odd = unflagged_anomaly_scores(spark, sample).where("reason_score >= 8").collect()
     candidates = rule_candidates(spark, sample).collect()
@@ -183,6 +198,22 @@ def test_clock_resolution_recovers_known_rides(spark):
     assert (half_known.pickup_side, half_known.dropoff_side, half_known.true_order) == ("before", None, None)
 
 
+def test_equal_times_are_a_stuck_clock_unless_the_distance_takes_an_hour(spark):
+    start = datetime(2024, 5, 1, 1, 10)
+    stuck = 20 * [trip(pickup=start, dropoff=start, trip_distance=0.3)]
+    long_rides = [
+        trip(pickup=start, dropoff=start + timedelta(minutes=50 + number % 21), trip_distance=20.0)
+        for number in range(400)
+    ]
+    night = [trip("2024-11", "2024-11-03 01:20", "2024-11-03 01:20", trip_distance=miles) for miles in (0.3, 2.0, 20.0)]
+    trips = trips_frame(spark, [*ordinary_rides(1000, datetime(2024, 5, 1, 0, 30)), *stuck, *long_rides, *night])
+
+    resolved = resolve_clocks(trips).orderBy("trip_distance").collect()
+    assert [(row.true_order, row.elapsed_seconds) for row in resolved] == [("equal", 0), ("equal", 0), ("forward", 3600)]
+    assert (resolved[2].pickup_side, resolved[2].dropoff_side) == ("before", "after")
+    assert all(row.order_confidence > 0.5 for row in resolved)
+
+
 def test_clock_resolution_puts_dst_like_trips_in_forward_order(spark, sample):
     resolved = records(dst_clock_resolution(spark, sample))
     turned = [row for row in resolved if row[PICKUP] and row[DROPOFF] and row[PICKUP].hour == row[DROPOFF].hour]

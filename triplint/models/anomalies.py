@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplint.columns import ITEM_COLUMNS, PICKUP, TRIP_COLUMNS
-from triplint.functions.file_names import file_period
-from triplint.functions.wall_clock import period_of, trip_seconds
+from triplint.functions.file_names import file_month
+from triplint.functions.wall_clock import month_of, trip_seconds
 from triplint.models.features import BINS, code_bin, count_cells, look_up_cells, pair_of, scale_bin, with_cells
 from triplint.operators.counting import sums
 from triplint.operators.flagging import clean_trips
@@ -36,7 +36,7 @@ def _binned_fields() -> dict[str, Column]:
         "fare": scale_bin("fare_amount", 3),
         "tip_share": scale_bin(F.try_divide("tip_amount", "fare_amount"), 4),
         "unexplained_total": scale_bin(F.rint((F.col("total_amount") - items) * 10), 0.5),
-        "period_mismatch": scale_bin(period_of(PICKUP) - file_period("file"), 1),
+        "period_mismatch": scale_bin(month_of(PICKUP) - file_month("file"), 1),
         "airport_charge": scale_bin(F.zeroifnull("airport_fee"), 0.5),
         "rate_code": code_bin("RatecodeID"),
         "payment": code_bin("payment_type"),

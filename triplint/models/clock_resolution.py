@@ -3,31 +3,34 @@
 On the first Sunday of November, a reading of 01:30 can be before or after the clock went back. A trip with such a
 time has up to four readings. Each is weighed by how plausible its elapsed time is for the trip's distance, and by how
 busy its pickup hour is: the second pass is, by the body's clock, an ordinary night's two o'clock. Both are learned
-from the clean trips of other nights.
+from other nights, as is the share of trips that end at the very time they began.
 """
 
 import math
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.columns import DROPOFF, PICKUP
-from triplint.functions.rules import holds
+from triplint.functions.logic import any_of
+from triplint.functions.numbers import total
+from triplint.functions.rules import MAIN_FLAGS, holds
 from triplint.functions.wall_clock import REPEATED_HOUR, SECONDS_PER_HOUR, day_of, is_fallback_sunday, trip_seconds
 from triplint.models.features import scale_bin
-from triplint.operators.flagging import clean_trips
+from triplint.operators.flagging import add_flags
 from triplint.runtime.shared_folder import checkpointed
 from triplint.sources.delivery import read_trips
 
 # About one clock in a hundred is simply wrong. Spread over an hour, that is the density left for any elapsed time.
 FAULTY_CLOCK_DENSITY = 0.01 / SECONDS_PER_HOUR
 
-# A distance needs this many night trips to have a typical duration of its own.
-MIN_TRIPS = 10
+# Each distance starts with this many imaginary trips like those of all distances, so that a rare one says little.
+PRIOR_TRIPS = 2
 
-# Without any night trips to learn from, a ride takes 15 minutes, give or take a factor of e.
-_DEFAULT_DURATION = {"centre": math.log(900), "spread": 1.0}
+# The moments of the logarithm of a duration, and the share of equal times. All distances together start from these
+# values: a ride of 15 minutes, give or take a factor of e.
+_FIRST_GUESS = {"centre": math.log(900), "square": math.log(900) ** 2 + 1, "equal_share": 0.003}
 _MIN_SPREAD = 0.15
 
 
@@ -40,21 +43,37 @@ def _distance_bin() -> Column:
 
 
 def describe_ordinary_nights(trips: DataFrame) -> DataFrame:
-    """Log-normal durations of the trips starting from 01:00 to 03:00, and how many start in the second of these hours.
+    """Sums and counts over the trips that start from 01:00 to 03:00 and have no fault other than equal times.
 
     There is one row per distance bin, and one with a null bin for all distances.
     """
     small_hours = F.hour(PICKUP).between(REPEATED_HOUR, REPEATED_HOUR + 1) & ~is_fallback_sunday(day_of(PICKUP))
-    nights = clean_trips(trips.where(small_hours & F.isnotnull(DROPOFF)))
-    durations = nights.select(_distance_bin(), F.ln(trip_seconds()).alias("log_seconds"), F.hour(PICKUP).alias("hour"))
-    return durations.rollup("distance_bin").agg(
-        F.count("*").alias("trips"),
-        F.count_if(F.col("hour") > REPEATED_HOUR).alias("later_trips"),
-        F.avg("log_seconds").alias("centre"),
-        F.greatest(F.stddev_pop("log_seconds"), F.lit(_MIN_SPREAD)).alias("spread"),
+    other_fault = any_of(F.col(flag) for flag in MAIN_FLAGS if flag != "flag_equal_time")
+    nights = add_flags(trips.where(small_hours & F.isnotnull(DROPOFF))).where(~other_fault)
+    log_seconds = F.ln(trip_seconds())
+    observed = {"centre": log_seconds, "square": log_seconds**2, "equal_share": F.col("flag_equal_time").cast("int")}
+    return (
+        nights.withColumns({"distance_bin": _distance_bin(), **observed})
+        .rollup("distance_bin")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(F.hour(PICKUP) > REPEATED_HOUR).alias("later_trips"),
+            *(F.struct(total(name).alias("sum"), F.count(name).alias("trips")).alias(name) for name in observed),
+        )
     )
 
 
+def _estimates(overall: Row | None, prior_trips: float) -> dict[str, Column]:
+    """The means for a row's distance bin, drawn toward those of all distances, and these toward the first guess."""
+
+    def estimate(name: str, guess: float) -> Column:
+        if overall:
+            guess = (overall[name].sum + prior_trips * guess) / (overall[name].trips + prior_trips)
+        return (F.zeroifnull(f"{name}.sum") + prior_trips * guess) / (F.zeroifnull(f"{name}.trips") + prior_trips)
+
+    return {name: estimate(name, guess) for name, guess in _FIRST_GUESS.items()}
+
+
 def _chance_of_after(time: str, if_ambiguous: Column) -> Column:
     """The prior probability that a time lies after the change of the trip's ``night``: 0 or 1 unless ambiguous."""
     hours_past = F.datediff(day_of(time), "night") * 24 + F.hour(time) - REPEATED_HOUR
@@ -64,7 +83,9 @@ def _chance_of_after(time: str, if_ambiguous: Column) -> Column:
 def _reading(pickup_after: int, dropoff_after: int) -> Column:
     """One way to place both times, with its elapsed seconds and its unnormalised posterior ``weight``."""
     elapsed = f"(wall_seconds + {(dropoff_after - pickup_after) * SECONDS_PER_HOUR})"
-    density = f"try_divide(exp(-pow((ln({elapsed}) - centre) / spread, 2) / 2), {elapsed} * spread * sqrt(2 * pi()))"
+    log_normal = f"try_divide(exp(-pow((ln({elapsed}) - centre) / spread, 2) / 2), {elapsed} * spread * sqrt(2 * pi()))"
+    # Densities are per second, which is how finely times are recorded; so the share of equal times is one too.
+    density = f"IF({elapsed} = 0, equal_share, (1 - equal_share) * {log_normal})"
     prior = f"abs({1 - pickup_after} - pickup_after) * abs({1 - dropoff_after} - dropoff_after)"
     sides = ("before", "after")
     return F.expr(
@@ -77,21 +98,38 @@ def _reading(pickup_after: int, dropoff_after: int) -> Column:
     )
 
 
-def resolve_clocks(trips: DataFrame) -> DataFrame:
-    """Every trip with a time in the repeated hour of any year, with its most probable reading.
+def _probability(agrees: str) -> str:
+    """SQL for the probability of all readings ``r`` that meet a condition."""
+    return f"""aggregate(readings, 0D, (sum, r) -> sum + IF({agrees}, r.weight, 0))
+               / aggregate(readings, 0D, (sum, r) -> sum + r.weight)"""
+
 
-    ``pickup_side`` and ``dropoff_side`` are 'before' or 'after' the change, and ``confidence`` is the probability that
-    both are right. ``elapsed_seconds`` and ``true_order`` follow from them. They have their own ``elapsed_confidence``,
-    as a trip that fits within one pass has a certain duration even though it could belong to either.
+def _best_reading() -> Column:
+    """Of the most probable order, the most probable elapsed time, and of that the most probable sides."""
+    return F.expr(
+        f"""array_max(transform(readings, own -> struct(
+            {_probability("sign(r.elapsed_seconds) <=> sign(own.elapsed_seconds)")} AS order_confidence,
+            {_probability("r.elapsed_seconds <=> own.elapsed_seconds")} AS elapsed_confidence,
+            {_probability("r.pickup_side <=> own.pickup_side AND r.dropoff_side <=> own.dropoff_side")} AS confidence,
+            own.elapsed_seconds AS elapsed_seconds, own.pickup_side AS pickup_side, own.dropoff_side AS dropoff_side
+        )))"""
+    )
+
+
+def resolve_clocks(trips: DataFrame, prior_trips: float = PRIOR_TRIPS) -> DataFrame:
+    """Every trip with a time in the repeated hour of any year, with its most probable ``true_order``.
+
+    ``elapsed_seconds`` is the most probable one in that order. ``pickup_side`` and ``dropoff_side``, 'before' or
+    'after' the change, are the most probable that give it, and ``confidence`` is the probability that both are right.
+    Order and duration have confidences of their own, as a trip that fits within one pass could belong to either.
     ``standard_pickup`` and ``standard_dropoff`` are the times on a clock that had been changed all along, so that
     they sort in their true order.
     """
     nights = checkpointed(describe_ordinary_nights(trips))
     overall = nights.where("distance_bin IS NULL").first()
     later_share = (overall.later_trips + 1) / (overall.trips + 3) if overall else 1 / 3
-    any_distance = overall if overall and overall.trips >= MIN_TRIPS else _DEFAULT_DURATION
     # There is a fixed number of distance bins, which bounds the broadcast.
-    by_distance = F.broadcast(nights.where(F.col("trips") >= MIN_TRIPS).select("distance_bin", *_DEFAULT_DURATION))
+    by_distance = F.broadcast(nights.select("distance_bin", *_FIRST_GUESS))
 
     shown = ("file", "VendorID", PICKUP, DROPOFF, "trip_distance")
     night = F.when(_in_repeated_hour(PICKUP), day_of(PICKUP)).when(_in_repeated_hour(DROPOFF), day_of(DROPOFF))
@@ -99,17 +137,14 @@ def resolve_clocks(trips: DataFrame) -> DataFrame:
     weighed = (
         ambiguous.where("night IS NOT NULL")
         .join(by_distance, "distance_bin", "left")
-        .fillna({name: any_distance[name] for name in _DEFAULT_DURATION})
+        .withColumns(_estimates(overall, prior_trips))
+        .withColumn("spread", F.sqrt(F.greatest(F.expr("square - centre * centre"), F.lit(_MIN_SPREAD**2))))
         .withColumn("pickup_after", _chance_of_after(PICKUP, F.lit(later_share)))
         .withColumn("dropoff_after", _chance_of_after(DROPOFF, F.nvl2(PICKUP, F.lit(0.5), F.lit(later_share))))
         .withColumn("readings", F.array(*(_reading(*sides) for sides in product((0, 1), repeat=2))))
-        .withColumn("best", F.array_max("readings"))
+        .withColumn("best", _best_reading())
     )
 
-    def probability(agrees: str) -> str:
-        return f"""aggregate(readings, 0D, (sum, r) -> sum + IF({agrees}, r.weight, 0))
-                   / aggregate(readings, 0D, (sum, r) -> sum + r.weight)"""
-
     def standard_time(time: str, end: str) -> str:
         return f"IF(best.{end}_side = 'before', {time} - INTERVAL 1 HOUR, {time}) AS standard_{end}"
 
@@ -118,12 +153,13 @@ def resolve_clocks(trips: DataFrame) -> DataFrame:
         "night",
         "best.pickup_side",
         "best.dropoff_side",
-        f"{probability('r.pickup_side <=> best.pickup_side AND r.dropoff_side <=> best.dropoff_side')} AS confidence",
+        "best.confidence",
         standard_time(PICKUP, "pickup"),
         standard_time(DROPOFF, "dropoff"),
         "best.elapsed_seconds",
         "decode(sign(best.elapsed_seconds), 1, 'forward', 0, 'equal', -1, 'reversed') AS true_order",
-        f"nullif({probability('r.elapsed_seconds = best.elapsed_seconds')}, 0) AS elapsed_confidence",
+        "nvl2(best.elapsed_seconds, best.elapsed_confidence, NULL) AS elapsed_confidence",
+        "nvl2(best.elapsed_seconds, best.order_confidence, NULL) AS order_confidence",
     )
 
 

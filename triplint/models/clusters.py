@@ -5,6 +5,8 @@ runs on all trips and usually settles at once. Centres are means of whole-number
 of addition, so any partitioning gives the same clusters; the random start of MLlib's k-means does not.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from triplint.operators.flagging import add_flags
 from triplint.runtime.frames import local_frame
 from triplint.sources.delivery import read_trips
 
+log = logging.getLogger(__name__)
+
 CLUSTERS = 6
 AXES = ("fare", "distance", "minutes")
 
@@ -109,20 +113,25 @@ def _assign(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows, means, errors
 
 
-def cluster_flagged_trips(trips: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """The centres, by rising fare, each with its trips and their squared error. Fewer distinct points give fewer."""
+def cluster_flagged_trips(trips: DataFrame, clusters: int = CLUSTERS, max_passes: int = MAX_PASSES) -> DataFrame:
+    """The centres, by rising fare, each with its trips and their squared error. Fewer distinct points give fewer.
+
+    Centres that have not settled after ``max_passes`` over the trips are returned as they are, with a warning.
+    """
     points = flagged_points(trips)
     means = _starting_centres(points, clusters)
     if len(means) == 0:
         return local_frame(trips.sparkSession, [], _RESULT_TYPES)
 
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         centres = np.array(sorted(means.tolist()))
         rows, means, errors = _assign(points, centres)
         # A mean is only known to within a step, so a smaller move is none.
         moves = np.where(np.abs(means - centres) * _STEPS_PER_UNIT > 1, means - centres, 0)
         if rows @ (moves**2).sum(axis=1) <= MIN_GAIN * errors.sum():
             break
+    else:
+        log.warning("The cluster centres were still moving after %d passes", max_passes)
     results = zip(range(len(centres)), *centres.T.tolist(), rows.tolist(), errors.tolist())
     return local_frame(trips.sparkSession, results, _RESULT_TYPES)
 

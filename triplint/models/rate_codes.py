@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.columns import DROPOFF, PICKUP
-from triplint.functions.numbers import cents, clamp
+from triplint.functions.numbers import cents
 from triplint.functions.rules import holds
 from triplint.functions.wall_clock import trip_seconds
 from triplint.models.features import code_bin, count_cells, is_held_out, look_up_cells, pair_of, scale_bin, with_cells
@@ -17,22 +17,29 @@ TARIFF_CODES = (1, 2, 3, 4, 5, 6)
 # Every cell starts with this many imaginary trips in the overall proportions, so that a rare cell says little.
 PRIOR_TRIPS = 2
 
-_HIGHEST_FLAT_FARE_CENTS = 20_000
+# Up to this fare, every price in cents is a cell of its own. Other fares share cells on a logarithmic scale.
+HIGHEST_FLAT_FARE_CENTS = 20_000
 
 _SHOWN = ("file", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "RatecodeID")
 
 
-def _features() -> dict[str, Column]:
-    """What gives a tariff away: special zones, flat prices, and even sums that are not that year's meter price."""
+def price_cell(highest_flat_cents: int = HIGHEST_FLAT_FARE_CENTS) -> Column:
+    """The cell of a fare. Negative, very high and unknown fares have cells apart from each other and from zero."""
     fare_cents = cents("fare_amount")
-    is_even_sum = holds(fare_cents % 500 == 0).cast("int")
+    coarse = highest_flat_cents + 1 + scale_bin("fare_amount", 8)
+    return F.when(fare_cents.between(0, highest_flat_cents), fare_cents.try_cast("int")).otherwise(coarse)
+
+
+def _features(highest_flat_cents: int) -> dict[str, Column]:
+    """What gives a tariff away: special zones, flat prices, and even sums that are not that year's meter price."""
+    is_even_sum = holds(cents("fare_amount") % 500 == 0).cast("int")
     year = F.zeroifnull(F.pmod(F.year(PICKUP), 100))
     # A meter charges about as much for setting off as for each mile or each ten minutes.
     unit_price = F.try_divide("fare_amount", 1 + F.col("trip_distance") + trip_seconds() / 600)
     return {
         "pickup_zone": code_bin("PULocationID"),
         "dropoff_zone": code_bin("DOLocationID"),
-        "price": clamp(fare_cents, 0, _HIGHEST_FLAT_FARE_CENTS).cast("int"),
+        "price": price_cell(highest_flat_cents),
         "meter_fit": pair_of(pair_of(is_even_sum, year), scale_bin(unit_price, 20)),
     }
 
@@ -47,12 +54,12 @@ def _evidence(counts: DataFrame, priors: dict[int, float]) -> DataFrame:
     return counts.groupBy("cell").agg(F.array(*(lift(*prior) for prior in priors.items())).alias("value"))
 
 
-def suggest_rate_codes(trips: DataFrame) -> DataFrame:
+def suggest_rate_codes(trips: DataFrame, highest_flat_cents: int = HIGHEST_FLAT_FARE_CENTS) -> DataFrame:
     """``suggested_ratecode`` for every trip without a rate code, and for the held-out trips that have a tariff code.
 
     The suggestion is always a code seen in training, and null only if there was nothing to train on.
     """
-    features = _features()
+    features = _features(highest_flat_cents)
     rows = with_cells(trips.select(*_SHOWN), features)
     has_tariff = F.col("RatecodeID").isin(*TARIFF_CODES)
     training = rows.where(has_tariff & ~is_held_out()).withColumn("code", F.col("RatecodeID").cast("int"))

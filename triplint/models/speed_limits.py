@@ -1,9 +1,11 @@
 """Derive each pickup zone's plausible speeds by sigma clipping."""
 
 import math
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.columns import DROPOFF, PICKUP
@@ -20,6 +22,10 @@ MAX_CLIPPINGS = 10
 # A speed exactly on the limit, such as the odd one out among ten, must not be lost to floating-point error.
 _ON_THE_LIMIT = 1 + 1e-12
 
+# Beyond this speed, squares could overflow. Such a zone is measured in a larger unit, a power of two.
+_HUGE_SPEED = 1e120
+_HUGE_UNIT = 2.0**600
+
 _RESULT_TYPES = {
     "PULocationID": "bigint",
     "rows": "bigint",
@@ -60,18 +66,23 @@ def trip_speeds(trips: DataFrame) -> DataFrame:
     """``zone`` and ``mph`` of the clean trips that have both times and a positive, finite distance."""
     distance = F.col("trip_distance")
     timed = clean_trips(trips).where((F.col(PICKUP) < F.col(DROPOFF)) & is_finite(distance) & (distance > 0))
-    mph = F.try_divide(distance * SECONDS_PER_HOUR, trip_seconds())
+    mph = F.least(F.try_divide(distance * SECONDS_PER_HOUR, trip_seconds()), F.lit(sys.float_info.max))
     return timed.select(F.col("PULocationID").cast("int").alias("zone"), mph.alias("mph"))
 
 
+def _without_overflow(statistic: Callable[[Column], Column]) -> Column:
+    mph = F.col("mph")
+    return F.when(F.max(mph) > _HUGE_SPEED, statistic(mph / _HUGE_UNIT) * _HUGE_UNIT).otherwise(statistic(mph))
+
+
 def _describe_kept(speeds: DataFrame, zones: dict[int, _Zone]) -> list[Row]:
     intervals = [(number, zone.low, zone.high) for number, zone in zones.items()]
     limits = local_frame(speeds.sparkSession, intervals, {"zone": "int", "low": "double", "high": "double"})
     kept = speeds.join(F.broadcast(limits), "zone").where("mph BETWEEN low AND high")
     statistics = kept.groupBy("zone").agg(
         F.count("*").alias("rows"),
-        F.avg("mph").alias("mean"),
-        F.stddev_pop("mph").alias("deviation"),
+        _without_overflow(F.avg).alias("mean"),
+        _without_overflow(F.stddev_pop).alias("deviation"),
         F.min("mph").alias("slowest"),
         F.max("mph").alias("fastest"),
     )
