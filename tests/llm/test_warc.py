@@ -1,15 +1,22 @@
 """Pages survive the round trip through deduplicated archives. All pages and addresses are made up for the test."""
 
 import gzip
-import hashlib
 import io
 
+import duckdb
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_key, with_clashing
-from tests.support.results import records
+from tests.llm.support import ODD_TEXTS, with_clashing
+from tests.support.results import assert_same_table, records
 from triplint import InputError
-from triplint.llm.warc import captures_of, read_archives, resolve_revisits, warc_round_trip, write_archives
+from triplint.llm.warc import (
+    PAGE_RECORDS_SQL,
+    captures_of,
+    read_archives,
+    resolve_revisits,
+    warc_round_trip,
+    write_archives,
+)
 from triplint.llm.warc_format import decode_captures
 from triplint.runtime.frames import local_frame
 
@@ -24,18 +31,11 @@ def test_the_query_marks_revisits_from_a_hundred_bytes_on(spark, tmp_path):
     texts = [*ODD_TEXTS, "é" * 50, "x" * 99] * 2 + [FORGED_RECORD] * 200
     rows = [(page_id, "http://pages.example/", html) for page_id, html in enumerate(texts, -3)]
     pages(spark, reversed(rows)).write.parquet(str(tmp_path / "pages.parquet"))
-    expected, originals = {}, {}
-    for page_id, _, html in rows:
-        payload = (html or "").encode()
-        original = originals.setdefault(payload, page_id) if len(payload) >= 100 else page_id
-        expected[page_id] = {
-            "page_id": page_id,
-            "payload_bytes": len(payload),
-            "payload_digest": hashlib.sha256(payload).hexdigest(),
-            "record_type": "response" if original == page_id else "revisit",
-            "refers_to": None if original == page_id else original,
-        }
-    assert by_key(warc_round_trip(spark, str(tmp_path)), "page_id") == expected
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(tmp_path / "pages.parquet/*.parquet")).create_view("pages")
+        expected = connection.sql(PAGE_RECORDS_SQL).to_arrow_table()
+    assert expected["record_type"].to_pylist().count("revisit") == 3 + 199
+    assert_same_table(warc_round_trip(spark, str(tmp_path)), expected)
 
 
 def test_odd_rows_come_back_with_their_payloads_stored_once(spark, tmp_path):

@@ -38,6 +38,17 @@ _RECORD = pa.schema(
     }
 )
 
+# What ``warc_round_trip`` must recover, stated in DuckDB's SQL for the tests.
+PAGE_RECORDS_SQL = f"""
+SELECT page_id, payload_bytes, payload_digest, IF(original IS NULL, 'response', 'revisit') AS record_type,
+    original AS refers_to
+FROM (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+        IF(payload_bytes >= {MIN_REVISIT_BYTES}, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS original
+    FROM pages
+)
+"""
+
 
 def captures_of(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, and ``html`` as the UTF-8 ``payload`` that ``write_archives`` takes. Null is empty."""
