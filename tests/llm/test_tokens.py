@@ -10,11 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_key, documents, identified, prose, table_rows, with_clashing
-from tests.support.results import assert_same_table, records
+from tests.support.results import assert_same_table, files_under, records
+from triplint import InputError
 from triplint.llm import tokenizing
 from triplint.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from triplint.llm.packing import assemble_sequences, cut_into_pieces, pack_documents, pack_pieces, sequence_packing
@@ -139,8 +139,11 @@ def test_odd_rows_in_several_shards_can_be_mapped_without_the_library(spark, tmp
     assert [row["doc_id"] for row in stored] == [doc_id for doc_id, _ in in_order]
     assert [row["ids"] for row in stored] == [as_bytes(ids) for ids in expected]
     assert [row["start"] for row in stored] == np.cumsum([0, *map(len, expected)])[:-1].tolist()
-    with pytest.raises(AnalysisException, match="already exists"):
+
+    before = files_under(folder)
+    with pytest.raises(InputError, match="already holds"):
         write_token_files(docs, str(folder))
+    assert files_under(folder) == before
 
 
 def test_empty_tables(spark, tmp_path):

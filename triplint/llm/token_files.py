@@ -21,11 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from triplint.errors import InputError
 from triplint.llm.corpus import read_documents
 from triplint.llm.tasks import atomic_output, ship_package, slices_by_size, slices_by_weight
 from triplint.llm.tokenizing import BYTES_PER_CALL, Vocabulary
 from triplint.runtime import storage
-from triplint.runtime.session import shuffle_partitions
 from triplint.runtime.shared_folder import new_workspace
 from triplint.sources.footers import arrow_location
 
@@ -74,6 +74,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = storage.qualified(spark, folder)
+    if storage.exists(spark, storage.child(folder, "manifest")):
+        raise InputError(f"{folder} already holds token files")
     vocabulary = Vocabulary(spark, tokenizer_path)
     dtype = "<u2" if max(vocabulary.size - 1, end_id) < 1 << 16 else "<u4"
 
@@ -128,7 +130,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from _documents(Shard(f"{folder}/{entry['shard']}", entry["dtype"]), entry["first_token"])
 
-    shards = read_manifest(spark, folder).repartition(shuffle_partitions(spark))
+    manifest = read_manifest(spark, folder)
+    shards = manifest.repartition(max(manifest.count(), 1))
     return shards.mapInArrow(read_shards, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 

@@ -17,7 +17,6 @@ from triplint.llm.tasks import atomic_output, ship_package, slices_by_size
 from triplint.llm.warc_format import decode_captures, encode_capture, encode_info
 from triplint.operators.joins import salted_join
 from triplint.runtime import storage
-from triplint.runtime.session import shuffle_partitions
 from triplint.runtime.shared_folder import new_workspace, stored
 from triplint.sources.footers import arrow_location
 from triplint.sources.tables import read_table
@@ -122,8 +121,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     ship_package(spark)
     files = spark.read.load(storage.escape_glob(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    paths = files.select("path").repartition(shuffle_partitions(spark))
-    return paths.mapInArrow(_read_records, from_arrow_schema(_RECORD))
+    return files.select("path").mapInArrow(_read_records, from_arrow_schema(_RECORD))
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
