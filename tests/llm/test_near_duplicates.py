@@ -12,7 +12,7 @@ from tests.llm.support import ODD_TEXTS, by_key, documents, identified, prose, t
 from tests.support.results import records
 from triplint.llm.components import connected_components
 from triplint.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, simhash, simhash_components
-from triplint.llm.pigeonhole import allocate_thresholds, group_correlated_bits, hamming_links
+from triplint.llm.pigeonhole import allocate_thresholds, cheapest_partition_count, group_correlated_bits, hamming_links
 from triplint.runtime.frames import local_frame
 
 
@@ -50,6 +50,10 @@ def test_thresholds_are_the_cheapest_that_cover_the_radius():
         assert tuple(units) == min(allowed, key=lambda option: sum(cost[row, n] for cost, n in zip(costs, option)))
 
 
+def test_partitions_widen_as_the_corpus_grows():
+    assert [cheapest_partition_count(total, 4) for total in (0, 10**8, 10**10)] == [3, 3, 2]
+
+
 def test_correlated_bits_share_a_partition():
     bits = np.random.default_rng(2).integers(0, 2, (2_000, 64))
     bits[:, ::4] = bits[:, :1]

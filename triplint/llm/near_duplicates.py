@@ -1,6 +1,6 @@
 """Group near-duplicate documents by SimHash. Texts are read once; all later steps work on 8-byte fingerprints."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from triplint.llm.components import connected_components
 from triplint.llm.corpus import read_documents
-from triplint.llm.pigeonhole import BITS, PARTITIONS, hamming_links
+from triplint.llm.pigeonhole import BITS, hamming_links
 from triplint.llm.tasks import ship_package
 from triplint.operators.joins import salted_join
 from triplint.runtime.shared_folder import stored
@@ -27,7 +27,7 @@ def hash_features(features: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, features, repeat(_SEED)), "<u8")
 
 
-def shingles(words: list[bytes], length: int) -> Iterable[bytes]:
+def shingles(words: Sequence[bytes], length: int) -> Iterable[bytes]:
     """Every run of ``length`` words, joined by spaces. Fewer words make one shingle, and no words make none."""
     return map(b" ".join, zip(*(words[skip:] for skip in range(min(length, len(words))))))
 
@@ -54,7 +54,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, partitions: int = PARTITIONS) -> DataFrame:
+def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add ``component_id``: the smallest ``doc_id`` that steps of at most ``max_distance`` bits lead to.
 
     Rows with equal fingerprints are one row during the search, however many there are.
@@ -63,7 +63,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, part
     prints = stored(prints.select("doc_id", "fingerprint"), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(*smallest_and_size), "distinct-fingerprints")
 
-    linked = connected_components(hamming_links(distinct, max_distance, partitions))
+    linked = connected_components(hamming_links(distinct, max_distance))
     members = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "fingerprint")), "members")
     components = stored(members.groupBy("component").agg(*smallest_and_size), "component-ids")
@@ -76,25 +76,25 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, part
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, partitions: int = PARTITIONS
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row, repeated ones too. Other columns are ignored.
 
     Null, empty and blank texts have the fingerprint zero and link like any other. A row without an id joins its group
     but cannot name it, so a group of only such rows has a null ``component_id``. An empty table gives no rows.
     """
-    return group_fingerprints(fingerprint_documents(docs, shingle_words), max_distance, partitions)
+    return group_fingerprints(fingerprint_documents(docs, shingle_words), max_distance)
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, partitions: int = PARTITIONS
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep of each group the document with the smallest ``doc_id``, with all its columns.
 
     An id stands for one document: of rows that repeat it, the one with the first text in sort order stays. Rows
     without an id cannot be told apart, and all stay.
     """
-    groups = group_near_duplicates(docs, shingle_words, max_distance, partitions)
+    groups = group_near_duplicates(docs, shingle_words, max_distance)
     copies = stored(groups.where("doc_id != component_id").select("doc_id"), "copies")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id", "left_anti")
     numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))

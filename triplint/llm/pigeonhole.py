@@ -24,9 +24,6 @@ from triplint.runtime.shared_folder import stored
 
 BITS = 64
 
-# Three partitions have 2 to 4 million keys each. From a few hundred million fingerprints on, two are cheaper.
-PARTITIONS = 3
-
 # Shuffling one probe costs about as much as verifying this many candidates.
 PROBE_COST = 30
 
@@ -35,6 +32,7 @@ TILE_ROWS = 4096
 
 _HISTOGRAM_BITS = 11
 _ROWS_AT_A_TIME = 1 << 19
+_PRINTS_PER_TASK = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -56,26 +54,44 @@ class Partition:
 
 
 def hamming_links(
-    prints: DataFrame, radius: int, partitions: int = PARTITIONS, tile_rows: int = TILE_ROWS
+    prints: DataFrame, radius: int, partitions: int | None = None, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """``left`` and ``right``: links that connect two fingerprints just if steps within the radius lead between them.
 
     ``prints`` is a stored table of distinct ``fingerprint`` values. Every pair within the radius is found, but each
     task returns only a spanning forest of its pairs, so the links stay linear in the size of a group of near copies.
+    The number of ``partitions`` changes only the cost; without one, it is chosen by the number of fingerprints.
     """
+    prints = prints.select("fingerprint")
+    total = prints.count()
+    partitions = partitions or cheapest_partition_count(total, radius)
     if not 2 <= partitions <= BITS or not 0 <= radius < BITS:
         raise ValueError(f"The search takes 2 to {BITS} partitions and a radius below {BITS}")
     ship_package(prints.sparkSession)
-    prints = prints.select("fingerprint")
-    total = prints.count()
     layout = learn_partitions(prints, total, radius, partitions)
-    entries = prints.mapInArrow(
+    entries = prints.repartition(1 + total // _PRINTS_PER_TASK).mapInArrow(
         partial(_index_and_probes, layout, total, radius), "bucket bigint, fingerprint bigint, is_probe boolean"
     )
     tiles = _deal_into_tiles(entries, max(1, 2 * partitions * total // tile_rows), tile_rows)
     return tiles.groupBy("cell", "tile").applyInArrow(lambda tile: _verify(tile, radius), "left bigint, right bigint")
 
 
+def cheapest_partition_count(total: int, radius: int) -> int:
+    """Few, wide partitions cost probes, and many narrow ones cost candidates, which grow with the corpus.
+
+    At radius 4, three are cheapest up to about a billion evenly spread fingerprints, and two beyond. No more are
+    considered than thresholds of one bit call for: what they save in probes is soon lost as the corpus grows.
+    """
+
+    def cost(partitions: int) -> float:
+        width = BITS // partitions
+        shares = np.array_split(range(radius + 1), partitions)
+        probes = sum(comb(width, distance) for units in shares for distance in range(len(units)))
+        return probes * (PROBE_COST + total / 2**width)
+
+    return min(range(2, max(radius // 2 + 1, 2) + 1), key=cost)
+
+
 def learn_partitions(prints: DataFrame, total: int, radius: int, partitions: int) -> list[Partition]:
     """Two passes over all fingerprints, for the correlation of the bits and for the histograms of the partitions."""
     together = _summed(prints, _set_together, BITS * BITS).reshape(BITS, BITS) / max(total, 1)
