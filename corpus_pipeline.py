@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus. All but the
-last return the columns of their input. Run it with ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
+Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus. It reads
+whole texts of any length, and gives no rows for no rows. All but the last return the columns of their input, whatever
+further ones it has and whatever they are called. Run it with ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
 import argparse
@@ -19,27 +20,40 @@ from triplint.runtime.shared_folder import stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told. The languages are learned from the labelled ones."""
-    return drop_unidentified(docs, fit_dictionaries(docs))
+    """Drop the documents whose language cannot be told: those without a letter, null ones, ties and near ties.
+
+    The languages are learned from the documents that have a ``lang``. If none has, nothing is judged and all stay.
+    """
+    dictionaries = fit_dictionaries(docs)
+    return drop_unidentified(docs, dictionaries) if dictionaries else docs
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are copies of each other. A repeated row stays once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
+    """Drop the documents that contain an item of the folder's benchmark.
+
+    Null and empty texts are clean. Rows that share an id, or have none, stay or go together.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_benchmark(spark, sf_dir)))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. The documents themselves stay."""
+    """Replace every secret by a placeholder, and ``n_chars`` to match. All rows stay; a null text stays null."""
     return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents, in pieces that know their sequence and their offset in it."""
+    """The token ids of all documents, in pieces that know their sequence and their offset in it.
+
+    A null or empty text is the end token alone, a repeated row is packed again, and a null id is passed on.
+    """
     return pack_documents(docs)
 
 
