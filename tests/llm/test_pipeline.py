@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import identified, prose
+from tests.llm.support import ODD_TEXTS, identified, prose, with_clashing
 from tests.support.results import records
 from triplint.llm.corpus import read_documents
 from triplint.runtime.frames import local_frame
@@ -54,5 +54,18 @@ def test_each_stage_acts_on_its_own_cases(spark, tmp_path):
     assert len({piece["sequence_id"] for piece in pieces}) == 1
 
 
+def test_odd_rows_without_labels_pass_through_every_stage(spark, tmp_path):
+    location = write_corpus(spark, tmp_path, {doc_id: (text, None) for doc_id, text in enumerate(ODD_TEXTS)})
+    docs = read_documents(spark, location)
+    docs = docs.union(docs).unionByName(identified(spark, [(None, "no id")]), allowMissingColumns=True)
+    docs = with_clashing(docs, "score", "fingerprint", "row", "item_id", "secrets", "ids", "sequence_id", "a.b")
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.columns == columns
+        docs = stored(stage(spark, docs, location), name)
+    first_pieces = docs.where("piece = 0").orderBy("doc_id").collect()
+    assert [piece.doc_id for piece in first_pieces] == [None, 0, *range(3, len(ODD_TEXTS))]
+
+
 def test_a_run_on_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).collect() == []
