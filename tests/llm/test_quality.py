@@ -34,8 +34,8 @@ def plain_measures(text):
 
 def ordinary(seed, words):
     """Invented prose in which every other word is one of four common ones."""
-    draw = random.Random(seed)
-    return " ".join(f"{draw.choice(['about', 'after', 'again', 'among'])} {word}" for word in prose(seed, words // 2).split())
+    draw, common = random.Random(seed), ["about", "after", "again", "among"]
+    return " ".join(f"{draw.choice(common)} {word}" for word in prose(seed, words // 2).split())
 
 
 def test_the_query_on_the_sample(spark, sample):

@@ -22,8 +22,8 @@ PLAIN_RULES = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
-FRAGMENTS = ["token", "PassWd", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "AKIA", "ABCD1234", "é", "😀"]
-FRAGMENTS += ["0123456789ab", "f", "x", "\n", " " * 200]
+FRAGMENTS = ["token", "PassWd", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "AKIA"]
+FRAGMENTS += ["ABCD1234", "é", "😀", "0123456789ab", "f", "x", "\n", " " * 200]
 
 
 def base_spans(text):

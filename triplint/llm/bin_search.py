@@ -49,7 +49,9 @@ def improve_by_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np
     return np.unique(bins, return_inverse=True)[1]
 
 
-def _sweep(lengths: np.ndarray, bins: np.ndarray, fills: np.ndarray, capacity: int, random: np.random.Generator) -> bool:
+def _sweep(
+    lengths: np.ndarray, bins: np.ndarray, fills: np.ndarray, capacity: int, random: np.random.Generator
+) -> bool:
     """Propose an exchange for every bundle, and carry out the best ones that share no bin. Tells if there were any."""
     items, homes = _bundles(lengths, bins, np.flatnonzero(fills[bins] < capacity))
     counts = (items != _NO_ITEM).sum(axis=1)

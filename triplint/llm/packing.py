@@ -75,8 +75,10 @@ def pack_pieces(
         placed = group.drop_columns("sequence_id").append_column("sequence_id", [bins * groups + key[0].as_py()])
         return placed.append_column("offset", [_offsets(lengths, bins)])
 
+    # A group's number is the id of its first sequence; the others follow at steps of the number of groups.
     dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
-    return dealt.groupBy("sequence_id").applyInArrow(pack, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
+    schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
+    return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
 
 
 def _offsets(lengths: np.ndarray, bins: np.ndarray) -> np.ndarray:

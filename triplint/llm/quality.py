@@ -151,13 +151,13 @@ def _repeated_words(words: Column) -> Column:
 
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return (entry.window == F.get(ordered, place - 1).window) | (entry.window == F.get(ordered, place + 1).window)
+            return entry.window.isin(F.get(ordered, place - 1).window, F.get(ordered, place + 1).window)
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        reach = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
-        return _total(reach)
+        gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+        return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW))))
 
     def count(windows: Column) -> Column:
         entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))

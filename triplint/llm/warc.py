@@ -43,7 +43,8 @@ SELECT page_id, payload_bytes, payload_digest, IF(original IS NULL, 'response',
     original AS refers_to
 FROM (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
-        IF(payload_bytes >= {MIN_REVISIT_BYTES}, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS original
+        min(page_id) OVER (PARTITION BY html) AS first_page,
+        IF(payload_bytes >= {MIN_REVISIT_BYTES}, nullif(first_page, page_id), NULL) AS original
     FROM pages
 )
 """
@@ -145,7 +146,7 @@ def resolve_revisits(records: DataFrame, inherited: tuple[str, ...] = ("payload"
     """
     records = stored(records.drop("refers_to"), "records")
     responses = records.where("record_type = 'response'")
-    originals = responses.select(F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), *inherited)
+    originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", *inherited)
     revisits = records.where("record_type = 'revisit'").drop(*inherited)
     resolved = salted_join(
         revisits, originals.dropDuplicates(["original_id"]), "original_id", "left", spread_by="record_id"
