@@ -71,7 +71,8 @@ def test_reversals_are_set_aside_before_versions_are_compared(spark):
     }
     rows = [trip(VendorID=vendor, **changes) for vendor, own in rides.items() for changes in own]
     may, june = file_name("2024-05"), file_name("2024-06")
-    assert [(row.VendorID, *row[5:]) for row in find_conflicts(trips_frame(spark, rows)).orderBy("VendorID").collect()] == [
+    conflicts = find_conflicts(trips_frame(spark, rows)).orderBy("VendorID")
+    assert [(row.VendorID, *row[5:]) for row in conflicts.collect()] == [
         (2, 3, 2, 2, ["extra"], may, june, 12.0, 12.0),
         (3, 2, 0, 2, ["total_amount"], may, may, -12.0, 12.0),
         (5, 2, 0, 2, ["total_amount"], may, may, None, None),

@@ -159,8 +159,8 @@ def test_split_keeps_every_trip_unchanged_and_adds_none_on_rerun(spark, tmp_path
     for _ in range(2):
         publish_split(trips, str(tmp_path))
 
-    clean, review = (spark.read.parquet(str(tmp_path / table)) for table in ("clean", "review"))
-    assert (tmp_path / "clean/year=2024").is_dir()
+    clean, review = (spark.read.parquet(str(tmp_path / f"trips/destination={name}")) for name in ("clean", "review"))
+    assert (tmp_path / "trips/destination=clean/year=2024").is_dir()
     assert [row.broken_rules for row in review.collect()] == [["negative_money", "invalid_passenger_count"]]
     assert_same_table(clean.select(*trips.columns).union(review.select(*trips.columns)), trips)
 

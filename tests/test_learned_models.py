@@ -153,7 +153,8 @@ def test_december_lies_one_month_before_january(spark):
 
 def test_unknown_negative_and_high_fares_have_price_cells_of_their_own(spark):
     fares = [0.0, -5.0, 200.0, 300.0, 900.0, None, NAN]
-    cells = [row[0] for row in trips_frame(spark, [trip(fare_amount=fare) for fare in fares]).select(price_cell()).collect()]
+    trips = trips_frame(spark, [trip(fare_amount=fare) for fare in fares])
+    cells = [row[0] for row in trips.select(price_cell()).collect()]
     assert len(set(cells)) == len(fares) - 1 and cells[-1] == cells[-2]
 
 
@@ -209,7 +210,8 @@ def test_equal_times_are_a_stuck_clock_unless_the_distance_takes_an_hour(spark):
     trips = trips_frame(spark, [*ordinary_rides(1000, datetime(2024, 5, 1, 0, 30)), *stuck, *long_rides, *night])
 
     resolved = resolve_clocks(trips).orderBy("trip_distance").collect()
-    assert [(row.true_order, row.elapsed_seconds) for row in resolved] == [("equal", 0), ("equal", 0), ("forward", 3600)]
+    assert [row.true_order for row in resolved] == ["equal", "equal", "forward"]
+    assert [row.elapsed_seconds for row in resolved] == [0, 0, 3600]
     assert (resolved[2].pickup_side, resolved[2].dropoff_side) == ("before", "after")
     assert all(row.order_confidence > 0.5 for row in resolved)
 

@@ -21,6 +21,7 @@ from tests.support.builders import (
 )
 from tests.support.results import assert_same_table, run_sql
 from triplint import read_trips, to_flagged_dataset
+from triplint.columns import PICKUP
 from triplint.duckdb_sql import statements
 from triplint.operators.summaries import per_file_summary
 from triplint.sources.stream import stream_trips
@@ -103,6 +104,14 @@ def test_a_new_column_stops_a_stream_by_name_and_a_restart_keeps_it(spark, tmp_p
     assert [row.mta_tax for row in job().catch_up().orderBy("mta_tax").collect()] == [None, 0.5]
 
 
+def test_a_stream_refuses_times_that_are_bare_numbers(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = FlaggedTripStream(stream_trips(spark, str(tmp_path / "inbox")), str(tmp_path / "store"))
+    write_parquet(tmp_path / "inbox" / file_name("2025-01"), [trip() | {PICKUP: 1}], LAYOUT_3 | {PICKUP: pa.int64()})
+    with pytest.raises(StreamingQueryException, match=f"{file_name('2025-01')} cannot be read .* stored as int64"):
+        job.catch_up()
+
+
 def test_drifting_files_give_the_rows_of_a_batch_audit(spark, tmp_path):
     inbox, store = tmp_path / "inbox", tmp_path / "store"
     inbox.mkdir()
@@ -113,7 +122,8 @@ def test_drifting_files_give_the_rows_of_a_batch_audit(spark, tmp_path):
     write_parquet(inbox / file_name("2025-01"), 2 * [trip(mta_tax=1, **{"a note": " É "})], LAYOUT_3 | further)
     job.catch_up()
     forget_last_commit(store)
-    write_parquet(inbox / file_name("2021-01"), [trip(RatecodeID=1.5, mta_tax=0.5)], LAYOUT_1 | {"mta_tax": pa.float64()})
+    oldest = LAYOUT_1 | {"mta_tax": pa.float64()}
+    write_parquet(inbox / file_name("2021-01"), [trip(RatecodeID=1.5, mta_tax=0.5)], oldest)
     write_parquet(inbox / file_name("2023-09"), [], LAYOUT_2)
     stored = DriftingFileStream(spark, str(inbox), str(store), max_files_per_batch=1).catch_up()
     assert stored.columns[-2:] == list(further)

@@ -22,8 +22,9 @@ def find_duplicates(trips: DataFrame) -> DataFrame:
     It takes one scan and one aggregation. A trip's list of files has each name once, however many copies there are.
     """
     sets = trips.groupBy(*TRIP_IDENTITY).agg(F.count("*").alias("copies"), F.collect_set("file").alias("names"))
-    repeated = sets.where("copies > 1")
-    return repeated.selectExpr(*TRIP_COLUMNS, "copies", "bigint(size(names)) AS files", "array_min(names) AS first_file")
+    return sets.where("copies > 1").selectExpr(
+        *TRIP_COLUMNS, "copies", "bigint(size(names)) AS files", "array_min(names) AS first_file"
+    )
 
 
 def diff_issues(trips: DataFrame, issues: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from triplint.functions.codes import VENDOR
 from triplint.functions.numbers import percent
 from triplint.functions.rules import MAIN_FLAGS, has_null_pattern
 from triplint.functions.wall_clock import day_of, in_file_month, seconds_between
+from triplint.operators.colocation import in_one_shuffle
 from triplint.operators.counting import count_flagged, flag_counts, roll_up_to_years, sums
 from triplint.operators.flagging import add_flags
 from triplint.sources.delivery import read_trips
@@ -89,10 +90,10 @@ def find_silences(trips: DataFrame, top: int = 10) -> DataFrame:
     from a second window, over just the first and last pickup of each hour.
     """
     plausible = trips.where(VENDOR.is_valid(F.col("VendorID")) & in_file_month(PICKUP))
-    times = plausible.select("VendorID", F.col(PICKUP).alias("gap_end")).distinct()
-    times = times.withColumn("hour", F.unix_date(day_of("gap_end")) * 24 + F.hour("gap_end"))
-    # Both uses below share this one shuffle, and with it one scan.
-    times = times.repartition("hour", "VendorID")
+    hour = F.unix_date(day_of(PICKUP)) * 24 + F.hour(PICKUP)
+    pickups = plausible.select("VendorID", F.col(PICKUP).alias("gap_end"), hour.alias("hour"))
+    # Both uses below share this one shuffle.
+    times = in_one_shuffle(pickups, ["hour", "VendorID"], lambda some: some.distinct())
 
     same_hour = Window.partitionBy("hour", "VendorID").orderBy("gap_end")
     within_hours = times.select("VendorID", F.lag("gap_end").over(same_hour).alias("gap_start"), "gap_end")

@@ -15,7 +15,7 @@ _BUCKETS_PER_PARTITION = 64
 
 
 def hot_values(sizes: DataFrame, column: str) -> list:
-    """The values with more ``rows`` than an even share of one shuffle partition; so, fewer than there are partitions."""
+    """The values with more ``rows`` than an even share of one shuffle partition: fewer than there are partitions."""
     even_share = sizes.agg(F.sum("rows")).scalar() / shuffle_partitions(sizes.sparkSession)
     hot = sizes.where(F.col("rows") > F.greatest(even_share, F.lit(MIN_HOT_ROWS)))
     return [row[column] for row in hot.select(column).collect()]

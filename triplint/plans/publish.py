@@ -16,29 +16,19 @@ from triplint.sources.delivery import read_trips
 
 
 def publish_split(trips: DataFrame, output_dir: str) -> DataFrame:
-    """Write each trip, unchanged, to the table ``clean`` or, with its ``broken_rules``, to the table ``review``.
+    """Write each trip, unchanged, to ``trips/destination=clean`` or, if it has ``broken_rules``, to ``...=review``.
 
-    Both are divided by year and replaced by a rerun. Returns their rows and broken rules per year, counted from what
-    was written, after checking that together they hold as many rows as the input.
+    Both tables come from one scan, are divided by year and are replaced by a rerun. Returns their rows and broken rules
+    per year, counted from what was written, after checking that together they hold as many rows as the input.
     """
-    flagged = add_flags(trips)
-    clean_rows = flagged.where("NOT flag_any").drop(*ALL_FLAGS)
-    review_rows = flagged.where("flag_any").withColumn("broken_rules", broken_rules()).drop(*ALL_FLAGS)
-    clean, review, input_rows = concurrently(
-        trips.sparkSession,
-        [
-            partial(write_table, clean_rows, output_dir, "clean", "year"),
-            partial(write_table, review_rows, output_dir, "review", "year"),
-            trips.count,
-        ],
+    routed = add_flags(trips).withColumns(
+        {"broken_rules": broken_rules(), "destination": F.expr("IF(flag_any, 'review', 'clean')")}
     )
+    write = partial(write_table, routed.drop(*ALL_FLAGS), output_dir, "trips", ["destination", "year"])
+    written, input_rows = concurrently(trips.sparkSession, [write, trips.count])
 
-    written = clean.selectExpr("'clean' AS destination", "year", "0 AS reasons").union(
-        review.selectExpr("'review' AS destination", "year", "size(broken_rules) AS reasons")
-    )
-    counts = checkpointed(
-        written.groupBy("destination", "year").agg(F.count("*").alias("rows"), F.sum("reasons").alias("reasons"))
-    )
+    totals = F.count("*").alias("rows"), F.sum(F.size("broken_rules")).alias("reasons")
+    counts = checkpointed(written.groupBy("destination", "year").agg(*totals))
     written_rows = counts.agg(total("rows")).first()[0]
     if written_rows != input_rows:
         raise VerificationError(f"{output_dir} holds {written_rows} trips, but the input has {input_rows}")

@@ -9,7 +9,7 @@ from triplint.runtime import storage
 from triplint.runtime.frames import local_frame
 
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a table inside a folder and return it as read back. Only its own earlier version is replaced."""
     path = storage.child(folder, name)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)

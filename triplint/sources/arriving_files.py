@@ -16,8 +16,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def check_files(declared: pa.Schema, required: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator:
     """Fail on a file that the declared schema would not do justice to. Reads footers only, and returns no rows."""
-    for _ in _checked_files(declared, required, batches):
-        pass
+    for path, file in _checked_files(declared, required, batches):
+        for name in filter(lambda name: _is_wall_clock(declared.field(name).type), required):
+            if not _is_wall_clock(stored := file.schema_arrow.field(name).type):
+                raise ValueError(f"{path} stores {name} as {stored}, not as a wall-clock time")
     return iter(())
 
 
@@ -54,7 +56,14 @@ def _checked_files(
                 yield path, file
 
 
+def _is_wall_clock(data_type: pa.DataType) -> bool:
+    return pa.types.is_timestamp(data_type) and not data_type.tz
+
+
 def _convert(column: pa.Array, field: pa.Field) -> pa.Array:
-    if pa.types.is_timestamp(column.type) and pa.types.is_timestamp(field.type) and not field.type.tz:
-        column = pc.local_timestamp(column)
+    if _is_wall_clock(field.type):
+        if pa.types.is_timestamp(column.type):
+            column = pc.local_timestamp(column)
+        elif column.type not in (pa.string(), pa.large_string(), pa.null()):
+            raise pa.ArrowInvalid(f"{field.name} is stored as {column.type}, which does not say what time is meant")
     return column.cast(field.type, safe=True)

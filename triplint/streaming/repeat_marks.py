@@ -4,6 +4,7 @@ The trips seen so far are the written output itself. A state store would need a
 ``dropDuplicates`` would send all copies of one trip to one task and then drop them.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -62,7 +63,8 @@ class Pickups(NamedTuple):
         """Over how many shards a row's month is spread. A month of a few strays gets one, and so one output file."""
         shards = _SHARDS_PER_PARTITION * shuffle_partitions(self.minutes.sparkSession)
         total = sum(self.rows_per_month.values())
-        cases = " ".join(f"WHEN {month} THEN {-(-rows * shards // total)}" for month, rows in self.rows_per_month.items())
+        per_month = {month: math.ceil(rows / total * shards) for month, rows in self.rows_per_month.items()}
+        cases = " ".join(f"WHEN {month} THEN {count}" for month, count in per_month.items())
         return F.expr(f"CASE pickup_month {cases} ELSE 1 END") if cases else F.lit(1)
 
 
