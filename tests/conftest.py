@@ -18,6 +18,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs spend their time on compiling, loading classes and creating files.
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     # As on a cluster, a failed task gets another attempt.
     session = build_session("local[*,2]", settings)
