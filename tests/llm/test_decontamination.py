@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_key, documents, identified, prose, table_rows, with_clashing
+from tests.llm.support import ODD_TEXTS, documents, identified, prose, table_rows, with_clashing
 from tests.support.results import records
-from triplint.llm.decontamination import benchmark_contamination, drop_contaminated, find_leaks, mark_contaminated
+from triplint.llm.decontamination import benchmark_contamination, drop_contaminated, find_leaks
 from triplint.llm.window_search import MultiIndex, PassageIndex, plain_words, weighted_similarity, window_fingerprints
 
 
@@ -61,11 +61,15 @@ def test_recall_of_edited_copies_that_pass_the_exact_measure():
 
 
 def test_the_query_on_the_sample(spark, sample):
-    items = [item["text"] for item in table_rows(sample, "benchmark")]
-    expected = {doc["doc_id"]: sum(item in doc["text"] for item in items) for doc in table_rows(sample, "documents")}
-    found = by_key(benchmark_contamination(spark, sample))
-    assert any(expected.values()) and {doc_id: row["n_items"] for doc_id, row in found.items()} == expected
-    assert all(row["contaminated"] == (row["n_items"] > 0) for row in found.values())
+    items = table_rows(sample, "benchmark")
+    expected = [
+        (doc["doc_id"], item["item_id"], 1.0)
+        for doc in table_rows(sample, "documents")
+        for item in items
+        if item["text"] in doc["text"]
+    ]
+    found = benchmark_contamination(spark, sample).select("doc_id", "item_id", "similarity").collect()
+    assert expected and sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("block_bytes", [200, 10_000])
@@ -73,7 +77,7 @@ def test_odd_rows_with_the_benchmark_in_one_or_several_blocks(spark, block_bytes
     first, second = prose(1, 20), prose(2, 30)
     items = identified(spark, [(1, first), (1, first), (None, second), (3, None), (4, "?!")]).toDF("item_id", "text")
     rows = [*enumerate(ODD_TEXTS), (20, f"{first} {second} {first}"), (21, first), (21, first), (None, second)]
-    docs = with_clashing(identified(spark, rows), "item_id", "similarity", "leaked_id")
+    docs = with_clashing(identified(spark, rows), "item_id", "similarity", "first_word")
     leaks = find_leaks(docs, items, block_bytes=block_bytes)
     assert [tuple(row) for row in leaks.orderBy("doc_id", "item_id").drop("similarity").collect()] == [
         (None, None, 0, 30),
@@ -83,8 +87,6 @@ def test_odd_rows_with_the_benchmark_in_one_or_several_blocks(spark, block_bytes
         (21, 1, 0, 20),
     ]
     assert records(drop_contaminated(docs, leaks).orderBy("doc_id")) == records(docs.where("doc_id < 20"))
-    marked = mark_contaminated(docs, leaks).where("contaminated").orderBy("doc_id").collect()
-    assert [(row.doc_id, row.n_items) for row in marked] == [(None, 1), (20, 2), (21, 1), (21, 1)]
 
 
 def test_empty_tables(spark):

@@ -38,9 +38,9 @@ def find_leaks(
     """One row per document and item in it: ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity``.
 
     The place, counted in words from 0, is the most similar one and of those the earliest. Texts and items that are null
-    or have no word match nothing, and an item shorter than a shingle matches only word for word. A repeated document
-    repeats its rows, while a repeated item counts once. Null ids are passed on and other columns are ignored.
-    Documents are not shuffled.
+    or hold at most one word of up to three letters match nothing, and an item shorter than a shingle matches only word
+    for word. A repeated document repeats its rows, while a repeated item counts once. Null ids are passed on and other
+    columns are ignored. Documents are not shuffled.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -90,26 +90,11 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
-def mark_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items`` found under its id, and their highest ``similarity``."""
-    found = leaks.groupBy(F.col("doc_id").alias("leaked_id")).agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("similarity").alias("similarity")
-    )
-    marked = docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left")
-    return marked.select(
-        "doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
-        F.zeroifnull("n_items").alias("n_items"),
-        F.zeroifnull("similarity").alias("similarity"),
-    )
-
-
 def read_benchmark(spark: SparkSession, location: str) -> DataFrame:
     """The table ``benchmark``: ``item_id`` and ``text``."""
     return read_table(spark, location, "benchmark")
 
 
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
-    """Whether each document contains an item of the benchmark."""
-    docs = read_documents(spark, location)
-    return mark_contaminated(docs, find_leaks(docs, read_benchmark(spark, location)))
+    """The documents that contain an item of the benchmark, with the item and its place. Clean ones have no row."""
+    return find_leaks(read_documents(spark, location), read_benchmark(spark, location))

@@ -14,7 +14,9 @@ from triplint.llm.tasks import expand_ranges, slices_by_weight
 
 _BLOCK_BITS = 16
 _BLOCKS = BITS // _BLOCK_BITS
-_BLOCK_BASES = np.arange(_BLOCKS) << _BLOCK_BITS
+_BLOCK_BASES = np.arange(_BLOCKS)[:, None] << _BLOCK_BITS
+
+_SHORT_WORD_BYTES = 3
 
 _WINDOWS_AT_A_TIME = 1 << 13
 _CANDIDATES_AT_A_TIME = 1 << 19
@@ -31,16 +33,28 @@ def plain_words(text: str | None) -> list[bytes]:
     return spaced.encode().translate(_ASCII_PUNCTUATION).split()
 
 
+def word_features(words: Sequence[bytes]) -> np.ndarray:
+    """A hash for each word. A short word is hashed together with the next, and has no feature if it is the last.
+
+    The commonest words are short. On their own, they would vote alike in every window and draw unrelated ones together.
+    """
+    hashes = hash_features(words)
+    short = np.flatnonzero(np.fromiter(map(len, words), np.int64)[:-1] <= _SHORT_WORD_BYTES)
+    hashes[short] += 3 * hashes[short + 1]
+    return hashes[:-1] if words and len(words[-1]) <= _SHORT_WORD_BYTES else hashes
+
+
 def window_size(words: int) -> int:
     """A passage's length, rounded down to three binary digits: at least four fifths of it, in four sizes per octave."""
     dropped = max(words.bit_length() - 3, 0)
     return words >> dropped << dropped
 
 
-def weighted_similarity(left: list[bytes], right: list[bytes], shingle_words: int) -> float:
+def weighted_similarity(left: Sequence[bytes], right: Sequence[bytes], shingle_words: int) -> float:
     """The Jaccard similarity of two bags of shingles. A shingle weighs its length, as long words are the rare ones."""
     first, second = Counter(shingles(left, shingle_words)), Counter(shingles(right, shingle_words))
-    return sum(map(len, (first & second).elements())) / sum(map(len, (first | second).elements()))
+    shared = sum(len(shingle) * min(first[shingle], second[shingle]) for shingle in first.keys() & second.keys())
+    return shared / (sum(map(len, chain(first.elements(), second.elements()))) - shared) if shared else 0.0
 
 
 def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
@@ -66,26 +80,27 @@ class MultiIndex:
 
     def __init__(self, prints: np.ndarray, radius: int):
         self.prints, self.radius = prints, radius
-        keys = _block_keys(prints)[:, None] ^ flip_masks(_BLOCK_BITS, radius // _BLOCKS)
-        self.listed = (np.argsort(keys, axis=None) // (_BLOCKS * keys.shape[1])).astype(np.int32)
+        keys = (_blocks(prints) + _BLOCK_BASES)[:, :, None] ^ flip_masks(_BLOCK_BITS, radius // _BLOCKS)
+        self.listed = (np.argsort(keys, axis=None) // keys.shape[2] % len(prints)).astype(np.int32)
         counts = np.bincount(keys.ravel(), minlength=_BLOCKS << _BLOCK_BITS)
         self.is_used, self.bounds = counts > 0, np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
 
     def search(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """(number of a given fingerprint, number of a stored one), once for each block that brings them together."""
-        keys = _block_keys(prints)
+        keys = np.add(_blocks(prints), _BLOCK_BASES, order="C").ravel()
         hits = np.flatnonzero(self.is_used.take(keys))
         firsts = self.bounds[keys[hits]]
         counts = self.bounds[keys[hits] + 1] - firsts
         for some in slices_by_weight(np.cumsum(counts), _CANDIDATES_AT_A_TIME):
             owners, places = expand_ranges(firsts[some], counts[some])
-            given, found = hits[some][owners] // _BLOCKS, self.listed[places]
+            given, found = hits[some][owners] % len(prints), self.listed[places]
             near = np.bitwise_count(prints[given] ^ self.prints[found]) <= self.radius
             yield from zip(given[near].tolist(), found[near].tolist())
 
 
-def _block_keys(prints: np.ndarray) -> np.ndarray:
-    return (prints.view(np.uint16).reshape(-1, _BLOCKS) + _BLOCK_BASES).ravel()
+def _blocks(prints: np.ndarray) -> np.ndarray:
+    """One row per block, with its value in each fingerprint."""
+    return prints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
 class PassageIndex:
@@ -96,15 +111,16 @@ class PassageIndex:
         prints: dict[int, list[np.ndarray]] = defaultdict(list)
         self.origins: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for passage, words in enumerate(self.words):
-            if size := window_size(len(words)):
-                prints[size] += window_fingerprints(hash_features(words), [size])
-                self.origins[size] += [(passage, offset) for offset in range(len(words) - size + 1)]
+            features = word_features(words)
+            if size := window_size(len(features)):
+                prints[size] += window_fingerprints(features, [size])
+                self.origins[size] += [(passage, offset) for offset in range(len(features) - size + 1)]
         self.indexes = {size: MultiIndex(np.concatenate(found), radius) for size, found in prints.items()}
 
     def matches(
         self, texts: Sequence[str | None], shingle_words: int, threshold: float
     ) -> Iterator[tuple[int, int, int, float]]:
-        """(text, passage, first word, similarity) for the best, then earliest, verified place of a passage in a text."""
+        """(text, passage, first word, similarity) for the best, then earliest, place of a passage in a text."""
         words = [plain_words(text) for text in texts]
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for text, passage, start in self._candidates(words):
@@ -117,8 +133,10 @@ class PassageIndex:
 
     def _candidates(self, words: list[list[bytes]]) -> Iterator[tuple[int, int, int]]:
         """(text, passage, the word of the text at which the passage would begin) for the windows within the radius."""
-        hashes = hash_features(chain.from_iterable(words) if self.indexes else ())
-        bounds = np.cumsum([0, *map(len, words)]).tolist()
+        if not self.indexes or not words:
+            return
+        features = [word_features(own) for own in words]
+        hashes, bounds = np.concatenate(features), np.cumsum([0, *map(len, features)]).tolist()
         owners = np.repeat(np.arange(len(words)), np.diff(bounds))
         for base in range(0, len(hashes), _WINDOWS_AT_A_TIME):
             stretch, found = hashes[base : base + _WINDOWS_AT_A_TIME + max(self.indexes)], set()
