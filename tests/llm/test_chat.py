@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_key, plan_of, with_clashing
 from triplint.llm.chat import Template, digest_conversations, fold_events, format_conversations, log_of_turns
 from triplint.runtime.frames import local_frame
+from triplint.runtime.session import session_setting
 
 
 def log(spark, rows):
@@ -85,6 +86,15 @@ def test_hostile_and_odd_turns_are_read_back_exactly_across_parts(spark, templat
         assert tuple(digests[conv_id].values())[1:5] == (len(own), sha256(listed), len(trained), sha256(trained))
 
 
+def test_a_conversation_with_most_of_the_rows_is_rendered_in_many_tasks(spark):
+    rows = [(1, turn, "user", str(turn)) for turn in range(3_000)] + [(2, 0, "user", "other")]
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        rendered = format_conversations(turns(spark, rows), turns_per_part=100)
+        *parts, other = sorted(rendered.withColumn("task", F.spark_partition_id()).collect())
+    assert "".join(part.formatted for part in parts) == "".join(f"<turn>user<text>{n}</turn>\n" for n in range(3_000))
+    assert len({part.task for part in parts}) > 4 and other.conv_id == 2
+
+
 def test_an_empty_log(spark):
     assert digest_conversations(format_conversations(log(spark, []))).collect() == []
 

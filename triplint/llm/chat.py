@@ -7,8 +7,8 @@ message, and its events apply in the order of ``seq``:
 - ``delta`` appends its text, as a streamed answer does;
 - ``delete`` removes the message, until one of the first three brings it back.
 
-Logs are shuffled once, by conversation. A very long conversation is divided into parts of ``turns_per_part`` turns
-that are folded and rendered apart; their texts, joined in order, are the text of the whole.
+Logs are shuffled once, by conversation. A conversation is rendered in parts of ``turns_per_part`` turns, whose texts
+joined in order are the text of the whole. One that is too large for a task is spread by message and then by part.
 """
 
 import re
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplint.llm.corpus import let, or_empty
+from triplint.operators.colocation import in_one_shuffle
 
 TURNS_PER_PART = 256
 
@@ -93,7 +94,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         "message_id",
         F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", "role", "text").alias("event"),
     )
-    histories = known.repartition("conv_id", "part").groupBy("conv_id", "part", "turn", "message_id")
+    histories = known.groupBy("conv_id", "part", "turn", "message_id")
     histories = histories.agg(F.sort_array(F.collect_set("event")).alias("history"))
 
     # Everything before the last event that replaces the text is void, so the fold begins there.
@@ -136,7 +137,8 @@ def format_conversations(
     events: DataFrame, template: Template = DEFAULT_TEMPLATE, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Fold a log and render it. A conversation without a message left, like an empty log, gives no row."""
-    return render(fold_events(events, turns_per_part), template)
+    log = events.select("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
+    return in_one_shuffle(log, ["conv_id"], lambda some: render(fold_events(some, turns_per_part), template))
 
 
 def digest_conversations(rendered: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
