@@ -1,11 +1,12 @@
 """Identify languages by compression: a text shrinks most against a dictionary of text in its own language."""
 
+import json
 import string
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.errors import InputError
@@ -18,6 +19,7 @@ UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 256
 CHARS_PER_DOCUMENT = 512
 MAX_LANGUAGES = 256
+_CONTENDERS_PER_PLACE = 4
 
 # A prediction is rejected unless its encoding is at least this share smaller than that of the runner-up.
 MIN_MARGIN = 0.01
@@ -49,20 +51,26 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang``, from the middles of a sample of its texts.
 
-    The sample is drawn by hash, so it is the same on every run. Rows without a language or without a letter in their
-    middle are passed over, and equal excerpts count once. More than ``max_languages`` labels are refused.
+    Each row gets a ticket from the hash of its id, and the lowest tickets of a language win. Its count tells how low a
+    winning ticket must be, so only a few times the sample is shuffled, however large the corpus. Rows without a
+    language or without a letter in their middle are passed over, and equal excerpts count once. More than
+    ``max_languages`` labels are refused.
     """
+    sizes = dict(labelled.where("lang IS NOT NULL").groupBy("lang").count().take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise InputError(f"The column lang has more than {max_languages} values")
+    size = F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>")[F.col("lang")]
+    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - chars_per_document) / 2).cast("int"))
-    excerpts = labelled.where("lang IS NOT NULL").select(
-        "lang", F.xxhash64("doc_id").alias("draw"), F.substr("text", middle, F.lit(chars_per_document)).alias("excerpt")
+    contenders = (
+        labelled.where(ticket * size <= _CONTENDERS_PER_PLACE * documents_per_language)
+        .groupBy("lang", F.substr("text", middle, F.lit(chars_per_document)).alias("excerpt"))
+        .agg(F.min(ticket).alias("ticket"))
+        .where(F.col("excerpt").rlike(r"\p{L}"))
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    sample = excerpts.where(F.col("excerpt").rlike(r"\p{L}")).withColumn("place", place)
-    sample = sample.where(F.col("place") <= documents_per_language)
-    languages = sample.groupBy("lang").agg(F.sort_array(F.collect_set("excerpt"))).take(max_languages + 1)
-    if len(languages) > max_languages:
-        raise InputError(f"The column lang has more than {max_languages} values")
-    return {lang: _letters(" ".join(texts)) for lang, texts in sorted(languages)}
+    winners = F.slice(F.sort_array(F.collect_list(F.struct("ticket", "excerpt"))).excerpt, 1, documents_per_language)
+    samples = contenders.groupBy("lang").agg(winners).collect()
+    return {lang: _letters(" ".join(excerpts)) for lang, excerpts in sorted(samples)}
 
 
 class Classifier:
@@ -118,7 +126,7 @@ def _is_rejected(prediction: Column, min_margin: float) -> Column:
 
 
 def with_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
-    """Add or replace ``lang_pred``, ``score`` (the margin, 0 to 1) and ``rejected``, judging each row by its text alone.
+    """Add or replace ``lang_pred``, ``score`` (the margin, 0 to 1) and ``rejected``, judging a row by its text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if there are no dictionaries. A tie
     goes to the first language by name, with score 0. All these are rejected. A lone language has no rival and scores 1.
