@@ -64,6 +64,11 @@ def test_odd_and_repetitive_texts_without_labels(spark):
         assert (row["class_distance"] is None) == (row["n_words"] == 0)
 
 
+def test_a_text_of_very_many_words(spark):
+    (row,) = score_quality(documents(spark, [f"{prose(1, 200_000)} {prose(1, 100)}"]), []).collect()
+    assert (row.n_words, row.n_repeat_words) == (200_100, 200)
+
+
 def test_each_histogram_rejects_on_its_own_and_only_texts_that_are_long_enough(spark):
     training = documents(spark, [ordinary(seed, 400) for seed in range(30)]).withColumn("lang", F.lit("aa"))
     noisy = ordinary(51, 400).replace("z", "$$$$$$")

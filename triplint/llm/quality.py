@@ -6,8 +6,10 @@ no shuffle.
 """
 
 import json
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,8 +25,8 @@ MAX_LANGUAGES = 256
 REPEAT_WINDOW = 8
 
 # The classes of characters are small or caseless letters, white space, these three, and everything else.
-_PLAIN_CHARACTERS = r"[\p{Ll}\s\p{Lo}\p{Lm}\p{M}]+"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"""[.,;:?'"()\-«»‘’“”„–—¿¡、。，]+""")
+_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _SYMBOLS = r"[#*$%&|<>]+"
 
 _REFERENCES_TYPE = "array<struct<lang: string, classes: array<double>, words: array<string>, shares: array<double>>>"
@@ -72,24 +74,27 @@ def _shares(counts: Column, total: Column) -> Column:
     return let(counts, lambda some: F.transform(F.array_append(some, total - _total(some)), lambda n: n / total))
 
 
-def _class_shares(chars: Column, word_chars: Column, marked: Column) -> Column:
-    """``marked`` holds the characters of the text that are neither small letters nor white space."""
-    counts = [word_chars - F.length(marked), chars - word_chars]
-    counts += [_count_characters(marked, runs) for runs in _MARKED_CLASSES]
-    return _shares(F.array(*counts).cast("array<double>"), F.greatest(chars, F.lit(1)))
+def _characters(text: Column) -> Column:
+    """A text's ``length``, how much of it is ``white`` space or ``symbols``, and the shares of its ``classes``."""
 
+    def count(marked: Column) -> Column:
+        blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        counts = [_count_characters(marked, runs) for runs in (r"\s+", _SYMBOLS, *_MARKED_CLASSES)]
+        return F.array(F.length(text), F.length(marked), blanks, *counts)
 
-def _dissected(text: Column) -> Column:
-    """The costly derivations of a text, which all measures share."""
-    return let(
-        _words(text),
-        lambda words: F.struct(
-            words.alias("words"),
-            F.length(text).alias("chars"),
-            F.length(F.array_join(words, "")).alias("word_chars"),
-            F.regexp_replace(text, _PLAIN_CHARACTERS, "").alias("marked"),
-        ),
-    )
+    def describe(counts: Column) -> Column:
+        length, marked, blanks, breaks, symbols, *others = (counts[place] for place in range(5 + len(_MARKED_CLASSES)))
+        classes = F.array(length - marked - blanks, blanks + breaks, *others).cast("array<double>")
+        return F.struct(
+            length.alias("length"),
+            (blanks + breaks).alias("white"),
+            symbols.alias("symbols"),
+            _shares(classes, F.greatest(length, F.lit(1))).alias("classes"),
+        )
+
+    # Most of a text goes with the first, cheap pattern. The Unicode classes see only what is left.
+    without_plain = F.regexp_replace(F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", ""), _SMALL_LETTERS, "")
+    return let(let(without_plain, count), describe)
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
@@ -113,27 +118,27 @@ def fit_references(
     """
     texts = docs.select("lang", "text").where(F.col("text").rlike(r"\S"))
 
-    def profile(text: Column) -> Column:
-        shares = _class_shares(text.chars, text.word_chars, text.marked)
-        return F.array(F.struct(F.size(text.words).alias("n_words"), shares.alias("classes")))
-
     # Rounding leaves a median at most 1,001 distinct values to keep track of.
     medians = [F.median(F.round(F.col("classes")[place] * 1000)) for place in range(len(_MARKED_CLASSES) + 3)]
-    languages = texts.select("lang", F.inline(let(_dissected(F.col("text")), profile))).groupBy("lang")
-    languages = languages.agg(F.array(*medians), F.sum("n_words")).take(max_languages + 1)
+    described = texts.select("lang", F.inline(F.array(_characters(F.col("text")))))
+    languages = described.groupBy("lang").agg(F.array(*medians)).take(max_languages + 1)
     if len(languages) > max_languages:
         raise InputError(f"The column lang has more than {max_languages} values")
 
-    counts = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-    commonest = sorted(ranked.where(F.col("rank") <= common_words).collect(), key=lambda row: row.rank)
+    # The empty word stands for all words of a text, so its count is the language's total and ranks first.
+    split = texts.select("lang", _words(F.col("text")).alias("words"))
+    words = split.withColumn("size", F.size("words")).select("lang", "size", F.explode(F.array_append("words", "")))
+    counts = words.groupBy("lang", F.col("col").alias("word")).agg(F.expr("sum(IF(col = '', size, 1)) AS uses"))
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word")))
+    commonest = sorted(ranked.where(F.col("rank") <= common_words + 1).collect(), key=lambda row: row.rank)
 
     references = []
-    for lang, classes, n_words in sorted(languages, key=lambda row: row.lang or ""):
+    for lang, classes in sorted(languages, key=lambda row: row.lang or ""):
         if lang is not None or len(languages) == 1:
-            top = {row.word: row["count"] for row in commonest if row.lang == lang}
-            words = [*top.values(), n_words - sum(top.values())]
-            references.append(Reference(lang, _normalised(classes), list(top), _normalised(words)))
+            top = {row.word: row.uses for row in commonest if row.lang == lang}
+            total = top.pop("")
+            shares = _normalised([*top.values(), total - sum(top.values())])
+            references.append(Reference(lang, _normalised(classes), list(top), shares))
     return references
 
 
@@ -146,9 +151,27 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows have the same hash, as equal ones must. Each step doubles the words that a hash covers."""
+
+    def doubled(values: Column, width: int) -> Column:
+        following = F.slice(values, width + 1, F.size(values))
+        return F.zip_with(values, following, lambda left, right: F.xxhash64(left, right))
+
+    hashes, width = words, 1
+    while 2 * width <= REPEAT_WINDOW:
+        hashes, width = let(hashes, partial(doubled, width=width)), 2 * width
+    return F.size(F.array_distinct(hashes)) < F.size(words)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once. Sorting puts equal windows side by side."""
 
+    def window(start: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy all the words for each window.
+        joined = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(joined.alias("window"), start.alias("start"))
+
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             return entry.window.isin(F.get(ordered, place - 1).window, F.get(ordered, place + 1).window)
@@ -159,18 +182,13 @@ def _repeated_words(words: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
         return _total(F.transform(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        repeats = let(let(F.sort_array(entries), starts_of_repeats), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeats)
-
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)), F.lit(0))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
+    count = let(let(F.sort_array(windows), starts_of_repeats), covered)
+    return F.when((F.size(words) > REPEAT_WINDOW) & _may_repeat(words), count).otherwise(0)
 
 
-def _nearest_reference(text: Column, references: Sequence[Reference]) -> Column:
-    """The distances of a dissected text from the language whose common words it fits best."""
+def _nearest_reference(words: Column, classes: Column, references: Sequence[Reference]) -> Column:
+    """The distances of a text from the language whose common words it fits best."""
     known = F.from_json(F.lit(json.dumps([reference._asdict() for reference in references])), _REFERENCES_TYPE)
     vocabulary = sorted({word for reference in references for word in reference.words})
 
@@ -180,22 +198,23 @@ def _nearest_reference(text: Column, references: Sequence[Reference]) -> Column:
 
         return F.map_from_entries(F.transform(F.array_distinct(common), entry))
 
-    def nearest(own: Column) -> Column:
-        def distances(reference: Column) -> Column:
-            counts = F.transform(reference.words, lambda word: F.coalesce(own.counts[word], F.lit(0.0)))
-            return F.struct(
-                jensen_shannon_distance(_shares(counts, F.size(text.words)), reference.shares).alias("word_distance"),
-                jensen_shannon_distance(own.classes, reference.classes).alias("class_distance"),
-                reference.lang.alias("reference_lang"),
-            )
+    def nearest(uses: Column) -> Column:
+        def fit(reference: Column) -> Column:
+            counts = F.transform(reference.words, lambda word: F.coalesce(uses[word], F.lit(0.0)))
+            distance = jensen_shannon_distance(_shares(counts, F.size(words)), reference.shares)
+            return F.struct(distance.alias("distance"), reference.alias("reference"))
 
-        return F.array_min(F.transform(known, distances))
+        return F.array_min(F.transform(known, fit))
+
+    def distances(best: Column) -> Column:
+        return F.struct(
+            best.reference.lang.alias("reference_lang"),
+            jensen_shannon_distance(classes, best.reference.classes).alias("class_distance"),
+            best.distance.alias("word_distance"),
+        )
 
-    histograms = F.struct(
-        let(F.filter(text.words, lambda word: word.isin(vocabulary)), count_each).alias("counts"),
-        _class_shares(text.chars, text.word_chars, text.marked).alias("classes"),
-    )
-    return F.when(F.size(text.words) > 0, let(histograms, nearest))
+    best = let(let(F.filter(words, lambda word: word.isin(vocabulary)), count_each), nearest)
+    return F.when((F.size(words) > 0) & F.lit(bool(references)), let(best, distances))
 
 
 def assess(text: Column, references: Sequence[Reference], limits: Limits = DEFAULT_LIMITS) -> Column:
@@ -205,15 +224,15 @@ def assess(text: Column, references: Sequence[Reference], limits: Limits = DEFAU
     def measure(parts: Column) -> Column:
         counts = {
             "n_words": F.size(parts.words),
-            "word_chars": parts.word_chars,
-            "n_symbols": _count_characters(parts.marked, _SYMBOLS),
+            "word_chars": parts.characters.length - parts.characters.white,
+            "n_symbols": parts.characters.symbols,
             "n_dup_lines": _repeated_lines(text),
             "n_repeat_words": _repeated_words(parts.words),
         }
         return F.struct(
             F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items())).alias("counts"),
-            parts.chars.alias("chars"),
-            _nearest_reference(parts, references).alias("nearest"),
+            parts.characters.length.alias("chars"),
+            _nearest_reference(parts.words, parts.characters.classes, references).alias("nearest"),
         )
 
     def judge(measured: Column) -> Column:
@@ -230,7 +249,8 @@ def assess(text: Column, references: Sequence[Reference], limits: Limits = DEFAU
             verdict = verdict.withField(name, nearest[name])
         return verdict
 
-    return let(let(_dissected(text), measure), judge)
+    parts = F.struct(_words(text).alias("words"), _characters(text).alias("characters"))
+    return let(let(parts, measure), judge)
 
 
 def score_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = DEFAULT_LIMITS) -> DataFrame:
