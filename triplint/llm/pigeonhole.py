@@ -69,7 +69,8 @@ def hamming_links(
         raise ValueError(f"The search takes 2 to {BITS} partitions and a radius below {BITS}")
     ship_package(prints.sparkSession)
     layout = learn_partitions(prints, total, radius, partitions)
-    entries = prints.repartition(1 + total // _PRINTS_PER_TASK).mapInArrow(
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, 1 + total // _PRINTS_PER_TASK)
+    entries = prints.repartition(tasks).mapInArrow(
         partial(_index_and_probes, layout, total, radius), "bucket bigint, fingerprint bigint, is_probe boolean"
     )
     tiles = _deal_into_tiles(entries, max(1, 2 * partitions * total // tile_rows), tile_rows)
