@@ -17,7 +17,7 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # The text that is encoded at a time, and the most that a worker keeps of the words it has seen, in bytes.
 BYTES_PER_CALL = 8 << 20
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 48 << 20
 
 _TEXTS_PER_CALL = 1_000
 
@@ -65,7 +65,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = _encodes_words_alone(json.loads(definition))
-        self._forget_words()
+        self._words, self._ids = pa.array([], pa.string()), _id_lists([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the position at which those of each text end."""
@@ -79,22 +79,20 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget_words()
+            # The words that came first are by and large the common ones.
+            kept = slice(len(self._words) // 2)
+            self._words, self._ids = self._words[kept], self._ids[kept]
         # The hash table is built over the words at hand, which are far fewer than the words seen before.
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, self._tokenize(new_words)]),
-        )
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
-    def _forget_words(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), _id_lists([])
-
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         parts = [_id_lists([])]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
