@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_key, documents, identified, prose, table_rows, with_clashing
@@ -116,6 +117,15 @@ def test_odd_rows_are_packed_in_several_groups_whatever_the_partitioning(spark):
         assert sequences[piece["sequence_id"]]["ids"][4 * piece["offset"] :].startswith(piece["ids"])
 
 
+@pytest.mark.parametrize("hot_id", ["7L", "NULL"])
+def test_the_pieces_of_a_hot_id_are_packed_in_many_groups(spark, hot_id):
+    pieces = spark.range(3_000).selectExpr(f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "0 AS piece", "100L AS length")
+    packed = records(pack_pieces(with_clashing(pieces, "row", "rows", "by_id", "_metadata"), pieces_per_group=100))
+    assert len(packed) == 3_000 and {piece["_metadata"] for piece in packed} == {"unrelated"}
+    assert len({(piece["sequence_id"], piece["offset"]) for piece in packed}) == 3_000
+    assert np.bincount([piece["sequence_id"] % 30 for piece in packed]).max() < 200
+
+
 def test_token_files_of_the_sample(spark, sample):
     stored, start = by_key(token_id_files(spark, sample)), 0
     for doc in sorted(table_rows(sample, "documents"), key=lambda doc: doc["doc_id"]):
@@ -146,6 +156,17 @@ def test_odd_rows_in_several_shards_can_be_mapped_without_the_library(spark, tmp
     assert files_under(folder) == before
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_equal_rows_of_a_hot_id_take_up_several_shards(spark, tmp_path, hot_id):
+    doc_id = F.when(F.col("id") % 3 == 0, hot_id).otherwise(F.col("id"))
+    docs = spark.range(3_000, numPartitions=20).select(doc_id.alias("doc_id"), F.lit("two words").alias("text"))
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        manifest = write_token_files(docs, str(tmp_path))
+    assert max(shard["documents"] for shard in records(manifest)) < 600
+    written = read_token_files(spark, str(tmp_path)).orderBy("start").select("doc_id")
+    assert written.collect() == docs.select("doc_id").orderBy("doc_id").collect()
+
+
 def test_empty_tables(spark, tmp_path):
     assert pack_documents(documents(spark, [])).collect() == []
     assert write_token_files(documents(spark, []), str(tmp_path)).collect() == []

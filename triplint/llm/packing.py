@@ -11,6 +11,8 @@ from triplint.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from triplint.llm.corpus import read_documents
 from triplint.llm.tasks import expand_ranges, ship_package, slices_by_size
 from triplint.llm.tokenizing import BYTES_PER_CALL, Vocabulary
+from triplint.operators.counting import count_rows
+from triplint.operators.joins import lookup_join
 from triplint.runtime.shared_folder import stored
 
 SEQUENCE_LENGTH = 2048
@@ -19,6 +21,9 @@ END_ID = 0
 # The pieces that one task packs together. Each group may end in one sequence that is not filled up.
 PIECES_PER_GROUP = 8192
 
+# A group with over this many times its share of the pieces owes them to repeated rows rather than to chance.
+_CROWDED = 3
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_LENGTH, end_id: int = END_ID
@@ -59,8 +64,9 @@ def pack_pieces(
 
     Pieces are dealt by hash into groups of even size, each of which has the mix of lengths of the whole corpus and is
     packed by ``bin_search``. Offsets within a sequence run from 0 without gaps. Sequence ids are not consecutive.
-    Ties are broken by ``doc_id`` and ``piece``, so the result does not depend on the partitioning or on retries.
-    Other columns travel along. Every ``length`` must lie between 1 and ``capacity``.
+    Ties are broken by ``doc_id`` and ``piece``, so the result does not depend on retries, nor on the partitioning
+    unless one id is repeated so often that its pieces must be spread by their place. Other columns travel along.
+    Every ``length`` must lie between 1 and ``capacity``.
     """
     ship_package(pieces.sparkSession)
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
@@ -75,10 +81,25 @@ def pack_pieces(
         placed = group.drop_columns("sequence_id").append_column("sequence_id", [bins * groups + key[0].as_py()])
         return placed.append_column("offset", [_offsets(lengths, bins)])
 
-    # A group's number is the id of its first sequence; the others follow at steps of the number of groups.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    return dealt.groupBy("sequence_id").applyInArrow(pack, schema)
+    return _deal(pieces, groups, _CROWDED * pieces_per_group).groupBy("sequence_id").applyInArrow(pack, schema)
+
+
+def _deal(stored_pieces: DataFrame, groups: int, max_pieces: int) -> DataFrame:
+    """Add the number of each piece's group as ``sequence_id``. Its further sequences follow at steps of ``groups``.
+
+    Pieces that share an id, or have none, hash alike. A group that they crowd beyond ``max_pieces`` is dealt out over
+    all groups, by where its pieces are stored.
+    """
+    place = stored_pieces.metadataColumn("_metadata")
+    hands = stored_pieces.select(
+        F.struct("*").alias("row"),
+        F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).alias("by_id"),
+        F.pmod(F.xxhash64(place.file_name, place.row_index), F.lit(groups)).alias("by_place"),
+    )
+    sizes = stored(count_rows(hands, "by_id"), "group-sizes")
+    marked = lookup_join(hands, sizes.where(F.col("rows") > max_pieces), "by_id", "left", key_sizes=sizes)
+    return marked.selectExpr("row.*", "IF(rows IS NULL, by_id, by_place) AS sequence_id")
 
 
 def _offsets(lengths: np.ndarray, bins: np.ndarray) -> np.ndarray:

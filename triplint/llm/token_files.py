@@ -36,6 +36,9 @@ NULL_DOC_ID = np.iinfo(np.int64).min
 
 _TOKENS_PER_BATCH = 1 << 21
 
+# Range boundaries are drawn from a sample of the keys, which must stay small however long a text is.
+_KEY_CHARS = 16
+
 
 class Shard(NamedTuple):
     """One shard, which can be read without Spark. ``stem`` is its fully qualified path without a suffix."""
@@ -69,7 +72,8 @@ def write_token_files(
     """Encode each ``text``, append ``end_id``, and write the ids in ascending ``doc_id`` order. Returns the manifest.
 
     Texts are shuffled once, into ranges of ids, and each task streams its range into one shard. A null or empty text
-    is the end id alone. Rows with a null id come first; rows that share an id are all written, ordered by text.
+    is the end id alone. Rows with a null id come first. Rows that share an id are all written, ordered by how their
+    texts begin and then by their hash, and take up several shards if they are many, even if they are all equal.
     Other columns are ignored, and an empty table gives an empty manifest. A folder that has a manifest is refused.
     """
     spark = docs.sparkSession
@@ -99,10 +103,7 @@ def write_token_files(
                     documents, tokens = documents + len(lengths), tokens + len(ids)
         yield pa.RecordBatch.from_pylist([{"shard": shard, "dtype": dtype, "documents": documents, "tokens": tokens}])
 
-    ranges = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id")
-    shards = ranges.sortWithinPartitions("doc_id", "text").mapInArrow(
-        write_shard, "shard string, dtype string, documents bigint, tokens bigint"
-    )
+    shards = _in_ranges(docs).mapInArrow(write_shard, "shard string, dtype string, documents bigint, tokens bigint")
     # The prefix sums run over one row per shard.
     so_far = Window.partitionBy("dtype").orderBy("shard")
     shards.select(
@@ -113,6 +114,18 @@ def write_token_files(
     return read_manifest(spark, folder)
 
 
+def _in_ranges(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` in sorted ranges of even size. Equal rows are told apart by the task that read them."""
+    keys = {
+        "doc_id": F.col("doc_id").cast("bigint"),
+        "beginning": F.left("text", F.lit(_KEY_CHARS)),
+        "text_hash": F.xxhash64("text"),
+        "origin": F.spark_partition_id(),
+    }
+    ranges = docs.select("doc_id", "text").withColumns(keys).repartitionByRange(*keys)
+    return ranges.sortWithinPartitions(*keys).select("doc_id", "text")
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per shard of a folder of token files."""
     return spark.read.parquet(storage.escape_glob(storage.child(folder, "manifest")))
