@@ -7,13 +7,16 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_key, documents, identified, prose, table_rows, with_clashing
 from tests.support.results import records
 from triplint.llm.components import connected_components
 from triplint.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, simhash, simhash_components
 from triplint.llm.pigeonhole import allocate_thresholds, cheapest_partition_count, group_correlated_bits, hamming_links
+from triplint.operators import joins
 from triplint.runtime.frames import local_frame
+from triplint.runtime.session import session_setting
 
 
 def plain_simhash(text):
@@ -114,5 +117,21 @@ def test_one_of_each_group_stays_among_odd_and_repeated_rows(spark):
     assert [row["doc_id"] for row in records(kept.orderBy("doc_id"))] == [None, 0, *range(3, len(ODD_TEXTS)), 20, 100]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_rows_without_an_id_stay_spread_and_a_hot_id_stays_once(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    docs = spark.range(1_500, numPartitions=15).selectExpr(
+        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id", "concat('text ', id) AS text"
+    )
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        kept = records(drop_near_duplicates(docs).withColumn("task", F.spark_partition_id()))
+    assert len(kept) == 1_001
+    assert [row["text"] for row in kept if row["doc_id"] == -1] == ["text 1"]
+    assert len({row["task"] for row in kept if row["doc_id"] is None}) > 1
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []

@@ -13,7 +13,7 @@ from triplint.llm.components import connected_components
 from triplint.llm.corpus import read_documents
 from triplint.llm.pigeonhole import BITS, hamming_links
 from triplint.llm.tasks import ship_package
-from triplint.operators.joins import salted_join
+from triplint.operators.joins import lookup_join, salted_join
 from triplint.runtime.shared_folder import stored
 
 SHINGLE_WORDS = 4
@@ -93,12 +93,22 @@ def drop_near_duplicates(
 
     An id stands for one document: of rows that repeat it, the one with the first text in sort order stays. Rows
     without an id cannot be told apart, and all stay.
+
+    The verdicts are reached on ids alone. Only the texts of a repeated id are compared, within each task first.
     """
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id"), "copies")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id", "left_anti")
-    numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
-    return numbered.where("number = 1 OR doc_id IS NULL").select("row.*")
+    verdicts = groups.groupBy("doc_id").agg(F.expr("count(*) AS rows"), F.expr("any(doc_id != component_id) AS copy"))
+    verdicts = stored(verdicts, "verdicts")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+
+    def joined_to_ids(condition: str, how: str) -> DataFrame:
+        ids = verdicts.where(condition).select("doc_id").dropna()
+        return lookup_join(rows, ids, "doc_id", how, key_sizes=verdicts)
+
+    single = joined_to_ids("copy OR rows > 1", "left_anti")
+    repeated = joined_to_ids("NOT copy AND rows > 1", "left_semi")
+    numbered = repeated.withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
+    return single.union(numbered.where("number = 1").drop("number")).select("row.*")
 
 
 def simhash_components(spark: SparkSession, location: str) -> DataFrame:
