@@ -133,7 +133,9 @@ def test_drifting_files_give_the_rows_of_a_batch_audit(spark, tmp_path):
 def test_a_drifting_batch_that_loses_a_column_is_not_committed(spark, tmp_path, monkeypatch):
     write_parquet(tmp_path / "inbox" / file_name("2025-01"), [trip(mta_tax=0.5)], LAYOUT_3 | {"mta_tax": pa.float64()})
     job = DriftingFileStream(spark, str(tmp_path / "inbox"), str(tmp_path / "store"))
-    monkeypatch.setattr(drifting_files, "to_flagged_dataset", lambda trips: to_flagged_dataset(trips.drop("mta_tax")))
+    monkeypatch.setattr(
+        drifting_files, "to_flagged_dataset", lambda trips, rules: to_flagged_dataset(trips.drop("mta_tax"))
+    )
     with pytest.raises(StreamingQueryException, match=f"{file_name('2025-01')} are not sound: they lack mta_tax"):
         job.catch_up()
     monkeypatch.undo()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from triplint.columns import PICKUP
 from triplint.functions.codes import CODES, Code, parse_number
 from triplint.functions.logic import any_of, stack_rows
+from triplint.functions.rules import DEFAULT_RULES, RuleSet
 from triplint.functions.wall_clock import day_of
 from triplint.operators.counting import count_flagged, count_rows, file_to_year, roll_up_to_years, sums
 from triplint.operators.flagging import add_flags
@@ -27,9 +28,9 @@ def _stored(value: str) -> Column:
     return _by_column_name(lambda code: code.narrow(F.col(value))).cast("int")
 
 
-def invalid_codes(trips: DataFrame, *keep: str) -> DataFrame:
+def invalid_codes(trips: DataFrame, *keep: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """One row per trip and invalid code, as ``column_name`` and ``raw_value``. Adding 0.0 turns -0.0 into 0.0."""
-    suspects = add_flags(trips).where(any_of(F.col(code.flag) for code in CODES))
+    suspects = add_flags(trips, rules).where(any_of(F.col(code.flag) for code in CODES))
     codes = stack_rows(
         {"column_name": F.lit(code.name), "raw_value": F.col(code.name) + 0.0, "invalid": F.col(code.flag)}
         for code in CODES

@@ -107,12 +107,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _gate(spark: SparkSession, args: Namespace) -> None:
     """Accept or hold each newly arrived file."""
-    _show(run_gate(spark, args.input, args.output), "file")
+    _show(run_gate(spark, args.input, args.output, args.rules), "file")
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write a table of clean trips and a table of trips to review."""
-    _show(publish_split(read_trips(spark, args.input), args.output), "destination", "year")
+    _show(publish_split(read_trips(spark, args.input), args.output, args.rules), "destination", "year")
 
 
 def _verify(spark: SparkSession, args: Namespace) -> None:
@@ -142,10 +142,13 @@ def _index(spark: SparkSession, args: Namespace) -> None:
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     job_class = _STREAM_JOBS[args.job]
     if job_class is DriftingFileStream:
-        return DriftingFileStream(spark, args.input, args.output, args.files_per_batch)
+        return DriftingFileStream(spark, args.input, args.output, args.files_per_batch, args.rules)
+    trips = stream_trips(spark, args.input, args.files_per_batch)
+    if job_class is RepeatMarkStream:
+        return RepeatMarkStream(trips, args.output)
     lookups = [read_zones(spark, args.input)] if job_class is monitors.BoroughWindowMonitor else []
     state = [args.state_partitions] if issubclass(job_class, monitors.Monitor) else []
-    return job_class(stream_trips(spark, args.input, args.files_per_batch), *lookups, args.output, *state)
+    return job_class(trips, *lookups, args.output, *state, rules=args.rules)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -197,8 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     command_with_rules(_reissue, "input", "output", "reports")
     command_with_rules(_regenerate, "input", "reports")
     command_with_rules(_backfill, "input", "output", "reports")
-    command(_gate, "input", "output")
-    command(_publish, "input", "output")
+    command_with_rules(_gate, "input", "output")
+    command_with_rules(_publish, "input", "output")
     command(_nulls, "input").add_argument("--reports", help=_FOLDERS["reports"])
     command(_schemas, "input").add_argument("--reports", help=_FOLDERS["reports"])
     verify = command(_verify, "input", "output")
@@ -206,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     index = command(_index, "input", "output")
     index.add_argument("--folders", default="*", metavar="PATTERN", help="the monthly folders below the input folder")
 
-    stream = command(_stream, "input", "output")
+    stream = command_with_rules(_stream, "input", "output")
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'; else stop when done")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in one batch")

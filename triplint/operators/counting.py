@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplint.functions.file_names import file_month, file_year
-from triplint.functions.rules import ALL_FLAGS
+from triplint.functions.rules import ALL_FLAGS, DEFAULT_RULES, RuleSet
 from triplint.operators.flagging import add_flags
 
 
@@ -25,9 +25,10 @@ def count_rows(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.groupBy(*keys).agg(F.expr("count(*) AS rows"))
 
 
-def count_flagged(trips: DataFrame, *keys: Column | str) -> DataFrame:
+def count_flagged(trips: DataFrame, *keys: Column | str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """``rows`` and ``flagged`` for each combination of the keys."""
-    return add_flags(trips).groupBy(*keys).agg(F.expr("count(*) AS rows"), F.expr("count_if(flag_any) AS flagged"))
+    groups = add_flags(trips, rules).groupBy(*keys)
+    return groups.agg(F.expr("count(*) AS rows"), F.expr("count_if(flag_any) AS flagged"))
 
 
 def file_to_year(per_file: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from triplint.functions.file_names import standard_month
 from triplint.functions.logic import true_labels
-from triplint.functions.rules import MAIN_FLAGS, MAIN_RULES
+from triplint.functions.rules import DEFAULT_RULES, MAIN_FLAGS, MAIN_RULES, RuleSet
 from triplint.operators.flagging import add_flags
 from triplint.operators.joins import lookup_join, only_files
 from triplint.operators.summaries import summarise_files
 from triplint.runtime.frames import local_frame
 from triplint.runtime.shared_folder import checkpointed, new_workspace
 from triplint.runtime.storage import child
+from triplint.sinks.rule_records import keep_to_rules
 from triplint.sinks.snapshots import SnapshotTable
 from triplint.sources.delivery import read_trips
 from triplint.sources.tables import read_table
@@ -88,13 +89,14 @@ def _baseline_pairs(listing: list[Row]) -> Iterator[tuple[str, str]]:
             yield from ((entry.file, earlier) for earlier in present[max(place - BASELINE_FILES, 0) : place])
 
 
-def gate_new_files(trips: DataFrame, listing: DataFrame, output_dir: str) -> DataFrame:
+def gate_new_files(trips: DataFrame, listing: DataFrame, output_dir: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Judge the listed monthly files that have no verdict yet, store their trips, and return all verdicts.
 
     Trips go with their flags to ``trips/verdict=accept`` or ``trips/verdict=hold``; none is deleted. Only new files
     are scanned, as the counts of the others are kept with their verdicts. Those are stored last, so a run that was
-    stopped is finished by the next.
+    stopped is finished by the next. Rates compare only under the same ``rules``, so a change of them is refused.
     """
+    keep_to_rules(trips.sparkSession, output_dir, rules)
     verdicts = SnapshotTable(
         trips.sparkSession, child(output_dir, "verdicts"), _VERDICT_TYPES | dict.fromkeys(MAIN_FLAGS, "bigint")
     )
@@ -104,19 +106,19 @@ def gate_new_files(trips: DataFrame, listing: DataFrame, output_dir: str) -> Dat
     if not new.isEmpty():
         new_trips = only_files(trips, new)
         columns = ("file", "arrived_at", *_COUNTS)
-        counts = summarise_files(new_trips, new).join(new, "file").select(*columns).union(known.select(*columns))
+        counts = summarise_files(new_trips, new, rules).join(new, "file").select(*columns).union(known.select(*columns))
         judged = checkpointed(judge_files(checkpointed(counts)).join(new, "file", "left_semi"))
 
-        routed = lookup_join(add_flags(new_trips), judged.select("file", "verdict"), "file")
+        routed = lookup_join(add_flags(new_trips, rules), judged.select("file", "verdict"), "file")
         writer = routed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(child(output_dir, "trips"), mode="overwrite", partitionBy=["verdict", "file"])
         verdicts.upsert(judged, ["file"])
     return verdicts.read().select(*_VERDICT_TYPES)
 
 
-def run_gate(spark: SparkSession, location: str, output_dir: str) -> DataFrame:
+def run_gate(spark: SparkSession, location: str, output_dir: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """``gate_new_files`` for a location whose table ``input_files`` says when each file arrived."""
-    return gate_new_files(read_trips(spark, location), read_table(spark, location, "input_files"), output_dir)
+    return gate_new_files(read_trips(spark, location), read_table(spark, location, "input_files"), output_dir, rules)
 
 
 def file_quality_gate(spark: SparkSession, location: str) -> DataFrame:

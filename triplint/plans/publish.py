@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from triplint.errors import VerificationError
 from triplint.functions.numbers import total
-from triplint.functions.rules import ALL_FLAGS, broken_rules
+from triplint.functions.rules import ALL_FLAGS, DEFAULT_RULES, RuleSet, broken_rules
 from triplint.operators.flagging import add_flags
 from triplint.runtime.session import concurrently
 from triplint.runtime.shared_folder import checkpointed, new_workspace
@@ -15,13 +15,13 @@ from triplint.sinks.parquet_tables import write_table
 from triplint.sources.delivery import read_trips
 
 
-def publish_split(trips: DataFrame, output_dir: str) -> DataFrame:
+def publish_split(trips: DataFrame, output_dir: str, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Write each trip, unchanged, to ``trips/destination=clean`` or, if it has ``broken_rules``, to ``...=review``.
 
     Both tables come from one scan, are divided by year and are replaced by a rerun. Returns their rows and broken rules
     per year, counted from what was written, after checking that together they hold as many rows as the input.
     """
-    routed = add_flags(trips).withColumns(
+    routed = add_flags(trips, rules).withColumns(
         {"broken_rules": broken_rules(), "destination": F.expr("IF(flag_any, 'review', 'clean')")}
     )
     write = partial(write_table, routed.drop(*ALL_FLAGS), output_dir, "trips", ["destination", "year"])

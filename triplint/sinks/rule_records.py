@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from triplint.errors import InputError
 from triplint.functions.rules import RuleSet
 from triplint.runtime import storage
 
@@ -18,3 +19,12 @@ def recorded_rules(spark: SparkSession, folder: str) -> RuleSet | None:
     """The rules of the results in a folder, or None if they are not known."""
     path = storage.child(folder, _RECORD)
     return RuleSet.from_json(storage.read_text(spark, path)) if storage.exists(spark, path) else None
+
+
+def keep_to_rules(spark: SparkSession, folder: str, rules: RuleSet) -> None:
+    """For a job that never revises its results: record the rules of its first run, and refuse others after that."""
+    recorded = recorded_rules(spark, folder)
+    if recorded is None:
+        record_rules(spark, folder, rules)
+    elif recorded != rules:
+        raise InputError(f"{folder} holds results of other rules. Use a new folder, or the rules in its {_RECORD}")

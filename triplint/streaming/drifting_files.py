@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from triplint.columns import REQUIRED_COLUMNS, TRIP_TYPES
 from triplint.errors import InputError
+from triplint.functions.rules import DEFAULT_RULES, RuleSet
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.plans.verification import verify_flagged
 from triplint.runtime import storage
@@ -30,11 +31,16 @@ class DriftingFileStream(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, store_dir: str, max_files_per_batch: int = FILES_PER_BATCH
+        self,
+        spark: SparkSession,
+        folder: str,
+        store_dir: str,
+        max_files_per_batch: int = FILES_PER_BATCH,
+        rules: RuleSet = DEFAULT_RULES,
     ) -> None:
         if not storage.exists(spark, folder):
             raise InputError(f"{folder} does not exist")
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, rules)
         self._paths = stream_paths(spark, storage.child(storage.escape_glob(folder), "*.parquet"), max_files_per_batch)
         self._output_dir = storage.child(store_dir, "flagged")
         self._no_rows = to_flagged_dataset(local_frame(spark, [], {"file": "string", "year": "int", **TRIP_TYPES}))
@@ -47,7 +53,7 @@ class DriftingFileStream(StreamJob):
         if not (layouts := read_files(files, REQUIRED_COLUMNS)):
             return
         trips = align([Layout(each.label, each.frame) if "file_name" in each.types else each for each in layouts])
-        flagged = to_flagged_dataset(trips)
+        flagged = to_flagged_dataset(trips, self.rules)
 
         # The folder follows from the input, so a replay lands where the first attempt did.
         digest = hashlib.sha256(trips.schema.simpleString().encode()).hexdigest()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from triplint.functions.rules import DEFAULT_RULES, RuleSet
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.runtime.shared_folder import new_workspace
 from triplint.runtime.storage import child
@@ -14,9 +15,9 @@ from triplint.streaming.job import StreamJob
 class FlaggedTripStream(StreamJob):
     """The projection of the batch audit, into Spark's file sink, whose log makes every row appear exactly once."""
 
-    def __init__(self, trips: DataFrame, store_dir: str) -> None:
-        super().__init__(trips.sparkSession, store_dir)
-        self._flagged = to_flagged_dataset(trips)
+    def __init__(self, trips: DataFrame, store_dir: str, rules: RuleSet = DEFAULT_RULES) -> None:
+        super().__init__(trips.sparkSession, store_dir, rules)
+        self._flagged = to_flagged_dataset(trips, rules)
         self._output_dir = child(store_dir, "flagged")
 
     def writer(self) -> DataStreamWriter:

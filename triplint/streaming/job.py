@@ -9,8 +9,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from triplint.functions.rules import RuleSet
 from triplint.runtime import storage
 from triplint.runtime.session import session_setting, shuffle_partitions
+from triplint.sinks.rule_records import keep_to_rules
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -18,12 +20,14 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 class StreamJob(ABC):
     """A streaming job that keeps its output and its checkpoint in ``store_dir``.
 
-    Starting it again on the same folder continues where it stopped, without losing or doubling a row.
+    Starting it again on the same folder continues where it stopped, without losing or doubling a row. A job that judges
+    trips by ``rules`` refuses to continue under others, which would mix two standards in one result.
     """
 
-    def __init__(self, spark: SparkSession, store_dir: str) -> None:
+    def __init__(self, spark: SparkSession, store_dir: str, rules: RuleSet | None = None) -> None:
         self.spark = spark
         self.store_dir = store_dir
+        self.rules = rules
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -39,6 +43,8 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job. Keyword arguments are those of ``DataStreamWriter.trigger``."""
+        if self.rules is not None:
+            keep_to_rules(self.spark, self.store_dir, self.rules)
         writer = self.writer().option("checkpointLocation", storage.child(self.store_dir, "checkpoint"))
         with session_setting(self.spark, _SHUFFLE_PARTITIONS, str(self.partitions())):
             return (writer.trigger(**trigger) if trigger else writer).start()

@@ -5,6 +5,7 @@ totals, rather than adding increments, is what makes a replayed batch harmless.
 """
 
 from abc import abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from triplint.analyses.codes import invalid_codes
 from triplint.analyses.zones import with_borough
 from triplint.columns import PICKUP
 from triplint.functions.numbers import percent
+from triplint.functions.rules import DEFAULT_RULES, RuleSet
 from triplint.functions.wall_clock import day_of
 from triplint.operators.counting import count_flagged
 from triplint.operators.flagging import add_flags
@@ -39,8 +41,10 @@ class Monitor(StreamJob):
 
     keys: tuple[str, ...]
 
-    def __init__(self, trips: DataFrame, store_dir: str, state_partitions: int | None = None) -> None:
-        super().__init__(trips.sparkSession, store_dir)
+    def __init__(
+        self, trips: DataFrame, store_dir: str, state_partitions: int | None = None, rules: RuleSet = DEFAULT_RULES
+    ) -> None:
+        super().__init__(trips.sparkSession, store_dir, rules)
         self.trips = trips
         self._state_partitions = state_partitions or self.spark.sparkContext.defaultParallelism
         self._totals = self.totals()
@@ -77,7 +81,7 @@ class FileSummaryMonitor(Monitor):
     keys = ("file",)
 
     def totals(self) -> DataFrame:
-        return summarise_files(self.trips)
+        return summarise_files(self.trips, rules=self.rules)
 
 
 class VendorAlertMonitor(Monitor):
@@ -86,7 +90,8 @@ class VendorAlertMonitor(Monitor):
     keys = ("VendorID", "day")
 
     def totals(self) -> DataFrame:
-        return count_flagged(self.trips.where(F.isnotnull(PICKUP)), "VendorID", day_of(PICKUP).alias("day"))
+        dated = self.trips.where(F.isnotnull(PICKUP))
+        return count_flagged(dated, "VendorID", day_of(PICKUP).alias("day"), rules=self.rules)
 
     def store(self, changed: DataFrame) -> None:
         is_open = (F.col("rows") >= ALERT_MIN_TRIPS) & F.expr("2 * flagged > rows")
@@ -94,29 +99,46 @@ class VendorAlertMonitor(Monitor):
 
 
 class InvalidCodeMonitor(Monitor):
-    """A register of the invalid values of each code column, and one notice for each when it is first seen."""
+    """A register of the invalid values of each code column, and one notice for each when it is first seen.
 
-    keys = ("column_name", "raw_value")
+    The running counts are per file and are rolled up into the register. A least file name among the aggregates would
+    make Spark sort the trips, where fixed-width totals are added up in a hash table.
+    """
 
+    _VALUE = ("column_name", "raw_value")
     _NOTICE_TYPES = {"column_name": "string", "raw_value": "double", "first_file": "string", "noticed_at": "timestamp"}
 
+    keys = (*_VALUE, "file")
+
+    @cached_property
+    def register(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, child(self.store_dir, "register"), dict(self._rolled_up().dtypes))
+
     def totals(self) -> DataFrame:
         return (
-            invalid_codes(self.trips, "file", PICKUP)
+            invalid_codes(self.trips, "file", PICKUP, rules=self.rules)
             .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("rows"),
-                F.min("file").alias("first_file"),
-                F.min(PICKUP).alias("first_pickup"),
-                F.max(PICKUP).alias("last_pickup"),
-            )
+            .agg(F.count("*").alias("rows"), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"))
+        )
+
+    def _rolled_up(self) -> DataFrame:
+        per_file = self.table.read()
+        return per_file.groupBy(*self._VALUE).agg(
+            F.sum("rows").alias("rows"),
+            F.min("file").alias("first_file"),
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
         )
 
     def store(self, changed: DataFrame) -> None:
-        # A value is new if it has no notice, whatever the register says; so a replay neither repeats nor loses one.
-        unnoticed = without_keys(changed, self.read_notices(), self.keys).withColumn("noticed_at", F.now())
-        unnoticed.select(*self._NOTICE_TYPES).write.parquet(child(self.store_dir, "notices"), mode="append")
         super().store(changed)
+        self.register.publish(self._rolled_up())
+        # A value is new if it has no notice, whenever it was registered; so a replay neither repeats nor loses one.
+        unnoticed = without_keys(self.read(), self.read_notices(), self._VALUE).withColumn("noticed_at", F.now())
+        unnoticed.select(*self._NOTICE_TYPES).write.parquet(child(self.store_dir, "notices"), mode="append")
+
+    def read(self) -> DataFrame:
+        return self.register.read()
 
     def read_notices(self) -> DataFrame:
         """The notices given so far."""
@@ -132,12 +154,19 @@ class BoroughWindowMonitor(Monitor):
 
     keys = ("window_start", "borough")
 
-    def __init__(self, trips: DataFrame, zones: DataFrame, store_dir: str, state_partitions: int | None = None) -> None:
+    def __init__(
+        self,
+        trips: DataFrame,
+        zones: DataFrame,
+        store_dir: str,
+        state_partitions: int | None = None,
+        rules: RuleSet = DEFAULT_RULES,
+    ) -> None:
         self._zones = F.broadcast(zones) if fits_broadcast(zones) else zones
-        super().__init__(trips, store_dir, state_partitions)
+        super().__init__(trips, store_dir, state_partitions, rules)
 
     def totals(self) -> DataFrame:
-        flagged = add_flags(self.trips.where(F.isnotnull(PICKUP)))
+        flagged = add_flags(self.trips.where(F.isnotnull(PICKUP)), self.rules)
         located = with_borough(flagged.select(day_of(PICKUP).alias("day"), "PULocationID", "flag_any"), self._zones)
         covered = located.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
         windows = covered.groupBy(F.date_sub("day", "age").alias("window_start"), "borough").agg(
