@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from triplint.llm.corpus import read_documents
-from triplint.llm.decontamination import drop_contaminated, find_leaks, read_benchmark
+from triplint.llm.decontamination import drop_contaminated, read_benchmark
 from triplint.llm.language_id import drop_unidentified, fit_dictionaries
 from triplint.llm.near_duplicates import drop_near_duplicates
 from triplint.llm.packing import pack_documents
@@ -39,9 +39,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark.
 
-    Null and empty texts are clean. Rows that share an id, or have none, stay or go together.
+    Null and empty texts are clean. Rows that share an id, or have none, are each judged by their own text.
     """
-    return drop_contaminated(docs, find_leaks(docs, read_benchmark(spark, sf_dir)))
+    return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, identified, prose, table_rows, with_clashing
+from tests.llm.support import ODD_TEXTS, documents, identified, plan_of, prose, table_rows, with_clashing
 from tests.support.results import records
 from triplint.llm.decontamination import benchmark_contamination, drop_contaminated, find_leaks
 from triplint.llm.window_search import MultiIndex, PassageIndex, plain_words, weighted_similarity, window_fingerprints
@@ -86,10 +86,21 @@ def test_odd_rows_with_the_benchmark_in_one_or_several_blocks(spark, block_bytes
         (21, 1, 0, 20),
         (21, 1, 0, 20),
     ]
-    assert records(drop_contaminated(docs, leaks).orderBy("doc_id")) == records(docs.where("doc_id < 20"))
+    kept = drop_contaminated(docs, items, block_bytes=block_bytes)
+    assert records(kept.orderBy("doc_id")) == records(docs.where("doc_id < 20"))
+
+
+def test_a_clean_row_stays_although_it_shares_its_id_with_a_leak(spark):
+    item, clean = prose(1, 20), prose(2, 100_000)
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in (clean, f"{clean} {item}")]
+    kept = drop_contaminated(identified(spark, rows).coalesce(1), documents(spark, [item]).toDF("item_id", "text"))
+    assert kept.collect() == [(None, clean), (1, clean)]
+    assert "Exchange" not in plan_of(kept)
 
 
 def test_empty_tables(spark):
     some, none = documents(spark, ["a few words"]), documents(spark, [])
     assert find_leaks(some, none.toDF("item_id", "text")).collect() == []
     assert find_leaks(none, some.toDF("item_id", "text")).collect() == []
+    assert drop_contaminated(some, none.toDF("item_id", "text")).collect() == some.collect()
+    assert drop_contaminated(none, some.toDF("item_id", "text")).collect() == []

@@ -7,8 +7,9 @@ punctuation is at distance zero and is always found; an edited one is found if o
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from triplint.llm.corpus import read_documents
@@ -53,18 +54,17 @@ def find_leaks(
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, index = shared.value
             for batch in batches:
-                for rows in slices_by_size(batch["text"], _BYTES_PER_SEARCH):
-                    if found := list(index.matches(batch["text"][rows].to_pylist(), shingle_words, min_similarity)):
-                        numbers, passages, starts, similarities = map(list, zip(*found))
-                        yield pa.record_batch(
-                            {
-                                "doc_id": batch["doc_id"][rows].take(numbers),
-                                "item_id": ids.take(passages),
-                                "first_word": starts,
-                                "n_words": [len(index.words[passage]) for passage in passages],
-                                "similarity": similarities,
-                            }
-                        )
+                if found := list(_matches(index, batch["text"], shingle_words, min_similarity)):
+                    rows, passages, starts, similarities = map(list, zip(*found))
+                    yield pa.record_batch(
+                        {
+                            "doc_id": batch["doc_id"].take(rows),
+                            "item_id": ids.take(passages),
+                            "first_word": starts,
+                            "n_words": [len(index.words[passage]) for passage in passages],
+                            "similarity": similarities,
+                        }
+                    )
 
         schema = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, similarity double"
         leaks = stored(texts.mapInArrow(search, schema), "leaks")
@@ -77,6 +77,46 @@ def find_leaks(
     return leaks
 
 
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The rows in whose text ``find_leaks`` finds no item, with all their columns. Null and empty texts stay.
+
+    Each row is judged by its own text where it is read, so ids play no part and nothing is joined or shuffled. If the
+    benchmark takes several blocks, the rows that one block leaves are stored for the next.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+
+    def is_free_of(items: list[Row]) -> Column:
+        shared = spark.sparkContext.broadcast(PassageIndex([item.text for item in items], radius))
+
+        @F.arrow_udf("boolean")
+        def is_clean(texts: pa.Array) -> pa.Array:
+            leaking = [row for row, *_ in _matches(shared.value, texts, shingle_words, min_similarity)]
+            return pa.array(np.isin(np.arange(len(texts)), leaking, invert=True))
+
+        return is_clean("text")
+
+    for number, items in enumerate(_blocks(benchmark, block_bytes)):
+        docs = (stored(docs, "clean-so-far") if number else docs).where(is_free_of(items))
+    return docs
+
+
+def _matches(
+    index: PassageIndex, texts: pa.Array, shingle_words: int, min_similarity: float
+) -> Iterator[tuple[int, int, int, float]]:
+    """``PassageIndex.matches`` for a batch of any size, searched a few texts at a time."""
+    for rows in slices_by_size(texts, _BYTES_PER_SEARCH):
+        for row, *match in index.matches(texts[rows].to_pylist(), shingle_words, min_similarity):
+            yield rows.start + row, *match
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     """The distinct items, dealt by hash into as many blocks as their measured size calls for."""
     items = stored(benchmark.select(F.col("item_id").cast("bigint"), "text").distinct(), "benchmark")
@@ -85,11 +125,6 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The documents without a leak, with all their columns. Rows that share an id, or have none, go together."""
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
-
-
 def read_benchmark(spark: SparkSession, location: str) -> DataFrame:
     """The table ``benchmark``: ``item_id`` and ``text``."""
     return read_table(spark, location, "benchmark")
