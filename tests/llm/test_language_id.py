@@ -68,3 +68,8 @@ def test_the_sample_is_bounded_and_skips_rows_that_teach_nothing(spark):
     assert fit_dictionaries(labelled(spark, [])) == {}
     with pytest.raises(InputError, match="more than 1 values"):
         fit_dictionaries(docs, max_languages=1)
+
+
+def test_rows_without_an_id_fill_the_sample_like_any_others(spark):
+    docs = spark.range(2_000).selectExpr("bigint(NULL) AS doc_id", "'word ' || id AS text", "'aa' AS lang")
+    assert fit_dictionaries(docs, documents_per_language=16)["aa"].split() == [b"word"] * 16

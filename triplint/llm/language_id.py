@@ -51,16 +51,16 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang``, from the middles of a sample of its texts.
 
-    Each row gets a ticket from the hash of its id, and the lowest tickets of a language win. Its count tells how low a
-    winning ticket must be, so only a few times the sample is shuffled, however large the corpus. Rows without a
-    language or without a letter in their middle are passed over, and equal excerpts count once. More than
-    ``max_languages`` labels are refused.
+    Each row gets a ticket from the hash of its id and text, and the lowest tickets of a language win. Its count tells
+    how low a winning ticket must be, so only a few times the sample is shuffled, however large the corpus and however
+    many rows share an id or have none. Rows without a language or without a letter in their middle are passed over,
+    and equal excerpts count once. More than ``max_languages`` labels are refused.
     """
     sizes = dict(labelled.where("lang IS NOT NULL").groupBy("lang").count().take(max_languages + 1))
     if len(sizes) > max_languages:
         raise InputError(f"The column lang has more than {max_languages} values")
     size = F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>")[F.col("lang")]
-    ticket = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    ticket = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - chars_per_document) / 2).cast("int"))
     contenders = (
         labelled.where(ticket * size <= _CONTENDERS_PER_PLACE * documents_per_language)
