@@ -81,6 +81,14 @@ def test_salted_join_equals_a_plain_one(spark, everything_is_large, how):
     assert_same_table(joins.lookup_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("value", ["text", "binary(text)", "array(text)"])
+def test_long_values_count_against_the_broadcast_limit(spark, monkeypatch, value):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    texts = spark.range(2).selectExpr("id", "repeat('x', int(2000 * id)) AS text")
+    lookup = texts.selectExpr("id", f"{value} AS value")
+    assert joins.fits_broadcast(lookup.where("id = 0")) and not joins.fits_broadcast(lookup)
+
+
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, everything_is_large):
     rows = spark.range(3200, numPartitions=32).selectExpr("IF(id < 0, id, 7) AS key")
     joined = joins.lookup_join(rows, spark.range(10).toDF("key"), "key")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from triplint.operators.counting import count_rows
 from triplint.runtime.session import shuffle_partitions
@@ -22,7 +22,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def _variable_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(field.name))
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
         return F.zeroifnull(F.octet_length(F.to_json(field.name)))
