@@ -18,7 +18,9 @@ from triplint.llm.warc import (
     write_archives,
 )
 from triplint.llm.warc_format import decode_captures
+from triplint.operators import joins
 from triplint.runtime.frames import local_frame
+from triplint.runtime.session import session_setting
 
 FORGED_RECORD = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n" * 3
 
@@ -60,6 +62,22 @@ def test_odd_rows_come_back_with_their_payloads_stored_once(spark, tmp_path):
         write_archives(captures, str(folder))
 
 
+@pytest.mark.parametrize("hot_id", [None, 2])
+def test_a_repeated_row_is_spread_when_revisits_are_too_many_to_broadcast(spark, tmp_path, monkeypatch, hot_id):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    html, folder = "<p>shared</p>" * 10, str(tmp_path / "archives")
+    rows = [(0, None, html), (1, None, html), *[(hot_id, None, html)] * 640]
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        manifest = write_archives(captures_of(pages(spark, rows).repartition(16)), folder).collect()
+        resolved = resolve_revisits(read_archives(spark, folder)).groupBy("page_id", "refers_to", "payload").count()
+        found = {row["page_id"]: (row["refers_to"], row["payload"].decode(), row["count"]) for row in records(resolved)}
+    assert max(row.records for row in manifest) <= len(rows) / 2
+    assert found == {0: (None, html, 1), 1: (0, html, 1), hot_id: (None if hot_id is None else 0, html, 640)}
+
+
 def test_an_empty_table(spark, tmp_path):
     pages(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert warc_round_trip(spark, str(tmp_path)).collect() == []

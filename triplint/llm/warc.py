@@ -15,7 +15,8 @@ from triplint.errors import InputError
 from triplint.llm.corpus import or_empty
 from triplint.llm.tasks import atomic_output, ship_package, slices_by_size
 from triplint.llm.warc_format import decode_captures, encode_capture, encode_info
-from triplint.operators.joins import salted_join
+from triplint.operators.counting import count_rows
+from triplint.operators.joins import lookup_join, salted_join
 from triplint.runtime import storage
 from triplint.runtime.shared_folder import new_workspace, stored
 from triplint.sources.footers import arrow_location
@@ -61,7 +62,7 @@ def write_archives(
     """Write one record with fresh headers for each ``page_id``, ``url`` and ``payload``, into a new folder.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest ``page_id`` is a response and the
-    others revisit it. Only headers are shuffled by digest; payloads move at most once, by their evenly spread ids.
+    others revisit it. Only headers are shuffled by digest; payloads move at most once, by id, with hot ids salted.
     A row without an id is always a response, a repeated row repeats its record, and other columns are ignored. A null
     payload is empty, a missing URL is ``about:blank``, and what a header cannot hold of a URL is percent-encoded.
 
@@ -94,24 +95,25 @@ def write_archives(
         F.length(payload).alias("size"),
         F.sha2(payload, 256).alias("digest"),
     )
-    headers = digested.where(F.isnotnull("page_id") & (F.col("size") >= min_revisit_bytes))
-    records = digested.join(_find_revisits(headers), ["page_id", "digest"], "left")
-    records = records.withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
+    key = F.struct("page_id", "digest").alias("capture")
+    headers = stored(digested.drop("payload"), "headers")
+    revisits = stored(_find_revisits(headers, min_revisit_bytes).select(key, "original"), "revisits")
+    records = lookup_join(digested.select("*", key), revisits, "capture", "left", key_sizes=count_rows(headers, key))
+    records = records.drop("capture").withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
     manifest = storage.child(folder, "manifest")
     records.mapInArrow(write_archive, "file_name string, records bigint").write.parquet(manifest)
     return spark.read.parquet(storage.escape_glob(manifest))
 
 
-def _find_revisits(headers: DataFrame) -> DataFrame:
+def _find_revisits(headers: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """``page_id`` and ``digest`` of each capture whose payload an earlier page has, with that ``original``."""
-    headers = stored(headers.select("page_id", "url", "digest"), "headers")
+    headers = headers.where(F.isnotnull("page_id") & (F.col("size") >= min_revisit_bytes))
     payloads = headers.groupBy("digest").agg(
         F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("rows")
     )
     repeated = stored(payloads.where("rows > 1"), "originals")
     joined = salted_join(headers.drop("url"), repeated, "digest", key_sizes=repeated, spread_by="page_id")
-    revisits = joined.where("page_id != original.page_id").select("page_id", "digest", "original")
-    return stored(revisits.distinct(), "revisits")
+    return joined.where("page_id != original.page_id").select("page_id", "digest", "original").distinct()
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,15 +144,18 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def resolve_revisits(records: DataFrame, inherited: tuple[str, ...] = ("payload",)) -> DataFrame:
     """Give each revisit the ``inherited`` columns of its response, and add ``refers_to``, that response's page.
 
-    A response with very many revisits is spread over tasks. A revisit whose response is missing stays, with nulls.
+    Only responses that are revisited go into the join, and one with very many revisits is spread over tasks. A revisit
+    whose response is missing stays, with nulls.
     """
     records = stored(records.drop("refers_to"), "records")
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("record_id AS original_id", "page_id AS refers_to", *inherited)
     revisits = records.where("record_type = 'revisit'").drop(*inherited)
-    resolved = salted_join(
-        revisits, originals.dropDuplicates(["original_id"]), "original_id", "left", spread_by="record_id"
-    )
+    visits = stored(count_rows(revisits, "original_id"), "visits")
+    copies = count_rows(originals, "original_id")
+    revisited = lookup_join(originals, visits.drop("rows"), "original_id", "left_semi", key_sizes=copies)
+    revisited = revisited.dropDuplicates(["original_id"])
+    resolved = salted_join(revisits, revisited, "original_id", "left", key_sizes=visits, spread_by="record_id")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
