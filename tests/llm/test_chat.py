@@ -95,6 +95,13 @@ def test_a_conversation_with_most_of_the_rows_is_rendered_in_many_tasks(spark):
     assert len({part.task for part in parts}) > 4 and other.conv_id == 2
 
 
+def test_a_message_with_most_of_the_events_folds_to_its_last_version(spark):
+    edits = [(0, seq, "edit", "user", f"version {seq}") for seq in range(3_000)]
+    deltas = [(0, 5, "delta", None, " void"), (0, 3_000, "delta", None, "!")]
+    (row,) = format_conversations(log(spark, deltas + edits).repartition(4)).collect()
+    assert row.formatted == "<turn>user<text>version 2999!</turn>\n"
+
+
 def test_an_empty_log(spark):
     assert digest_conversations(format_conversations(log(spark, []))).collect() == []
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplint.llm.corpus import let, or_empty
+from triplint.llm.corpus import or_empty
 from triplint.operators.colocation import in_one_shuffle
 
 TURNS_PER_PART = 256
@@ -86,6 +86,9 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     in the order of kind, role and text; those without one come first. Events of an unknown or null kind are ignored.
     The role is the last one given. A missing role or text is empty, a null key is a key like any other, and other
     columns are ignored.
+
+    Only the last event that replaces a text can matter, so edits take no room however many they are. What a task
+    holds of a message is that event and the message's deltas.
     """
     known = events.where(F.col("kind").isin(*_KINDS)).select(
         "conv_id",
@@ -94,19 +97,19 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         "message_id",
         F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", "role", "text").alias("event"),
     )
-    histories = known.groupBy("conv_id", "part", "turn", "message_id")
-    histories = histories.agg(F.sort_array(F.collect_set("event")).alias("history"))
-
-    # Everything before the last event that replaces the text is void, so the fold begins there.
-    history = F.col("history")
-    since_reset = F.array_position(F.reverse(history.appends), False).cast("int")
-    current = F.when(since_reset > 0, F.slice(history, -since_reset, since_reset)).otherwise(history)
-    return histories.where(current[0].kind != "delete").select(
+    event, reset = F.col("event"), F.col("reset")
+    messages = known.groupBy("conv_id", "part", "turn", "message_id").agg(
+        F.max(F.when(~event.appends, event)).alias("reset"),
+        F.sort_array(F.collect_set(F.when(event.appends, event))).alias("deltas"),
+        F.max(F.when(F.isnotnull(event.role), event.dropFields("text"))).role.alias("role"),
+    )
+    since_reset = F.filter("deltas", lambda delta: F.isnull(reset) | (delta > reset))
+    return messages.where(~reset.kind.eqNullSafe("delete")).select(
         "conv_id",
         "part",
         "turn",
-        or_empty(F.try_element_at(F.array_compact(history.role), F.lit(-1))).alias("role"),
-        let(current, lambda applied: F.array_join(applied.text, "")).alias("text"),
+        or_empty("role").alias("role"),
+        F.concat_ws("", reset.text, since_reset.text).alias("text"),
     )
 
 
