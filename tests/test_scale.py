@@ -15,7 +15,7 @@ from triplint.analyses.money import match_reversals
 from triplint.analyses.repeats import find_duplicates
 from triplint.columns import PICKUP, REQUIRED_COLUMNS
 from triplint.duckdb_sql import statements
-from triplint.operators import joins, numbering
+from triplint.operators import colocation, joins, numbering
 from triplint.operators.colocation import in_one_shuffle
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.null_pattern import NEEDED_COLUMNS
@@ -125,6 +125,17 @@ def test_a_hot_key_is_added_up_before_it_is_shuffled(spark, everything_is_large)
     assert in_one_shuffle(rows, ["key"], rows_per_task).agg(F.max("count"), F.sum("count")).first() == (100, 9_000)
 
 
+@pytest.mark.parametrize("size", [5_000, 20_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, size):
+    def rows_per_task(rows):
+        return rows.groupBy(F.spark_partition_id()).count()
+
+    monkeypatch.setattr(colocation, "ROWS_PER_TASK", 1_000, raising=False)
+    tasks = in_one_shuffle(spark.range(size), ["id"], rows_per_task)
+    largest, total = tasks.agg(F.max("count"), F.sum("count")).first()
+    assert largest < 1_200 and total == size
+
+
 def test_tasks_that_die_half_way_lose_and_double_nothing(spark, awkward_with_years, everything_is_large, tmp_path):
     def die_on_first_attempt(batches):
         for batch in batches:

@@ -1,5 +1,6 @@
 """Let several groupings and windows within one key share a single shuffle, without sending a hot key to one task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from triplint.runtime.session import shuffle_partitions
 # Fewer rows than this burden no task, whatever their share.
 MIN_HOT_ROWS = 1_000
 
+# About the most rows that one task is given to group or sort.
+ROWS_PER_TASK = 500_000
+
 _BUCKETS_PER_PARTITION = 64
 
 
@@ -27,7 +31,16 @@ def in_one_shuffle(rows: DataFrame, key: Sequence[str], analyse: Callable[[DataF
     Where nearly all keys are unique, pre-aggregation saves nothing and each step would shuffle all rows again. So the
     rows are partitioned by the key once. Those of hot keys are set apart, as told by a count of the key's first column
     in a fixed number of buckets; they take a shuffle per step, each after pre-aggregation and on a finer key.
+
+    The same count sets the number of tasks, so that more input means more tasks and not larger ones. Left to itself,
+    Spark merges partitions by their compressed size, which is a small part of what their rows take in memory.
     """
-    bucket = F.pmod(F.xxhash64(key[0]), F.lit(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-    is_hot = bucket.isin(hot_values(count_rows(rows, bucket.alias("bucket")), "bucket"))
-    return analyse(rows.where(~is_hot).repartition(*key)).unionByName(analyse(rows.where(is_hot)))
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(key[0]), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    sizes = dict(count_rows(rows, bucket.alias("bucket")).collect())
+    total = sum(sizes.values())
+    is_hot = bucket.isin([number for number, size in sizes.items() if size > max(total / partitions, MIN_HOT_ROWS)])
+
+    usual, tasks = rows.where(~is_hot), math.ceil(total / ROWS_PER_TASK)
+    by_key = usual.repartition(max(tasks, partitions), *key) if tasks > 1 else usual.repartition(*key)
+    return analyse(by_key).unionByName(analyse(rows.where(is_hot)))
