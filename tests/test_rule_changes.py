@@ -1,17 +1,20 @@
 """Stored rows, counts and reports follow a change of the code lists or the calendar."""
 
+import re
+
 import pytest
 
 from tests.support.builders import file_name, trip, trips_frame
 from tests.support.results import assert_same_table, files_under
-from triplint import RuleSet, add_flags, to_flagged_dataset
+from triplint import RuleSet, add_flags, read_trips, to_flagged_dataset
 from triplint.operators.summaries import summarise_files
 from triplint.plans.audit import audit_delivery
-from triplint.plans.backfill import backfill
+from triplint.plans.backfill import _count_changes, backfill
 from triplint.plans.incremental import audit_new_files
 from triplint.plans.reissues import IssueStore
 from triplint.plans.resume import ResumableAudit
 from triplint.plans.stale_reports import regenerate_reports
+from triplint.runtime.session import session_setting
 from triplint.sinks.csv_reports import read_per_file_report
 from triplint.sinks.flagged_rows import read_flagged, replace_files
 from triplint.sources.delivery import Delivery
@@ -65,6 +68,15 @@ def test_backfill_rewrites_only_the_files_that_change(spark, trips, tmp_path):
     assert_same_table(read_flagged(spark, output), to_flagged_dataset(trips, NEW_RULES))
 
 
+@pytest.mark.parametrize("new_nights", [[], ["2026-11-01", "2027-11-07"]])
+def test_old_and_new_rules_are_compared_in_methods_that_the_jvm_compiles(spark, awkward, capsys, new_nights):
+    """The JVM only ever interprets a method of more than 8,000 bytes."""
+    rules = RuleSet(fallback_dates=[*RuleSet().fallback_dates, *new_nights])
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        _count_changes(Delivery(read_trips(spark, awkward)), RuleSet(), rules).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000
+
+
 @pytest.mark.parametrize("renew", [audit_new_files, regenerate_reports])
 def test_reports_are_renewed_although_their_columns_are_the_same(spark, trips, tmp_path, renew):
     audit_new_files(Delivery(trips), str(tmp_path))

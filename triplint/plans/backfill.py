@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from triplint.functions.codes import CODES
 from triplint.functions.file_names import file_year
+from triplint.functions.logic import any_of
 from triplint.functions.rules import ALL_FLAGS, DEFAULT_RULES, RuleSet
 from triplint.operators.counting import flag_counts
 from triplint.operators.flagging import add_flags, to_flagged_dataset
@@ -12,6 +13,7 @@ from triplint.operators.joins import only_files
 from triplint.operators.summaries import PER_FILE_TYPES
 from triplint.plans.audit import write_flagged_rows
 from triplint.runtime import storage
+from triplint.runtime.frames import compiled_apart
 from triplint.runtime.shared_folder import checkpointed
 from triplint.sinks.csv_reports import write_audit_reports
 from triplint.sinks.flagged_rows import read_flagged
@@ -59,18 +61,24 @@ def backfill(delivery: Delivery, output_dir: str, reports_dir: str, rules: RuleS
 
 
 def _count_changes(delivery: Delivery, earlier: RuleSet, rules: RuleSet) -> DataFrame:
-    """The per-file report under the new rules, and how it came to differ from the old, in one scan."""
-    flags = F.struct(*ALL_FLAGS)
-    both = add_flags(add_flags(delivery.trips, earlier).withColumn("_before", flags), rules)
-    both = both.select("file", "_before", *ALL_FLAGS)
+    """The per-file report under the new rules, and how it came to differ from the old, in one scan.
+
+    Together, two sets of rules and the counts make a method too long for the JVM to compile, which it then interprets
+    for every trip. So each of the three gets its own.
+    """
+    before = {f"_before_{flag}": F.col(flag) for flag in ALL_FLAGS}
+    both = add_flags(delivery.trips, earlier).withColumns(before)
+    if rules != earlier:
+        both = add_flags(compiled_apart(both), rules)
+    both = compiled_apart(both.select("file", *before, *ALL_FLAGS))
     if delivery.listed is not None:
         both = both.unionByName(delivery.listed.select("file"), allowMissingColumns=True)
     counts = both.groupBy("file").agg(
         F.count("flag_any").alias("rows"),
         *flag_counts(),
-        F.count_if(flags != F.col("_before")).alias("reflagged"),
-        F.expr("count_if(flag_any AND NOT _before.flag_any) AS newly_flagged"),
-        F.expr("count_if(_before.flag_any AND NOT flag_any) AS cleared"),
+        F.count_if(any_of(F.col(old) != new for old, new in before.items())).alias("reflagged"),
+        F.expr("count_if(flag_any AND NOT _before_flag_any) AS newly_flagged"),
+        F.expr("count_if(_before_flag_any AND NOT flag_any) AS cleared"),
     )
     return counts.withColumn("year", file_year("file"))
 

@@ -1,4 +1,4 @@
-"""Frames built from a few values that the application already holds."""
+"""Frames built from a few values that the application already holds, and a way to divide a long plan."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -9,9 +9,19 @@ from pyspark.sql.types import StructType
 
 from triplint.columns import to_ddl
 
+_MORE_PARTITIONS_THAN_ANY_SCAN = 100_000_000
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
     """Rows as a frame. Handed over through Arrow, they need no Python worker and the optimiser knows their size."""
     schema = StructType.fromDDL(to_ddl(types))
     table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def compiled_apart(frame: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, but Spark generates the code for later steps apart from that for earlier ones.
+
+    A ``coalesce`` that merges nothing does that, while filters and column pruning still reach the scans.
+    """
+    return frame.coalesce(_MORE_PARTITIONS_THAN_ANY_SCAN)

@@ -17,12 +17,12 @@ from triplint.columns import REQUIRED_COLUMNS, TRIP_TYPES
 from triplint.errors import InputError
 from triplint.functions.codes import parse_number
 from triplint.functions.file_names import file_year
+from triplint.runtime.frames import compiled_apart
 
 ROW_KEY = "row_key"
 
 _ADDED_COLUMNS = ("file", "year", ROW_KEY)
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
-_MORE_PARTITIONS_THAN_ANY_SCAN = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -80,9 +80,8 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     """The parts as one frame, on top of which later projections are compiled once.
 
     Catalyst would copy them into every branch, and the JVM would have to optimise the rules again for each layout.
-    A ``coalesce`` that merges nothing stops that, while filters and column pruning still reach the scans.
     """
-    return parts[0] if len(parts) == 1 else reduce(DataFrame.union, parts).coalesce(_MORE_PARTITIONS_THAN_ANY_SCAN)
+    return parts[0] if len(parts) == 1 else compiled_apart(reduce(DataFrame.union, parts))
 
 
 def union_widened(parts: Sequence[DataFrame]) -> DataFrame:
