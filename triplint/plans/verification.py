@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplint.columns import DROPOFF, PICKUP
 from triplint.errors import VerificationError
 from triplint.functions.codes import CODES, Code
 from triplint.functions.logic import all_of, any_of, fingerprint
 from triplint.functions.rules import ALL_FLAGS, holds
+from triplint.operators.colocation import in_one_shuffle
 from triplint.operators.counting import sums
 from triplint.operators.flagging import to_flagged_dataset
 from triplint.operators.joins import only_files
@@ -42,8 +44,15 @@ def _both_sides(trips: DataFrame, stored: DataFrame, compared: list[str]) -> Dat
 
 
 def _pair(rows: DataFrame, compared: list[str]) -> DataFrame:
-    """The counts of each file, and the rows left on either side after pairing equal trips one to one."""
-    trips = rows.groupBy("file", *compared).agg(*sums(*_COUNTS))
+    """The counts of each file, and the rows left on either side after pairing equal trips one to one.
+
+    A trip meets its partner only after the shuffle. Grouping before that would hold all that a task reads, for nothing.
+    """
+
+    def add_up_equal_trips(some: DataFrame) -> DataFrame:
+        return some.groupBy("file", *compared).agg(*sums(*_COUNTS))
+
+    trips = in_one_shuffle(rows, [PICKUP, DROPOFF, "file"], add_up_equal_trips)
     return trips.groupBy("file").agg(*sums(*_COUNTS), F.expr("sum(abs(input_rows - output_rows)) AS unmatched_rows"))
 
 

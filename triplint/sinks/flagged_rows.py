@@ -7,15 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplint.runtime import storage
-from triplint.runtime.session import concurrently
+from triplint.runtime.session import concurrently, session_setting
 
+_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_WRITERS = 32
 
-def replace_files(flagged: DataFrame, output_dir: str) -> None:
-    """Write rows in place of whatever their files had before. The output of other files is left alone.
+
+def write_by_file(flagged: DataFrame, output_dir: str, overwrite_mode: str) -> None:
+    """Write rows under their files, in place of the whole dataset (``static``) or of those files (``dynamic``).
 
     Rows are written by the task that read them. Nothing is shuffled, and a huge file stays spread over many tasks.
+    A task keeps a writer open for each file, where by default it would hold all its rows to sort them by file. It sorts
+    only what is left once it meets too many files; a session may set that number itself.
     """
-    flagged.write.option("partitionOverwriteMode", "dynamic").parquet(output_dir, mode="overwrite", partitionBy="file")
+    spark = flagged.sparkSession
+    writer = flagged.write.option("partitionOverwriteMode", overwrite_mode)
+    with session_setting(spark, _WRITERS_SETTING, str(int(spark.conf.get(_WRITERS_SETTING)) or _OPEN_WRITERS)):
+        writer.parquet(output_dir, mode="overwrite", partitionBy="file")
+
+
+def replace_files(flagged: DataFrame, output_dir: str) -> None:
+    """Write rows in place of whatever their files had before. The output of other files is left alone."""
+    write_by_file(flagged, output_dir, "dynamic")
 
 
 def replace_with_no_rows(empty_files: DataFrame, schema: StructType, output_dir: str) -> None:

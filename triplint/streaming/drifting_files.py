@@ -13,7 +13,7 @@ from triplint.operators.flagging import to_flagged_dataset
 from triplint.plans.verification import verify_flagged
 from triplint.runtime import storage
 from triplint.runtime.frames import local_frame
-from triplint.sinks.flagged_rows import read_flagged
+from triplint.sinks.flagged_rows import read_flagged, write_by_file
 from triplint.sources.layouts import Layout, align, quoted, union_widened
 from triplint.sources.parquet_files import read_files
 from triplint.sources.stream import FILES_PER_BATCH, stream_paths
@@ -61,7 +61,7 @@ class DriftingFileStream(StreamJob):
         schema = flagged.schema.toNullable().toDDL()
         storage.write_bytes(self.spark, storage.child(folder, _SCHEMA_FILE), schema.encode(), replace=True)
         batch_dir = storage.child(folder, f"_batch={batch_id}")
-        flagged.write.option("partitionOverwriteMode", "static").parquet(batch_dir, "overwrite", partitionBy="file")
+        write_by_file(flagged, batch_dir, "static")
         verify_flagged(trips, read_flagged(files.sparkSession, batch_dir, flagged.schema))
 
     def read(self) -> DataFrame:
